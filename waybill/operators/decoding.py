@@ -60,21 +60,20 @@ def decode_requests(log: DataFrame) -> DataFrame:
     on ``spark.sql.variant.allowDuplicateKeys`` in the session. Repeated rows stay repeated.
     """
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    payload = f"""CASE envelope
+        WHEN 'bare' THEN _event
+        WHEN 'object' THEN _body
+        WHEN 'string' THEN {_checked_object("_parsed_body", "_body_text")} END"""
     unwrapped = (
         compute_once(log, _parsed=F.expr(_parse_object("event_json")))
         .selectExpr("*", f"{_checked_object('_parsed', 'event_json')} AS _event")
-        .selectExpr("*", "try_variant_get(_event, '$.body', 'string') AS _body_text", f"{_get('_event', '.body')} AS _body")
+        .selectExpr("*", f"{_get('_event', '.body')} AS _body")
+        .selectExpr("*", "coalesce(lower(left(schema_of_variant(_body), 6)), 'bare') AS envelope")
+        .selectExpr("*", "if(envelope = 'string', string(_body), NULL) AS _body_text")
         .transform(compute_once, _parsed_body=F.expr(_parse_object("_body_text")))
-        .transform(
-            compute_once,
-            _payload=F.expr(f"if(_body IS NULL, _event, {_checked_object('_parsed_body', '_body_text')})"),
-        )
+        .transform(compute_once, _payload=F.expr(payload))
     )
-    envelope = """CASE
-        WHEN _payload IS NULL THEN 'invalid'
-        WHEN _body IS NULL THEN 'bare'
-        WHEN schema_of_variant(_body) = 'STRING' THEN 'string'
-        ELSE 'object' END"""
+    envelope = "if(_payload IS NULL, 'invalid', envelope)"
     kept = log.columns
     return unwrapped.selectExpr(
         *kept,

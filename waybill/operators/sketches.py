@@ -68,8 +68,9 @@ def frequent_customers(deliveries: DataFrame, share: float = 0.002) -> DataFrame
     return (
         deliveries.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(F.expr(f"approx_top_k_accumulate(customer_name, {counters}) AS sketch"), F.expr("count(*) AS packages"))
+        # Unlike a global aggregate, a constant group yields no row when there is no sketch to merge.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(packages) AS total_deliveries"))
-        .where("total_deliveries > 0")
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (customer_name, estimated_deliveries)",
             "total_deliveries",
