@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import arrow_table, at, check_call, delivery, eta_call, fleet, request, route, rows, table, trip
 from tests.compare import assert_matches_sql
 from waybill.operators import endpoints
+from waybill.operators.decoding import decode_requests
 from waybill.queries import events_sql
 from waybill.sources.fleet import Export, Store
-from waybill.sources.schemas import DELIVERIES
+from waybill.sources.schemas import APP_REQUESTS
 from waybill.sources.table import Table
 from waybill.streaming import incidents, runner, service, totals
 
@@ -68,8 +69,8 @@ def replayed(spark, tmp_path_factory) -> tuple[str, dict]:
     def run(part: int) -> dict:
         land(export.path("app_requests"), f"part-{part}", "app_requests", *calls[part::4])
         outputs = {build: build(spark, folder, export) for build in STATEMENTS}
-        stream = runner.request_stream(spark, export.path("app_requests"), max_files=1)
-        runner.catch_up(stream, list(outputs.values()), f"{folder}/progress")
+        feed = runner.request_feed(spark, export.path("app_requests"), max_files=1)
+        runner.catch_up(feed, list(outputs.values()), f"{folder}/progress")
         return outputs
 
     def crash(*_):
@@ -101,14 +102,15 @@ def test_a_request_is_answered_once_from_the_state_at_that_time(spark, folder):
         state.table("deliveries_status").replace(table("deliveries_status", {"delivery_id": "7", "status": status}))
         land(landing, status, "app_requests", request(number, "verify", delivery_id="7"))
         # Without the earlier progress, the second run reads the first file again.
-        runner.catch_up(runner.request_stream(spark, landing), [output], f"{folder}/progress-{number}")
+        runner.catch_up(runner.request_feed(spark, landing), [output], f"{folder}/progress-{number}")
     assert rows(output.read(), "request_id", "is_completed") == [(0, False), (1, True)]
 
 
 def test_the_endpoints_also_run_inside_a_streaming_plan(spark, folder):
     land(f"{folder}/landing", "part", "app_requests", check_call(1), {"event_json": "{broken"})
     routes = table("routes_waypoints", {"route_id": "1", "waypoints": [(0, 0)]})
-    alerts = endpoints.deviation_alerts(runner.request_stream(spark, f"{folder}/landing"), routes)
+    stream = runner.file_stream(spark, f"{folder}/landing", APP_REQUESTS)
+    alerts = endpoints.deviation_alerts(decode_requests(stream), routes)
     writer = alerts.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
     writer.start(f"{folder}/alerts").awaitTermination()
     assert rows(spark.read.parquet(f"{folder}/alerts"), "request_id", "deviation_km") == [(1, 111)]
@@ -120,5 +122,5 @@ def test_city_totals_take_in_deliveries_that_arrive_late(spark, folder):
     parts = [[delivery(), delivery(next_year, delivery_id=2)], [delivery(late=31, delivery_id=3), {"delivery_id": 4}]]
     for number, part in enumerate(parts):
         land(f"{folder}/landing", f"part-{number}", "deliveries", *part)
-        runner.catch_up(runner.file_stream(spark, f"{folder}/landing", DELIVERIES), [output], f"{folder}/progress")
+        runner.catch_up(runner.delivery_feed(spark, f"{folder}/landing"), [output], f"{folder}/progress")
     assert rows(output.read()) == [("Cali", at().date(), 2, 1, 8, 44000), ("Cali", at(next_year).date(), 1, 1, 4, 22000)]

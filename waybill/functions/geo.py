@@ -16,7 +16,8 @@ def point(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
 
 
 def _squared(north: Column, east: Column) -> Column:
-    return north * north + east * east
+    # Inside a lambda Spark shares no subexpressions, so a product would compute each side twice.
+    return north**2.0 + east**2.0
 
 
 def _squared_degrees(a: Column, b: Column) -> Column:
@@ -35,9 +36,8 @@ def plane_km(a: Column, b: Column) -> Column:
 def great_circle_km(a: Column, b: Column) -> Column:
     """The haversine distance."""
     north, east = F.sin(F.radians(b.lat - a.lat) / 2), F.sin(F.radians(b.lon - a.lon) / 2)
-    haversine = north * north + F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat)) * east * east
-    in_range = F.when(haversine > 1, 1.0).when(haversine < 0, 0.0).otherwise(haversine)
-    return F.asin(F.sqrt(in_range)) * (2 * EARTH_RADIUS_KM)
+    haversine = north**2.0 + F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat)) * east**2.0
+    return F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine))) * (2 * EARTH_RADIUS_KM)
 
 
 def usable_points(points: Column | str) -> Column:
@@ -45,6 +45,12 @@ def usable_points(points: Column | str) -> Column:
     return F.filter(points, lambda p: p.lat.isNotNull() & p.lon.isNotNull())
 
 
+def segments(points: Column | str) -> Column:
+    """Each point as the ``start`` of a segment whose ``end`` is the next point, or itself for the last."""
+    following = F.slice(points, 2, F.array_size(points))
+    return F.zip_with(points, following, lambda a, b: F.struct(a.alias("start"), F.coalesce(b, a).alias("end")))
+
+
 def nearest_point_km(position: Column, points: Column | str) -> Column:
     """The ``plane_km`` to the nearest of the points; null if there are none."""
     return _km(F.array_min(F.transform(points, lambda p: _squared_degrees(position, p))))
@@ -53,17 +59,20 @@ def nearest_point_km(position: Column, points: Column | str) -> Column:
 def nearest_line_km(position: Column, points: Column | str) -> Column:
     """The ``plane_km`` to the nearest spot on the line through the points, in their order."""
 
-    def to_segment(start: Column, index: Column) -> Column:
-        end = F.coalesce(F.get(points, index + 1), start)
+    def to_segment(segment: Column) -> Column:
+        start, end = segment["start"], segment["end"]
         north, east = end.lat - start.lat, end.lon - start.lon
         off_north, off_east = position.lat - start.lat, position.lon - start.lon
-        along = F.try_divide(off_north * north + off_east * east, _squared(north, east))
-        along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-        return _squared(off_north - along * north, off_east - along * east)
+        along, length = off_north * north + off_east * east, _squared(north, east)
+        return (
+            F.when((along <= 0) | (length == 0), _squared_degrees(start, position))
+            .when(along >= length, _squared_degrees(end, position))
+            .otherwise((off_north * east - off_east * north) ** 2.0 / length)
+        )
 
-    return _km(F.array_min(F.transform(points, to_segment)))
+    return _km(F.array_min(F.transform(segments(points), to_segment)))
 
 
 def widest_gap_km(points: Column | str) -> Column:
-    """The longest ``plane_km`` between neighbouring points; null for fewer than two."""
-    return _km(F.array_max(F.transform(points, lambda p, index: _squared_degrees(p, F.get(points, index + 1)))))
+    """The longest ``plane_km`` between neighbouring points; 0 for one point and null for none."""
+    return _km(F.array_max(F.transform(segments(points), lambda s: _squared_degrees(s["start"], s["end"]))))

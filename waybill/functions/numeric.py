@@ -24,6 +24,15 @@ def round_whole(value: Column | str) -> Column:
     return (as_column(value) + F.signum(value) * 0.5).try_cast("int")
 
 
+def to_decimal(value: Column | str, precision: int) -> Column:
+    """A double as the nearest ``decimal(precision,2)``; null if it does not fit.
+
+    It goes through whole hundredths, since a direct cast prints and parses every value.
+    """
+    hundredths = F.rint(as_column(value) * 100).try_cast("bigint").try_cast(f"decimal({precision},0)")
+    return (hundredths * F.expr("0.01")).cast(f"decimal({precision},2)")
+
+
 def total(amount: Column | str) -> Column:
     """The exact sum of amounts; null if all are null."""
     return F.sum(amount).cast(TOTAL)

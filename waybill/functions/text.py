@@ -31,5 +31,5 @@ def parse_time(text: Column) -> Column:
 def plain_form(name: Column | str) -> Column:
     """A name in Unicode form NFC and lower case, with single inner spaces and no outer ones."""
     # Spark has no Unicode normalisation of its own.
-    compose = F.pandas_udf(lambda names: names.str.normalize("NFC"), "string")
-    return F.trim(F.regexp_replace(F.lower(compose(name)), " +", " "))
+    fold = F.pandas_udf(lambda names: names.str.normalize("NFC").str.lower(), "string")
+    return F.trim(F.regexp_replace(fold(name), " {2,}", " "))

@@ -119,11 +119,28 @@ def _with_stop_hours(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
     return lookup(deliveries, trips, "trip_id", "inner").withColumn("stop_hours", bounded)
 
 
-def _with_risk_features(deliveries: DataFrame, trips: DataFrame, pace: TripRegression) -> DataFrame:
-    """A trip that runs slow is later with every hour, so the expected slip is pace times hours."""
+def _with_pace(deliveries: DataFrame, trips: DataFrame, pace: TripRegression) -> DataFrame:
     paced = pace.predict(trips).selectExpr("trip_id", "departure_datetime", "prediction AS pace")
+    return _with_stop_hours(deliveries, paced)
+
+
+def _with_risk_features(stops: DataFrame) -> DataFrame:
+    """A trip that runs slow is later with every hour, so the expected slip is pace times hours."""
     features = F.expr("array(pace, pace * stop_hours, greatest(pace * stop_hours, 0), ln(stop_hours))")
-    return _with_stop_hours(deliveries, paced).withColumn("features", array_to_vector(features))
+    return stops.withColumn("features", array_to_vector(features))
+
+
+def _fit_risk(stops: DataFrame) -> GeneralizedLinearRegressionModel:
+    """Fit on counts per rounded pace and hour, so the regression's passes do not grow with the deliveries."""
+    counts = stops.groupBy(
+        F.expr("rint(pace * 100) / 100 AS pace"),
+        F.expr("rint(stop_hours * 4) / 4 AS stop_hours"),
+        _is_late().cast("double").alias("label"),
+    ).count()
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", predictionCol="late_probability", regParam=1e-3, tol=1e-3
+    )
+    return regression.fit(checkpoint(_with_risk_features(counts)))
 
 
 def _pace_model(spark: SparkSession, folder: str) -> TripRegression:
@@ -155,9 +172,7 @@ def train_lateness(deliveries: DataFrame, trips: DataFrame, folder: str) -> None
     rows, late = (figure or 0 for figure in examples.selectExpr("sum(packages)", "sum(late)").first())
     if is_fitted := 0 < late < rows:
         pace.fit(examples)
-        labelled = _with_risk_features(deliveries, trips, pace).select("features", _is_late().cast("double").alias("label"))
-        risk = GeneralizedLinearRegression(family="binomial", regParam=1e-3, predictionCol="late_probability", tol=1e-4)
-        risk.fit(checkpoint(labelled)).save(f"{folder}/risk")
+        _fit_risk(_with_pace(deliveries, trips, pace)).save(f"{folder}/risk")
     card = {"training_rows": rows, "late_share": late / rows if rows else 0.5, "is_fitted": is_fitted}
     files.write_json(pace.spark, f"{folder}/{_CARD}", card)
 
@@ -169,7 +184,7 @@ def predict_lateness(deliveries: DataFrame, trips: DataFrame, folder: str) -> Da
     if not card["is_fitted"]:
         return deliveries.join(trips, "trip_id", "left_semi").withColumn("late_probability", F.lit(card["late_share"]))
     risk = GeneralizedLinearRegressionModel.load(f"{folder}/risk")
-    scored = risk.transform(_with_risk_features(deliveries, trips, _pace_model(spark, folder)))
+    scored = risk.transform(_with_risk_features(_with_pace(deliveries, trips, _pace_model(spark, folder))))
     return scored.select(*deliveries.columns, "late_probability")
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from waybill.functions import clock, geo
 from waybill.operators.endpoints import DEVIATION_THRESHOLD_KM
-from waybill.operators.relational import lookup, union_all
+from waybill.operators.relational import union_all
 from waybill.session import checkpoint
 from waybill.sources.fleet import Store
 
 # Halfway between waypoints that are farther apart than this, a vehicle on the road counts as deviated.
 MAX_GAP_KM = 2 * DEVIATION_THRESHOLD_KM
+_AXES = ("lat", "lon")
 
 
 def _reported_positions(requests: DataFrame, geometry: DataFrame) -> DataFrame:
@@ -31,14 +32,19 @@ def _reported_positions(requests: DataFrame, geometry: DataFrame) -> DataFrame:
     )
 
 
+def _exact(degrees: str) -> str:
+    """SQL for degrees as a decimal, whose sums do not depend on the order of the rows."""
+    return f"cast({degrees} AS decimal(12,8))"
+
+
 def _headings(positions: DataFrame) -> DataFrame:
     """Each route's direction as a unit vector, from how its vehicles moved within each clock hour."""
-    moved = [F.expr(f"max(struct(received_at, {axis})).{axis} - min(struct(received_at, {axis})).{axis} AS {axis}") for axis in ("lat", "lon")]
+    position = F.struct("received_at", "lat", "lon")
     return (
         positions.groupBy("route_id", "vehicle_id", clock.slot("received_at", 3600))
-        .agg(*moved)
+        .agg(F.min(position).alias("first"), F.max(position).alias("last"))
         .groupBy("route_id")
-        .agg(*(F.expr(f"double(sum(cast({axis} AS decimal(12,8)))) AS {axis}") for axis in ("lat", "lon")))
+        .agg(*(F.expr(f"double(sum({_exact(f'last.{axis} - first.{axis}')})) AS {axis}") for axis in _AXES))
         .where("hypot(lat, lon) > 0")
         .selectExpr("route_id", "lat / hypot(lat, lon) AS north", "lon / hypot(lat, lon) AS east")
     )
@@ -47,36 +53,40 @@ def _headings(positions: DataFrame) -> DataFrame:
 def learn_waypoints(requests: DataFrame, geometry: DataFrame, spacing_km: float = 4) -> DataFrame:
     """New ``waypoints``, in driving order, for each route that needs them and has moving vehicles.
 
-    A route is cut into stretches of ``spacing_km`` along its direction of travel. A stretch's
-    waypoint is the middle of the grid cell that the most vehicles passed through, so one vehicle's
-    detour loses against the road. A stored waypoint always keeps its stretch. The size of the earth
-    bounds a route's list, however many positions there are.
+    A route is cut into stretches of ``spacing_km`` along its direction of travel, which assumes
+    that it does not double back. A stretch's waypoint is the mean position in the grid cell that the
+    most vehicles passed through, so one vehicle's detour loses against the road. Stored waypoints
+    are kept. The size of the earth bounds a route's list, however many positions there are.
     """
     positions = checkpoint(_reported_positions(requests, geometry))
-    surveyed = geometry.select("route_id", F.inline(geo.usable_points("waypoints")), F.expr("true AS is_stored"))
+    headings = checkpoint(_headings(positions))
+    progress = "lat * north + lon * east"
     scale = geo.KM_PER_DEGREE / spacing_km
-    cells = (
-        lookup(union_all([positions, surveyed]), _headings(positions), "route_id", "inner")
+    learned = (
+        positions.join(headings, "route_id")
         .groupBy(
             "route_id",
-            F.expr(f"floor((lat * north + lon * east) * {scale}) AS stretch"),
+            F.expr(f"floor(({progress}) * {scale}) AS stretch"),
             F.expr(f"floor((lat * east - lon * north) * {scale}) AS lane"),
-            F.expr("coalesce(is_stored, false) AS is_stored"),
         )
         .agg(
             F.expr("count(DISTINCT vehicle_id) AS vehicles"),
-            F.expr("count(vehicle_id) AS positions"),
-            *(F.expr(f"double(avg(try_cast({axis} AS decimal(12,8)))) AS {axis}") for axis in ("lat", "lon")),
+            F.expr("count(*) AS positions"),
+            *(F.expr(f"double(avg({_exact(axis)})) AS {axis}") for axis in _AXES),
         )
+        .groupBy("route_id", "stretch")
+        .agg(F.expr("max(struct(vehicles, positions, lat, lon)) AS best"), F.expr("sum(positions) AS positions"))
+        .select("route_id", "best.lat", "best.lon", "positions")
     )
+    stored = geometry.select("route_id", F.inline(geo.usable_points("waypoints")))
     return (
-        cells.groupBy("route_id", "stretch")
+        union_all([learned, stored])
+        .join(headings, "route_id")
+        .groupBy("route_id")
         .agg(
-            F.expr("max_by(struct(lat, lon), struct(is_stored, vehicles, positions, lane)) AS waypoint"),
+            F.expr(f"sort_array(collect_list(struct({progress}, struct(lat, lon) AS point))).point AS waypoints"),
             F.expr("sum(positions) AS positions"),
         )
-        .groupBy("route_id")
-        .agg(F.expr("array_sort(collect_list(struct(stretch, waypoint))).waypoint AS waypoints"), F.expr("sum(positions) AS positions"))
     )
 
 

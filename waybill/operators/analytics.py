@@ -22,28 +22,26 @@ CUSTOMER_CATEGORIES = ((3, 20), ("Ocasional", "Regular", "Premium"))
 def delivery_cube(facts: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Totals at all eight levels of month, destination and vehicle type, with exact customer counts.
 
-    ``rollup_level`` adds 4, 2 and 1 for the month, city and type being totalled over. The facts
-    are reduced to one row per cell and customer before the cube makes eight of each.
+    ``rollup_level`` adds 4, 2 and 1 for the month, city and type being totalled over. A plain cube
+    would shuffle eight copies of the rows to count distinct names. Here the facts are reduced to one
+    row per cell and customer, so no customer has more rows than there are cells, and are then placed
+    by customer. The eight copies are made and counted where they lie.
     """
-    axes = ["month", "destination_city", "vehicle_type"]
+    axes = {"month": 4, "destination_city": 2, "vehicle_type": 1}
+    sums = [F.sum(name).alias(name) for name in ("deliveries", "on_time_deliveries", "revenue")]
     return (
         facts.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "left")
         .withColumn("month", clock.month_of("full_date"))
+        .selectExpr("*", "1 AS deliveries", "int(is_on_time) AS on_time_deliveries", "revenue_per_delivery AS revenue")
         .groupBy(*axes, "customer_name")
-        .agg(
-            F.expr("count(*) AS packages"),
-            F.expr("count_if(is_on_time) AS punctual"),
-            F.expr("sum(revenue_per_delivery) AS revenue"),
-        )
-        .cube(*axes)
-        .agg(
-            F.expr("int(grouping_id()) AS rollup_level"),
-            F.expr("sum(packages) AS deliveries"),
-            F.expr("sum(punctual) AS on_time_deliveries"),
-            F.expr("count(DISTINCT customer_name) AS customers"),
-            total("revenue").alias("total_revenue"),
-        )
-        .select("rollup_level", *axes, "deliveries", "on_time_deliveries", "customers", "total_revenue")
+        .agg(*sums)
+        .repartition("customer_name")
+        .withColumn("rollup_level", F.explode(F.lit(list(range(8)))))
+        .withColumns({axis: F.expr(f"if(rollup_level & {bit} = 0, {axis}, NULL)") for axis, bit in axes.items()})
+        .groupBy("rollup_level", *axes, "customer_name")
+        .agg(*sums)
+        .groupBy("rollup_level", *axes)
+        .agg(*sums[:2], F.expr("count(*) AS customers"), total("revenue").alias("total_revenue"))
     )
 
 

@@ -1,54 +1,52 @@
 """From raw app events to typed request fields.
 
-An event is parsed once into a variant, which keeps the JSON type of each value. So a field of the
-wrong type becomes null without spoiling the others, and no event can make the job fail.
+An event is parsed into a variant, which keeps the JSON type of each value. So a field of the wrong
+type becomes null without spoiling the others, and no event can make the job fail.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.relational import compute_once
 
 ID_FIELDS = ("delivery_id", "tracking_number", "vehicle_id", "route_id", "driver_id")
-FIELDS = (*ID_FIELDS, "lat", "lon", "dest_lat", "dest_lon", "current_speed_kmh")
+NUMBER_PATHS = {
+    "lat": "current_location.lat",
+    "lon": "current_location.lon",
+    "dest_lat": "destination.lat",
+    "dest_lon": "destination.lon",
+    "current_speed_kmh": "current_speed_kmh",
+}
+FIELDS = (*ID_FIELDS, *NUMBER_PATHS)
 
 
-def _parse_object(text: str) -> str:
-    """SQL for the variant ``[object, checksum]``; null unless the text starts like an object.
-
-    Spark's parser ignores whatever follows the first value. Inside an array it cannot, and the
-    checksum in second place shows that the text was one value and nothing else.
-    """
-    wrapped = f"concat('[', {text}, ',', xxhash64({text}), ']')"
-    return f"if(startswith(ltrim(' \\t\\r\\n', {text}), '{{'), try_parse_json({wrapped}), NULL)"
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count. By default Spark refuses the whole object."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _checked_object(parsed: str, text: str) -> str:
-    return f"if(try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({text}), {_get(parsed, '[0]')}, NULL)"
+def _with_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the text as a variant if it is one JSON object and nothing else.
 
-
-def _get(value: str, path: str) -> str:
-    return f"try_variant_get({value}, '${path}', 'variant')"
+    Spark's parser ignores whatever follows the first value. Inside an array it cannot, and finding
+    the text's own checksum in second place shows that the text was a single value.
+    """
+    wrapped = f"concat('[', {text}, ',', xxhash64({text}), ']')"
+    parsed = f"if(startswith(ltrim(' \\t\\r\\n', {text}), '{{'), try_parse_json({wrapped}), NULL)"
+    is_whole = f"try_variant_get(_parsed, '$[1]', 'bigint') = xxhash64({text})"
+    checked = F.expr(f"if({is_whole}, try_variant_get(_parsed, '$[0]'), NULL)")
+    return compute_once(compute_once(rows, "_parsed", F.expr(parsed)), name, checked).drop("_parsed")
 
 
 def _identifier(field: str) -> str:
-    """SQL for a non-empty JSON string, or a JSON integer as text."""
-    value = _get("_payload", f".{field}")
+    """SQL for the variant in column ``field`` if it is a non-empty string, or an integer as text."""
     # A variant does not tell an integer beyond 64 bits from other numbers, but the raw text does.
     payload_text = "coalesce(from_json(event_json, 'body string').body, event_json)"
     digits = f"regexp_extract(from_json({payload_text}, '{field} string').{field}, '^-?[0-9]+$', 0)"
-    return f"""CASE
-        WHEN coalesce(schema_of_variant({value}), 'VOID') IN ('STRING', 'BIGINT', 'VOID')
-        THEN try_variant_get(_payload, '$.{field}', 'string')
-        ELSE {digits} END"""
-
-
-def _number(path: str) -> str:
-    """SQL for a JSON number as a double."""
-    is_number = f"left(schema_of_variant({_get('_payload', path)}), 6) IN ('BIGINT', 'DECIMA', 'DOUBLE')"
-    return f"if({is_number}, try_variant_get(_payload, '${path}', 'double'), NULL)"
+    is_plain = f"{field} IS NULL OR schema_of_variant({field}) IN ('STRING', 'BIGINT', 'VOID')"
+    return f"if({is_plain}, try_cast({field} AS string), {digits})"
 
 
 def decode_requests(log: DataFrame) -> DataFrame:
@@ -56,41 +54,44 @@ def decode_requests(log: DataFrame) -> DataFrame:
 
     The payload is the event itself ('bare'), the object under its ``body`` ('object'), or the JSON
     object in the string under its ``body`` ('string'). Anything else is 'invalid' and has null
-    fields. A point needs both coordinates. Of repeated keys the last counts, for which this turns
-    on ``spark.sql.variant.allowDuplicateKeys`` in the session. Repeated rows stay repeated.
+    fields. A point needs both coordinates. Repeated rows stay repeated. This calls
+    ``accept_repeated_keys`` on the session.
     """
-    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    payload = f"""CASE envelope
-        WHEN 'bare' THEN _event
-        WHEN 'object' THEN _body
-        WHEN 'string' THEN {_checked_object("_parsed_body", "_body_text")} END"""
-    unwrapped = (
-        compute_once(log, _parsed=F.expr(_parse_object("event_json")))
-        .selectExpr("*", f"{_checked_object('_parsed', 'event_json')} AS _event")
-        .selectExpr("*", f"{_get('_event', '.body')} AS _body")
-        .selectExpr("*", "coalesce(lower(left(schema_of_variant(_body), 6)), 'bare') AS envelope")
-        .selectExpr("*", "if(envelope = 'string', string(_body), NULL) AS _body_text")
-        .transform(compute_once, _parsed_body=F.expr(_parse_object("_body_text")))
-        .transform(compute_once, _payload=F.expr(payload))
-    )
-    envelope = "if(_payload IS NULL, 'invalid', envelope)"
-    kept = log.columns
-    return unwrapped.selectExpr(
-        *kept,
-        f"{envelope} AS envelope",
-        *(f"{_identifier(field)} AS {field}" for field in ID_FIELDS),
-        f"{_number('.current_location.lat')} AS lat",
-        f"{_number('.current_location.lon')} AS lon",
-        f"{_number('.destination.lat')} AS dest_lat",
-        f"{_number('.destination.lon')} AS dest_lon",
-        f"{_number('.current_speed_kmh')} AS current_speed_kmh",
-    ).selectExpr(
-        *kept,
-        "envelope",
-        *(f"nullif({field}, '') AS {field}" for field in ID_FIELDS),
-        "if(lon IS NULL, NULL, lat) AS lat",
-        "if(lat IS NULL, NULL, lon) AS lon",
-        "if(dest_lon IS NULL, NULL, dest_lat) AS dest_lat",
-        "if(dest_lat IS NULL, NULL, dest_lon) AS dest_lon",
-        "current_speed_kmh",
+    accept_repeated_keys(log.sparkSession)
+    payload = "CASE WHEN _body IS NULL THEN _event WHEN startswith(_type, 'OBJECT') THEN _body ELSE _inner END"
+    envelope = """CASE
+        WHEN _payload IS NULL THEN 'invalid'
+        WHEN _type IS NULL THEN 'bare'
+        WHEN _type = 'STRING' THEN 'string'
+        ELSE 'object' END"""
+    return (
+        _with_object(log, "event_json", "_event")
+        .selectExpr("*", "try_variant_get(_event, '$.body') AS _body")
+        .selectExpr("*", "schema_of_variant(_body) AS _type")
+        .selectExpr("*", "if(_type = 'STRING', string(_body), NULL) AS _body_text")
+        .transform(_with_object, "_body_text", "_inner")
+        .transform(compute_once, "_payload", F.expr(payload))
+        .selectExpr(
+            *log.columns,
+            f"{envelope} AS envelope",
+            *(f"try_variant_get(_payload, '$.{field}') AS {field}" for field in ID_FIELDS),
+            # As JSON text a string keeps its quotes, so only a real number reads as one.
+            *(
+                f"try_cast(to_json(try_variant_get(_payload, '$.{path}')) AS double) AS {field}"
+                for field, path in NUMBER_PATHS.items()
+            ),
+        )
+        .selectExpr(*log.columns, "envelope", *(f"{_identifier(f)} AS {f}" for f in ID_FIELDS), *NUMBER_PATHS)
+        .selectExpr(
+            *log.columns,
+            "envelope",
+            *(f"if({field} = '', NULL, {field}) AS {field}" for field in ID_FIELDS),
+            "if(lon IS NULL, NULL, lat) AS lat",
+            "if(lat IS NULL, NULL, lon) AS lon",
+            "if(dest_lon IS NULL, NULL, dest_lat) AS dest_lat",
+            "if(dest_lat IS NULL, NULL, dest_lon) AS dest_lon",
+            "current_speed_kmh",
+        )
+        .transform(compute_once, "_request", F.struct("envelope", *FIELDS))
+        .selectExpr(*log.columns, "_request.*")
     )

@@ -120,13 +120,12 @@ def route_deviation(
     distance. The rows also carry the usable ``waypoints``.
     """
     routes = geometry.select("route_id", geo.usable_points("waypoints").alias("waypoints"), F.expr("true AS _known"))
+    nearest = geo.nearest_point_km(geo.point(), "waypoints")
     return (
         requests.where("endpoint = 'deviation'")
         .join(routes, "route_id", "left")
-        .transform(compute_once, status_code=F.expr(_status_code("deviation", "_known")), _position=geo.point())
-        .transform(
-            compute_once, _km=F.when(F.expr("status_code = 200"), geo.nearest_point_km(F.col("_position"), "waypoints"))
-        )
+        .withColumn("status_code", F.expr(_status_code("deviation", "_known")))
+        .transform(compute_once, "_km", F.when(F.expr("status_code = 200"), nearest))
         .withColumns(
             {
                 "is_deviated": F.expr(f"if(status_code = 200, coalesce(_km > {threshold_km}, true), NULL)"),
@@ -135,7 +134,7 @@ def route_deviation(
             }
         )
         .withColumn("alert_sent", F.col("is_deviated"))
-        .drop("_known", "_position", "_km")
+        .drop("_known", "_km")
     )
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import clock
-from waybill.functions.numeric import ratio, round_even, round_whole
+from waybill.functions.numeric import ratio, round_even, round_whole, to_decimal
 from waybill.operators.relational import lookup
 from waybill.sources.fleet import Fleet
-from waybill.sources.schemas import AMOUNT
 
 EXTRACT_COLUMNS = (
     "delivery_id",
@@ -112,18 +111,15 @@ def trip_throughput(batch: DataFrame) -> DataFrame:
     return batch.withColumn("trip_duration_hours", hours).withColumn("deliveries_per_hour", per_hour)
 
 
-def revenue(terms: Terms = STANDARD_TERMS) -> Column:
-    return round_even(F.expr(f"{terms.base_fare} + double(package_weight_kg) * {terms.fare_per_kg}"))
-
-
 def delivery_economics(batch: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """Add fuel efficiency, revenue, and the trip's fuel and tolls shared among its rows in the batch."""
     trip_cost = F.expr(f"double(fuel_consumed_liters) * {terms.fuel_price_per_liter} + double(toll_cost)")
+    fare = F.expr(f"{terms.base_fare} + double(package_weight_kg) * {terms.fare_per_kg}")
     return batch.withColumns(
         {
             "fuel_efficiency_km_per_liter": round_even(ratio("distance_km", "fuel_consumed_liters")),
             "cost_per_delivery": round_even(ratio(trip_cost, "deliveries_in_trip")),
-            "revenue_per_delivery": revenue(terms),
+            "revenue_per_delivery": round_even(fare),
         }
     )
 
@@ -161,10 +157,10 @@ def as_facts(transformed: DataFrame) -> DataFrame:
             "delivered_time_key": clock.time_key("delivered_datetime"),
             "delivery_time_minutes": round_whole("delivery_time_minutes"),
             "delay_minutes": round_whole("delay_minutes"),
-            "deliveries_per_hour": F.expr("try_cast(deliveries_per_hour AS decimal(5,2))"),
-            "fuel_efficiency_km_per_liter": F.expr("try_cast(fuel_efficiency_km_per_liter AS decimal(5,2))"),
-            "cost_per_delivery": F.expr(f"try_cast(cost_per_delivery AS {AMOUNT})"),
-            "revenue_per_delivery": F.expr(f"try_cast(revenue_per_delivery AS {AMOUNT})"),
+            "deliveries_per_hour": to_decimal("deliveries_per_hour", 5),
+            "fuel_efficiency_km_per_liter": to_decimal("fuel_efficiency_km_per_liter", 5),
+            "cost_per_delivery": to_decimal("cost_per_delivery", 10),
+            "revenue_per_delivery": to_decimal("revenue_per_delivery", 10),
             "is_damaged": F.lit(False),
             "has_signature": F.col("recipient_signature"),
         }

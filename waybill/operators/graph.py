@@ -39,33 +39,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def shortest_paths(links: DataFrame, legs_per_pass: int = 3) -> DataFrame:
+def shortest_paths(links: DataFrame, legs_per_pass: int = 4) -> DataFrame:
     """The least ``cost``, then the fewest ``legs``, between all pairs that directed links connect.
 
-    Links have an ``origin``, a ``destination`` and a positive ``cost``. Only the paths that the last
-    step improved are extended by the next, and the search ends when none is left.
+    Links have an ``origin``, a ``destination`` and a positive ``cost``. In each step every path stays
+    as it is, by a move of no legs, and those that the last step improved also take each onward link.
+    The search ends when a step improves nothing.
     """
-
-    def extend(paths: DataFrame) -> DataFrame:
-        onward = links.selectExpr("origin AS destination", "destination AS beyond", "cost AS extra")
-        longer = (
-            paths.where("improved")
-            .join(onward, "destination")
-            .where("beyond != origin")
-            .selectExpr("origin", "beyond AS destination", "cost + extra AS cost", "legs + 1 AS legs", "improved")
-        )
-        return (
-            paths.withColumn("improved", F.lit(False))
-            .unionByName(longer)
-            .groupBy("origin", "destination")
-            .agg(F.expr("min(struct(cost, legs, improved)) AS best"))
-            .select("origin", "destination", "best.*")
-        )
-
+    both_moves = "stack(2, origin, bigint(cost), 1, destination, 0L, 0) AS (via, extra_cost, extra_legs)"
+    moves = stage(links.selectExpr(both_moves, "destination AS beyond").distinct())
+    is_allowed = F.expr("destination = via AND (extra_legs = 0 OR (improved AND beyond != origin))")
+    best = F.expr("min(struct(cost + extra_cost AS cost, legs + extra_legs AS legs, extra_legs > 0 AS improved))")
     paths = links.selectExpr("origin", "destination", "cost", "1 AS legs", "true AS improved")
     while not paths.where("improved").isEmpty():
         for _ in range(legs_per_pass):
-            paths = extend(paths)
+            moved = paths.join(moves, is_allowed).groupBy("origin", "beyond").agg(best.alias("best"))
+            paths = moved.selectExpr("origin", "beyond AS destination", "best.*")
         paths = stage(paths)
     return paths.drop("improved")
 

@@ -61,31 +61,25 @@ def _split_buckets(entries: DataFrame) -> DataFrame:
 def similar_texts(texts: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
     """All pairs (``a``, ``b``) of distinct rows of ``place`` and ``text`` that are at most two edits apart.
 
-    The result is exact, yet the texts of a place are never all compared: only those that share a
-    bucket are. A bucket with over ``crowded_bucket`` anchors is split again, until its anchors
-    differ in just two positions and so are all real matches.
+    The result is exact, yet only texts that share a small bucket are compared. A place is the first
+    bucket. One with over ``crowded_bucket`` anchors is split, and split again, until it is small or
+    its anchors differ in just two positions and so are all real matches.
     """
     entries = texts.selectExpr("place", "text", "xxhash64(place) AS bucket", "text AS rest", "true AS anchor")
     pairs = []
     while True:
-        entries = _split_buckets(entries)
         anchors = entries.where("anchor")
-        crowded = stage(
-            anchors.where(f"length(rest) > {MAX_EDITS}")
-            .groupBy("bucket")
-            .count()
-            .where(F.col("count") > crowded_bucket)
-            .select("bucket")
-        )
+        sizes = anchors.where(f"length(rest) > {MAX_EDITS}").groupBy("bucket").count()
+        crowded = stage(sizes.where(F.col("count") > crowded_bucket).select("bucket"))
         partners = anchors.join(crowded, "bucket", "left_anti").selectExpr("bucket", "place", "text AS other")
         pairs.append(
-            entries.join(partners, ["bucket", "place"])
+            lookup(entries, partners, ["bucket", "place"], "inner")
             .where(f"text != other AND levenshtein(text, other, {MAX_EDITS}) >= 0")
             .selectExpr("least(text, other) AS a", "greatest(text, other) AS b")
         )
         if crowded.isEmpty():
             return union_all(pairs).distinct()
-        entries = stage(entries.join(crowded, "bucket", "left_semi").distinct())
+        entries = _split_buckets(stage(entries.join(crowded, "bucket", "left_semi").distinct()))
 
 
 def customer_identity_groups(deliveries: DataFrame) -> DataFrame:
@@ -101,8 +95,7 @@ def customer_identity_groups(deliveries: DataFrame) -> DataFrame:
         "customer_name", "unhex(sha2(delivery_address, 224)) AS place"
     )
     residents = stage(addressed.distinct().join(names, "customer_name").select("place", "text").distinct())
-    shared_places = residents.groupBy("place").count().where("count > 1")
-    links = similar_texts(lookup(residents, shared_places, "place", "left_semi"))
+    links = similar_texts(residents)
     members = names.join(connected_components(links).toDF("text", "component"), "text", "left").selectExpr(
         "customer_name", "packages", "coalesce(component, text) AS family"
     )

@@ -76,11 +76,12 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], identity: str, sta
     numbered = _number_endpoints(_endpoints(intervals, keys, identity, start, end), keys)
     runs = checkpoint(_runs(numbered, keys))
     entry = [*keys, "_id", "_level", "_block"]
+    holding = runs.where("_top_level > 0")
     starts = runs.selectExpr(*keys, "_id", "_opens AS _number")
     entries = union_all(
         [
-            _blocks_of_runs(runs.where("_top_level > 0")).selectExpr(*entry, "true AS _covers"),
-            _blocks_of_numbers(starts, runs, keys).selectExpr(*entry, "false AS _covers"),
+            _blocks_of_runs(holding).selectExpr(*entry, "true AS _covers"),
+            _blocks_of_numbers(starts, holding, keys).selectExpr(*entry, "false AS _covers"),
         ]
     )
     opposite = (

@@ -43,11 +43,10 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.selectExpr(*(name if name in keys else f"_latest.{name}" for name in columns))
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters use their values instead of computing them again.
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that later filters use its value instead of computing it again.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once per
     mention. It does not push a filter below the generator that makes the filter's input.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", F.explode(F.array(value)).alias(name))

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from waybill.functions import clock
 from waybill.functions.draws import Draws
+from waybill.functions.numeric import to_decimal
 from waybill.operators.ordered import number_rows, sum_before
 from waybill.operators.relational import lookup
 from waybill.session import in_parallel
 from waybill.sources import schemas
+from waybill.sources.table import no_rows
 
 DEFAULT_SEED = 42
 
@@ -88,6 +90,16 @@ def _person(draws: Draws) -> Column:
     return F.concat_ws(" ", *(draws.choice(name, options) for name, options in parts))
 
 
+def _street(draws: Draws) -> Column:
+    road, crossing, door = (draws.integer(part, 1, 150).cast("string") for part in ("road", "crossing", "door"))
+    return F.concat_ws(" ", draws.choice("street", STREET_KINDS), road, F.lit("#"), F.concat_ws("-", crossing, door))
+
+
+def _code(prefix: str, number: str, digits: int) -> Column:
+    """A prefix and a number that is padded with zeros to at least ``digits``."""
+    return F.expr(f"concat('{prefix}', repeat('0', {digits} - length(string({number}))), string({number}))")
+
+
 def _plate(vehicle_id: str) -> Column:
     """Three letters and three digits; once all such plates are taken, a series number follows."""
     plates = 26**3 * 900
@@ -117,7 +129,7 @@ def synth_drivers(spark: SparkSession, count: int, as_of: date, seed: int = DEFA
     """Drivers hired in the last five years, with licences that just ended or end within three."""
     draws = Draws(seed, F.lit("driver"), "driver_id")
     columns = {
-        "employee_code": F.format_string("EMP%04d", "driver_id"),
+        "employee_code": _code("EMP", "driver_id", digits=4),
         "first_name": draws.choice("given", GIVEN_NAMES),
         "last_name": draws.choice("family", FAMILY_NAMES),
         "license_number": F.col("driver_id") * _STRIDE % (9 * 10**9) + 10**9,
@@ -147,7 +159,7 @@ def synth_routes(spark: SparkSession, count: int | None = None, seed: int = DEFA
         .withColumn("distance_km", F.round(F.col("road_km") + draws.uniform("detour", -50, 50), 2))
         .withColumns(
             {
-                "route_code": F.format_string("R%03d", "route_id"),
+                "route_code": _code("R", "route_id", digits=3),
                 "estimated_duration_hours": F.col("distance_km") / draws.uniform("speed", 60, 80),
                 "toll_cost": F.floor(F.col("distance_km") / 100) * TOLL_PER_100_KM,
             }
@@ -178,16 +190,19 @@ def synth_trips(
         "vehicle_id": vehicles.where("status = 'active' AND capacity_kg > 0").select("vehicle_id", "capacity_kg"),
         "driver_id": drivers.where("status = 'active'").select("driver_id"),
     }
+    sizes = dict(in_parallel(spark, lambda key: (key, pools[key].count()), pools))
+    if not (count and all(sizes.values())):
+        return no_rows(spark, schemas.TRIPS.schema)
+    numbered = dict(in_parallel(spark, lambda key: (key, number_rows(pools[key], [key], "pick")), pools))
     draws = Draws(seed, F.lit("trip"), "trip_id")
     trips = _ids(spark, count, "trip_id")
-    for key, pool, size in in_parallel(
-        spark, lambda key: (key, number_rows(pools[key], [key], "pick"), pools[key].count()), pools
-    ):
-        trips = lookup(trips.withColumn("pick", draws.integer(key, 1, max(size, 1))), pool, "pick", "inner")
+    for key in pools:
+        # As an outer join it can never broadcast the trips, which would leave the work to the pool's few tasks.
+        trips = lookup(trips.withColumn("pick", draws.integer(key, 1, sizes[key])), numbered[key], "pick", "left")
 
-    day = F.expr(f"(trip_id - 1) * {days:d} div {max(count, 1):d} - {days:d}")
+    day = F.expr(f"(trip_id - 1) * {days:d} div {count:d} - {days:d}")
     minute = (day * 24 + draws.weighted("hour", dict(enumerate(HOUR_WEIGHTS)))) * 60 + draws.integer("minute", 0, 59)
-    seconds = F.round(F.col("estimated_duration_hours") * draws.uniform("pace", 0.8, 1.3) * 3600)
+    seconds = F.rint(F.col("estimated_duration_hours") * draws.uniform("pace", 0.8, 1.3) * 3600)
     has_arrived = F.col("due") < clock.moment(as_of)
     return (
         trips.withColumn("departure_datetime", clock.add_seconds(clock.moment(as_of), minute * 60))
@@ -210,7 +225,7 @@ def _package_draw(seed: int, delivery_id: Column | str) -> Column:
 
 
 def _allocated_kg(share: Column) -> Column:
-    return F.greatest(share * 0.95 * F.col("total_weight_kg"), F.lit(0.5)).cast(schemas.AMOUNT)
+    return to_decimal(F.greatest(share * 0.95 * F.col("total_weight_kg"), F.lit(0.5)), 10)
 
 
 def allocate_weight(deliveries: DataFrame, trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -252,17 +267,18 @@ def synth_deliveries(
     lateness = F.when(draws.chance("punctual", 0.9), draws.integer("slack", -30, 30))
     lateness = lateness.otherwise(draws.integer("delay", 60, 180))
     # A trip's ids are consecutive, so each row can add up its trip's few draws without a shuffle.
-    siblings = F.expr("sequence(earlier_children + 1, earlier_children + children)")
-    trip_draws = F.aggregate(siblings, F.expr("0L"), lambda so_far, sibling: so_far + _package_draw(seed, sibling))
-    street = [draws.choice("street", STREET_KINDS), *(draws.integer(part, 1, 150) for part in ("road", "cross", "door"))]
+    trip_draws = sum(
+        F.when(F.col("children") >= stop, _package_draw(seed, F.col("earlier_children") + stop)).otherwise(0)
+        for stop in range(1, max(STOP_SHARES) + 1)
+    )
     return (
         _numbered_children(planned, "trip_id", "stop_index", "delivery_id", limit)
         .withColumn("scheduled_datetime", clock.add_seconds("departure_datetime", (F.col("stop_index") + 0.5) * step))
         .withColumns(
             {
-                "tracking_number": F.format_string(f"FL{as_of.year}%08d", "delivery_id"),
+                "tracking_number": _code(f"FL{as_of.year}", "delivery_id", digits=8),
                 "customer_name": _person(draws),
-                "delivery_address": F.format_string("%s %d # %d-%d, %s", *street, "destination_city"),
+                "delivery_address": F.concat_ws(", ", _street(draws), "destination_city"),
                 "package_weight_kg": F.when(
                     F.col("total_weight_kg") > 0, _allocated_kg(_package_draw(seed, "delivery_id") / trip_draws)
                 ),

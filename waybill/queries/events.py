@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.operators import decoding, endpoints, telemetry
 from waybill.session import scratch_folder
 from waybill.sources.fleet import Export, Fleet, scan_tables
-from waybill.sources.schemas import DELIVERIES
 from waybill.streaming import incidents, runner, service, totals
 
 
@@ -24,13 +23,12 @@ def _streamed(
     spark: SparkSession,
     data_dir: str,
     build: Callable[[SparkSession, str, Fleet], runner.Output],
-    stream: DataFrame | None = None,
+    feed: runner.Feed | None = None,
 ) -> DataFrame:
     export, folder = Export(spark, data_dir), scratch_folder(spark, "stream")
-    if stream is None:
-        stream = runner.request_stream(spark, export.path("app_requests"))
+    feed = feed or runner.request_feed(spark, export.path("app_requests"))
     output = build(spark, folder, export)
-    runner.catch_up(stream, [output], f"{folder}/progress")
+    runner.catch_up(feed, [output], f"{folder}/progress")
     return output.read()
 
 
@@ -82,7 +80,7 @@ def latest_position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_daily_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per city and day, kept current as deliveries arrive."""
-    deliveries = runner.file_stream(spark, Export(spark, data_dir).path("deliveries"), DELIVERIES)
+    deliveries = runner.delivery_feed(spark, Export(spark, data_dir).path("deliveries"))
     return _streamed(spark, data_dir, totals.city_daily_totals, deliveries)
 
 

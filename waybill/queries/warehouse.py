@@ -16,7 +16,7 @@ from waybill.operators import etl, history, star
 from waybill.plans import warehouse_load as load
 from waybill.plans import warehouse_upkeep as upkeep
 from waybill.queries import AS_OF
-from waybill.session import checkpoint, scratch_folder, stage
+from waybill.session import checkpoint, scratch_folder
 from waybill.sources.fleet import Export, scan_tables
 from waybill.sources.schemas import VEHICLES
 from waybill.sources.warehouse import Warehouse
@@ -36,10 +36,8 @@ def _readable_facts(warehouse: Warehouse) -> DataFrame:
 
 
 def _facts_by_arrival(export: Export, warehouse: Warehouse, arrival: Column) -> DataFrame:
-    """All facts, computed as one batch, with the number of the batch in which each is to ``arrive``."""
-    facts = load.prepare_facts(warehouse, export, AS_OF, load.LoadRun(batch_id=0))
-    stored = [name for name in facts.columns if name in warehouse.facts.columns]
-    return stage(facts.select(*stored, arrival.alias("arrives")))
+    """All facts with the measures of one full load, and the number of the batch in which each ``arrives``."""
+    return load.prepare_facts(warehouse, export, AS_OF, load.LoadRun(batch_id=0)).withColumn("arrives", arrival)
 
 
 def _in_two_batches(changes: DataFrame) -> list[DataFrame]:

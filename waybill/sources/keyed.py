@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import clock
 from waybill.operators.relational import latest_by_key
+from waybill.session import cached
 from waybill.sources.table import Layout, Table
 
 
@@ -57,20 +58,24 @@ class KeyedTable:
         return self._current(self._logged_on(days))
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
-        """Store the rows that win their key. ``rows`` is computed more than once, so cache costly ones."""
+        """Store the rows that win their key."""
         if self.log.has(batch):
             return
         rows = self.log.conform(rows)
-        winners = latest_by_key(rows, self.keys, self.precedence) if self.precedence else rows.distinct()
-        if self.log.writes():
+        offered = latest_by_key(rows, self.keys, self.precedence) if self.precedence else rows.distinct()
+        if not self.log.writes():
+            self.log.append(offered, batch)
+            return
+        beaten = [f"new.{key} = old.{key}" for key in self.keys]
+        if self.precedence:
+            old, new = (", ".join(f"{side}.{name}" for name in self.precedence) for side in ("old", "new"))
+            beaten.append(f"struct({old}) >= struct({new})")
+        with cached(offered):
+            nearby = self._logged_on(days_of(offered, self.time))
             # The semi join lets a small batch filter the stored rows where they lie, unshuffled.
-            rivals = self._logged_on(days_of(rows, self.time)).join(winners.select(*self.keys), self.keys, "left_semi")
-            beaten = [f"new.{key} = old.{key}" for key in self.keys]
-            if self.precedence:
-                old, new = (", ".join(f"{side}.{name}" for name in self.precedence) for side in ("old", "new"))
-                beaten.append(f"struct({old}) >= struct({new})")
-            winners = winners.alias("new").join(rivals.alias("old"), F.expr(" AND ".join(beaten)), "left_anti")
-        self.log.append(winners, batch)
+            rivals = nearby.join(offered.select(*self.keys), self.keys, "left_semi")
+            winners = offered.alias("new").join(rivals.alias("old"), F.expr(" AND ".join(beaten)), "left_anti")
+            self.log.append(winners, batch)
 
     def compact(self, max_folders: int = 1) -> None:
         self.log.compact(max_folders, self._current)

@@ -114,16 +114,16 @@ def silent_vehicles(spark: SparkSession, folder: str, fleet: Fleet, quiet_minute
     )
 
     def update(requests: DataFrame, batch: str) -> None:
-        positions = telemetry.positions(requests)
-        instants = positions.selectExpr("vehicle_id", "received_at AS active_since", "received_at AS last_seen_at")
         resumed = F.lead("active_since").over(Window.partitionBy("vehicle_id").orderBy("active_since"))
+        with cached(telemetry.positions(requests).select("vehicle_id", "received_at")) as positions:
+            instants = positions.selectExpr("vehicle_id", "received_at AS active_since", "received_at AS last_seen_at")
 
-        def rework(stored: DataFrame) -> DataFrame:
-            spans = stored.drop("silent_until").unionByName(instants)
-            merged = merge_spans(spans, ["vehicle_id"], "active_since", "last_seen_at", quiet_minutes)
-            return merged.withColumn("silent_until", F.coalesce(resumed, still_silent))
+            def rework(stored: DataFrame) -> DataFrame:
+                spans = stored.drop("silent_until").unionByName(instants)
+                merged = merge_spans(spans, ["vehicle_id"], "active_since", "last_seen_at", quiet_minutes)
+                return merged.withColumn("silent_until", F.coalesce(resumed, still_silent))
 
-        silences.revise(positions, 0, rework, batch)
+            silences.revise(positions, 0, rework, batch)
 
     def read() -> DataFrame:
         now = silences.table.log.read().agg(F.max("last_seen_at")).scalar()

@@ -10,18 +10,20 @@ that batch skips it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.operators.decoding import decode_requests
+from waybill.operators.decoding import accept_repeated_keys, decode_requests
 from waybill.session import cached, in_parallel
 from waybill.sources import files
 from waybill.sources.keyed import KeyedTable
-from waybill.sources.schemas import APP_REQUESTS, TableSpec
+from waybill.sources.schemas import APP_REQUESTS, DELIVERIES, TableSpec
 from waybill.sources.table import Table
 
+MAX_FILES = 1000
 COMPACT_EVERY = 256
 
 
@@ -38,7 +40,18 @@ class Output:
     tables: Sequence[Table | KeyedTable]
 
 
-def file_stream(spark: SparkSession, path: str, spec: TableSpec, max_files: int = 1000) -> DataFrame:
+@dataclass(frozen=True)
+class Feed:
+    """A stream, and the step that prepares each of its micro-batches for the outputs.
+
+    As that step is part of the micro-batch's plan, an output's filters still apply ahead of it.
+    """
+
+    stream: DataFrame
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+def file_stream(spark: SparkSession, path: str, spec: TableSpec, max_files: int = MAX_FILES) -> DataFrame:
     """The Parquet files that appear at ``path``, at most ``max_files`` of them in a micro-batch."""
     if files.is_file(spark, path):
         # Spark streams a folder or a pattern, so a lone file is given as a pattern that matches just it.
@@ -46,32 +59,39 @@ def file_stream(spark: SparkSession, path: str, spec: TableSpec, max_files: int
     return spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
-def request_stream(spark: SparkSession, path: str, max_files: int = 1000) -> DataFrame:
-    """The request log as a stream of decoded requests."""
-    return decode_requests(file_stream(spark, path, APP_REQUESTS, max_files))
+def request_feed(spark: SparkSession, path: str, max_files: int = MAX_FILES) -> Feed:
+    """The request log, decoded."""
+    accept_repeated_keys(spark)
+    return Feed(file_stream(spark, path, APP_REQUESTS, max_files), decode_requests)
+
+
+def delivery_feed(spark: SparkSession, path: str, max_files: int = MAX_FILES) -> Feed:
+    """Files of new deliveries."""
+    return Feed(file_stream(spark, path, DELIVERIES, max_files))
 
 
-def start(stream: DataFrame, outputs: Sequence[Output], progress_folder: str, every: str | None = None) -> StreamingQuery:
+def start(feed: Feed, outputs: Sequence[Output], progress_folder: str, every: str | None = None) -> StreamingQuery:
     """Start updating the outputs, resuming from the progress saved in ``progress_folder``.
 
     With ``every``, such as '1 minute', the query runs until it is stopped. Without, it ends once it
     has caught up with the files that are there.
     """
-    context = stream.sparkSession.sparkContext
+    spark = feed.stream.sparkSession
 
-    def process(rows: DataFrame, number: int) -> None:
+    def process(arrived: DataFrame, number: int) -> None:
         # Batch numbers begin anew with new progress, so the name also holds the id saved there.
-        batch = f"{context.getLocalProperty('sql.streaming.queryId')}.{number}"
-        with cached(rows):
-            in_parallel(rows.sparkSession, lambda output: output.update(rows, batch), outputs)
+        batch = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}"
+        shared = cached if len(outputs) > 1 else nullcontext
+        with shared(feed.prepare(arrived)) as rows:
+            in_parallel(spark, lambda output: output.update(rows, batch), outputs)
         if (number + 1) % COMPACT_EVERY == 0:
             tables = [table for output in outputs for table in output.tables]
-            in_parallel(rows.sparkSession, lambda table: table.compact(COMPACT_EVERY // 2), tables)
+            in_parallel(spark, lambda table: table.compact(COMPACT_EVERY // 2), tables)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_folder).trigger(**trigger).start()
+    writer = feed.stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_folder)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def catch_up(stream: DataFrame, outputs: Sequence[Output], progress_folder: str) -> None:
+def catch_up(feed: Feed, outputs: Sequence[Output], progress_folder: str) -> None:
     """Process the files that have arrived since the last run, and wait for that."""
-    start(stream, outputs, progress_folder).awaitTermination()
+    start(feed, outputs, progress_folder).awaitTermination()
