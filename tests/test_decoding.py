@@ -6,21 +6,28 @@ import random
 from tests.builders import rows, table
 from waybill.operators.decoding import FIELDS, ID_FIELDS, decode_requests
 
-VALUES = [
-    *('"7"', '" 7 "', '""', '"true"', '"{}"', '"1.5"', '"\\u00f1\\n\\""', "7", "-7", "0", "7.0", "7.25", "1e2", "-1.5E-3"),
-    *("9223372036854775808", "1" * 45, "1" * 25 + ".0", "0.12345678901234567890123", "true", "null", "[7]", "{}"),
-]
-POINTS = [
-    *('{"lat": 1, "lon": -2.5}', '{"lat": 1}', '{"lat": "1", "lon": 2}', '{"lat": true, "lon": 2}', '{"LAT": 1, "lon": 2}'),
-    *('{"lat": 1, "lon": 2, "lat": 3}', '{"lat": 1, "lon": 2, "lon": null}', '"{\\"lat\\": 1, \\"lon\\": 2}"', "[1, 2]"),
-]
-BROKEN = [
-    *(None, "", " ", "null", "[]", "7", '"text"', '[{"vehicle_id": "1"}]', '{"vehicle_id": "1"', '{"vehicle_id": "1",}'),
-    *('{"vehicle_id": "1"} x', '{"vehicle_id": "1"}]', '{"vehicle_id": "1"}, 5', '{}{"vehicle_id": "1"}', "{'route_id': '1'}"),
-    *('{"route_id": 01}', '{"route_id": "1", "x": NaN}', '{"route_id": "a\tb"}', '{"body": null, "route_id": "1"}'),
-    *('{"body": ""}', '{"body": 5}', '{"body": [{}]}', '{"body": "\\"{}\\""}', '{"Body": 5}', ' \n{"route_id": "1"}\r\n'),
-    *('{"body": 5, "body": {"route_id": "1"}}', '{"body": {"body": {"route_id": "1"}}}', "{}"),
-]
+
+def alternatives(block: str) -> list[str]:
+    """JSON texts, one or several to a line and then separated by bars."""
+    return [text.strip() for line in block.strip().splitlines() for text in line.split("|")]
+
+
+VALUES = alternatives(r"""
+    "7" | " 7 " | "" | "true" | "{}" | "1.5" | "ñ\n\"" | true | null | [7] | {}
+    7 | -7 | 0 | 7.0 | 7.25 | 1e2 | -1.5E-3 | 0.12345678901234567890123
+    9223372036854775808 | 111111111111111111111111111111111111111111111 | 1111111111111111111111111.0
+""")
+POINTS = alternatives(r"""
+    {"lat": 1, "lon": -2.5} | {"lat": 1} | {"lat": "1", "lon": 2} | {"lat": true, "lon": 2} | {"LAT": 1, "lon": 2}
+    {"lat": 1, "lon": 2, "lat": 3} | {"lat": 1, "lon": 2, "lon": null} | "{\"lat\": 1, \"lon\": 2}" | [1, 2]
+""")
+BROKEN = [None, "", " ", '{"route_id": "a\tb"}', ' \n{"route_id": "1"}\r\n'] + alternatives(r"""
+    null | [] | {} | 7 | "text" | [{"vehicle_id": "1"}] | {"vehicle_id": "1" | {"vehicle_id": "1",}
+    {"vehicle_id": "1"} x | {"vehicle_id": "1"}] | {"vehicle_id": "1"}, 5 | {}{"vehicle_id": "1"}
+    {'route_id': '1'} | {"route_id": 01} | {"route_id": "1", "x": NaN}
+    {"body": null, "route_id": "1"} | {"body": ""} | {"body": 5} | {"body": [{}]} | {"body": "\"{}\""} | {"Body": 5}
+    {"body": 5, "body": {"route_id": "1"}} | {"body": {"body": {"route_id": "1"}}}
+""")
 
 
 def parse_object(text):

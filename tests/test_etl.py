@@ -1,5 +1,4 @@
 from datetime import date
-from decimal import Decimal
 
 from tests.builders import AS_OF, at, delivery, fleet, frame, route, rows, table, trip
 from waybill.operators import analytics, dimensions, etl, star
@@ -16,7 +15,8 @@ def test_the_nightly_window_is_anchored_on_all_deliveries():
 
 def test_only_more_than_thirty_minutes_is_late():
     tables = one_trip(*(delivery(late=late) for late in (-10, 30, 30 + 1 / 60, None)))
-    result = rows(etl.transform_deliveries(tables), "delivery_id", "delivery_time_minutes", "delay_minutes", "is_on_time")
+    transformed = etl.transform_deliveries(tables)
+    result = rows(transformed, "delivery_id", "delivery_time_minutes", "delay_minutes", "is_on_time")
     assert result == [(1, -10, 0, True), (2, 30, 30, True), (3, 30.02, 30.02, False), (4, None, 0, True)]
 
 

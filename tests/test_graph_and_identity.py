@@ -55,7 +55,8 @@ def test_components_follow_long_chains_stars_and_repeated_edges(many_partitions)
 
 def test_shortest_paths_prefer_fewer_legs_at_equal_cost():
     chance, cities = random.Random(1), range(14)
-    links = {(n, n + 1): 1 for n in range(9)} | {tuple(chance.sample(cities, 2)): chance.randrange(2, 9) for _ in range(18)}
+    links = {(n, n + 1): 1 for n in range(9)}
+    links |= {tuple(chance.sample(cities, 2)): chance.randrange(2, 9) for _ in range(18)}
     best = {pair: (cost, 1) for pair, cost in links.items()}
     for via, a, b in product(cities, repeat=3):
         if a != b and (a, via) in best and (via, b) in best:

@@ -90,8 +90,9 @@ def test_one_training_trip_is_enough_even_for_unknown_vehicles_and_drivers(folde
 def test_the_forecast_keeps_up_with_or_beats_the_recent_mean(spark, request, size, limit):
     result = predictions.city_demand_forecast(spark, request.getfixturevalue(size)).toPandas()
     assert len(result) == 28 * result.destination_city.nunique() and (result.forecast_deliveries >= 0).all()
-    errors = [((result[name] - result.actual_deliveries) ** 2).mean() for name in ("forecast_deliveries", "baseline_deliveries")]
-    assert math.sqrt(errors[0] / errors[1]) <= limit
+    error = ((result.forecast_deliveries - result.actual_deliveries) ** 2).mean()
+    baseline_error = ((result.baseline_deliveries - result.actual_deliveries) ** 2).mean()
+    assert math.sqrt(error / baseline_error) <= limit
 
 
 def test_the_forecast_covers_only_cities_with_a_history(folder):
@@ -100,10 +101,12 @@ def test_the_forecast_covers_only_cities_with_a_history(folder):
         trips=[trip(), trip(route_id=2)],
         deliveries=[delivery(-DAY), delivery(), delivery(), delivery(trip_id=2)],
     )
-    inputs = [tables[name] for name in ("deliveries", "trips", "routes")]
-    result = rows(demand.backtest_demand(*inputs, date(2024, 1, 1), date(2024, 8, 29), folder, days_ahead=2))
-    assert [row[:4] for row in result] == [("Cali", date(2024, 8, 30), 2, 1 / 28), ("Cali", date(2024, 8, 31), 0, 1 / 28)]
-    assert rows(demand.backtest_demand(*inputs, date(2020, 1, 1), date(2020, 2, 1), f"{folder}/empty")) == []
+    result = rows(demand.backtest_demand(tables, date(2024, 1, 1), date(2024, 8, 29), folder, days_ahead=2))
+    assert [row[:4] for row in result] == [
+        ("Cali", date(2024, 8, 30), 2, 1 / 28),
+        ("Cali", date(2024, 8, 31), 0, 1 / 28),
+    ]
+    assert rows(demand.backtest_demand(tables, date(2020, 1, 1), date(2020, 2, 1), f"{folder}/empty")) == []
 
 
 @pytest.mark.parametrize("size", ["export", "large_export"])
@@ -125,7 +128,8 @@ def test_equal_drivers_share_a_cluster(folder, liters, clusters):
         trips=[trip(driver_id=n, fuel_consumed_liters=fuel) for n, fuel in enumerate(liters, start=1)],
     )
     result = rows(segments.driver_clusters(tables["drivers"], tables["trips"], tables["routes"], folder))
-    assert len(result) == len(liters) and len({row[1:] for row in result}) == len({row[-1] for row in result}) == clusters
+    assert len(result) == len(liters)
+    assert len({row[1:] for row in result}) == len({row[-1] for row in result}) == clusters
 
 
 def test_learned_waypoints_follow_a_winding_road_and_ignore_a_detour(spark, folder):
@@ -145,7 +149,8 @@ def test_learned_waypoints_follow_a_winding_road_and_ignore_a_detour(spark, fold
     dense = [road(step / 30) for step in range(31)]
     store = Store(spark, folder)
     store.append_rows("routes_waypoints", geometry({"sparse": [road(0), road(1)], "dense": dense, "unseen": None}))
-    seen = [*run(1, "sparse"), *run(2, "sparse"), *run(3, "sparse"), *run(4, "sparse", 0.3), *run(5, "new"), *run(6, "dense")]
+    seen = [*run(1, "sparse"), *run(2, "sparse"), *run(3, "sparse"), *run(4, "sparse", 0.3)]
+    seen += run(5, "new") + run(6, "dense")
     learned = waypoints.upsert_learned_waypoints(decoded(*seen), store)
 
     assert rows(learned, "route_id") == [("new",), ("sparse",)]

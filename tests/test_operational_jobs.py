@@ -71,7 +71,8 @@ def test_an_intake_appends_once_with_defaults_and_higher_ids(store):
         operational.delivery_intake_load(lines, table("trips"), store, batch)
     stored = rows(store["deliveries"], "delivery_id", "package_weight_kg", "delivery_status", "recipient_signature")
     assert stored == [(2**40, None, None, None), (2**40 + 1, Decimal("-1.01"), "pending", False)]
-    assert rows(store.quarantine("delivery_intake").read_batch("intake-monday"), "line_id", "reason") == [(2, "duplicate")]
+    refused = store.quarantine("delivery_intake").read_batch("intake-monday")
+    assert rows(refused, "line_id", "reason") == [(2, "duplicate")]
 
 
 def test_the_delivery_state_is_upserted_by_exact_key(store):

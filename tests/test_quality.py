@@ -15,7 +15,7 @@ def test_empty_tables_pass_every_check():
 def test_each_check_counts_its_own_faults_and_each_failure_is_logged(caplog):
     tables = fleet(
         vehicles=[{"capacity_kg": 100}],
-        trips=[trip(total_weight_kg=100), trip(total_weight_kg=100.01), trip(0, 0, vehicle_id=None), trip(vehicle_id=9)],
+        trips=[*(trip(total_weight_kg=kg) for kg in (100, 100.01)), trip(0, 0, vehicle_id=None), trip(vehicle_id=9)],
         deliveries=[delivery(tracking_number=""), delivery(tracking_number=" "), *[delivery(trip_id=None)] * 3],
     )
     assert rows(reporting.check_quality(tables)) == [

@@ -56,7 +56,7 @@ def test_cost_per_km_multiplies_neither_side_and_rounds_halves_up():
 
 def test_equal_scores_share_a_rank_even_where_doubles_would_differ():
     packages = [(1, 0.1, 0), (2, 0.1, 0), (2, 0.1, 1), (2, 0.1, 1), (3, 0.05, 0), (4, None, 0)]
-    deliveries = table("deliveries", *(delivery(late=late, trip_id=n, package_weight_kg=kg) for n, kg, late in packages))
+    deliveries = table("deliveries", *(delivery(0, late, trip_id=n, package_weight_kg=kg) for n, kg, late in packages))
     trips = table("trips", *(trip(driver_id=driver) for driver in (1, 2, 3, 4)))
     result = reports.driver_efficiency_rank(table("drivers", {}, {}, {}, {}), trips, deliveries)
     expected = [(1, 4, 100), (2, 1, 100), (2, 2, Decimal("33.33")), (4, 3, 100)]
@@ -65,7 +65,8 @@ def test_equal_scores_share_a_rank_even_where_doubles_would_differ():
 
 def test_a_rerun_replaces_the_saved_reports(spark, folder):
     reporting.business_report_run(spark, fleet(vehicles=[{}, {}]), folder, AS_OF)
-    counts = dict(reporting.business_report_run(spark, fleet(vehicles=[{"vehicle_type": "Van"}]), folder, AS_OF).collect())
+    one_van = fleet(vehicles=[{"vehicle_type": "Van"}])
+    counts = dict(reporting.business_report_run(spark, one_van, folder, AS_OF).collect())
     assert len(counts) == 10 and sum(counts.values()) == 1
     saved = Table(spark, f"{folder}/vehicles_by_type", "vehicle_count bigint, vehicle_type string")
     assert rows(saved.read()) == [(1, "Van")]
@@ -102,9 +103,13 @@ def test_only_the_last_service_of_a_type_can_be_overdue():
 
 def test_a_trip_on_the_day_of_a_visit_counts_for_the_next_visit():
     visits = table("maintenance", *({"vehicle_id": 1, "maintenance_date": at(days=n).date()} for n in (0, 0, 5)))
-    trips = table("trips", *(trip(departure_datetime=at(days=n), route_id=road) for n, road in ((-9, 1), (0, 1), (4, 7))))
+    departures = ((-9, 1), (0, 1), (4, 7))
+    trips = table("trips", *(trip(departure_datetime=at(days=n), route_id=road) for n, road in departures))
     result = vehicles.km_between_services(visits, trips, table("routes", route()))
-    assert rows(result, "previous_date", "services", "trips", "total_km") == [(None, 2, 1, 100), (at().date(), 1, 2, 100)]
+    assert rows(result, "previous_date", "services", "trips", "total_km") == [
+        (None, 2, 1, 100),
+        (at().date(), 1, 2, 100),
+    ]
 
 
 def test_fuel_outliers_are_strictly_above_the_limit_of_a_vehicle_with_enough_trips():

@@ -11,7 +11,8 @@ ROUTED = """(SELECT *, date_trunc('month', scheduled_datetime)::DATE AS month
 
 def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, large_export):
     exact = connect(large_export).execute(
-        f"""SELECT destination_city, month, list((epoch_us(delivered_datetime) - epoch_us(scheduled_datetime)) / 1e6 / 60)
+        f"""SELECT destination_city, month,
+            list((epoch_us(delivered_datetime) - epoch_us(scheduled_datetime)) / 1e6 / 60)
         FROM {ROUTED} WHERE delivery_status = 'delivered' AND delivered_datetime IS NOT NULL GROUP BY ALL"""
     )
     groups = {(city, month): values for city, month, values in exact.fetchall()}
@@ -46,7 +47,8 @@ def test_an_empty_name_and_other_spellings_are_customers_of_their_own():
 
 
 def test_frequent_customers_are_found_among_more_names_than_counters(spark, large_export):
-    counts = dict(connect(large_export).execute("SELECT customer_name, count(*) FROM deliveries GROUP BY ALL").fetchall())
+    exact = connect(large_export).execute("SELECT customer_name, count(*) FROM deliveries GROUP BY ALL")
+    counts = dict(exact.fetchall())
     total = sum(counts.values())
     found = rows(analytics.frequent_customers_approx(spark, large_export))
     assert {name for name, count in counts.items() if count >= 0.002 * total} <= {row[0] for row in found}
@@ -55,7 +57,7 @@ def test_frequent_customers_are_found_among_more_names_than_counters(spark, larg
         assert abs(estimate - counts[name]) <= 0.001 * total
 
 
-def test_every_customer_of_a_tiny_table_is_frequent():
+def test_every_customer_of_a_tiny_table_is_frequent(many_partitions):
     deliveries = table("deliveries", *({"customer_name": name} for name in ("", "a", "a")))
     assert rows(sketches.frequent_customers(deliveries)) == [("", 1, 3), ("a", 2, 3)]
     assert rows(sketches.frequent_customers(table("deliveries"))) == []

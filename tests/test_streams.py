@@ -123,4 +123,7 @@ def test_city_totals_take_in_deliveries_that_arrive_late(spark, folder):
     for number, part in enumerate(parts):
         land(f"{folder}/landing", f"part-{number}", "deliveries", *part)
         runner.catch_up(runner.delivery_feed(spark, f"{folder}/landing"), [output], f"{folder}/progress")
-    assert rows(output.read()) == [("Cali", at().date(), 2, 1, 8, 44000), ("Cali", at(next_year).date(), 1, 1, 4, 22000)]
+    assert rows(output.read()) == [
+        ("Cali", at().date(), 2, 1, 8, 44000),
+        ("Cali", at(next_year).date(), 1, 1, 4, 22000),
+    ]

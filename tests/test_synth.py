@@ -105,7 +105,8 @@ def test_a_light_load_is_raised_to_the_least_weight_and_no_load_gives_no_rows():
 def test_services_follow_their_type(store):
     services = store["maintenance"]
     assert shares(services, "maintenance_type") == pytest.approx(dict.fromkeys(synth.SERVICES, 1 / 6), abs=0.02)
-    for kind, cost, days in rows(services, "maintenance_type", "cost", "datediff(next_maintenance_date, maintenance_date)"):
+    days_to_next = "datediff(next_maintenance_date, maintenance_date)"
+    for kind, cost, days in rows(services, "maintenance_type", "cost", days_to_next):
         assert 0.8 <= float(cost) / synth.SERVICES[kind][0] <= 1.2 and days == synth.SERVICES[kind][1]
 
 
@@ -122,7 +123,8 @@ def test_stops_are_evenly_spaced_also_on_open_and_reversed_trips():
 
 
 def test_services_are_spread_over_the_time_in_use_and_can_be_limited():
-    trips = table("trips", trip(0, 10.5 * 24 * 60), *[trip(0, None)] * 40, trip(0, -1, vehicle_id=2), trip(0, None, vehicle_id=3))
+    busy = [trip(0, 10.5 * 24 * 60), *[trip(0, None)] * 40]
+    trips = table("trips", *busy, trip(0, -1, vehicle_id=2), trip(0, None, vehicle_id=3))
     vehicles = table("vehicles", {}, {}, {})
     expected = [(1, 1, date(2024, 9, 2)), (2, 1, date(2024, 9, 5)), (3, 2, date(2024, 8, 29))]
     assert [row[:3] for row in rows(synth.synth_maintenance(vehicles, trips))] == expected

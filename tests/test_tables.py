@@ -82,7 +82,7 @@ def test_omitted_columns_take_defaults_but_explicit_nulls_stay(spark, folder):
     store = Store(spark, folder)
     required = "trip_id int, departure_datetime timestamp_ntz"
     store.append_rows("trips", frame(required, [(1, at())]))
-    store.append_rows("trips", frame(required, [(2, at())]).withColumn("status", F.lit(None)))
+    store.append_rows("trips", frame(required, [(0, at())]).drop("trip_id").withColumn("status", F.lit(None)))
     assert rows(store["trips"], "trip_id", "status", "route_id") == [(1, "in_progress", None), (2, None, None)]
     with pytest.raises(ValueError, match="departure_datetime"):
         store.append_rows("trips", frame("trip_id int", [(3,)]))

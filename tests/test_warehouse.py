@@ -7,6 +7,7 @@ from tests.builders import AS_OF, delivery, fleet, route, rows, table, trip
 from waybill.operators import analytics, etl, history, star
 from waybill.plans import warehouse_load as load
 from waybill.plans import warehouse_upkeep as upkeep
+from waybill.session import checkpoint
 from waybill.sources.fleet import Export
 from waybill.sources.warehouse import Warehouse
 
@@ -64,8 +65,9 @@ def test_a_load_that_fails_in_the_fact_write_is_recorded_and_can_be_finished(war
     sound = source(delivery(), delivery(-40 * DAY))
     # Only the fact write reads the tracking number, so that is where this made-up fault strikes.
     fault = F.when(F.col("delivery_id") == 2, F.raise_error("disk full")).otherwise(F.col("tracking_number"))
+    faulty = checkpoint(sound["deliveries"]).withColumn("tracking_number", fault)
     with pytest.raises(Exception, match="disk full"):
-        load.run_etl({**sound, "deliveries": sound["deliveries"].checkpoint().withColumn("tracking_number", fault)}, warehouse, 1, AS_OF)
+        load.run_etl({**sound, "deliveries": faulty}, warehouse, 1, AS_OF)
     stopped = contents(warehouse)
     assert stopped.pop("fact_deliveries") == [] and all(stopped.values())
 
@@ -105,6 +107,16 @@ def test_a_repair_fills_late_vehicle_keys_and_nothing_else(warehouse):
     assert rows(star.resolve_facts(warehouse["fact_deliveries"], warehouse), "vehicle_id") == [(1,), (1,), (7,)]
 
 
+def test_categories_are_written_back_without_moving_keys(warehouse):
+    load.run_etl(source(delivery(-DAY, late=31, customer_name="a"), delivery(customer_name="a")), warehouse, 1, AS_OF)
+    keys = rows(warehouse["dim_customer"], "customer_key")
+    upkeep.refresh_categories(warehouse)
+    assert rows(warehouse["dim_driver"], "performance_category") == [("Bajo",)]
+    profile = rows(warehouse["dim_customer"], "first_delivery_date", "total_deliveries", "customer_category")
+    assert profile == [(date(2024, 8, 29), 2, "Ocasional")]
+    assert rows(warehouse["dim_customer"], "customer_key") == keys
+
+
 def test_reconciliation_shows_facts_that_are_missing_or_have_lost_their_source(warehouse):
     load.run_etl(source(delivery(), delivery(delivery_id=9)), warehouse, 1, AS_OF)
     now = source(delivery(), delivery(), delivery(trip_id=None), delivery(delivery_status=None, package_weight_kg=None))
@@ -123,7 +135,8 @@ def test_stored_and_live_stars_give_the_same_reports(spark, small_export, wareho
     for view in star.VIEWS.values():
         assert rows(view(warehouse)) == rows(view(star.LiveStar(export, AS_OF)))
     stored = star.resolve_facts(warehouse["fact_deliveries"], warehouse)
-    assert rows(analytics.customer_categories(stored)) == rows(analytics.customer_categories(etl.delivery_facts(export)))
+    live = etl.delivery_facts(export)
+    assert rows(analytics.customer_categories(stored)) == rows(analytics.customer_categories(live))
 
 
 def test_a_back_dated_vehicle_change_never_overwrites_a_newer_one(warehouse):

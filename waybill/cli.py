@@ -1,0 +1,214 @@
+"""The command line: one command per job, for a scheduler or a person to run."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waybill.functions.clock import utc_now
+from waybill.operators.synth import DEFAULT_SEED
+from waybill.plans import backup, clustering, operational, reporting, synthesis, warehouse_load, warehouse_upkeep
+from waybill.plans.archive import RawHistory
+from waybill.queries.catalog import QUERIES
+from waybill.session import build_session
+from waybill.sources.fleet import Store, open_fleet
+from waybill.sources.warehouse import Warehouse
+from waybill.streaming import incidents, runner, service, totals
+
+Command = Callable[[SparkSession, Namespace], int | None]
+
+MONITORS = {
+    "health": totals.endpoint_health,
+    "positions": totals.latest_positions,
+    "episodes": incidents.deviation_episodes,
+    "silences": incidents.silent_vehicles,
+    "alert-etas": incidents.alerts_with_eta,
+}
+
+ARGUMENTS = {
+    "source": {"help": "an export or a store with the fleet's tables"},
+    "store": {"help": "the folder of the operational store"},
+    "warehouse": {"help": "the folder of the warehouse"},
+    "target": {"help": "the folder to write to"},
+    "dump": {"help": "the folder for the text files"},
+    "snapshots": {"help": "the folder of the snapshots"},
+    "snapshot_id": {"help": "the snapshot's time as yyyyMMddHHmmss"},
+    "requests": {"help": "the folder in which the files of the request log appear"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "--as-of": {"type": date.fromisoformat, "default": utc_now().date(), "help": "stands in for today"},
+    "--batch": {"required": True, "help": "a name for this input, by which a rerun is recognised"},
+    "--batch-id": {"type": int, "required": True, "help": "higher for each load; the same to finish a stopped one"},
+    "--backfill": {"action": "store_true", "help": "load all history instead of the last day"},
+    "--every": {"help": "keep running at an interval such as '1 minute', instead of catching up once"},
+    "--monitor": {"action": "append", "default": [], "choices": list(MONITORS), "help": "also keep this table"},
+    "--output": {"help": "a new folder for the result as Parquet, instead of showing its first rows"},
+    "--seed": {"type": int, "default": DEFAULT_SEED},
+    "--vehicles": {"type": int, "default": synthesis.Sizes.vehicles},
+    "--drivers": {"type": int, "default": synthesis.Sizes.drivers},
+    "--trips": {"type": int, "default": synthesis.Sizes.trips},
+}
+
+
+def _show(result: DataFrame) -> None:
+    result.show(50, truncate=60)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on an export."""
+    result = QUERIES[args.name](spark, args.source)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Fill a new operational store, and quarantine the rows that break its rules."""
+    _show(operational.operational_load(open_fleet(spark, args.source), Store(spark, args.store)))
+
+
+def intake(spark: SparkSession, args: Namespace) -> None:
+    """Append the source's spreadsheet lines to the store's deliveries."""
+    store = Store(spark, args.store)
+    lines = open_fleet(spark, args.source)["delivery_intake"]
+    _show(operational.delivery_intake_load(lines, store["trips"], store, args.batch).groupBy("outcome").count())
+
+
+def sync_status(spark: SparkSession, args: Namespace) -> None:
+    """Bring the store's delivery state in line with its deliveries."""
+    store = Store(spark, args.store)
+    _show(operational.deliveries_status_upsert(store["deliveries"], store).groupBy("change").count())
+
+
+def retire(spark: SparkSession, args: Namespace) -> None:
+    """Delete the store's inactive vehicles with their trips, deliveries and services."""
+    _show(operational.cascade_delete(Store(spark, args.store)))
+
+
+def check(spark: SparkSession, args: Namespace) -> int:
+    """Run the five quality checks; the exit status is 1 if any fails."""
+    report = reporting.check_quality(open_fleet(spark, args.source))
+    _show(report)
+    return 0 if report.first().all_passed else 1
+
+
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Save the ten operational reports and the summary of the data set."""
+    source = open_fleet(spark, args.source)
+    _show(reporting.business_report_run(spark, source, args.target, args.as_of))
+    _show(reporting.save_summary(source, args.target))
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy the operational tables to a new store through text files, and verify the copy."""
+    source, target = open_fleet(spark, args.source), Store(spark, args.store)
+    print(backup.dump_and_restore(source, backup.Dump(spark, args.dump), target))
+
+
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Take a verified snapshot of the operational tables and print its id."""
+    print(backup.Snapshots(spark, args.snapshots).take(open_fleet(spark, args.source), utc_now()))
+
+
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Make a store's tables equal to a snapshot's."""
+    backup.Snapshots(spark, args.snapshots).restore(args.snapshot_id, Store(spark, args.store))
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the source's request log to the raw history, and archive the dates that are 90 days old."""
+    history = RawHistory(spark, args.target)
+    history.ingest(open_fleet(spark, args.source)["app_requests"], args.batch)
+    print(f"archived {len(history.archive_by_age(args.as_of))} dates")
+
+
+def cluster(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite trips and deliveries so that filters on time and status skip most files."""
+    clustering.write_clustered(spark, open_fleet(spark, args.source), args.target)
+
+
+def load_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Load the last day's deliveries into the star schema and refresh the daily totals."""
+    warehouse = Warehouse(spark, args.warehouse)
+    job = warehouse_load.run_etl if args.backfill else warehouse_load.nightly_load
+    print(job(open_fleet(spark, args.source), warehouse, args.batch_id, args.as_of))
+    warehouse_upkeep.refresh_daily_totals(warehouse, args.batch_id)
+
+
+def merge_changes(spark: SparkSession, args: Namespace) -> None:
+    """Merge the vehicle and driver changes into the warehouse, and repair facts that lack a vehicle."""
+    warehouse_upkeep.apply_changes(Warehouse(spark, args.warehouse), open_fleet(spark, args.source), args.as_of)
+
+
+def refresh_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Fill vehicle ages, driver grades and customer categories into the warehouse's dimensions."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse_upkeep.refresh_vehicle_profiles(warehouse, open_fleet(spark, args.source)["maintenance"], args.as_of)
+    warehouse_upkeep.refresh_categories(warehouse)
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Account for every delivery of the source in the warehouse."""
+    _show(warehouse_upkeep.reconcile(Warehouse(spark, args.warehouse), open_fleet(spark, args.source)))
+
+
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Answer the logged requests, and keep the tracking and alert tables."""
+    lookups = open_fleet(spark, args.source)
+    outputs = list(service.request_service(spark, args.target, lookups).values())
+    outputs += [MONITORS[name](spark, args.target, lookups) for name in set(args.monitor)]
+    feed = runner.request_feed(spark, args.requests)
+    runner.start(feed, outputs, f"{args.target}/progress", args.every).awaitTermination()
+
+
+def synth(spark: SparkSession, args: Namespace) -> None:
+    """Fill a new store with an invented data set."""
+    sizes = synthesis.Sizes(vehicles=args.vehicles, drivers=args.drivers, trips=args.trips)
+    _show(synthesis.synth_fleet_dataset(Store(spark, args.store), sizes, args.as_of, args.seed))
+
+
+COMMANDS: dict[Command, tuple[str, ...]] = {
+    query: ("name", "source", "--output"),
+    load: ("source", "store"),
+    intake: ("source", "store", "--batch"),
+    sync_status: ("store",),
+    retire: ("store",),
+    check: ("source",),
+    report: ("source", "target", "--as-of"),
+    migrate: ("source", "dump", "store"),
+    snapshot: ("source", "snapshots"),
+    restore: ("snapshots", "snapshot_id", "store"),
+    archive: ("source", "target", "--batch", "--as-of"),
+    cluster: ("source", "target"),
+    load_warehouse: ("source", "warehouse", "--batch-id", "--as-of", "--backfill"),
+    merge_changes: ("source", "warehouse", "--as-of"),
+    refresh_profiles: ("source", "warehouse", "--as-of"),
+    reconcile: ("source", "warehouse"),
+    serve: ("requests", "source", "target", "--every", "--monitor"),
+    synth: ("store", "--vehicles", "--drivers", "--trips", "--seed", "--as-of"),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="waybill", description="Spark jobs for the data of a delivery fleet.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command, arguments in COMMANDS.items():
+        summary = inspect.getdoc(command)
+        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        for name in arguments:
+            subparser.add_argument(name, **ARGUMENTS[name])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("waybill").setLevel(logging.INFO)
+    return args.command(build_session(), args) or 0

@@ -63,6 +63,11 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def completed_months(since: Column | str, as_of: date) -> Column:
+    """Whole calendar months from a date to ``as_of``, counted backwards from a later date."""
+    return F.timestamp_diff("MONTH", since, F.lit(as_of)).cast("int")
+
+
 def date_key(day: Column | str) -> Column:
     """A date as the number yyyyMMdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -15,16 +15,18 @@ from waybill.functions import clock
 from waybill.models.records import record_error
 from waybill.operators import etl
 from waybill.session import checkpoint
+from waybill.sources.fleet import Fleet
 
 BASELINE_DAYS = 28
 
 
-def daily_demand(deliveries: DataFrame, trips: DataFrame, routes: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def daily_demand(fleet: Fleet, first_day: date, last_day: date) -> DataFrame:
     """The ``deliveries`` of any status per destination and scheduled date. Days without any are absent."""
     scheduled = F.col("scheduled_datetime")
     return (
-        deliveries.where((scheduled >= clock.moment(first_day)) & (scheduled < clock.moment(last_day + timedelta(days=1))))
-        .join(etl.routed_trips(trips, routes), "trip_id")
+        fleet["deliveries"]
+        .where((scheduled >= clock.moment(first_day)) & (scheduled < clock.moment(last_day + timedelta(days=1))))
+        .join(etl.routed_trips(fleet["trips"], fleet["routes"]), "trip_id")
         .groupBy("destination_city", F.to_date(scheduled).alias("full_date"))
         .agg(F.expr("count(*) AS deliveries"))
     )
@@ -48,7 +50,9 @@ def forecast_demand(history: DataFrame, last_day: date, days_ahead: int = 28, tr
     level, slope = (
         weekly.groupBy("week")
         .agg(F.expr("sum(deliveries) / 7 AS daily"), F.expr("-3 - 7 * week AS middle_day"))
-        .selectExpr("coalesce(regr_intercept(daily, middle_day), avg(daily))", "coalesce(regr_slope(daily, middle_day), 0)")
+        .selectExpr(
+            "coalesce(regr_intercept(daily, middle_day), avg(daily))", "coalesce(regr_slope(daily, middle_day), 0)"
+        )
         .first()
     )
     weekday_factor = F.get(F.lit([7 * count / total for count in by_weekday]), F.weekday("full_date"))
@@ -70,17 +74,9 @@ def forecast_demand(history: DataFrame, last_day: date, days_ahead: int = 28, tr
     )
 
 
-def backtest_demand(
-    deliveries: DataFrame,
-    trips: DataFrame,
-    routes: DataFrame,
-    first_day: date,
-    last_day: date,
-    folder: str,
-    days_ahead: int = 28,
-) -> DataFrame:
+def backtest_demand(fleet: Fleet, first_day: date, last_day: date, folder: str, days_ahead: int = 28) -> DataFrame:
     """Forecast from the history between two days, compare with what followed, and record the error."""
-    demand = checkpoint(daily_demand(deliveries, trips, routes, first_day, last_day + timedelta(days=days_ahead)))
+    demand = checkpoint(daily_demand(fleet, first_day, last_day + timedelta(days=days_ahead)))
     compared = checkpoint(
         forecast_demand(demand.where(F.col("full_date") <= last_day), last_day, days_ahead)
         .join(demand, ["destination_city", "full_date"], "left")

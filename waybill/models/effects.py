@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators.relational import lookup
 from waybill.sources.fleet import Fleet
 
 _SHARED_FEATURES = ("departure_hour", "departure_weekday", "vehicle_kind", "load_share", "has_load_share")
@@ -68,7 +69,7 @@ class TripRegression:
         explained = regression.transform(self._encode(examples))
         for entity in self.entities:
             offsets = explained.groupBy(entity).agg((F.sum(residual) / (F.count("*") + _PRIOR_TRIPS)).alias("offset"))
-            offsets.write.parquet(f"{self.folder}/offsets_by_{entity}")
+            offsets.write.parquet(self._offsets_folder(entity))
             explained = self._add_offset(explained, entity)
 
     def predict(self, trips: DataFrame) -> DataFrame:
@@ -78,9 +79,12 @@ class TripRegression:
             scored = self._add_offset(scored, entity)
         return scored.drop("features")
 
+    def _offsets_folder(self, entity: str) -> str:
+        return f"{self.folder}/offsets_by_{entity}"
+
     def _add_offset(self, scored: DataFrame, entity: str) -> DataFrame:
-        offsets = self.spark.read.schema(f"{entity} bigint, offset double").parquet(f"{self.folder}/offsets_by_{entity}")
-        joined = scored.join(offsets, entity, "left")
+        offsets = self.spark.read.schema(f"{entity} bigint, offset double").parquet(self._offsets_folder(entity))
+        joined = lookup(scored, offsets, entity)
         return joined.withColumn("prediction", F.expr("prediction + coalesce(offset, 0)")).drop("offset")
 
     @staticmethod

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame
 
 from waybill.sources import files
@@ -15,7 +13,7 @@ _METRICS = {
 }
 
 
-def record_error(scored: DataFrame, folder: str, metric: str, *, actual: str, model: str, baseline: str) -> dict[str, Any]:
+def record_error(scored: DataFrame, folder: str, metric: str, *, actual: str, model: str, baseline: str) -> None:
     """Save the model's error next to the baseline's, over the held-out rows with an ``actual`` value.
 
     The three last arguments are SQL expressions.
@@ -27,4 +25,3 @@ def record_error(scored: DataFrame, folder: str, metric: str, *, actual: str, mo
     )
     evaluation = {"metric": metric, **errors.first().asDict()}
     files.write_json(scored.sparkSession, f"{folder}/evaluation.json", evaluation)
-    return evaluation

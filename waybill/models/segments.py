@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import clock
@@ -32,10 +32,10 @@ def driver_profiles(drivers: DataFrame, trips: DataFrame, routes: DataFrame) ->
     )
 
 
-def _standardised(scaling: dict[str, dict[str, float]]) -> list[str]:
-    """SQL for each trait in deviations from its mean; 0 for a trait that all drivers share."""
+def _standardised(scaling: dict[str, dict[str, float]]) -> list[Column]:
+    """Each trait in deviations from its mean; 0 for a trait that all drivers share."""
     return [
-        f"({trait} - {scale['mean']!r}D) / {scale['deviation']!r}D" if scale["deviation"] else "0D"
+        (F.col(trait) - scale["mean"]) / scale["deviation"] if scale["deviation"] else F.lit(0.0)
         for trait, scale in scaling.items()
     ]
 
@@ -46,7 +46,7 @@ def train_clusters(profiles: DataFrame, folder: str, clusters: int = 4, seed: in
     scaling = figures.first().asDict(recursive=True)
     centres = [[0.0] * len(TRAITS)]
     if any(scale["deviation"] for scale in scaling.values()):
-        points = profiles.select(array_to_vector(F.array(*map(F.expr, _standardised(scaling)))).alias("features"))
+        points = profiles.select(array_to_vector(F.array(*_standardised(scaling))).alias("features"))
         fitted = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3).fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     files.write_json(profiles.sparkSession, f"{folder}/{_MODEL}", {"scaling": scaling, "centres": centres})
@@ -56,11 +56,11 @@ def assign_clusters(profiles: DataFrame, folder: str) -> DataFrame:
     """Add the ``cluster`` whose saved centre is nearest."""
     model = files.read_json(profiles.sparkSession, f"{folder}/{_MODEL}")
     point = _standardised(model["scaling"])
-    distances = [
-        f"struct({' + '.join(f'pow({x} - {c!r}D, 2)' for x, c in zip(point, centre, strict=True))} AS distance, {number} AS cluster)"
+    candidates = [
+        F.struct(sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)), F.lit(number).alias("cluster"))
         for number, centre in enumerate(model["centres"])
     ]
-    return profiles.selectExpr("*", f"array_min(array({', '.join(distances)})).cluster AS cluster")
+    return profiles.withColumn("cluster", F.array_min(F.array(*candidates))["cluster"])
 
 
 def driver_clusters(drivers: DataFrame, trips: DataFrame, routes: DataFrame, folder: str) -> DataFrame:

@@ -68,7 +68,9 @@ def backtest_duration(fleet: Fleet, cutoff: date, folder: str) -> DataFrame:
     train_duration(trips.where(is_past), folder)
     scored = predict_duration(trips.where(~is_past), folder)
     scored = checkpoint(scored.select("trip_id", "planned_hours", "actual_hours", "predicted_hours"))
-    record_error(scored, folder, "mean_absolute_error", actual="actual_hours", model="predicted_hours", baseline="planned_hours")
+    record_error(
+        scored, folder, "mean_absolute_error", actual="actual_hours", model="predicted_hours", baseline="planned_hours"
+    )
     return scored
 
 
@@ -161,13 +163,12 @@ def train_lateness(deliveries: DataFrame, trips: DataFrame, folder: str) -> None
     slip = clock.hours_between("scheduled_datetime", "delivered_datetime")
     examples = checkpoint(
         _with_stop_hours(deliveries, trips)
-        .groupBy(F.struct("trip_id", *pace.inputs).alias("trip"))
+        .groupBy("trip_id", *pace.inputs)
         .agg(
             clip(F.sum(slip) / F.sum("stop_hours"), 1.0).alias("label"),
             F.expr("count(*) AS packages"),
             F.count_if(_is_late()).alias("late"),
         )
-        .select("trip.*", "label", "packages", "late")
     )
     rows, late = (figure or 0 for figure in examples.selectExpr("sum(packages)", "sum(late)").first())
     if is_fitted := 0 < late < rows:

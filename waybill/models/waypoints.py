@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import clock, geo
 from waybill.operators.endpoints import DEVIATION_THRESHOLD_KM
-from waybill.operators.relational import union_all
+from waybill.operators.relational import lookup, union_all
 from waybill.session import checkpoint
 from waybill.sources.fleet import Store
 
@@ -23,13 +23,12 @@ _AXES = ("lat", "lon")
 def _reported_positions(requests: DataFrame, geometry: DataFrame) -> DataFrame:
     """Believable positions on the routes whose stored geometry is missing or too sparse."""
     dense = geometry.where(geo.widest_gap_km(geo.usable_points("waypoints")) <= MAX_GAP_KM).select("route_id")
-    return (
+    reported = (
         requests.where("endpoint = 'deviation' AND vehicle_id IS NOT NULL AND route_id IS NOT NULL")
         .where("abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0)")
         .select("route_id", "vehicle_id", "received_at", "lat", "lon")
-        .join(dense, "route_id", "left_anti")
-        .distinct()
     )
+    return lookup(reported, dense, "route_id", "left_anti").distinct()
 
 
 def _exact(degrees: str) -> str:
@@ -63,7 +62,7 @@ def learn_waypoints(requests: DataFrame, geometry: DataFrame, spacing_km: float
     progress = "lat * north + lon * east"
     scale = geo.KM_PER_DEGREE / spacing_km
     learned = (
-        positions.join(headings, "route_id")
+        lookup(positions, headings, "route_id", "inner")
         .groupBy(
             "route_id",
             F.expr(f"floor(({progress}) * {scale}) AS stretch"),

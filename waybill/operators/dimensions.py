@@ -81,12 +81,23 @@ def dim_vehicle(vehicles: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def vehicle_profiles(vehicles: DataFrame, maintenance: DataFrame, as_of: date) -> DataFrame:
+    """Each vehicle's completed months since acquisition, and its last workshop visit up to ``as_of``."""
+    visits = (
+        maintenance.where(f"maintenance_date <= DATE '{as_of}'")
+        .groupBy("vehicle_id")
+        .agg(F.expr("max(maintenance_date) AS last_maintenance_date"))
+    )
+    ages = vehicles.select("vehicle_id", clock.completed_months("acquisition_date", as_of).alias("age_months"))
+    return ages.join(visits, "vehicle_id", "left")
+
+
 def dim_driver(drivers: DataFrame, as_of: date) -> DataFrame:
     """Drivers as current, ungraded rows with their completed months of service."""
     return _current_from(drivers, as_of).select(
         "*",
         full_name(),
-        F.expr(f"int(timestampdiff(MONTH, hire_date, DATE '{as_of}')) AS experience_months"),
+        clock.completed_months("hire_date", as_of).alias("experience_months"),
         F.expr("'Regular' AS performance_category"),
     )
 

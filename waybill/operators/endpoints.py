@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import clock, geo
 from waybill.functions.numeric import round_even
-from waybill.operators.relational import compute_once
+from waybill.operators.relational import compute_once, lookup
 
 DEFAULT_SPEED_KMH = 60
 DEVIATION_THRESHOLD_KM = 5
@@ -22,6 +22,18 @@ REQUIRED_FIELDS = {
     "eta": ("vehicle_id", "lat", "dest_lat"),
     "deviation": ("vehicle_id", "lat", "route_id"),
 }
+# The fields of each endpoint's answer.
+ANSWER_FIELDS = {
+    "verify": ("delivery_id", "tracking_number", "is_completed", "status", "delivered_datetime"),
+    "eta": ("vehicle_id", "distance_remaining_km", "eta", "estimated_minutes"),
+    "deviation": ("vehicle_id", "is_deviated", "deviation_km", "alert_sent", "threshold_km"),
+}
+# The messages that the app shows for each rejection.
+ERROR_MESSAGES = {
+    "verify": {400: "delivery_id es requerido", 404: "Entrega no encontrada"},
+    "eta": {400: "Faltan parámetros requeridos"},
+    "deviation": {400: "Faltan parámetros requeridos", 404: "Ruta no encontrada"},
+}
 
 
 def _status_code(endpoint: str, found: str = "true") -> str:
@@ -37,7 +49,7 @@ def _look_up_delivery(requests: DataFrame, delivery_state: DataFrame) -> DataFra
         "status",
         "coalesce(delivered_datetime, '') AS delivered_datetime",
     )
-    answered = requests.drop("tracking_number").join(state, "delivery_id", "left")
+    answered = lookup(requests.drop("tracking_number"), state, "delivery_id")
     return answered.withColumn("status_code", F.expr(_status_code("verify", "is_completed IS NOT NULL")))
 
 
@@ -82,6 +94,7 @@ def refresh_delivery_state(delivery_state: DataFrame, deliveries: DataFrame) ->
 
 def estimate_eta(requests: DataFrame, default_speed_kmh: float = DEFAULT_SPEED_KMH) -> DataFrame:
     """The distance left and the time of arrival. A vehicle that stands still, or all but, has none."""
+    distance = geo.plane_km(geo.point(), geo.point("dest_lat", "dest_lon"))
     hours = F.col("_hours")
     seconds_left = clock.seconds_between("received_at", clock.moment(clock.END_OF_TIME)) + 24 * 3600
     arrives = hours * 3600 < seconds_left
@@ -91,7 +104,7 @@ def estimate_eta(requests: DataFrame, default_speed_kmh: float = DEFAULT_SPEED_K
         .withColumns(
             {
                 "current_speed_kmh": F.coalesce("current_speed_kmh", F.lit(float(default_speed_kmh))),
-                "_km": F.when(F.expr("status_code = 200"), geo.plane_km(geo.point(), geo.point("dest_lat", "dest_lon"))),
+                "_km": F.when(F.expr("status_code = 200"), distance),
             }
         )
         .selectExpr("*", "if(current_speed_kmh > 0, try_divide(_km, current_speed_kmh), NULL) AS _hours")
@@ -122,8 +135,7 @@ def route_deviation(
     routes = geometry.select("route_id", geo.usable_points("waypoints").alias("waypoints"), F.expr("true AS _known"))
     nearest = geo.nearest_point_km(geo.point(), "waypoints")
     return (
-        requests.where("endpoint = 'deviation'")
-        .join(routes, "route_id", "left")
+        lookup(requests.where("endpoint = 'deviation'"), routes, "route_id")
         .withColumn("status_code", F.expr(_status_code("deviation", "_known")))
         .transform(compute_once, "_km", F.when(F.expr("status_code = 200"), nearest))
         .withColumns(
@@ -144,6 +156,27 @@ def deviation_alerts(requests: DataFrame, geometry: DataFrame) -> DataFrame:
     return deviated.selectExpr("*", "received_at AS alerted_at", "'ROUTE_DEVIATION' AS alert_type")
 
 
+def response_bodies(requests: DataFrame, delivery_state: DataFrame, geometry: DataFrame) -> DataFrame:
+    """Each routed request's answer as the app receives it: a status code and a JSON ``body``.
+
+    The body holds the endpoint's ``ANSWER_FIELDS``, nulls included, or else an ``error``.
+    """
+    answers = {
+        "verify": verify_delivery(requests, delivery_state),
+        "eta": estimate_eta(requests).withColumn("eta", clock.iso_seconds("eta")),
+        "deviation": route_deviation(requests, geometry),
+    }
+
+    def encode(endpoint: str) -> DataFrame:
+        answer = F.to_json(F.struct(*ANSWER_FIELDS[endpoint]), {"ignoreNullFields": "false"})
+        body = F.when(F.col("status_code") == 200, answer)
+        for code, message in ERROR_MESSAGES[endpoint].items():
+            body = body.when(F.col("status_code") == code, F.to_json(F.struct(F.lit(message).alias("error"))))
+        return answers[endpoint].select("request_id", "endpoint", "status_code", body.alias("body"))
+
+    return union_all(map(encode, answers))
+
+
 def unrouted(requests: DataFrame) -> DataFrame:
     """The requests, decoded or raw, for an endpoint that does not exist."""
     return requests.where(~F.col("endpoint").isin(*REQUIRED_FIELDS))
@@ -155,7 +188,7 @@ def status_codes(requests: DataFrame, delivery_state: DataFrame, geometry: DataF
     cases = " ".join(f"WHEN '{endpoint}' THEN {_status_code(endpoint, flag)}" for endpoint, flag in found.items())
     return (
         requests.where(F.col("endpoint").isin(*REQUIRED_FIELDS))
-        .join(geometry.selectExpr("route_id", "true AS _has_route"), "route_id", "left")
-        .join(delivery_state.selectExpr("delivery_id", "true AS _has_delivery"), "delivery_id", "left")
+        .transform(lookup, geometry.selectExpr("route_id", "true AS _has_route"), "route_id")
+        .transform(lookup, delivery_state.selectExpr("delivery_id", "true AS _has_delivery"), "delivery_id")
         .selectExpr(*requests.columns, f"CASE endpoint {cases} END AS status_code")
     )

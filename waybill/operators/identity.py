@@ -79,7 +79,7 @@ def similar_texts(texts: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> Dat
         )
         if crowded.isEmpty():
             return union_all(pairs).distinct()
-        entries = _split_buckets(stage(entries.join(crowded, "bucket", "left_semi").distinct()))
+        entries = _split_buckets(stage(lookup(entries, crowded, "bucket", "left_semi").distinct()))
 
 
 def customer_identity_groups(deliveries: DataFrame) -> DataFrame:

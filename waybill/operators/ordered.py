@@ -97,12 +97,10 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     The two are the same value when the size is odd. Keys and values must not be null.
     """
     ranked = sum_before(rows.groupBy(*keys, value).count(), keys, [value], "_below", "count")
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    sizes = ranked.groupBy(*keys).agg(F.sum("count").alias("size"))
     return (
         lookup(ranked, sizes, keys, "inner")
         .where("2 * _below <= size AND size <= 2 * (_below + count)")
-        # Grouping by a struct asks for a new shuffle, which leaves the join above free to be split.
-        .groupBy(F.struct(*keys, "size").alias("_group"))
+        .groupBy(*keys, "size")
         .agg(F.min(value).alias("lower_middle"), F.max(value).alias("upper_middle"))
-        .select("_group.*", "lower_middle", "upper_middle")
     )

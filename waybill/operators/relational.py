@@ -21,15 +21,17 @@ def side_by_side(figures: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, values: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to computed per-key values so that adaptive execution can split a hot key.
+    """Join rows to per-key values in such a way that adaptive execution will split a hot key.
 
-    Spark splits a skewed partition only when both sides come straight from a shuffle. Values that
-    were just grouped or joined by the key are already in place, so the hot key would go to a single
-    task. Recomputing their key (``greatest(k, k)`` is ``k``) gives that smaller side a shuffle of
-    its own. It costs nothing when the side turns out small enough to broadcast.
+    Spark splits a skewed partition only if both sides come straight from a shuffle and no later
+    step counts on the join's partitioning. So values that were just grouped by the key, or a
+    grouping by it afterwards, would leave the hot key to a single task. Recomputing the key on both
+    ends (``greatest(k, k)`` is ``k``) hides that partitioning from the planner. The price is a
+    shuffle of the values, and none if they turn out small enough to broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(values.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    recomputed = {key: F.expr(f"greatest({key}, {key})") for key in keys}
+    return rows.join(values.withColumns(recomputed), keys, how).withColumns(recomputed)
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -17,6 +17,13 @@ from waybill.sources.fleet import Fleet
 SALES_VIEW = "v_sales_deliveries"
 OPERATIONS_VIEW = "v_operations_deliveries"
 
+_NATURAL_KEYS = {
+    "vehicle_id": "vehicle_key",
+    "driver_id": "driver_key",
+    "route_id": "route_key",
+    "customer_name": "customer_key",
+}
+
 
 class Star(Protocol):
     """``fact_deliveries`` and the six ``dim_`` tables by name: a warehouse, a ``LiveStar`` or a dict."""
@@ -38,14 +45,7 @@ class LiveStar:
         fleet, as_of = self._fleet, self._as_of
         match name:
             case "fact_deliveries":
-                return etl.delivery_facts(fleet).withColumnsRenamed(
-                    {
-                        "vehicle_id": "vehicle_key",
-                        "driver_id": "driver_key",
-                        "route_id": "route_key",
-                        "customer_name": "customer_key",
-                    }
-                ).drop("full_date")
+                return etl.delivery_facts(fleet).withColumnsRenamed(_NATURAL_KEYS).drop("full_date")
             case "dim_date":
                 return dimensions.dim_date(fleet["routes"].sparkSession)
             case "dim_time":
@@ -141,9 +141,10 @@ def inventory(star: Star) -> DataFrame:
     for name in keyed:
         facts = _with_dimension(facts, star[f"dim_{name}"], f"{name}_key", f"true AS has_{name}", how="left")
     dangles = " OR ".join(f"({name}_key IS NOT NULL AND has_{name} IS NULL)" for name in keyed)
+    fact_counts = ("count(*) AS fact_rows", "count(DISTINCT delivery_id) AS distinct_deliveries")
     return side_by_side(
         [
-            star["fact_deliveries"].selectExpr("count(*) AS fact_rows", "count(DISTINCT delivery_id) AS distinct_deliveries"),
+            star["fact_deliveries"].selectExpr(*fact_counts),
             *(star[f"dim_{name}"].selectExpr(f"count(*) AS {name}_rows") for name in ("date", "time", *keyed)),
             facts.selectExpr(f"count_if({dangles}) AS dangling_keys"),
         ]
@@ -173,6 +174,20 @@ def shift_performance(facts: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
+def weekly_punctuality(facts: DataFrame, dates: DataFrame, times: DataFrame) -> DataFrame:
+    """Volume, punctuality and mean delay for each day of the week and time of day."""
+    return (
+        facts.join(dates.select("date_key", "day_of_week", "day_name", "is_weekend"), "date_key")
+        .join(times.selectExpr("time_key AS scheduled_time_key", "time_of_day"), "scheduled_time_key")
+        .groupBy("day_of_week", "day_name", "is_weekend", "time_of_day")
+        .agg(
+            F.expr("count(*) AS deliveries"),
+            F.expr("avg(int(is_on_time)) AS on_time_rate"),
+            F.expr("avg(delay_minutes) AS avg_delay"),
+        )
+    )
+
+
 def daily_delivery_totals(facts: DataFrame) -> DataFrame:
     """One row of totals per date. Every fact repeats its trip's distance and fuel; they count once."""
     per_trip = facts.groupBy("date_key", "trip_id").agg(

@@ -258,8 +258,10 @@ def synth_deliveries(
     Those of open trips are pending. Weights are the ones ``allocate_weight`` would give.
     """
     stops = Draws(seed, F.lit("trip"), "trip_id").weighted("stops", STOP_SHARES)
-    planned = trips.join(routes, "route_id").select(
-        "trip_id", "departure_datetime", "arrival_datetime", "total_weight_kg", "destination_city", stops.alias("children")
+    planned = (
+        trips.join(routes, "route_id")
+        .select("trip_id", "departure_datetime", "arrival_datetime", "total_weight_kg", "destination_city")
+        .withColumn("children", stops)
     )
     draws = Draws(seed, F.lit("delivery"), "trip_id", "stop_index")
     has_arrived = F.col("arrival_datetime").isNotNull()

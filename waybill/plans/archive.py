@@ -12,6 +12,7 @@ from waybill.sources.schemas import APP_REQUESTS
 from waybill.sources.table import Layout, Table, no_rows
 
 TIERS = ("hot", "archive")
+_BY_INGEST_DATE = Layout("to_date(logged_at)")
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class RawHistory:
         """Store every row under the date on which it was logged. A repeated ``batch`` stores nothing."""
         if not batch:
             raise ValueError("an ingest needs a batch name, by which a rerun is recognised")
-        incoming = Table(self.spark, f"{self.folder}/_incoming/{batch}", APP_REQUESTS.schema, Layout("to_date(logged_at)"))
+        incoming = Table(self.spark, f"{self.folder}/_incoming/{batch}", APP_REQUESTS.schema, _BY_INGEST_DATE)
         incoming.append(log, batch)
         for write in incoming.writes():
             for day, path in write.folders.items():

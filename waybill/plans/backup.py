@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.relational import union_all
-from waybill.plans.operational import copy_tables
 from waybill.session import in_parallel
 from waybill.sources import files
 from waybill.sources.fleet import Fleet, Store
 from waybill.sources.schemas import OPERATIONAL, OPERATIONAL_NAMES, SPECS
+from waybill.sources.table import Table
 
 _MANIFEST = "manifest.json"
 
@@ -39,6 +39,11 @@ def verify_copy(original: Fleet, copy: Store) -> dict[str, int]:
     return dict(zip(OPERATIONAL_NAMES, in_parallel(copy.spark, verify, OPERATIONAL_NAMES), strict=True))
 
 
+class _JsonLines(Table):
+    file_format = "json"
+    file_options = {"ignoreNullFields": "false", "mode": "FAILFAST"}
+
+
 @dataclass(frozen=True)
 class Dump:
     """The operational tables as JSON lines, which keep null apart from empty text and any character.
@@ -50,36 +55,29 @@ class Dump:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        if not self._has(name):
+        table = self._table(name)
+        if not table.writes():
             raise FileNotFoundError(f"the dump in {self.folder} has no finished table {name}")
-        schema = ", ".join(f"{column} {kind}" for column, kind in self._text_types(name).items())
-        return SPECS[name].with_defaults(self.spark.read.json(self._path(name), schema, mode="FAILFAST"))
+        return SPECS[name].with_defaults(table.read())
 
     def write(self, source: Fleet) -> None:
-        """Dump the tables that the folder does not hold yet."""
-
-        def dump(name: str) -> None:
-            as_text = (f"cast({column} AS {kind}) AS {column}" for column, kind in self._text_types(name).items())
-            source[name].selectExpr(*as_text).write.json(self._path(name), ignoreNullFields=False)
-
-        in_parallel(self.spark, dump, [name for name in OPERATIONAL_NAMES if not self._has(name)])
+        in_parallel(self.spark, lambda name: self._table(name).replace(source[name]), OPERATIONAL_NAMES)
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.json"
+    def _table(self, name: str) -> Table:
+        as_text = {"date": "string", "timestamp_ntz": "string"}
+        schema = ", ".join(f"{field.name} {as_text.get(field.type, field.type)}" for field in SPECS[name].fields)
+        return _JsonLines(self.spark, f"{self.folder}/{name}", schema)
 
-    def _has(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self._path(name)}/_SUCCESS")
 
-    @staticmethod
-    def _text_types(name: str) -> dict[str, str]:
-        return {f.name: "string" if f.type in ("date", "timestamp_ntz") else f.type for f in SPECS[name].fields}
+def _replace_tables(source: Fleet, target: Store) -> None:
+    in_parallel(target.spark, lambda name: target.table(name).replace(source[name]), OPERATIONAL_NAMES)
 
 
 def dump_and_restore(source: Fleet, dump: Dump, target: Store) -> dict[str, int]:
     """Migrate the operational tables to a new store through text files, and fail on any difference."""
     tables = {name: source[name] for name in OPERATIONAL_NAMES}
     dump.write(tables)
-    copy_tables(dump, target)
+    _replace_tables(dump, target)
     return verify_copy(tables, target)
 
 
@@ -96,7 +94,7 @@ class Snapshots:
         if not self._is_finished(snapshot_id):
             tables = {name: live[name] for name in OPERATIONAL_NAMES}
             snapshot = Store(self.spark, f"{self.folder}/{snapshot_id}")
-            copy_tables(tables, snapshot)
+            _replace_tables(tables, snapshot)
             manifest = {"taken_at": taken_at.isoformat(), "row_counts": verify_copy(tables, snapshot)}
             files.write_json(self.spark, f"{snapshot.folder}/{_MANIFEST}", manifest)
         return snapshot_id
@@ -127,7 +125,7 @@ class Snapshots:
     def restore(self, snapshot_id: str, target: Store) -> None:
         """Make the tables of ``target`` equal to the snapshot's."""
         snapshot = self.open(snapshot_id)
-        in_parallel(self.spark, lambda name: target.table(name).replace(snapshot[name]), OPERATIONAL_NAMES)
+        _replace_tables(snapshot, target)
         verify_copy(snapshot, target)
 
     def _is_finished(self, snapshot_id: str) -> bool:

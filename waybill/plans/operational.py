@@ -15,6 +15,7 @@ from waybill.sources.schemas import DELIVERIES_STATUS, GENERATIONS, OPERATIONAL_
 from waybill.sources.table import Table
 
 INITIAL_LOAD = "initial"
+INTAKE_OUTCOMES = "line_id bigint, outcome string, delivery_id bigint"
 
 
 def copy_tables(source: Fleet, store: Store, names: Sequence[str] = OPERATIONAL_NAMES) -> None:
@@ -40,8 +41,9 @@ def operational_load(source: Fleet, store: Store) -> DataFrame:
 
     outcomes = []
     for name in OPERATIONAL_NAMES:
-        for table, outcome in ((store.table(name), "'loaded'"), (store.quarantine(name), "reason")):
-            outcomes.append(table.read_batch(INITIAL_LOAD).selectExpr(f"'{name}' AS table_name", f"{outcome} AS outcome"))
+        loaded = store.table(name).read_batch(INITIAL_LOAD).selectExpr("'loaded' AS outcome")
+        rejected = store.quarantine(name).read_batch(INITIAL_LOAD).selectExpr("reason AS outcome")
+        outcomes.append(loaded.union(rejected).withColumn("table_name", F.lit(name)))
     return union_all(outcomes).groupBy("table_name", "outcome").agg(F.expr("count(*) AS row_count"))
 
 
@@ -54,10 +56,11 @@ def delivery_intake_load(lines: DataFrame, trips: DataFrame, store: Store, batch
     if not batch:
         raise ValueError("an intake needs a batch name, by which a rerun is recognised")
     batch = f"intake-{batch}"
-    receipts = Table(store.spark, f"{store.folder}/intake_outcomes", "line_id bigint, outcome string, delivery_id bigint")
+    receipts = Table(store.spark, f"{store.folder}/intake_outcomes", INTAKE_OUTCOMES)
     deliveries = store.table("deliveries")
-    if unfinished := [write.batch for write in receipts.writes() if write.batch != batch and not deliveries.has(write.batch)]:
-        raise RuntimeError(f"run {unfinished[0]} again first: it was stopped after taking new delivery ids")
+    for previous in receipts.writes()[-1:]:
+        if previous.batch != batch and not deliveries.has(previous.batch):
+            raise RuntimeError(f"run {previous.batch} again first: it was stopped after taking new delivery ids")
     if not receipts.has(batch):
         receipts.append(validation.judge_intake(lines, deliveries.read(), trips), batch)
     outcomes = receipts.read_batch(batch)

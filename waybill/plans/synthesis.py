@@ -11,6 +11,7 @@ from waybill.operators import synth
 from waybill.plans.reporting import save_summary
 from waybill.session import in_parallel
 from waybill.sources.fleet import Store
+from waybill.sources.schemas import GENERATIONS
 
 
 @dataclass(frozen=True)
@@ -28,18 +29,18 @@ class Sizes:
 def synth_fleet_dataset(store: Store, sizes: Sizes, as_of: date, seed: int = synth.DEFAULT_SEED) -> DataFrame:
     """Fill the empty tables of a store, parents first; then check them and save and return the summary."""
     spark = store.spark
-    generations = (
-        {
-            "vehicles": lambda: synth.synth_vehicles(spark, sizes.vehicles, as_of, seed),
-            "drivers": lambda: synth.synth_drivers(spark, sizes.drivers, as_of, seed),
-            "routes": lambda: synth.synth_routes(spark, sizes.routes, seed),
-        },
-        {"trips": lambda: synth.synth_trips(store["vehicles"], store["drivers"], store["routes"], sizes.trips, as_of, seed)},
-        {
-            "deliveries": lambda: synth.synth_deliveries(store["trips"], store["routes"], as_of, seed, sizes.max_deliveries),
-            "maintenance": lambda: synth.synth_maintenance(store["vehicles"], store["trips"], seed, sizes.max_maintenance),
-        },
-    )
-    for builders in generations:
-        in_parallel(spark, lambda entry: store.table(entry[0]).load_if_empty(entry[1]), builders.items())
+    builders = {
+        "vehicles": lambda: synth.synth_vehicles(spark, sizes.vehicles, as_of, seed),
+        "drivers": lambda: synth.synth_drivers(spark, sizes.drivers, as_of, seed),
+        "routes": lambda: synth.synth_routes(spark, sizes.routes, seed),
+        "trips": lambda: synth.synth_trips(
+            store["vehicles"], store["drivers"], store["routes"], sizes.trips, as_of, seed
+        ),
+        "deliveries": lambda: synth.synth_deliveries(
+            store["trips"], store["routes"], as_of, seed, sizes.max_deliveries
+        ),
+        "maintenance": lambda: synth.synth_maintenance(store["vehicles"], store["trips"], seed, sizes.max_maintenance),
+    }
+    for generation in GENERATIONS:
+        in_parallel(spark, lambda spec: store.table(spec.name).load_if_empty(builders[spec.name]), generation)
     return save_summary(store, store.folder)

@@ -8,7 +8,6 @@ stopped is therefore finished by running it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 
@@ -30,6 +29,21 @@ CALENDAR_DIMENSIONS = ("dim_date", "dim_time")
 FLEET_DIMENSIONS = ("dim_route", "dim_vehicle", "dim_driver")
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The completed deliveries of one load, the routed trips they can belong to, and the terms."""
+
+    deliveries: DataFrame
+    trips: DataFrame
+    terms: etl.Terms
+
+    @classmethod
+    def of(cls, source: Fleet, window: Column | None = None, terms: etl.Terms = etl.STANDARD_TERMS) -> Batch:
+        deliveries = etl.completed(source["deliveries"])
+        trips = etl.routed_trips(source["trips"], source["routes"])
+        return cls(deliveries if window is None else deliveries.where(window), trips, terms)
+
+
 @dataclass
 class LoadRun:
     """What one attempt at a load did."""
@@ -46,12 +60,16 @@ class LoadRun:
 
 def load_dimension(warehouse: Warehouse, name: str, source: Fleet, as_of: date) -> bool:
     """Fill a calendar or fleet dimension while it is empty, and tell whether that happened."""
-    builders: dict[str, Callable[[], DataFrame]] = {
+
+    def keyed(rows: DataFrame, entity: str) -> DataFrame:
+        return assign_keys(rows, [f"{entity}_id"], f"{entity}_key")
+
+    builders = {
         "dim_date": lambda: dimensions.dim_date(warehouse.spark),
         "dim_time": lambda: dimensions.dim_time(warehouse.spark),
-        "dim_route": lambda: assign_keys(dimensions.dim_route(source["routes"]), ["route_id"], "route_key"),
-        "dim_vehicle": lambda: assign_keys(dimensions.dim_vehicle(source["vehicles"], as_of), ["vehicle_id"], "vehicle_key"),
-        "dim_driver": lambda: assign_keys(dimensions.dim_driver(source["drivers"], as_of), ["driver_id"], "driver_key"),
+        "dim_route": lambda: keyed(dimensions.dim_route(source["routes"]), "route"),
+        "dim_vehicle": lambda: keyed(dimensions.dim_vehicle(source["vehicles"], as_of), "vehicle"),
+        "dim_driver": lambda: keyed(dimensions.dim_driver(source["drivers"], as_of), "driver"),
     }
     return warehouse.table(name).load_if_empty(builders[name])
 
@@ -65,20 +83,22 @@ def load_customers(warehouse: Warehouse, batch: DataFrame, as_of: date) -> None:
     table.append(keyed.withColumn("customer_id", F.col("customer_key")))
 
 
-def keyed_facts(warehouse: Warehouse, deliveries: DataFrame, trips: DataFrame, terms: etl.Terms) -> DataFrame:
-    """The facts of completed deliveries and routed trips, with null for a key that is not found.
+def keyed_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """The batch's facts with the keys of the dimensions as they stand; null for one that is not found.
 
     A delivery is stored once, so its id is already a unique and stable fact key. Numbering the
     largest table would only add a shuffle.
     """
-    trips = etl.with_trip_sizes(trips, deliveries).where("deliveries_in_trip IS NOT NULL")
-    for name in FLEET_DIMENSIONS:
-        entity = name.removeprefix("dim_")
-        dimension = warehouse[name]
-        current = dimension.where("is_current") if "is_current" in dimension.columns else dimension
-        trips = trips.join(current.select(f"{entity}_id", f"{entity}_key"), f"{entity}_id", "left")
-    facts = etl.as_facts(etl.transform(deliveries, trips, terms)).withColumn("delivery_key", F.col("delivery_id"))
-    return lookup(facts, dimensions.customer_keys(warehouse["dim_customer"]), "customer_name")
+    trips = (
+        etl.with_trip_sizes(batch.trips, batch.deliveries)
+        .where("deliveries_in_trip IS NOT NULL")
+        .join(warehouse["dim_route"].select("route_id", "route_key"), "route_id", "left")
+        .join(warehouse["dim_vehicle"].select("vehicle_id", "vehicle_key"), "vehicle_id", "left")
+        .join(warehouse["dim_driver"].where("is_current").select("driver_id", "driver_key"), "driver_id", "left")
+    )
+    facts = etl.as_facts(etl.transform(batch.deliveries, trips, batch.terms))
+    facts = lookup(facts, dimensions.customer_keys(warehouse["dim_customer"]), "customer_name")
+    return facts.withColumn("delivery_key", F.col("delivery_id"))
 
 
 def append_facts(warehouse: Warehouse, facts: DataFrame, batch_id: int, loaded_at: datetime | None = None) -> None:
@@ -87,38 +107,28 @@ def append_facts(warehouse: Warehouse, facts: DataFrame, batch_id: int, loaded_a
     warehouse.facts.append(facts.withColumns(stamp), batch_name(batch_id))
 
 
-def prepare_facts(
-    warehouse: Warehouse,
-    source: Fleet,
-    as_of: date,
-    run: LoadRun,
-    window: Column | None = None,
-    terms: etl.Terms = etl.STANDARD_TERMS,
-) -> DataFrame:
-    """Count the batch into ``run``, load the dimensions it needs, and return its facts that are new.
+def _load_batch(warehouse: Warehouse, source: Fleet, batch: Batch, as_of: date, run: LoadRun) -> None:
+    """Load the dimensions that the batch needs and then its new facts, counting into ``run``.
 
     One narrow pass yields the counts and the customers, so the wide rows are computed only once,
     on their way to storage, and never cached.
     """
-    deliveries = etl.completed(source["deliveries"])
-    deliveries = deliveries if window is None else deliveries.where(window)
-    trips = etl.routed_trips(source["trips"], source["routes"])
-    profile = checkpoint(
-        deliveries.join(trips, "trip_id")
+    customers = checkpoint(
+        batch.deliveries.join(batch.trips, "trip_id")
         .groupBy("customer_name", "destination_city")
         .agg(
             F.expr("count(*) AS extracted"),
-            F.count_if(etl.plausible_weight(terms)).alias("transformed"),
+            F.count_if(etl.plausible_weight(batch.terms)).alias("transformed"),
             F.expr("min(delivery_id) AS low"),
             F.expr("max(delivery_id) AS high"),
         )
     )
-    figures = profile.selectExpr("sum(extracted)", "sum(transformed)", "min(low)", "max(high)").first()
+    figures = customers.selectExpr("sum(extracted)", "sum(transformed)", "min(low)", "max(high)").first()
     run.records_extracted, run.records_transformed, low, high = (figure or 0 for figure in figures)
 
     def load(name: str) -> None:
         if name == "dim_customer":
-            load_customers(warehouse, profile.where("transformed > 0"), as_of)
+            load_customers(warehouse, customers.where("transformed > 0"), as_of)
         else:
             load_dimension(warehouse, name, source, as_of)
 
@@ -127,7 +137,9 @@ def prepare_facts(
 
     # By id and not by date, so that a delivery whose schedule was corrected is still recognised.
     stored = warehouse["fact_deliveries"].select("delivery_id").where(f"delivery_id BETWEEN {low} AND {high}")
-    return keyed_facts(warehouse, deliveries, trips, terms).join(stored, "delivery_id", "left_anti")
+    new_facts = keyed_facts(warehouse, batch).join(stored, "delivery_id", "left_anti")
+    append_facts(warehouse, new_facts, run.batch_id, run.started_at)
+    run.records_loaded = warehouse.facts.read_batch(batch_name(run.batch_id)).count()
 
 
 def run_etl(
@@ -145,9 +157,7 @@ def run_etl(
     run = LoadRun(batch_id)
     try:
         if not warehouse.facts.has(batch_name(batch_id)):
-            facts = prepare_facts(warehouse, source, as_of, run, window, terms)
-            append_facts(warehouse, facts, batch_id, run.started_at)
-            run.records_loaded = warehouse.facts.read_batch(batch_name(batch_id)).count()
+            _load_batch(warehouse, source, Batch.of(source, window, terms), as_of, run)
     except Exception as failure:
         run.errors, run.error = 1, f"{type(failure).__name__}: {failure}".partition("\n")[0]
         raise

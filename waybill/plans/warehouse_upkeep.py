@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions import clock
 from waybill.functions.numeric import or_zero
-from waybill.operators import etl, history, star
-from waybill.operators.relational import lookup, union_all
+from waybill.operators import analytics, dimensions, etl, history, star
+from waybill.operators.relational import lookup
+from waybill.plans.warehouse_load import load_dimension
 from waybill.session import checkpoint
 from waybill.sources.fleet import Fleet
 from waybill.sources.warehouse import Warehouse, batch_name
@@ -36,8 +37,8 @@ def merge_vehicle_changes(warehouse: Warehouse, changes: DataFrame, as_of: date)
 
 def start_driver_history(warehouse: Warehouse, drivers: DataFrame) -> None:
     """Give each driver a first version, unless the history has begun."""
-    versions = warehouse.table("driver_versions")
-    versions.load_if_empty(lambda: history.merge_driver_versions(versions.read(), history.first_driver_versions(drivers)))
+    versions, first = warehouse.table("driver_versions"), history.first_driver_versions(drivers)
+    versions.load_if_empty(lambda: history.merge_driver_versions(versions.read(), first))
 
 
 def merge_driver_changes(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -64,6 +65,40 @@ def repair_vehicle_keys(warehouse: Warehouse, trips: DataFrame) -> list[str]:
     return sorted(months)
 
 
+def apply_changes(warehouse: Warehouse, source: Fleet, as_of: date) -> None:
+    """Merge both change feeds of a source, starting their dimensions if need be, and repair the facts."""
+    load_dimension(warehouse, "dim_vehicle", source, as_of)
+    merge_vehicle_changes(warehouse, source["vehicle_changes"], as_of)
+    repair_vehicle_keys(warehouse, source["trips"])
+    start_driver_history(warehouse, source["drivers"])
+    merge_driver_changes(warehouse, source["driver_changes"])
+
+
+def _overwrite_columns(warehouse: Warehouse, name: str, values: DataFrame) -> None:
+    """Set columns of a dimension from ``values``, matched on their first column; other rows keep theirs."""
+    dimension, (key, *columns) = warehouse.table(name), values.columns
+    joined = lookup(dimension.read(), values.select(key, F.struct(*columns).alias("fresh")), key)
+    updated = {column: F.expr(f"if(fresh IS NULL, {column}, fresh.{column})") for column in columns}
+    dimension.replace(joined.withColumns(updated))
+
+
+def refresh_vehicle_profiles(warehouse: Warehouse, maintenance: DataFrame, as_of: date) -> None:
+    """Fill in each vehicle's age and last workshop visit, which the load leaves empty."""
+    profiles = dimensions.vehicle_profiles(warehouse["dim_vehicle"], maintenance, as_of)
+    _overwrite_columns(warehouse, "dim_vehicle", profiles)
+
+
+def refresh_categories(warehouse: Warehouse) -> None:
+    """Replace the placeholders that drivers and customers are loaded with by what the stored facts show."""
+    facts = star.resolve_facts(warehouse["fact_deliveries"], warehouse)
+    grades = analytics.driver_grades(facts, warehouse["dim_driver"]).select("driver_id", "performance_category")
+    customers = analytics.customer_categories(facts).select(
+        "customer_name", "first_delivery_date", "total_deliveries", "customer_category"
+    )
+    _overwrite_columns(warehouse, "dim_driver", grades)
+    _overwrite_columns(warehouse, "dim_customer", customers)
+
+
 def reconcile(warehouse: Warehouse, source: Fleet, terms: etl.Terms = etl.STANDARD_TERMS) -> DataFrame:
     """Save the deliveries that make no fact with their reason, and compare source and facts by reason.
 
@@ -72,11 +107,18 @@ def reconcile(warehouse: Warehouse, source: Fleet, terms: etl.Terms = etl.STANDA
     """
     reasons = checkpoint(etl.with_load_reason(source, terms).select("delivery_id", "reason", "package_weight_kg"))
     warehouse.table("deliveries_left_out").replace(reasons.where("reason != 'loaded'"))
-    sides = [
-        reasons.selectExpr("delivery_id", "reason", "1 AS source_rows", "package_weight_kg AS source_kg"),
-        warehouse["fact_deliveries"].selectExpr("delivery_id", "1 AS fact_rows", "package_weight_kg AS fact_kg"),
-    ]
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("source_rows", "fact_rows")]
-    sums += [or_zero(F.sum(name)).alias(name) for name in ("source_kg", "fact_kg")]
-    per_delivery = union_all(sides).groupBy("delivery_id").agg(F.expr("coalesce(max(reason), 'not_in_source') AS reason"), *sums)
-    return per_delivery.groupBy("reason").agg(*sums)
+    stored = (
+        warehouse["fact_deliveries"]
+        .groupBy("delivery_id")
+        .agg(F.expr("count(*) AS copies"), F.expr("sum(package_weight_kg) AS stored_kg"))
+    )
+    return (
+        reasons.join(stored, "delivery_id", "full")
+        .groupBy(F.expr("coalesce(reason, 'not_in_source') AS reason"))
+        .agg(
+            F.expr("count(reason) AS source_rows"),
+            F.expr("coalesce(sum(copies), 0) AS fact_rows"),
+            or_zero(F.sum("package_weight_kg")).alias("source_kg"),
+            or_zero(F.sum("stored_kg")).alias("fact_kg"),
+        )
+    )

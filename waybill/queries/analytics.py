@@ -36,6 +36,12 @@ def shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.shift_performance(tables["fact_deliveries"], tables["dim_time"])
 
 
+def weekly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which days of the week and at which times of day deliveries run late."""
+    tables = _star(spark, data_dir)
+    return star.weekly_punctuality(tables["fact_deliveries"], tables["dim_date"], tables["dim_time"])
+
+
 def delivery_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, punctuality, customers and revenue at every level of month, city and vehicle type."""
     return analytics.delivery_cube(_facts(spark, data_dir), *scan_tables(spark, data_dir, "vehicles"))

@@ -22,6 +22,14 @@ SELECT 'Turno ' || ((hour(scheduled_datetime) + 18) % 24 // 8 + 1) AS shift, avg
 FROM facts GROUP BY ALL
 """
 
+WEEKLY_PUNCTUALITY = f"""{WITH_FACTS}
+SELECT (isodow(full_date) - 1)::INT AS day_of_week, dayname(full_date) AS day_name, isodow(full_date) > 5 AS is_weekend,
+    CASE WHEN hour(scheduled_datetime) BETWEEN 6 AND 11 THEN 'Mañana'
+        WHEN hour(scheduled_datetime) BETWEEN 12 AND 19 THEN 'Tarde' ELSE 'Noche' END AS time_of_day,
+    count(*) AS deliveries, avg(is_on_time::INT) AS on_time_rate, avg(delay_minutes) AS avg_delay
+FROM facts WHERE year(full_date) BETWEEN 2020 AND 2030 GROUP BY ALL
+"""
+
 DELIVERY_CUBE = f"""{WITH_FACTS}
 SELECT grouping(month, destination_city, vehicle_type)::INT AS rollup_level, month, destination_city, vehicle_type,
     count(*) AS deliveries, count(*) FILTER (is_on_time) AS on_time_deliveries,

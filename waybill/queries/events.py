@@ -38,6 +38,12 @@ def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.selectExpr("request_id", "received_at", "endpoint", "envelope", *decoding.FIELDS).distinct()
 
 
+def response_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status code and JSON body that the app receives for each request to a known endpoint."""
+    lookups = scan_tables(spark, data_dir, "deliveries_status", "routes_waypoints")
+    return endpoints.response_bodies(_requests(spark, data_dir), *lookups).distinct()
+
+
 def pending_delivery_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify every pending delivery against the current delivery state."""
     return endpoints.pending_delivery_sweep(*scan_tables(spark, data_dir, "deliveries", "deliveries_status"))

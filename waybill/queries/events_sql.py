@@ -93,6 +93,23 @@ SELECT request_id, status_code, vehicle_id, is_deviated, deviation_km, is_deviat
 FROM checks
 """
 
+RESPONSE_BODIES = f"""{WITH_ANSWERS}, bodies(request_id, answer, message) AS (
+    SELECT request_id, to_json(struct_pack(delivery_id, tracking_number, is_completed, status, delivered_datetime)),
+        if(status_code = 400, 'delivery_id es requerido', 'Entrega no encontrada')
+    FROM verified
+    UNION ALL SELECT request_id, to_json(struct_pack(
+            vehicle_id, distance_remaining_km, eta := strftime(eta, '%Y-%m-%dT%H:%M:%S'), estimated_minutes)),
+        'Faltan parámetros requeridos'
+    FROM estimates
+    UNION ALL SELECT request_id,
+        to_json(struct_pack(vehicle_id, is_deviated, deviation_km, alert_sent := is_deviated, threshold_km := 5)),
+        if(status_code = 400, 'Faltan parámetros requeridos', 'Ruta no encontrada')
+    FROM checks
+)
+SELECT request_id, endpoint, status_code, if(status_code = 200, answer, json_object('error', message))::VARCHAR AS body
+FROM requests JOIN responses USING (request_id) JOIN bodies USING (request_id)
+"""
+
 VEHICLE_TRACKING = f"""{WITH_ANSWERS}
 SELECT vehicle_id, received_at AS tracked_at, lat, lon, dest_lat, dest_lon, distance_remaining_km, eta,
     speed AS current_speed_kmh

@@ -34,8 +34,7 @@ def city_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2023, 7, 1), last_day: date = date(2024, 7, 31)
 ) -> DataFrame:
     """Each city's daily deliveries for the four weeks after a stretch of history."""
-    tables = scan_tables(spark, data_dir, "deliveries", "trips", "routes")
-    return demand.backtest_demand(*tables, first_day, last_day, scratch_folder(spark, "model"))
+    return demand.backtest_demand(Export(spark, data_dir), first_day, last_day, scratch_folder(spark, "model"))
 
 
 def driver_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.numeric import band
@@ -35,9 +35,9 @@ def _readable_facts(warehouse: Warehouse) -> DataFrame:
     return star.resolve_facts(warehouse["fact_deliveries"], warehouse).selectExpr(*_READABLE_FACT)
 
 
-def _facts_by_arrival(export: Export, warehouse: Warehouse, arrival: Column) -> DataFrame:
-    """All facts with the measures of one full load, and the number of the batch in which each ``arrives``."""
-    return load.prepare_facts(warehouse, export, AS_OF, load.LoadRun(batch_id=0)).withColumn("arrives", arrival)
+def _all_facts(export: Export, warehouse: Warehouse) -> DataFrame:
+    """The facts of a full load, for jobs that need only some of the dimensions, or none."""
+    return load.keyed_facts(warehouse, load.Batch.of(export))
 
 
 def _in_two_batches(changes: DataFrame) -> list[DataFrame]:
@@ -97,9 +97,9 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, as_of: date =
 def daily_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals after two batches: the facts delivered by their scheduled day, then the rest."""
     export, warehouse = _open(spark, data_dir)
-    facts = _facts_by_arrival(export, warehouse, F.expr("if(to_date(delivered_datetime) <= full_date, 1, 2)"))
+    facts, arrival = _all_facts(export, warehouse), F.expr("if(to_date(delivered_datetime) <= full_date, 1, 2)")
     for batch_id in (1, 2):
-        load.append_facts(warehouse, facts.where(F.col("arrives") == batch_id), batch_id)
+        load.append_facts(warehouse, facts.where(arrival == batch_id), batch_id)
         upkeep.refresh_daily_totals(warehouse, batch_id)
     return warehouse["daily_delivery_totals"].drop("created_at")
 
@@ -113,9 +113,9 @@ def facts_as_of(
     """Store the facts in batches by scheduled date, then read them as they stood after ``batch_id``."""
     export, warehouse = _open(spark, data_dir)
     batch_ids = range(1, len(batch_starts) + 2)
-    facts = _facts_by_arrival(export, warehouse, band("full_date", batch_starts, batch_ids))
+    facts, arrival = _all_facts(export, warehouse), band("full_date", batch_starts, batch_ids)
     for number in batch_ids:
-        load.append_facts(warehouse, facts.where(F.col("arrives") == number), number)
+        load.append_facts(warehouse, facts.where(arrival == number), number)
     return warehouse.facts_as_of(batch_id).select("delivery_id", "date_key", "revenue_per_delivery", "etl_batch_id")
 
 
@@ -139,6 +139,14 @@ def dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.drop("last_change_id", "last_change_date")
 
 
+def dim_vehicle_profile(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each vehicle's age and last workshop visit, after they have been filled into the dimension."""
+    export, warehouse = _open(spark, data_dir)
+    load.load_dimension(warehouse, "dim_vehicle", export, as_of)
+    upkeep.refresh_vehicle_profiles(warehouse, export["maintenance"], as_of)
+    return warehouse["dim_vehicle"].select("vehicle_id", "license_plate", "age_months", "last_maintenance_date")
+
+
 def dim_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver dimension, with full names and months of experience."""
     return _loaded_dimension(spark, data_dir, "dim_driver", AS_OF)
@@ -185,7 +193,8 @@ def trip_driver_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_vehicle_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, merge the vehicle changes, repair; then show each fact that was loaded without a vehicle."""
     export, warehouse = _open(spark, data_dir)
-    load.run_etl(export, warehouse, 1, AS_OF)
+    load.load_dimension(warehouse, "dim_vehicle", export, AS_OF)
+    load.append_facts(warehouse, _all_facts(export, warehouse), 1)
     upkeep.merge_vehicle_changes(warehouse, export["vehicle_changes"], AS_OF)
     upkeep.repair_vehicle_keys(warehouse, export["trips"])
     return (

@@ -125,6 +125,13 @@ SELECT * EXCLUDE (status), NULL::INT AS age_months, status, NULL::DATE AS last_m
 FROM vehicles
 """
 
+DIM_VEHICLE_PROFILE = """
+SELECT vehicle_id, license_plate, date_sub('month', acquisition_date, DATE '2024-09-01')::INT AS age_months,
+    (SELECT max(maintenance_date) FROM maintenance m
+     WHERE m.vehicle_id = v.vehicle_id AND maintenance_date <= DATE '2024-09-01') AS last_maintenance_date
+FROM vehicles v
+"""
+
 DIM_DRIVER_WITHOUT_KEYS = f"""
 SELECT driver_id, employee_code, first_name || ' ' || last_name AS full_name, license_number, license_expiry, phone,
     hire_date, date_sub('month', hire_date, DATE '2024-09-01')::INT AS experience_months, status,

@@ -7,8 +7,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.operators.ordered import greatest_key, number_rows
 from waybill.sources import files
-from waybill.sources.schemas import SPECS
+from waybill.sources.schemas import OPERATIONAL_NAMES, SPECS
 from waybill.sources.table import Table
 
 
@@ -50,8 +51,11 @@ class Store:
         return Table(self.spark, f"{self.folder}/quarantine/{name}", f"{SPECS[name].schema}, reason string")
 
     def append_rows(self, name: str, rows: DataFrame, batch: str = "") -> None:
-        """Append in bulk; the columns that ``rows`` omits take their defaults."""
-        self.table(name).append(SPECS[name].with_defaults(rows), batch)
+        """Append in bulk. Omitted columns take their defaults, and omitted ids follow the stored ones."""
+        spec, table = SPECS[name], self.table(name)
+        if name in OPERATIONAL_NAMES and spec.key not in rows.columns:
+            rows = number_rows(rows, rows.columns, spec.key, first=greatest_key(table.read(), spec.key) + 1)
+        table.append(spec.with_defaults(rows), batch)
 
 
 def open_fleet(spark: SparkSession, folder: str) -> Export | Store:

@@ -12,7 +12,7 @@ already stored is skipped, which makes reruns harmless. A table has one writer a
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from waybill.sources import files
 PeriodFilter = Callable[[str], bool]
 
 _WRITE_FOLDER = re.compile(r"write=(\d+)-(append|replace|patch)-(.*)")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]*")
 
 
@@ -71,6 +72,9 @@ class Write:
 class Table:
     """A stored table with a declared schema. It reads as empty until the first write finishes."""
 
+    file_format = "parquet"
+    file_options: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -152,7 +156,7 @@ class Table:
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         writer = self.layout.arrange(rows).write.partitionBy("period") if self.layout else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        writer.options(**self.file_options, **_MARK_SUCCESS).save(folder, self.file_format)
 
     def _write_names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if _WRITE_FOLDER.fullmatch(name)]
@@ -178,4 +182,5 @@ class Table:
         schema = f"{self.schema}, period string" if self.layout else self.schema
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("write")
+        reader = self.spark.read.options(**self.file_options, basePath=self.path)
+        return reader.load(folders, self.file_format, schema).drop("write")

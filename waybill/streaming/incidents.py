@@ -86,7 +86,11 @@ def deviation_episodes(spark: SparkSession, folder: str, fleet: Fleet, gap_minut
         ledger.upsert(endpoints.deviation_alerts(requests, fleet["routes_waypoints"]), batch)
         alerts = ledger.log.read_batch(batch)
         instants = alerts.selectExpr(
-            *group, "received_at AS started_at", "received_at AS ended_at", "1L AS alerts", "deviation_km AS max_deviation_km"
+            *group,
+            "received_at AS started_at",
+            "received_at AS ended_at",
+            "1L AS alerts",
+            "deviation_km AS max_deviation_km",
         )
         measures = {"alerts": F.sum("alerts"), "max_deviation_km": F.max("max_deviation_km")}
 
@@ -165,7 +169,8 @@ def alerts_with_eta(spark: SparkSession, folder: str, fleet: Fleet, within_minut
     def neighbourhood(fresh: DataFrame) -> DataFrame:
         """The stored events of the same vehicles in the same or the next slot either way."""
         margin = within_minutes // (24 * 60) + 1
-        days = {day + timedelta(days=step) for day in days_of(fresh, "received_at") for step in range(-margin, margin + 1)}
+        steps = [timedelta(days=step) for step in range(-margin, margin + 1)]
+        days = {day + step for day in days_of(fresh, "received_at") for step in steps}
         slot = clock.slot("received_at", 60 * within_minutes)
         near = fresh.select("vehicle_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
         stored = ledger.on_days(sorted(days)).withColumn("slot", slot)

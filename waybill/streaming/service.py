@@ -30,8 +30,6 @@ VEHICLE_TRACKING = """vehicle_id string, tracked_at timestamp_ntz, lat double, l
 ALERTS_HISTORY = """vehicle_id string, alerted_at timestamp_ntz, driver_id string, route_id string,
     deviation_km double, lat double, lon double, alert_type string, request_id bigint"""
 
-STATUS_CODES = {"verify": (200, 400, 404), "eta": (200, 400), "deviation": (200, 400, 404)}
-
 Answer = Callable[[DataFrame], DataFrame]
 
 
@@ -98,7 +96,8 @@ def alerts_history(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
 
 def request_service(spark: SparkSession, folder: str, fleet: Fleet) -> dict[str, Output]:
     """All six outputs of the service by name, to be fed by one stream."""
-    builders = (verify_responses, eta_responses, deviation_responses, unrouted_requests, vehicle_tracking, alerts_history)
+    responses = (verify_responses, eta_responses, deviation_responses)
+    builders = (*responses, unrouted_requests, vehicle_tracking, alerts_history)
     return {build.__name__: build(spark, folder, fleet) for build in builders}
 
 
@@ -107,13 +106,11 @@ def service_counts(outputs: dict[str, Output]) -> DataFrame:
     counts = [
         outputs[f"{endpoint}_responses"]
         .read()
-        .agg(*(F.expr(f"count_if(status_code = {code}) AS {endpoint}_{code}") for code in codes))
+        .agg(*(F.expr(f"count_if(status_code = {code}) AS {endpoint}_{code}") for code in (200, *errors)))
         .unpivot([], None, "output_name", "row_count")
-        for endpoint, codes in STATUS_CODES.items()
-    ]
-    others = {"unrouted": "unrouted_requests", "vehicle_tracking": "vehicle_tracking", "alerts_history": "alerts_history"}
-    counts += [
-        outputs[name].read().selectExpr(f"'{label}' AS output_name", "count(*) AS row_count")
-        for label, name in others.items()
+        for endpoint, errors in endpoints.ERROR_MESSAGES.items()
     ]
+    for name in ("unrouted_requests", "vehicle_tracking", "alerts_history"):
+        label = name.removesuffix("_requests")
+        counts.append(outputs[name].read().selectExpr(f"'{label}' AS output_name", "count(*) AS row_count"))
     return union_all(counts)

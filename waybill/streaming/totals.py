@@ -6,9 +6,9 @@ the ledger newly stored is counted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions import clock
@@ -22,10 +22,11 @@ MAX_ERROR_PERCENT = 5
 MAX_DURATION_MS = 3000
 
 
-def _merge(table: Table, rows: DataFrame, batch: str, keys: Sequence[str], aggregates: Mapping[str, str]) -> None:
-    """Aggregate stored and new rows together, each column by the SQL function that is named for it."""
+def _merge(table: Table, rows: DataFrame, batch: str, **aggregates: Callable[[str], Column]) -> None:
+    """Aggregate stored and new rows together, grouped by the columns that no aggregate is given for."""
+    keys = [name for name in table.columns if name not in aggregates]
     merged = table.read().unionByName(table.conform(rows)).groupBy(*keys)
-    table.replace(merged.agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items())), batch)
+    table.replace(merged.agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items())), batch)
 
 
 def endpoint_health(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
@@ -45,9 +46,14 @@ def endpoint_health(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
 
     def update(requests: DataFrame, batch: str) -> None:
         ledger.upsert(endpoints.status_codes(requests, fleet["deliveries_status"], fleet["routes_waypoints"]), batch)
-        fresh = ledger.log.read_batch(batch).withColumn("window_start", clock.floor_time("received_at", 3600))
-        fresh = fresh.selectExpr("*", "1 AS requests", "int(status_code != 200) AS errors", "duration_ms AS max_duration_ms")
-        _merge(hours, fresh, batch, ["endpoint", "window_start"], {"requests": "sum", "errors": "sum", "max_duration_ms": "max"})
+        fresh = ledger.log.read_batch(batch).select(
+            "endpoint",
+            clock.floor_time("received_at", 3600).alias("window_start"),
+            F.expr("1 AS requests"),
+            F.expr("int(status_code != 200) AS errors"),
+            F.expr("duration_ms AS max_duration_ms"),
+        )
+        _merge(hours, fresh, batch, requests=F.sum, errors=F.sum, max_duration_ms=F.max)
 
     def read() -> DataFrame:
         return hours.read().selectExpr(
@@ -85,7 +91,7 @@ def latest_positions(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
         fresh = ledger.log.read_batch(batch).selectExpr(
             "vehicle_id", "struct(received_at, request_id, lat, lon) AS latest", "1 AS positions"
         )
-        _merge(latest, fresh, batch, ["vehicle_id"], {"latest": "max", "positions": "sum"})
+        _merge(latest, fresh, batch, latest=F.max, positions=F.sum)
 
     return Output(update, lambda: latest.read().select("vehicle_id", "latest.*", "positions"), [ledger, latest])
 
@@ -109,6 +115,6 @@ def city_daily_totals(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
             "package_weight_kg AS total_weight_kg",
             "revenue_per_delivery AS total_revenue",
         )
-        _merge(totals, fresh, batch, keys, {name: "sum" for name in totals.columns if name not in keys})
+        _merge(totals, fresh, batch, **{name: F.sum for name in totals.columns if name not in keys})
 
     return Output(update, totals.read, [totals])
