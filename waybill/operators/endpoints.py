@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import clock, geo
 from waybill.functions.numeric import round_even
-from waybill.operators.relational import compute_once, lookup
+from waybill.operators.relational import compute_once, lookup, union_all
 
 DEFAULT_SPEED_KMH = 60
 DEVIATION_THRESHOLD_KM = 5

@@ -11,7 +11,6 @@ from waybill.operators import synth
 from waybill.plans.reporting import save_summary
 from waybill.session import in_parallel
 from waybill.sources.fleet import Store
-from waybill.sources.schemas import GENERATIONS
 
 
 @dataclass(frozen=True)
@@ -41,6 +40,6 @@ def synth_fleet_dataset(store: Store, sizes: Sizes, as_of: date, seed: int = syn
         ),
         "maintenance": lambda: synth.synth_maintenance(store["vehicles"], store["trips"], seed, sizes.max_maintenance),
     }
-    for generation in GENERATIONS:
-        in_parallel(spark, lambda spec: store.table(spec.name).load_if_empty(builders[spec.name]), generation)
+    for names in (("vehicles", "drivers", "routes"), ("trips",), ("deliveries", "maintenance")):
+        in_parallel(spark, lambda name: store.table(name).load_if_empty(builders[name]), names)
     return save_summary(store, store.folder)
