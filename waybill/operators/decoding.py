@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.relational import compute_once
+from waybill.operators.relational import compute_once, use_all_cores
 
 ID_FIELDS = ("delivery_id", "tracking_number", "vehicle_id", "route_id", "driver_id")
 NUMBER_PATHS = {
@@ -65,7 +65,7 @@ def decode_requests(log: DataFrame) -> DataFrame:
         WHEN _type = 'STRING' THEN 'string'
         ELSE 'object' END"""
     return (
-        _with_object(log, "event_json", "_event")
+        _with_object(use_all_cores(log), "event_json", "_event")
         .selectExpr("*", "try_variant_get(_event, '$.body') AS _body")
         .selectExpr("*", "schema_of_variant(_body) AS _type")
         .selectExpr("*", "if(_type = 'STRING', string(_body), NULL) AS _body_text")

@@ -72,8 +72,9 @@ def similar_texts(texts: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> Dat
         sizes = anchors.where(f"length(rest) > {MAX_EDITS}").groupBy("bucket").count()
         crowded = stage(sizes.where(F.col("count") > crowded_bucket).select("bucket"))
         partners = anchors.join(crowded, "bucket", "left_anti").selectExpr("bucket", "place", "text AS other")
+        # Spark's size estimates overlook the splitting, so left to itself it might broadcast the entries.
         pairs.append(
-            lookup(entries, partners, ["bucket", "place"], "inner")
+            lookup(entries, partners.hint("merge"), ["bucket", "place"], "inner")
             .where(f"text != other AND levenshtein(text, other, {MAX_EDITS}) >= 0")
             .selectExpr("least(text, other) AS a", "greatest(text, other) AS b")
         )

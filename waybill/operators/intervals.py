@@ -89,8 +89,9 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], identity: str, sta
         .agg(F.count("*").alias("_others"), F.min("_id").alias("_least"))
         .withColumn("_covers", ~F.col("_covers"))
     )
+    # Spark's size estimates overlook the tiling, so left to itself it might broadcast the blocks.
     return (
-        lookup(entries, opposite, ["_level", "_block", "_covers"], "inner")
+        lookup(entries, opposite.hint("merge"), ["_level", "_block", "_covers"], "inner")
         .groupBy(*keys, F.col("_id").alias(identity))
         .agg(F.sum("_others").alias("overlaps"), F.min("_least").alias("first_other"))
     )

@@ -45,6 +45,17 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.selectExpr(*(name if name in keys else f"_latest.{name}" for name in columns))
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than there are cores, ahead of costly work on each row.
+
+    A large scan, or a stream, is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its value instead of computing it again.
 
