@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import decoded, eta_call
 from waybill.operators.relational import lookup
 from waybill.queries import analytics, events, reports, warehouse
+from waybill.session import cached, in_parallel
 
 
 @pytest.fixture
@@ -57,3 +59,13 @@ def test_events_are_filtered_by_endpoint_first_and_parsed_once_in_the_jvm(spark,
     assert "EqualTo(endpoint,deviation)" in plan and "Python" not in plan
     # Once for the event and once for a body that is a string.
     assert plan.count("parseJson") == 2
+
+
+def test_a_job_in_another_thread_reads_the_requests_that_it_cached(spark, plan_of):
+    def job(call: dict) -> str:
+        with cached(requests.where(F.col("request_id") == call["request_id"])) as mine:
+            return plan_of(mine.select("vehicle_id"))
+
+    with cached(decoded(eta_call(1), eta_call(2))) as requests:
+        [plan] = in_parallel(spark, job, [eta_call(1)])
+    assert "InMemoryTableScan" in plan

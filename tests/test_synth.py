@@ -131,6 +131,13 @@ def test_services_are_spread_over_the_time_in_use_and_can_be_limited():
     assert [row[:3] for row in rows(synth.synth_maintenance(vehicles, trips, limit=2))] == expected[:2]
 
 
+def test_the_services_of_a_very_busy_vehicle_are_made_by_several_tasks():
+    vehicles, trips = table("vehicles", {}), table("trips", *[trip(0, 50_000)] * 1000)
+    in_runs = synth.synth_maintenance(vehicles, trips, run_length=3)
+    assert rows(in_runs) == rows(synth.synth_maintenance(vehicles, trips))
+    assert in_runs.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_the_seed_decides_the_rows_and_partitioning_does_not(store):
     parents = [store[name] for name in ("vehicles", "drivers", "routes")]
     first = rows(synth.synth_trips(*parents, 200, AS_OF, seed=1))

@@ -7,6 +7,7 @@ the same seed gives the same table on any cluster.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from hashlib import blake2b
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -18,14 +19,15 @@ _FRACTION_BITS = 52
 
 
 class Draws:
-    """The draws of the rows that ``identity`` tells apart. Each name gives an independent draw."""
+    """The draws for rows of one ``kind`` that ``identity`` tells apart. Each name gives an independent draw."""
 
-    def __init__(self, seed: int, *identity: Column | str):
-        self._seed = seed
+    def __init__(self, seed: int, kind: str, *identity: Column | str):
+        self._prefix = f"{seed}/{kind}"
         self._identity = identity
 
     def _bits(self, name: str) -> Column:
-        return F.xxhash64(F.lit(f"{self._seed}/{name}"), *self._identity)
+        salt = blake2b(f"{self._prefix}/{name}".encode(), digest_size=8).digest()
+        return F.xxhash64(F.lit(int.from_bytes(salt, signed=True)), *self._identity)
 
     def uniform(self, name: str, low: float = 0.0, high: float = 1.0) -> Column:
         """A double between ``low`` and ``high``; by default strictly between 0 and 1."""

@@ -27,10 +27,12 @@ def round_whole(value: Column | str) -> Column:
 def to_decimal(value: Column | str, precision: int) -> Column:
     """A double as the nearest ``decimal(precision,2)``; null if it does not fit.
 
-    It goes through whole hundredths, since a direct cast prints and parses every value.
+    It goes through whole hundredths, since a direct cast prints and parses every value, and tests the
+    size first, since ``try_cast`` raises and catches an exception for every value that overflows.
     """
-    hundredths = F.rint(as_column(value) * 100).try_cast("bigint").try_cast(f"decimal({precision},0)")
-    return (hundredths * F.expr("0.01")).cast(f"decimal({precision},2)")
+    hundredths = F.rint(as_column(value) * 100)
+    fitting = F.when(F.abs(hundredths) < 10.0**precision, hundredths).cast("bigint")
+    return (fitting.cast(f"decimal({precision},0)") * F.expr("0.01")).cast(f"decimal({precision},2)")
 
 
 def total(amount: Column | str) -> Column:

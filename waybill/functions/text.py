@@ -30,6 +30,6 @@ def parse_time(text: Column) -> Column:
 
 def plain_form(name: Column | str) -> Column:
     """A name in Unicode form NFC and lower case, with single inner spaces and no outer ones."""
-    # Spark has no Unicode normalisation of its own.
-    fold = F.pandas_udf(lambda names: names.str.normalize("NFC").str.lower(), "string")
-    return F.trim(F.regexp_replace(fold(name), " {2,}", " "))
+    # Spark has no function for Unicode normalisation, but ships the ICU library, which has.
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False))
+    return F.when(F.isnotnull(name), F.trim(F.regexp_replace(F.lower(composed), " {2,}", " ")))

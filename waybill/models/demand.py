@@ -26,7 +26,7 @@ def daily_demand(fleet: Fleet, first_day: date, last_day: date) -> DataFrame:
     return (
         fleet["deliveries"]
         .where((scheduled >= clock.moment(first_day)) & (scheduled < clock.moment(last_day + timedelta(days=1))))
-        .join(etl.routed_trips(fleet["trips"], fleet["routes"]), "trip_id")
+        .transform(etl.with_trip_and_route, fleet["trips"], fleet["routes"])
         .groupBy("destination_city", F.to_date(scheduled).alias("full_date"))
         .agg(F.expr("count(*) AS deliveries"))
     )

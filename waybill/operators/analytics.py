@@ -1,7 +1,7 @@
 """Analyses of delivery facts.
 
 They take facts with natural ids and names: ``etl.delivery_facts`` of the operational tables, or
-``Warehouse.resolved_facts`` of a loaded warehouse.
+``star.resolve_facts`` of a loaded warehouse.
 """
 
 from __future__ import annotations

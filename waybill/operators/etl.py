@@ -1,7 +1,8 @@
 """From completed deliveries to facts: extraction, measures and the weight rule.
 
-Whatever belongs to a trip (its route, its number of packages, its dimension keys) is attached to
-the trips first. The deliveries, which are many more and wider, then go through a single join.
+Whatever grows with the trips (their numbers of packages, their dimension keys) is attached to the
+trips first, so the deliveries, which are many more and wider, go through a single shuffle. The few
+routes are joined after it, which keeps their columns out of that shuffle.
 """
 
 from __future__ import annotations
@@ -70,14 +71,15 @@ def plausible_weight(terms: Terms = STANDARD_TERMS) -> Column:
     return F.expr(f"package_weight_kg > 0 AND package_weight_kg < {terms.max_weight_kg}")
 
 
-def routed_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """The trips whose route exists, with its destination, distance and toll."""
-    return trips.join(routes.select("route_id", "destination_city", "distance_km", "toll_cost"), "route_id")
+def with_trip_and_route(deliveries: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """The deliveries that have a trip on a known route, with the trip and its destination, distance and toll."""
+    legs = routes.select("route_id", "destination_city", "distance_km", "toll_cost")
+    return lookup(deliveries, trips, "trip_id", "inner").join(legs, "route_id")
 
 
 def extract(deliveries: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """The completed deliveries that have a trip and a route, with the columns of all three."""
-    return completed(deliveries).join(routed_trips(trips, routes), "trip_id").selectExpr(*EXTRACT_COLUMNS)
+    return with_trip_and_route(completed(deliveries), trips, routes).selectExpr(*EXTRACT_COLUMNS)
 
 
 def extract_daily(deliveries: DataFrame, trips: DataFrame, routes: DataFrame, hours: int = 24) -> DataFrame:
@@ -124,10 +126,12 @@ def delivery_economics(batch: DataFrame, terms: Terms = STANDARD_TERMS) -> DataF
     )
 
 
-def transform(deliveries: DataFrame, sized_trips: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """Join completed deliveries to their routed and sized trips, add all measures and drop odd weights."""
+def transform(
+    deliveries: DataFrame, sized_trips: DataFrame, routes: DataFrame, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
+    """Join completed deliveries to their sized trips and routes, add all measures and drop odd weights."""
     return (
-        lookup(deliveries.where(plausible_weight(terms)), sized_trips, "trip_id", "inner")
+        with_trip_and_route(deliveries.where(plausible_weight(terms)), sized_trips, routes)
         .transform(delivery_timeliness, terms)
         .transform(trip_throughput)
         .transform(delivery_economics, terms)
@@ -143,8 +147,7 @@ def transform(deliveries: DataFrame, sized_trips: DataFrame, terms: Terms = STAN
 def transform_deliveries(fleet: Fleet, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """The ``transform`` of all of a fleet's deliveries as one batch."""
     deliveries = completed(fleet["deliveries"])
-    trips = with_trip_sizes(routed_trips(fleet["trips"], fleet["routes"]), deliveries)
-    return transform(deliveries, trips, terms)
+    return transform(deliveries, with_trip_sizes(fleet["trips"], deliveries), fleet["routes"], terms)
 
 
 def as_facts(transformed: DataFrame) -> DataFrame:

@@ -40,8 +40,10 @@ def _over_earlier_rows(
         .select(*piece, aggregate("_total").over(earlier_ranges).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
+    # Hashing would give some tasks several ranges and others none.
     return (
-        ranges.withColumn("_inside", aggregate(value).over(earlier_rows))
+        ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+        .withColumn("_inside", aggregate(value).over(earlier_rows))
         .join(F.broadcast(carried), piece, "left")
         .select(*rows.columns, combine(F.col("_inside"), F.col("_carried")).alias(name))
     )

@@ -40,7 +40,7 @@ def customer_sketches(deliveries: DataFrame, trips: DataFrame, routes: DataFrame
     """
     return (
         deliveries.where("scheduled_datetime IS NOT NULL")
-        .join(etl.routed_trips(trips, routes), "trip_id")
+        .transform(etl.with_trip_and_route, trips, routes)
         .groupBy("destination_city", clock.month_of("scheduled_datetime").alias("month"))
         .agg(
             F.expr("count(*) AS deliveries"),

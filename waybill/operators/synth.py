@@ -111,7 +111,7 @@ def _plate(vehicle_id: str) -> Column:
 
 def synth_vehicles(spark: SparkSession, count: int, as_of: date, seed: int = DEFAULT_SEED) -> DataFrame:
     """Vehicles acquired in the last five years, nine in ten of them active."""
-    draws = Draws(seed, F.lit("vehicle"), "vehicle_id")
+    draws = Draws(seed, "vehicle", "vehicle_id")
     shares = {name: row[2] for name, row in VEHICLE_TYPES.items()}
     vehicles = _ids(spark, count, "vehicle_id").withColumn("vehicle_type", draws.weighted("type", shares))
     return vehicles.withColumns(
@@ -127,7 +127,7 @@ def synth_vehicles(spark: SparkSession, count: int, as_of: date, seed: int = DEF
 
 def synth_drivers(spark: SparkSession, count: int, as_of: date, seed: int = DEFAULT_SEED) -> DataFrame:
     """Drivers hired in the last five years, with licences that just ended or end within three."""
-    draws = Draws(seed, F.lit("driver"), "driver_id")
+    draws = Draws(seed, "driver", "driver_id")
     columns = {
         "employee_code": _code("EMP", "driver_id", digits=4),
         "first_name": draws.choice("given", GIVEN_NAMES),
@@ -151,7 +151,7 @@ def synth_routes(spark: SparkSession, count: int | None = None, seed: int = DEFA
         for origin, destination in permutations(CITIES, 2)
         for _ in range(3 if CITIES[0] in (origin, destination) else 2)
     ]
-    draws = Draws(seed, F.lit("route"), "route_id")
+    draws = Draws(seed, "route", "route_id")
     link = f"get(array({', '.join(network)}), int((route_id - 1) % {len(network)}))"
     return (
         _ids(spark, len(network) if count is None else count, "route_id")
@@ -194,7 +194,7 @@ def synth_trips(
     if not (count and all(sizes.values())):
         return no_rows(spark, schemas.TRIPS.schema)
     numbered = dict(in_parallel(spark, lambda key: (key, number_rows(pools[key], [key], "pick")), pools))
-    draws = Draws(seed, F.lit("trip"), "trip_id")
+    draws = Draws(seed, "trip", "trip_id")
     trips = _ids(spark, count, "trip_id")
     for key in pools:
         # As an outer join it can never broadcast the trips, which would leave the work to the pool's few tasks.
@@ -221,7 +221,7 @@ def synth_trips(
 
 def _package_draw(seed: int, delivery_id: Column | str) -> Column:
     """An exponential draw in whole millionths, so that sums do not depend on the order of the rows."""
-    return F.ceil(Draws(seed, F.lit("package"), delivery_id).exponential("weight") * 10**6)
+    return F.ceil(Draws(seed, "package", delivery_id).exponential("weight") * 10**6)
 
 
 def _allocated_kg(share: Column) -> Column:
@@ -239,13 +239,10 @@ def allocate_weight(deliveries: DataFrame, trips: DataFrame, seed: int = DEFAULT
     )
 
 
-def _numbered_children(parents: DataFrame, order: str, index: str, key: str, limit: int | None) -> DataFrame:
-    """``children`` rows for each parent, with an ``index`` from 0 and a ``key`` that counts through all."""
-    children = (
-        sum_before(parents, [], [order], "earlier_children", "children")
-        .selectExpr("*", f"explode(sequence(0, int(children) - 1)) AS {index}")
-        .selectExpr("*", f"earlier_children + {index} + 1 AS {key}")
-    )
+def _children(parents: DataFrame, index: str, key: str, first: str, stop: str, limit: int | None) -> DataFrame:
+    """A row for each ``index`` from ``first`` to before ``stop``, whose ``key`` follows the ``earlier_children``."""
+    indexed = parents.selectExpr("*", f"explode(sequence({first}, {stop} - 1)) AS {index}")
+    children = indexed.selectExpr("*", f"earlier_children + {index} + 1 AS {key}")
     return children if limit is None else children.where(F.col(key) <= limit)
 
 
@@ -257,33 +254,34 @@ def synth_deliveries(
     Nine in ten land within half an hour of their schedule and the rest one to three hours late.
     Those of open trips are pending. Weights are the ones ``allocate_weight`` would give.
     """
-    stops = Draws(seed, F.lit("trip"), "trip_id").weighted("stops", STOP_SHARES)
+    stops = Draws(seed, "trip", "trip_id").weighted("stops", STOP_SHARES)
     planned = (
         trips.join(routes, "route_id")
         .select("trip_id", "departure_datetime", "arrival_datetime", "total_weight_kg", "destination_city")
         .withColumn("children", stops)
     )
-    draws = Draws(seed, F.lit("delivery"), "trip_id", "stop_index")
+    draws = Draws(seed, "delivery", "trip_id", "stop_index")
     has_arrived = F.col("arrival_datetime").isNotNull()
     step = F.coalesce(clock.seconds_between("departure_datetime", "arrival_datetime") / F.col("children"), F.lit(1800))
     lateness = F.when(draws.chance("punctual", 0.9), draws.integer("slack", -30, 30))
     lateness = lateness.otherwise(draws.integer("delay", 60, 180))
-    # A trip's ids are consecutive, so each row can add up its trip's few draws without a shuffle.
+    # A trip's ids are consecutive, so it can add up its few draws before its packages exist.
     trip_draws = sum(
         F.when(F.col("children") >= stop, _package_draw(seed, F.col("earlier_children") + stop)).otherwise(0)
         for stop in range(1, max(STOP_SHARES) + 1)
     )
+    share = _package_draw(seed, "delivery_id") / F.col("trip_draws")
     return (
-        _numbered_children(planned, "trip_id", "stop_index", "delivery_id", limit)
-        .withColumn("scheduled_datetime", clock.add_seconds("departure_datetime", (F.col("stop_index") + 0.5) * step))
+        sum_before(planned, [], ["trip_id"], "earlier_children", "children")
+        .withColumns({"step": step, "trip_draws": trip_draws})
+        .transform(_children, "stop_index", "delivery_id", "0", "children", limit)
+        .withColumn("scheduled_datetime", clock.add_seconds("departure_datetime", F.expr("(stop_index + 0.5D) * step")))
         .withColumns(
             {
                 "tracking_number": _code(f"FL{as_of.year}", "delivery_id", digits=8),
                 "customer_name": _person(draws),
                 "delivery_address": F.concat_ws(", ", _street(draws), "destination_city"),
-                "package_weight_kg": F.when(
-                    F.col("total_weight_kg") > 0, _allocated_kg(_package_draw(seed, "delivery_id") / trip_draws)
-                ),
+                "package_weight_kg": F.when(F.col("total_weight_kg") > 0, _allocated_kg(share)),
                 "delivered_datetime": F.when(has_arrived, clock.add_seconds("scheduled_datetime", lateness * 60)),
                 "delivery_status": F.when(has_arrived, "delivered").otherwise("pending"),
                 "recipient_signature": has_arrived & draws.chance("signed", 0.95),
@@ -294,9 +292,12 @@ def synth_deliveries(
 
 
 def synth_maintenance(
-    vehicles: DataFrame, trips: DataFrame, seed: int = DEFAULT_SEED, limit: int | None = None
+    vehicles: DataFrame, trips: DataFrame, seed: int = DEFAULT_SEED, limit: int | None = None, run_length: int = 4096
 ) -> DataFrame:
-    """One service per twenty trips, at least one, spread evenly over each vehicle's time in use."""
+    """One service per twenty trips, at least one, spread evenly over each vehicle's time in use.
+
+    A vehicle with over ``run_length`` services has them made by several tasks.
+    """
     usage = (
         trips.groupBy("vehicle_id")
         .agg(
@@ -307,11 +308,14 @@ def synth_maintenance(
         .where("last_arrival IS NOT NULL")
         .join(vehicles.select("vehicle_id"), "vehicle_id")
     )
-    draws = Draws(seed, F.lit("service"), "vehicle_id", "service_index")
+    draws = Draws(seed, "service", "vehicle_id", "service_index")
     days_in_use = F.floor(clock.seconds_between("first_departure", "last_arrival") / 86400)
     offset = F.floor(days_in_use * (F.col("service_index") + 1) / (F.col("children") + 1))
     return (
-        _numbered_children(usage, "vehicle_id", "service_index", "maintenance_id", limit)
+        sum_before(usage, [], ["vehicle_id"], "earlier_children", "children")
+        .selectExpr("*", f"explode(sequence(0, children - 1, {run_length:d})) AS run")
+        .repartition(trips.sparkSession.sparkContext.defaultParallelism, "vehicle_id", "run")
+        .transform(_children, "service_index", "maintenance_id", "run", f"least(run + {run_length:d}, children)", limit)
         .withColumns(
             {
                 "maintenance_date": F.date_add(F.to_date("first_departure"), offset.cast("int")),

@@ -47,7 +47,7 @@ def eta_accuracy(requests: DataFrame, trips: DataFrame) -> DataFrame:
     )
     return (
         _with_trip(estimates, trips)
-        .join(trips.select("trip_id", "arrival_datetime"), "trip_id")
+        .transform(lookup, trips.select("trip_id", "arrival_datetime"), "trip_id", "inner")
         .withColumn("error", clock.minutes_between("arrival_datetime", "eta"))
         .groupBy(band("distance_remaining_km", *DISTANCE_BANDS).alias("distance_band"))
         .agg(

@@ -31,17 +31,17 @@ FLEET_DIMENSIONS = ("dim_route", "dim_vehicle", "dim_driver")
 
 @dataclass(frozen=True)
 class Batch:
-    """The completed deliveries of one load, the routed trips they can belong to, and the terms."""
+    """The completed deliveries of one load, the trips and routes they can belong to, and the terms."""
 
     deliveries: DataFrame
     trips: DataFrame
+    routes: DataFrame
     terms: etl.Terms
 
     @classmethod
     def of(cls, source: Fleet, window: Column | None = None, terms: etl.Terms = etl.STANDARD_TERMS) -> Batch:
         deliveries = etl.completed(source["deliveries"])
-        trips = etl.routed_trips(source["trips"], source["routes"])
-        return cls(deliveries if window is None else deliveries.where(window), trips, terms)
+        return cls(deliveries if window is None else deliveries.where(window), source["trips"], source["routes"], terms)
 
 
 @dataclass
@@ -96,7 +96,7 @@ def keyed_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
         .join(warehouse["dim_vehicle"].select("vehicle_id", "vehicle_key"), "vehicle_id", "left")
         .join(warehouse["dim_driver"].where("is_current").select("driver_id", "driver_key"), "driver_id", "left")
     )
-    facts = etl.as_facts(etl.transform(batch.deliveries, trips, batch.terms))
+    facts = etl.as_facts(etl.transform(batch.deliveries, trips, batch.routes, batch.terms))
     facts = lookup(facts, dimensions.customer_keys(warehouse["dim_customer"]), "customer_name")
     return facts.withColumn("delivery_key", F.col("delivery_id"))
 
@@ -114,7 +114,7 @@ def _load_batch(warehouse: Warehouse, source: Fleet, batch: Batch, as_of: date,
     on their way to storage, and never cached.
     """
     customers = checkpoint(
-        batch.deliveries.join(batch.trips, "trip_id")
+        etl.with_trip_and_route(batch.deliveries, batch.trips, batch.routes)
         .groupBy("customer_name", "destination_city")
         .agg(
             F.expr("count(*) AS extracted"),

@@ -85,7 +85,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item at once, and raise the first failure after all end."""
+
+    def run(item: Item) -> Result:
+        # A new thread has no active session, so Spark would match cached plans under default settings and miss them.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return job(item)
+
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
     return [future.result() for future in running]

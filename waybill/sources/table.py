@@ -42,19 +42,17 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 class Layout:
     """How a large table is laid out so that filters skip most of it.
 
-    ``period`` is a SQL expression for the name of a row's folder. Rows that agree in it and in
-    ``cluster_by`` share files, and each file is sorted by ``sort_by``.
+    ``period`` is a SQL expression for the name of a row's folder, and each file is sorted by ``sort_by``.
     """
 
     period: str
     sort_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Rebalancing, unlike repartitioning, spreads a very large period over many tasks."""
         return (
             rows.withColumn("period", F.expr(f"coalesce(cast({self.period} AS string), 'none')"))
-            .hint("rebalance", "period", *self.cluster_by)
+            .hint("rebalance", "period")
             .sortWithinPartitions("period", *self.sort_by)
         )
 

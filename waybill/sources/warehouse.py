@@ -45,8 +45,8 @@ SCHEMAS = {
     "deliveries_left_out": "delivery_id bigint, reason string, package_weight_kg decimal(10,2)",
 }
 
-# A folder per month, and files that each hold few days, so a date range skips folders and then files.
-FACT_LAYOUT = Layout(period="date_key div 100", cluster_by=("date_key",), sort_by=("date_key", "delivery_id"))
+# A folder per month and files in date order, so a date range skips folders and then most of each file.
+FACT_LAYOUT = Layout(period="date_key div 100", sort_by=("date_key", "delivery_id"))
 
 LOAD_RUNS = """batch_id bigint, started_at timestamp_ntz, seconds double, records_extracted bigint,
     records_transformed bigint, records_loaded bigint, errors int, error string"""
