@@ -1,7 +1,10 @@
 import pytest
 
+from tests.builders import rows
 from waybill.cli import main
-from waybill.sources.fleet import Store
+from waybill.plans import prediction
+from waybill.sources.fleet import Export, Store
+from waybill.sources.table import Table
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming import totals
 
@@ -18,11 +21,53 @@ def test_from_a_dirty_export_through_a_clean_store_to_the_warehouse(spark, small
     [totalled] = warehouse["daily_delivery_totals"].selectExpr("sum(total_deliveries)").first()
     assert totalled == warehouse["fact_deliveries"].count() > 0
     assert not warehouse.driver_history().isEmpty()
+    statement = "SELECT count(*) AS sales FROM v_sales_deliveries"
+    assert main(["sql", statement, "--warehouse", warehouse.folder, "--output", f"{folder}/sales"]) == 0
+    assert rows(spark.read.parquet(f"{folder}/sales")) == [(totalled,)]
 
 
 def test_the_service_keeps_the_monitors_that_are_asked_for(spark, small_export, folder):
     assert main(["serve", f"{small_export}/app_requests.parquet", small_export, folder, "--monitor", "positions"]) == 0
     assert not totals.latest_positions(spark, folder, {}).read().isEmpty()
+    statement = "SELECT license_plate FROM latest_positions p JOIN vehicles v ON p.vehicle_id = string(v.vehicle_id)"
+    assert main(["sql", statement, "--source", small_export, "--service", folder, "--output", f"{folder}/seen"]) == 0
+    assert not spark.read.parquet(f"{folder}/seen").isEmpty()
+
+
+def test_a_clustered_store_is_swept_changed_and_restored(spark, small_export, folder, capsys):
+    store = Store(spark, f"{folder}/store")
+    assert main(["cluster", small_export, store.folder]) == 0
+    assert main(["snapshot", store.folder, f"{folder}/snapshots"]) == 0
+    snapshot_id = capsys.readouterr().out.strip()
+    for command in ("sync-status", "sweep", "retire"):
+        assert main([command, store.folder]) == 0
+    assert "|        200|" in capsys.readouterr().out
+    assert main(["restore", f"{folder}/snapshots", snapshot_id, f"{folder}/restored"]) == 0
+    assert rows(Store(spark, f"{folder}/restored")["deliveries"]) == rows(Export(spark, small_export)["deliveries"])
+
+
+def test_trained_models_give_an_outlook_for_open_work(spark, export, folder):
+    assert main(["train", export, f"{folder}/models", "--held-out-from", "2024-07-01"]) == 0
+    assert main(["predict", export, f"{folder}/models", folder]) == 0
+    source = Export(spark, export)
+    trips = Table(spark, f"{folder}/trip_outlook", prediction.TRIP_OUTLOOK).read().join(source["trips"], "trip_id")
+    risks = Table(spark, f"{folder}/delivery_outlook", prediction.DELIVERY_OUTLOOK).read()
+    risks = risks.join(source["deliveries"], "delivery_id")
+    is_sound = "status = 'in_progress' AND expected_arrival > departure_datetime AND predicted_liters > 0"
+    assert rows(trips, f"every({is_sound})") == [(True,)]
+    assert rows(risks, "every(delivery_status = 'pending' AND late_probability BETWEEN 0 AND 1)") == [(True,)]
+
+
+def test_the_forecast_starts_today(spark, export, folder):
+    assert main(["forecast", export, "--as-of", "2024-09-01", "--output", f"{folder}/forecast"]) == 0
+    days = rows(spark.read.parquet(f"{folder}/forecast"), "string(min(full_date))", "string(max(full_date))")
+    assert days == [("2024-09-01", "2024-09-28")]
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["queries"]) == 0
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert "trips_by_status" in listed and "None" not in listed.values()
 
 
 def test_a_query_can_be_saved(spark, small_export, folder):

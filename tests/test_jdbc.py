@@ -5,8 +5,12 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, rows, table, trip
+from tests.builders import AS_OF, at, delivery, fleet, frame, route, rows, table, trip
+from waybill.plans.operational import copy_to_database
+from waybill.plans.warehouse_load import nightly_load
+from waybill.sources.fleet import open_fleet
 from waybill.sources.jdbc import Database
+from waybill.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -39,3 +43,23 @@ def test_slices_are_even_although_the_keys_come_in_clumps(database):
 def test_an_empty_result_is_read_too(database):
     database.append_rows("numbers", frame("n bigint", []))
     assert database.read_query("SELECT * FROM numbers", '"n"').isEmpty()
+
+
+def test_the_nightly_load_reads_a_database_that_was_filled_in_two_runs(spark, database, folder):
+    deliveries = [delivery(-3000), delivery(), delivery(delivery_status="pending")]
+    # Spark cannot write a null into a VARCHAR column of Derby, so the trip needs a status.
+    trips = [trip(status="completed")]
+    for known in (deliveries[:2], deliveries):
+        copy_to_database(fleet(routes=[route()], trips=trips, deliveries=known), database)
+    assert rows(database["deliveries"], "delivery_id") == [(1,), (2,), (3,)]
+    warehouse = Warehouse(spark, folder)
+    nightly_load(open_fleet(spark, database.url), warehouse, 1, AS_OF)
+    assert rows(warehouse["fact_deliveries"], "delivery_id", "cost_per_delivery") == [(2, 65000)]
+
+
+def test_a_connection_takes_its_properties_from_the_session_and_hides_them(spark, configure):
+    # The password is made up for this test.
+    configure({"spark.waybill.jdbc.password": "made-up", "spark.waybill.jdbc.connections": "3"})
+    database = open_fleet(spark, "jdbc:derby:memory:unused")
+    assert (database.properties, database.connections) == ({"password": "made-up"}, 3)
+    assert "made-up" not in repr(database)

@@ -161,13 +161,27 @@ def test_aged_dates_move_to_the_archive_with_their_late_rows(spark, folder):
     assert stored == [("archive", date(2024, 6, 3), 3), ("hot", date(2024, 6, 4), 1)]
 
 
-def test_a_clustered_period_is_one_sorted_folder_and_a_rerun_replaces_it(spark, folder):
+def test_a_clustered_period_is_one_sorted_folder_and_a_rerun_replaces_it(store):
     statuses = ["pending", "delivered", "failed", "delivered"]
     deliveries = [delivery(-n, delivery_status=status) for n, status in enumerate(statuses)] + [delivery(9999), {}]
-    clustering.write_clustered(spark, fleet(trips=[trip()]), folder)
-    tables = clustering.write_clustered(spark, fleet(deliveries=deliveries), folder)
+    clustering.write_clustered(fleet(trips=[trip()]), store)
+    tables = clustering.write_clustered(fleet(deliveries=deliveries), store)
 
     assert tables["trips"].read().isEmpty()
     assert rows(tables["deliveries"].read().drop("period")) == rows(table("deliveries", *deliveries))
     [file] = tables["deliveries"].read("2024-08-30".__eq__).inputFiles()
     assert pq.ParquetFile(Path(urlparse(file).path)).read()["delivery_id"].to_pylist() == [4, 2, 3, 1]
+
+
+def test_jobs_on_a_clustered_store_keep_its_layout(store):
+    clustering.write_clustered(fleet(trips=[trip()], deliveries=[delivery()]), store)
+    lines = table("delivery_intake", line(trip_id=1, scheduled_datetime="2024-09-02 08:00:00"))
+    operational.delivery_intake_load(lines, store["trips"], store, "monday")
+    assert store["deliveries"].dtypes == table("deliveries").dtypes
+    assert rows(store.table("deliveries").read(), "delivery_id", "period") == [(1, "2024-08-30"), (2, "2024-09-02")]
+
+
+def test_a_store_with_plain_tables_is_not_clustered_in_place(store):
+    store.append_rows("trips", table("trips", trip()))
+    with pytest.raises(ValueError, match="new store"):
+        clustering.write_clustered(store, store)

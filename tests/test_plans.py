@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import decoded, eta_call
+from tests.builders import decoded, eta_call, rows
+from waybill.operators import reports as report_operators
 from waybill.operators.relational import lookup
+from waybill.plans.clustering import write_bucketed
 from waybill.queries import analytics, events, reports, warehouse
 from waybill.session import cached, in_parallel
+from waybill.sources.fleet import Catalog, Export, open_fleet
 
 
 @pytest.fixture
@@ -32,9 +35,9 @@ def test_a_lookup_splits_a_hot_key_even_between_two_groupings_by_it(spark, confi
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
-    greatest = rows.groupBy("key").agg(F.expr("max(value) AS greatest"))
-    per_key = lookup(rows, greatest, "key").groupBy("key").agg(F.expr("count_if(value < greatest) AS others"))
+    skewed = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    greatest = skewed.groupBy("key").agg(F.expr("max(value) AS greatest"))
+    per_key = lookup(skewed, greatest, "key").groupBy("key").agg(F.expr("count_if(value < greatest) AS others"))
     assert "skew=true" in plan_of(per_key.where("others > 0"))
 
 
@@ -69,3 +72,13 @@ def test_a_job_in_another_thread_reads_the_requests_that_it_cached(spark, plan_o
     with cached(decoded(eta_call(1), eta_call(2))) as requests:
         [plan] = in_parallel(spark, job, [eta_call(1)])
     assert "InMemoryTableScan" in plan
+
+
+def test_bucketed_deliveries_meet_their_trips_without_a_shuffle(spark, small_export, folder, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    write_bucketed(Export(spark, small_export), Catalog(spark, "bucketed"), folder, buckets=4)
+    tables = open_fleet(spark, "catalog:bucketed")
+    ranking = report_operators.driver_efficiency_rank(tables["drivers"], tables["trips"], tables["deliveries"])
+    plan = plan_of(ranking)
+    assert "Join [trip_id" in plan and "hashpartitioning(trip_id" not in plan
+    assert rows(ranking) == rows(reports.driver_efficiency_rank(spark, small_export))

@@ -1,10 +1,13 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from tests.builders import NOON, delivery, fleet, rows, table, trip
 from waybill.operators import quality
 from waybill.plans import reporting
-from waybill.sources.schemas import ROUTES
+from waybill.sources.fleet import Export
+from waybill.sources.schemas import OPERATIONAL, ROUTES
 
 
 def test_empty_tables_pass_every_check():
@@ -64,3 +67,25 @@ def test_the_summary_is_saved_as_one_json_document(folder):
     assert document["run_at"] == "2024-08-30T12:00:00"
     assert document["table_counts"]["deliveries"] == 2
     assert (document["total_records"], document["validations_passed"]) == (4, True)
+
+
+def test_statistics_tell_empty_text_from_null_and_cope_with_empty_columns():
+    trips = table("trips", {"status": ""}, {"status": ""}, {"status": "📦📦"}, {})
+    found = {row[0]: row[1:] for row in rows(quality.column_statistics(trips))}
+    assert found["status"] == ("string", 4, 1, 2, "0", "2")
+    assert found["route_id"] == ("bigint", 4, 4, 0, None, None)
+    assert set(rows(quality.column_statistics(table("trips")), "row_count", "distinct_values")) == {(0, 0)}
+
+
+def test_statistics_of_the_export_match_brute_force(spark, export):
+    source = Export(spark, export)
+    found = {row[:2]: row[2:] for row in rows(quality.table_statistics(source))}
+    for spec in OPERATIONAL:
+        for field, column in zip(spec.fields, zip(*source[spec.name].collect()), strict=True):
+            values = [value for value in column if value is not None]
+            measured = list(map(len, values)) if field.type == "string" else values
+            counts = (len(column), len(column) - len(values), pytest.approx(len(set(values)), rel=0.04))
+            kind, *figures, lowest, highest = found.pop((spec.name, field.name))
+            assert (kind, *figures) == (field.type, *counts)
+            assert str(min(measured)).lower().startswith(lowest) and str(max(measured)).lower().startswith(highest)
+    assert not found

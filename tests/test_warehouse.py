@@ -102,6 +102,8 @@ def test_a_repair_fills_late_vehicle_keys_and_nothing_else(warehouse):
 
     assert upkeep.repair_vehicle_keys(warehouse, tables["trips"]) == ["202408"]
     assert upkeep.repair_vehicle_keys(warehouse, tables["trips"]) == []
+    rewritten = set(warehouse["fact_deliveries"].inputFiles()) - set(warehouse.facts_as_of(1).inputFiles())
+    assert rows(warehouse.spark.read.parquet(*rewritten), "delivery_id") == [(2,)]
     assert rows(warehouse.facts_as_of(1)) == as_loaded
     assert rows(warehouse["fact_deliveries"].drop("vehicle_key")) == rows(warehouse.facts_as_of(1).drop("vehicle_key"))
     assert rows(star.resolve_facts(warehouse["fact_deliveries"], warehouse), "vehicle_id") == [(1,), (1,), (7,)]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 
 from waybill.sources import files
 
+_EVALUATION = "evaluation.json"
 _METRICS = {
     "mean_absolute_error": "avg(abs({0}))",
     "mean_squared_error": "avg(pow({0}, 2))",
@@ -24,4 +27,9 @@ def record_error(scored: DataFrame, folder: str, metric: str, *, actual: str, mo
         f"{_METRICS[metric].format(f'double({baseline}) - double({actual})')} AS baseline_error",
     )
     evaluation = {"metric": metric, **errors.first().asDict()}
-    files.write_json(scored.sparkSession, f"{folder}/evaluation.json", evaluation)
+    files.write_json(scored.sparkSession, f"{folder}/{_EVALUATION}", evaluation)
+
+
+def recorded_error(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """What ``record_error`` saved for the model in ``folder``."""
+    return files.read_json(spark, f"{folder}/{_EVALUATION}")

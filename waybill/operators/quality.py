@@ -151,6 +151,30 @@ def constraint_violations(fleet: Fleet) -> DataFrame:
     return union_all(table_violations(fleet[spec.name], spec) for spec in OPERATIONAL)
 
 
+def column_statistics(rows: DataFrame) -> DataFrame:
+    """One row per column, from a single scan: nulls, distinct values to about 1%, and the range.
+
+    The range of a text column is that of its lengths, so no name or address ends up in the result.
+    """
+
+    def describe(name: str, kind: str) -> str:
+        measured = f"length({name})" if kind == "string" else name
+        return f"""struct(
+            '{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, count(*) - count({name}) AS nulls,
+            hll_sketch_estimate(hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), 14)) AS distinct_values,
+            string(min({measured})) AS lowest, string(max({measured})) AS highest)"""
+
+    cells = ", ".join(describe(name, kind) for name, kind in rows.dtypes)
+    return rows.selectExpr(f"array({cells}) AS cells").selectExpr("inline(cells)")
+
+
+def table_statistics(fleet: Fleet) -> DataFrame:
+    """The ``column_statistics`` of all operational tables."""
+    return union_all(
+        column_statistics(fleet[spec.name]).selectExpr(f"'{spec.name}' AS table_name", "*") for spec in OPERATIONAL
+    )
+
+
 def trip_rule_violations(fleet: Fleet) -> DataFrame:
     """One row per trip and broken rule, with the excess kilograms for the rules on weight."""
     packages = fleet["deliveries"].groupBy("trip_id").agg(F.sum("package_weight_kg").alias("packages_kg"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -69,15 +70,16 @@ class Dump:
         return _JsonLines(self.spark, f"{self.folder}/{name}", schema)
 
 
-def _replace_tables(source: Fleet, target: Store) -> None:
-    in_parallel(target.spark, lambda name: target.table(name).replace(source[name]), OPERATIONAL_NAMES)
+def replace_tables(source: Fleet, target: Store, names: Sequence[str] = OPERATIONAL_NAMES) -> None:
+    """Make the named tables of a store equal to the source's."""
+    in_parallel(target.spark, lambda name: target.table(name).replace(source[name]), names)
 
 
 def dump_and_restore(source: Fleet, dump: Dump, target: Store) -> dict[str, int]:
     """Migrate the operational tables to a new store through text files, and fail on any difference."""
     tables = {name: source[name] for name in OPERATIONAL_NAMES}
     dump.write(tables)
-    _replace_tables(dump, target)
+    replace_tables(dump, target)
     return verify_copy(tables, target)
 
 
@@ -94,7 +96,7 @@ class Snapshots:
         if not self._is_finished(snapshot_id):
             tables = {name: live[name] for name in OPERATIONAL_NAMES}
             snapshot = Store(self.spark, f"{self.folder}/{snapshot_id}")
-            _replace_tables(tables, snapshot)
+            replace_tables(tables, snapshot)
             manifest = {"taken_at": taken_at.isoformat(), "row_counts": verify_copy(tables, snapshot)}
             files.write_json(self.spark, f"{snapshot.folder}/{_MANIFEST}", manifest)
         return snapshot_id
@@ -125,7 +127,7 @@ class Snapshots:
     def restore(self, snapshot_id: str, target: Store) -> None:
         """Make the tables of ``target`` equal to the snapshot's."""
         snapshot = self.open(snapshot_id)
-        _replace_tables(snapshot, target)
+        replace_tables(snapshot, target)
         verify_copy(snapshot, target)
 
     def _is_finished(self, snapshot_id: str) -> bool:

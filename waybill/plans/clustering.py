@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
 from waybill.session import in_parallel
-from waybill.sources.fleet import Fleet
-from waybill.sources.schemas import SPECS
-from waybill.sources.table import Layout, Table
+from waybill.sources.fleet import CLUSTERED_LAYOUTS, Catalog, Fleet, Store
+from waybill.sources.schemas import OPERATIONAL_NAMES
+from waybill.sources.table import Table
 
-LAYOUTS = {
-    "trips": Layout(
-        period="left(string(departure_datetime), 7)",
-        sort_by=("vehicle_id", "driver_id", "route_id", "departure_datetime"),
-    ),
-    "deliveries": Layout(period="to_date(scheduled_datetime)", sort_by=("delivery_status", "scheduled_datetime")),
-}
 
+def write_clustered(source: Fleet, store: Store) -> dict[str, Table]:
+    """Write trips by month and deliveries by day into a store, replacing those of an earlier run.
 
-def clustered_table(spark: SparkSession, folder: str, name: str) -> Table:
-    """Trips by month of departure, or deliveries by scheduled date ('none' without one)."""
-    return Table(spark, f"{folder}/{name}_by_period", SPECS[name].schema, LAYOUTS[name])
+    A period's folder stands in for an index on time. The sort order lets Parquet's statistics skip
+    most of each file for a filter on status, vehicle or time. Jobs that change the store later keep
+    the layout.
+    """
+    for name in CLUSTERED_LAYOUTS:
+        if (present := store.table(name)).writes() and not present.layout:
+            raise ValueError(f"{store.folder} already holds {name} in the plain layout; write to a new store")
+    tables = {name: store.clustered_table(name) for name in CLUSTERED_LAYOUTS}
+    in_parallel(store.spark, lambda name: tables[name].replace(source[name]), tables)
+    return tables
 
 
-def write_clustered(spark: SparkSession, source: Fleet, folder: str) -> dict[str, Table]:
-    """Rewrite both tables, replacing an earlier layout.
+def write_bucketed(source: Fleet, catalog: Catalog, folder: str, buckets: int) -> None:
+    """Copy the operational tables to a catalog, with trips and deliveries in the same buckets by trip.
 
-    A period's folder stands in for an index on time. The sort order lets Parquet's statistics skip
-    most of each file for a filter on status, vehicle or time.
+    Reports then group deliveries by trip and join them to the trips without a shuffle. One task reads
+    each bucket, so choose enough of them, and prefer a store if single trips hold much of the table.
+    Tables that the catalog already has are left alone.
     """
-    tables = {name: clustered_table(spark, folder, name) for name in LAYOUTS}
-    in_parallel(spark, lambda name: tables[name].replace(source[name]), tables)
-    return tables
+    catalog.spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {folder}", name=catalog.database, folder=folder
+    )
+
+    def copy(name: str) -> None:
+        rows = source[name]
+        writer = rows.write
+        if "trip_id" in rows.columns:
+            writer = rows.hint("rebalance", buckets, "trip_id").write.bucketBy(buckets, "trip_id").sortBy("trip_id")
+        writer.saveAsTable(f"{catalog.database}.{name}", "parquet", mode="ignore")
+
+    in_parallel(catalog.spark, copy, OPERATIONAL_NAMES)

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators import endpoints, validation
 from waybill.operators.relational import union_all
-from waybill.session import in_parallel
+from waybill.session import checkpoint, in_parallel
 from waybill.sources.fleet import Fleet, Store
+from waybill.sources.jdbc import Database
 from waybill.sources.schemas import DELIVERIES_STATUS, GENERATIONS, OPERATIONAL_NAMES, TableSpec
 from waybill.sources.table import Table
 
 INITIAL_LOAD = "initial"
 INTAKE_OUTCOMES = "line_id bigint, outcome string, delivery_id bigint"
+SWEEP_ANSWERS = """delivery_id bigint, status_code int, tracking_number string, is_completed boolean, status string,
+    delivered_datetime string"""
 
 
 def copy_tables(source: Fleet, store: Store, names: Sequence[str] = OPERATIONAL_NAMES) -> None:
@@ -23,6 +27,14 @@ def copy_tables(source: Fleet, store: Store, names: Sequence[str] = OPERATIONAL_
     in_parallel(store.spark, lambda name: store.table(name).replace(source[name], INITIAL_LOAD), names)
 
 
+def copy_to_database(source: Fleet, database: Database) -> None:
+    """Insert the operational rows whose key the database lacks, parents first, creating missing tables."""
+    for spec in chain(*GENERATIONS):
+        database.create_table(spec)
+        missing = source[spec.name].join(database[spec.name].select(spec.key), spec.key, "left_anti")
+        database.append_rows(spec.name, checkpoint(missing))
+
+
 def operational_load(source: Fleet, store: Store) -> DataFrame:
     """Fill a new store with the rows that keep the schema's rules, and quarantine the others.
 
@@ -78,6 +90,13 @@ def deliveries_status_upsert(deliveries: DataFrame, store: Store) -> DataFrame:
     return annotated.read()
 
 
+def sweep_pending_deliveries(store: Store) -> DataFrame:
+    """Verify every pending delivery against the delivery state, and keep the answers of the latest sweep."""
+    answers = Table(store.spark, f"{store.folder}/pending_sweep", SWEEP_ANSWERS)
+    answers.replace(endpoints.pending_delivery_sweep(store["deliveries"], store["deliveries_status"]))
+    return answers.read()
+
+
 def cascade_delete(store: Store, retired_status: str = "inactive") -> DataFrame:
     """Delete retired vehicles with their trips, deliveries and services; return the counts by table.
 

@@ -8,6 +8,7 @@ stopped is therefore finished by running it again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 
@@ -18,7 +19,7 @@ from waybill.functions import clock
 from waybill.operators import dimensions, etl
 from waybill.operators.ordered import assign_keys, greatest_key
 from waybill.operators.relational import lookup
-from waybill.session import checkpoint, in_parallel
+from waybill.session import checkpoint, in_parallel, stage
 from waybill.sources import files
 from waybill.sources.fleet import Fleet
 from waybill.sources.warehouse import Warehouse, batch_name
@@ -43,6 +44,15 @@ class Batch:
         deliveries = etl.completed(source["deliveries"])
         return cls(deliveries if window is None else deliveries.where(window), source["trips"], source["routes"], terms)
 
+    def staged(self) -> Batch:
+        """A copy of the deliveries and of just their trips, for a batch that is a sliver of its tables.
+
+        The large tables are then scanned once, and every step sees the same rows of a live database.
+        """
+        deliveries = stage(self.deliveries.drop("delivery_address"))
+        trips = stage(self.trips.join(deliveries.select("trip_id").distinct(), "trip_id", "left_semi"))
+        return Batch(deliveries, trips, self.routes, self.terms)
+
 
 @dataclass
 class LoadRun:
@@ -98,7 +108,7 @@ def keyed_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
     )
     facts = etl.as_facts(etl.transform(batch.deliveries, trips, batch.routes, batch.terms))
     facts = lookup(facts, dimensions.customer_keys(warehouse["dim_customer"]), "customer_name")
-    return facts.withColumn("delivery_key", F.col("delivery_id"))
+    return facts.selectExpr("*", "delivery_id AS delivery_key", "vehicle_key IS NULL AS loaded_without_vehicle")
 
 
 def append_facts(warehouse: Warehouse, facts: DataFrame, batch_id: int, loaded_at: datetime | None = None) -> None:
@@ -142,22 +152,11 @@ def _load_batch(warehouse: Warehouse, source: Fleet, batch: Batch, as_of: date,
     run.records_loaded = warehouse.facts.read_batch(batch_name(run.batch_id)).count()
 
 
-def run_etl(
-    source: Fleet,
-    warehouse: Warehouse,
-    batch_id: int,
-    as_of: date,
-    window: Column | None = None,
-    terms: etl.Terms = etl.STANDARD_TERMS,
-) -> LoadRun:
-    """Load the completed deliveries that meet ``window``, or all of them, and record the attempt.
-
-    A failed step stops the run and is raised. Running a finished batch again changes nothing.
-    """
+def _attempt(source: Fleet, warehouse: Warehouse, batch_id: int, as_of: date, extract: Callable[[], Batch]) -> LoadRun:
     run = LoadRun(batch_id)
     try:
         if not warehouse.facts.has(batch_name(batch_id)):
-            _load_batch(warehouse, source, Batch.of(source, window, terms), as_of, run)
+            _load_batch(warehouse, source, extract(), as_of, run)
     except Exception as failure:
         run.errors, run.error = 1, f"{type(failure).__name__}: {failure}".partition("\n")[0]
         raise
@@ -169,9 +168,35 @@ def run_etl(
     return run
 
 
-def nightly_load(source: Fleet, warehouse: Warehouse, batch_id: int, as_of: date, hours: int = 24) -> LoadRun:
-    """Load the deliveries scheduled in the last ``hours`` before the latest schedule."""
-    return run_etl(source, warehouse, batch_id, as_of, scheduled_within(latest_schedule(source), hours))
+def run_etl(
+    source: Fleet,
+    warehouse: Warehouse,
+    batch_id: int,
+    as_of: date,
+    window: Column | None = None,
+    terms: etl.Terms = etl.STANDARD_TERMS,
+) -> LoadRun:
+    """Load the completed deliveries that meet ``window``, or all of them, and record the attempt.
+
+    A failed step stops the run and is raised. Running a finished batch again changes nothing.
+    """
+    return _attempt(source, warehouse, batch_id, as_of, lambda: Batch.of(source, window, terms))
+
+
+def nightly_load(
+    source: Fleet,
+    warehouse: Warehouse,
+    batch_id: int,
+    as_of: date,
+    hours: int = 24,
+    terms: etl.Terms = etl.STANDARD_TERMS,
+) -> LoadRun:
+    """Like ``run_etl``, for the deliveries scheduled in the last ``hours`` before the latest schedule."""
+
+    def extract() -> Batch:
+        return Batch.of(source, scheduled_within(latest_schedule(source), hours), terms).staged()
+
+    return _attempt(source, warehouse, batch_id, as_of, extract)
 
 
 def latest_schedule(source: Fleet) -> Column:

@@ -23,7 +23,7 @@ def refresh_daily_totals(warehouse: Warehouse, batch_id: int) -> None:
     if not touched:
         return
     is_touched = F.expr(f"date_key IN ({', '.join(map(str, touched))})")
-    facts = warehouse.facts.read({str(key // 100) for key in touched}.__contains__).where(is_touched)
+    facts = warehouse.facts_of_months({key // 100 for key in touched}.__contains__).where(is_touched)
     fresh = star.daily_delivery_totals(facts).withColumn("created_at", clock.moment(clock.utc_now()))
     totals = warehouse.table("daily_delivery_totals")
     totals.replace(totals.read().where(~is_touched).unionByName(fresh))
@@ -50,19 +50,21 @@ def merge_driver_changes(warehouse: Warehouse, changes: DataFrame) -> None:
 def repair_vehicle_keys(warehouse: Warehouse, trips: DataFrame) -> list[str]:
     """Fill the vehicle keys of facts that were loaded before their vehicle reached the dimension.
 
-    Only the months that hold such a fact are rewritten. Returns those months.
+    Such facts are stored apart, so no others are read or rewritten. Returns the months that changed.
     """
-    lacking = warehouse.facts.read().where("vehicle_key IS NULL").groupBy("trip_id")
+    unmatched = warehouse.facts_loaded_without_vehicle()
     found = checkpoint(
-        lacking.agg(F.collect_set("period").alias("months"))
+        unmatched.where("vehicle_key IS NULL")
+        .groupBy("trip_id")
+        .agg(F.collect_set("period").alias("periods"))
         .join(trips.select("trip_id", "vehicle_id"), "trip_id")
         .join(warehouse["dim_vehicle"].selectExpr("vehicle_id", "vehicle_key AS found_key"), "vehicle_id")
     )
-    months = found.selectExpr("explode(months) AS month").agg(F.collect_set("month")).first()[0]
-    if months:
-        facts = lookup(warehouse.facts.read(months.__contains__), found.select("trip_id", "found_key"), "trip_id")
+    periods = found.selectExpr("explode(periods) AS period").agg(F.collect_set("period")).first()[0]
+    if periods:
+        facts = lookup(unmatched.where(F.col("period").isin(periods)), found.select("trip_id", "found_key"), "trip_id")
         warehouse.facts.replace_periods(facts.withColumn("vehicle_key", F.coalesce("vehicle_key", "found_key")))
-    return sorted(months)
+    return sorted(period.partition("-")[0] for period in periods)
 
 
 def apply_changes(warehouse: Warehouse, source: Fleet, as_of: date) -> None:

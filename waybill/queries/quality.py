@@ -20,6 +20,11 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.save_summary(Export(spark, data_dir), scratch_folder(spark, "summary"))
 
 
+def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column's type, nulls, estimated distinct values and range."""
+    return quality.table_statistics(Export(spark, data_dir))
+
+
 def referential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and the distinct keys without a parent, for all five foreign keys."""
     return quality.referential_audit(Export(spark, data_dir))

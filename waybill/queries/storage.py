@@ -82,7 +82,8 @@ def raw_history_archive(
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite trips by month and deliveries by day, and describe each period of the new layout."""
-    tables = clustering.write_clustered(spark, Export(spark, data_dir), scratch_folder(spark, "clustered"))
+    export = Export(spark, data_dir)
+    tables = clustering.write_clustered(export, new_store(export))
     described = {
         "trips": ("departure_datetime AS time", "status = 'completed' AS done"),
         "deliveries": ("scheduled_datetime AS time", "delivery_status = 'delivered' AS done"),

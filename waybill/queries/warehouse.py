@@ -198,8 +198,7 @@ def late_vehicle_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     upkeep.merge_vehicle_changes(warehouse, export["vehicle_changes"], AS_OF)
     upkeep.repair_vehicle_keys(warehouse, export["trips"])
     return (
-        warehouse["fact_deliveries"]
-        .join(warehouse.facts_as_of(1).where("vehicle_key IS NULL"), "delivery_id", "left_semi")
+        warehouse.facts_loaded_without_vehicle()
         .join(export["trips"].select("trip_id", "vehicle_id"), "trip_id")
         .join(warehouse["dim_vehicle"].drop("vehicle_id"), "vehicle_key", "left")
         .selectExpr("delivery_id", "vehicle_id", "vehicle_key IS NOT NULL AS repaired", "license_plate", "vehicle_type")

@@ -9,8 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.ordered import greatest_key, number_rows
 from waybill.sources import files
+from waybill.sources.jdbc import Database
 from waybill.sources.schemas import OPERATIONAL_NAMES, SPECS
-from waybill.sources.table import Table
+from waybill.sources.table import Layout, Table
+
+# In a clustered store, trips lie by month of departure and deliveries by scheduled date ('none' without one).
+CLUSTERED_LAYOUTS = {
+    "trips": Layout(
+        period="left(string(departure_datetime), 7)",
+        sort_by=("vehicle_id", "driver_id", "route_id", "departure_datetime"),
+    ),
+    "deliveries": Layout(period="to_date(scheduled_datetime)", sort_by=("delivery_status", "scheduled_datetime")),
+}
 
 
 class Fleet(Protocol):
@@ -33,6 +43,17 @@ class Export:
         return f"{self.folder}/{name}.parquet"
 
 
+@dataclass(frozen=True)
+class Catalog:
+    """The tables of a ``database`` in Spark's catalog."""
+
+    spark: SparkSession
+    database: str
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return SPECS[name].with_defaults(self.spark.table(f"{self.database}.{name}"))
+
+
 @dataclass(frozen=True)
 class Store:
     """A folder of tables that jobs change."""
@@ -41,11 +62,17 @@ class Store:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self.table(name).read().drop("period")
 
     def table(self, name: str) -> Table:
+        """The table in the layout that it was first written in, which later writes keep."""
+        if name in CLUSTERED_LAYOUTS and (clustered := self.clustered_table(name)).writes():
+            return clustered
         return Table(self.spark, f"{self.folder}/{name}", SPECS[name].schema)
 
+    def clustered_table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}_by_period", SPECS[name].schema, CLUSTERED_LAYOUTS[name])
+
     def quarantine(self, name: str) -> Table:
         """The rows that were refused for a table, unchanged, each with its ``reason``."""
         return Table(self.spark, f"{self.folder}/quarantine/{name}", f"{SPECS[name].schema}, reason string")
@@ -58,14 +85,18 @@ class Store:
         table.append(spec.with_defaults(rows), batch)
 
 
-def open_fleet(spark: SparkSession, folder: str) -> Export | Store:
-    """Open a folder as an export or as a store, whichever it is."""
-    names = files.list_names(spark, folder)
+def open_fleet(spark: SparkSession, place: str) -> Fleet:
+    """Open a ``jdbc:`` URL, ``catalog:<database>``, or a folder that is an export or a store."""
+    if place.startswith("jdbc:"):
+        return Database.from_settings(spark, place)
+    if place.startswith("catalog:"):
+        return Catalog(spark, place.removeprefix("catalog:"))
+    names = files.list_names(spark, place)
     if any(name in SPECS for name in names):
-        return Store(spark, folder)
+        return Store(spark, place)
     if any(name.removesuffix(".parquet") in SPECS for name in names):
-        return Export(spark, folder)
-    raise FileNotFoundError(f"no fleet tables in {folder}")
+        return Export(spark, place)
+    raise FileNotFoundError(f"no fleet tables in {place}")
 
 
 def scan_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -10,8 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.sources.schemas import SPECS
+from waybill.sources.schemas import SPECS, TableSpec
+from waybill.sources.table import no_rows
 
+SETTINGS = "spark.waybill.jdbc."
 _RANGES_PER_SLICE = 16
 
 
@@ -34,10 +36,24 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, url: str) -> Database:
+        """Take ``connections`` and the properties from the session, as in ``spark.waybill.jdbc.password``."""
+        settings = spark.conf.getAll.items()
+        properties = {name.removeprefix(SETTINGS): value for name, value in settings if name.startswith(SETTINGS)}
+        connections = int(properties.pop("connections", cls.connections))
+        return cls(spark, url, properties, connections)
+
     def __getitem__(self, name: str) -> DataFrame:
         spec = SPECS[name]
         return spec.with_defaults(self.read_query(f"SELECT * FROM {name}", f'"{spec.key}"'))
 
+    def create_table(self, spec: TableSpec) -> None:
+        """Create a table with its declared types and text lengths, unless it exists."""
+        lengths = ", ".join(f"{text.name} VARCHAR({text.max_length})" for text in spec.fields if text.max_length)
+        options = {**self._options(), "createTableColumnTypes": lengths} if lengths else self._options()
+        no_rows(self.spark, spec.schema).write.jdbc(self.url, spec.name, "append", options)
+
     def append_rows(self, table: str, rows: DataFrame) -> None:
         """Insert in bulk, creating the table if need be.
 

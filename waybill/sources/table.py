@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]*")
 
 
-def _column_types(schema: str) -> dict[str, str]:
+@cache
+def _column_types(schema: str) -> Mapping[str, str]:
     return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ SCHEMAS = {
         deliveries_per_hour decimal(5,2), fuel_efficiency_km_per_liter decimal(5,2),
         cost_per_delivery decimal(10,2), revenue_per_delivery decimal(10,2), is_on_time boolean,
         is_damaged boolean, has_signature boolean, delivery_status string, etl_batch_id bigint,
-        etl_timestamp timestamp_ntz""",
+        etl_timestamp timestamp_ntz, loaded_without_vehicle boolean""",
     "daily_delivery_totals": """date_key int, total_deliveries bigint, total_distance_km decimal(20,2),
         total_fuel_liters decimal(20,2), on_time_deliveries bigint, total_delayed bigint,
         avg_delay_minutes decimal(20,2), total_revenue decimal(20,2), total_cost decimal(20,2),
@@ -46,7 +47,12 @@ SCHEMAS = {
 }
 
 # A folder per month and files in date order, so a date range skips folders and then most of each file.
-FACT_LAYOUT = Layout(period="date_key div 100", sort_by=("date_key", "delivery_id"))
+# A month's facts that came without a vehicle have a folder of their own, which is all that a repair rewrites.
+_UNMATCHED = "-unmatched"
+FACT_LAYOUT = Layout(
+    period=f"concat(string(date_key div 100), if(loaded_without_vehicle, '{_UNMATCHED}', ''))",
+    sort_by=("date_key", "delivery_id"),
+)
 
 LOAD_RUNS = """batch_id bigint, started_at timestamp_ntz, seconds double, records_extracted bigint,
     records_transformed bigint, records_loaded bigint, errors int, error string"""
@@ -84,11 +90,19 @@ class Warehouse:
     def facts(self) -> Table:
         return self.table("fact_deliveries")
 
+    def facts_of_months(self, wanted: Callable[[int], bool]) -> DataFrame:
+        """The facts of the ``wanted`` months, given as yyyyMM, without listing the others."""
+        return self.facts.read(lambda period: wanted(int(period.removesuffix(_UNMATCHED)))).drop("period")
+
     def facts_between(self, first_day: date, last_day: date) -> DataFrame:
-        """The facts scheduled on these days, both included, without listing other months."""
+        """The facts scheduled on these days, both included."""
         first, last = _date_key(first_day), _date_key(last_day)
-        months = self.facts.read(lambda month: first // 100 <= int(month) <= last // 100)
-        return months.where(f"date_key BETWEEN {first} AND {last}").drop("period")
+        months = self.facts_of_months(lambda month: first // 100 <= month <= last // 100)
+        return months.where(f"date_key BETWEEN {first} AND {last}")
+
+    def facts_loaded_without_vehicle(self) -> DataFrame:
+        """The facts whose vehicle was unknown when they were loaded, repaired or not, with their ``period``."""
+        return self.facts.read(lambda period: period.endswith(_UNMATCHED))
 
     def facts_as_of(self, batch_id: int) -> DataFrame:
         """The facts as they stood when that batch, or else the last one below it, had finished.

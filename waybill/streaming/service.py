@@ -94,11 +94,12 @@ def alerts_history(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
     )
 
 
+OUTPUTS = (verify_responses, eta_responses, deviation_responses, unrouted_requests, vehicle_tracking, alerts_history)
+
+
 def request_service(spark: SparkSession, folder: str, fleet: Fleet) -> dict[str, Output]:
     """All six outputs of the service by name, to be fed by one stream."""
-    responses = (verify_responses, eta_responses, deviation_responses)
-    builders = (*responses, unrouted_requests, vehicle_tracking, alerts_history)
-    return {build.__name__: build(spark, folder, fleet) for build in builders}
+    return {build.__name__: build(spark, folder, fleet) for build in OUTPUTS}
 
 
 def service_counts(outputs: dict[str, Output]) -> DataFrame:
