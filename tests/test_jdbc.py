@@ -40,6 +40,12 @@ def test_slices_are_even_although_the_keys_come_in_clumps(database):
     assert len(sizes) == 4 and max(sizes) < 400
 
 
+def test_slices_sized_by_a_table_lose_no_row_whose_key_lies_outside_it(database):
+    database.append_rows("numbers", frame("n bigint", zip(range(40))))
+    result = database.read_query('SELECT "n" * 3 - 30 AS "n" FROM numbers', '"n"', key_table="numbers")
+    assert rows(result) == list(zip(range(-30, 90, 3)))
+
+
 def test_an_empty_result_is_read_too(database):
     database.append_rows("numbers", frame("n bigint", []))
     assert database.read_query("SELECT * FROM numbers", '"n"').isEmpty()

@@ -25,10 +25,13 @@ def positions(requests: DataFrame) -> DataFrame:
 
 def _with_trip(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """The requests that their vehicle sent during a trip, with that ``trip_id``."""
-    driven = trips.where("vehicle_id IS NOT NULL").withColumn("vehicle_id", F.col("vehicle_id").cast("string"))
+    requests = stage(requests.distinct())
+    # The log reaches back far less than the trips do, so the others are left out at the scan.
+    first, last = (requests.agg(extreme("received_at")).scalar() for extreme in (F.min, F.max))
+    driven = trips.where((F.col("arrival_datetime") > first) & (F.col("departure_datetime") <= last))
     return match_enclosing(
-        requests.distinct(),
-        driven,
+        requests,
+        driven.where("vehicle_id IS NOT NULL").withColumn("vehicle_id", F.col("vehicle_id").cast("string")),
         ["vehicle_id"],
         event_id="request_id",
         time="received_at",

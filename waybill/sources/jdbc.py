@@ -63,12 +63,14 @@ class Database:
         options = {**self._options(), "batchsize": "10000", "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, "append", options)
 
-    def read_query(self, query: str, split_by: str) -> DataFrame:
+    def read_query(self, query: str, split_by: str, key_table: str | None = None) -> DataFrame:
         """A query's result, read in slices of about equal size, every row exactly once.
 
         ``split_by`` is an integer column of the result as the database spells it, best an indexed one.
+        Sizing the slices takes a few more runs of the query, unless ``key_table`` names the table that
+        the column comes from.
         """
-        cuts = self._cuts(query, split_by)
+        cuts = self._cuts(key_table or f"({query}) source_rows", split_by)
         slices = [f"{split_by} >= {low} AND {split_by} < {high}" for low, high in pairwise(cuts)]
         if cuts:
             slices += [f"{split_by} < {cuts[0]} OR {split_by} IS NULL", f"{split_by} >= {cuts[-1]}"]
@@ -80,9 +82,9 @@ class Database:
     def _read(self, query: str, slices: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self.url, f"({query}) result_rows", predicates=slices, properties=self._options())
 
-    def _cuts(self, query: str, key: str) -> list[int]:
+    def _cuts(self, source: str, key: str) -> list[int]:
         """Keys at which slices begin. Equal strides would not do, since ids come in clumps with gaps."""
-        keys = f"SELECT {key} AS k FROM ({query}) source_rows WHERE {key} IS NOT NULL"
+        keys = f"SELECT {key} AS k FROM {source} WHERE {key} IS NOT NULL"
         pending = self._ranges(f"({keys}) all_keys")
         fair_share = math.ceil(sum(part.rows for part in pending) / self.connections)
         cuts, rows_before = [], 0

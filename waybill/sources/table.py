@@ -27,6 +27,7 @@ PeriodFilter = Callable[[str], bool]
 _WRITE_FOLDER = re.compile(r"write=(\d+)-(append|replace|patch)-(.*)")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]*")
+_MIN_PARTITIONS = 512
 
 
 @cache
@@ -51,10 +52,11 @@ class Layout:
     sort_by: tuple[str, ...] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing, unlike repartitioning, spreads a very large period over many tasks."""
+        """Give each period about a partition of its own; rebalancing then merges small ones and splits large ones."""
+        partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_PARTITIONS)
         return (
             rows.withColumn("period", F.expr(f"coalesce(cast({self.period} AS string), 'none')"))
-            .hint("rebalance", "period")
+            .hint("rebalance", partitions, "period")
             .sortWithinPartitions("period", *self.sort_by)
         )
 

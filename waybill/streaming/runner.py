@@ -10,7 +10,6 @@ that batch skips it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +69,16 @@ def delivery_feed(spark: SparkSession, path: str, max_files: int = MAX_FILES) ->
     return Feed(file_stream(spark, path, DELIVERIES, max_files))
 
 
+def _update(outputs: Sequence[Output], rows: DataFrame, batch: str) -> None:
+    if len(outputs) == 1:
+        outputs[0].update(rows, batch)
+        return
+    with cached(rows):
+        # Outputs that started on an empty cache would each compute the rows on executors of their own.
+        rows.count()
+        in_parallel(rows.sparkSession, lambda output: output.update(rows, batch), outputs)
+
+
 def start(feed: Feed, outputs: Sequence[Output], progress_folder: str, every: str | None = None) -> StreamingQuery:
     """Start updating the outputs, resuming from the progress saved in ``progress_folder``.
 
@@ -81,9 +90,7 @@ def start(feed: Feed, outputs: Sequence[Output], progress_folder: str, every: st
     def process(arrived: DataFrame, number: int) -> None:
         # Batch numbers begin anew with new progress, so the name also holds the id saved there.
         batch = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}"
-        shared = cached if len(outputs) > 1 else nullcontext
-        with shared(feed.prepare(arrived)) as rows:
-            in_parallel(spark, lambda output: output.update(rows, batch), outputs)
+        _update(outputs, feed.prepare(arrived), batch)
         if (number + 1) % COMPACT_EVERY == 0:
             tables = [table for output in outputs for table in output.tables]
             in_parallel(spark, lambda table: table.compact(COMPACT_EVERY // 2), tables)
