@@ -8,10 +8,17 @@ from pyspark.sql import SparkSession
 
 from waybill.session import build_session
 
+# The tests run thousands of tiny jobs, which the JVM's quick compiler alone serves faster.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -3,6 +3,7 @@ import pytest
 from tests.builders import rows
 from waybill.cli import main
 from waybill.plans import prediction
+from waybill.plans.archive import RawHistory
 from waybill.sources.fleet import Export, Store
 from waybill.sources.table import Table
 from waybill.sources.warehouse import Warehouse
@@ -58,6 +59,30 @@ def test_trained_models_give_an_outlook_for_open_work(spark, export, folder):
     assert rows(risks, "every(delivery_status = 'pending' AND late_probability BETWEEN 0 AND 1)") == [(True,)]
 
 
+def test_an_invented_data_set_is_migrated_reported_loaded_and_reconciled(spark, folder, capsys):
+    invented, store, warehouse = (f"{folder}/{name}" for name in ("invented", "store", "warehouse"))
+    assert main(["synth", invented, "--trips", "30", "--as-of", "2024-09-01"]) == 0
+    assert main(["migrate", invented, f"{folder}/dump", store]) == 0
+    assert main(["check", store]) == 0
+    assert main(["report", store, f"{folder}/reports"]) == 0
+    assert main(["load-warehouse", store, warehouse, "--batch-id", "1", "--backfill"]) == 0
+    assert main(["refresh-profiles", store, warehouse]) == 0
+    capsys.readouterr()
+    assert main(["reconcile", store, warehouse]) == 0
+    delivered = Store(spark, invented)["deliveries"].where("delivery_status = 'delivered'").count()
+    assert f"|loaded|{delivered}|{delivered}|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_feeds_are_archived_totalled_and_learned_from(spark, small_export, folder):
+    source = Export(spark, small_export)
+    assert main(["archive", small_export, f"{folder}/raw", "--batch", "first", "--as-of", "2024-09-01"]) == 0
+    assert RawHistory(spark, f"{folder}/raw").read().count() == source["app_requests"].count()
+    assert main(["follow-deliveries", source.path("deliveries"), small_export, folder]) == 0
+    assert not totals.city_daily_totals(spark, folder, {}).read().isEmpty()
+    assert main(["learn-waypoints", small_export, f"{folder}/store"]) == 0
+    assert Store(spark, f"{folder}/store")["routes_waypoints"].count() >= source["routes_waypoints"].count()
+
+
 def test_the_forecast_starts_today(spark, export, folder):
     assert main(["forecast", export, "--as-of", "2024-09-01", "--output", f"{folder}/forecast"]) == 0
     days = rows(spark.read.parquet(f"{folder}/forecast"), "string(min(full_date))", "string(max(full_date))")

@@ -40,6 +40,7 @@ ARGUMENTS = {
     "held_out_from": {"type": date.fromisoformat, "required": True, "help": "the first day not to train on"},
     "batch": {"required": True, "help": "a name for this input, by which a rerun is recognised"},
     "batch_id": {"type": int, "required": True, "help": "higher for each load; the same to finish a stopped one"},
+    "hours": {"type": int, "default": 24, "help": "how far to reach back from the latest schedule"},
     "backfill": {"action": "store_true", "help": "load whatever is missing from all history, not just the last day"},
     "every": {"help": "keep running at an interval such as '1 minute', instead of catching up once"},
     "monitor": {"action": "append", "default": [], "choices": list(MONITORS), "help": "also keep this table"},

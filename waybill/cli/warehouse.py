@@ -13,12 +13,14 @@ from waybill.sources.warehouse import Warehouse
 
 
 def load_warehouse(
-    spark: SparkSession, source: str, warehouse: str, *, batch_id: int, as_of: date, backfill: bool
+    spark: SparkSession, source: str, warehouse: str, *, batch_id: int, as_of: date, hours: int, backfill: bool
 ) -> None:
     """Load the last day's deliveries into the star schema and refresh the daily totals."""
-    star = Warehouse(spark, warehouse)
-    job = warehouse_load.run_etl if backfill else warehouse_load.nightly_load
-    print(job(open_fleet(spark, source), star, batch_id, as_of))
+    tables, star = open_fleet(spark, source), Warehouse(spark, warehouse)
+    if backfill:
+        warehouse_load.run_etl(tables, star, batch_id, as_of)
+    else:
+        warehouse_load.nightly_load(tables, star, batch_id, as_of, hours)
     warehouse_upkeep.refresh_daily_totals(star, batch_id)
 
 

@@ -1,8 +1,8 @@
 """A regression on trips whose size does not depend on the size of the fleet.
 
-What all trips share (hour, weekday, vehicle type, load) goes into an ordinary linear regression.
-There are too many routes, drivers and vehicles for a vector of coefficients, so each of them gets an
-offset in a table instead: the mean of what is still unexplained, shrunk towards 0 while it has few
+What all trips share (hour, weekday, load) goes into an ordinary linear regression. There are too many
+routes, drivers and vehicles for a vector of coefficients, so each of them, like each vehicle type, gets
+an offset in a table instead: the mean of what is still unexplained, shrunk towards 0 while it has few
 trips. Those tables are learned by grouping and applied by joining.
 """
 
@@ -10,17 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.relational import lookup
+from waybill.session import checkpoint
+from waybill.sources import files
 from waybill.sources.fleet import Fleet
 
-_SHARED_FEATURES = ("departure_hour", "departure_weekday", "vehicle_kind", "load_share", "has_load_share")
-_FEATURE_SLOTS = 512
+_CONDITIONS = ("departure_hour", "departure_weekday", "load_share", "has_load_share")
+_COEFFICIENTS = "coefficients.json"
 # An offset counts as if this many further trips had shown none.
 _PRIOR_TRIPS = 3
 _MAX_RESIDUAL = 0.4
@@ -40,15 +43,41 @@ def trips_with_features(fleet: Fleet) -> DataFrame:
         .join(vehicles, "vehicle_id", "left")
         .selectExpr(
             "*",
-            "string(hour(departure_datetime)) AS departure_hour",
-            "string(weekday(departure_datetime)) AS departure_weekday",
+            "hour(departure_datetime) AS departure_hour",
+            "weekday(departure_datetime) AS departure_weekday",
             "coalesce(lower(trim(vehicle_type)), '') AS vehicle_kind",
-            f"least(greatest({load_share}, 0), 1.5) AS load_share",
-            f"{load_share} IS NOT NULL AS has_load_share",
+            f"rint(least(greatest({load_share}, 0), 1.5) * 20) / 20 AS load_share",
+            f"int({load_share} IS NOT NULL) AS has_load_share",
         )
     )
 
 
+def _regress(examples: DataFrame, target: Column) -> dict[str, Any]:
+    """The effects of the conditions on ``target``.
+
+    The fit runs on the weighted mean of each combination, so its work does not grow with the trips.
+    """
+    hours = [f"int(departure_hour = {hour})" for hour in range(24)]
+    weekdays = [f"int(departure_weekday = {day})" for day in range(7)]
+    features = array_to_vector(F.expr(f"array(load_share, has_load_share, {', '.join(hours + weekdays)})"))
+    means = checkpoint(examples.groupBy(*_CONDITIONS).agg(F.avg(target).alias("label"), F.expr("count(*) AS trips")))
+    regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="trips")
+    fitted = regression.fit(means.withColumn("features", features))
+    load, has_load, *calendar = fitted.coefficients.toArray().tolist()
+    by_hour, by_weekday = calendar[: len(hours)], calendar[len(hours) :]
+    return {"intercept": fitted.intercept, "load": load, "has_load": has_load, "hour": by_hour, "weekday": by_weekday}
+
+
+def _effect(coefficients: dict[str, Any]) -> Column:
+    return (
+        F.get(F.lit(coefficients["hour"]), F.col("departure_hour"))
+        + F.get(F.lit(coefficients["weekday"]), F.col("departure_weekday"))
+        + F.col("load_share") * coefficients["load"]
+        + F.col("has_load_share") * coefficients["has_load"]
+        + coefficients["intercept"]
+    )
+
+
 @dataclass(frozen=True)
 class TripRegression:
     """The model saved in ``folder``, with an offset table for each of the id columns in ``entities``."""
@@ -59,35 +88,39 @@ class TripRegression:
 
     @property
     def inputs(self) -> list[str]:
-        return [*_SHARED_FEATURES, *self.entities]
+        return [*_CONDITIONS, "vehicle_kind", *self.entities]
 
     def fit(self, examples: DataFrame) -> None:
-        """Learn and save how ``label``, a relative deviation, follows from the ``inputs``."""
-        regression = LinearRegression(solver="normal", regParam=1e-3).fit(self._encode(examples))
-        regression.save(f"{self.folder}/regression")
-        residual = clip(F.col("label") - F.col("prediction"), _MAX_RESIDUAL)
-        explained = regression.transform(self._encode(examples))
+        """Learn and save how ``label``, a relative deviation, follows from the ``inputs``.
+
+        Each step explains what the ones before left over. The vehicle type matters most, so it is first.
+        """
+        residual = F.col("label") - F.col("prediction")
+        mean = examples.agg(F.avg("label")).first()[0]
+        explained = self._fit_offsets(examples.withColumn("prediction", F.lit(mean)), "vehicle_kind", residual)
+        coefficients = _regress(explained, residual)
+        explained = explained.withColumn("prediction", F.col("prediction") + _effect(coefficients))
         for entity in self.entities:
-            offsets = explained.groupBy(entity).agg((F.sum(residual) / (F.count("*") + _PRIOR_TRIPS)).alias("offset"))
-            offsets.write.parquet(self._offsets_folder(entity))
-            explained = self._add_offset(explained, entity)
+            explained = self._fit_offsets(explained, entity, clip(residual, _MAX_RESIDUAL))
+        files.write_json(self.spark, f"{self.folder}/{_COEFFICIENTS}", {"mean": mean, **coefficients})
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add the saved model's ``prediction``. An unknown route, driver or vehicle has no offset."""
-        scored = LinearRegressionModel.load(f"{self.folder}/regression").transform(self._encode(trips))
-        for entity in self.entities:
-            scored = self._add_offset(scored, entity)
-        return scored.drop("features")
-
-    def _offsets_folder(self, entity: str) -> str:
-        return f"{self.folder}/offsets_by_{entity}"
-
-    def _add_offset(self, scored: DataFrame, entity: str) -> DataFrame:
-        offsets = self.spark.read.schema(f"{entity} bigint, offset double").parquet(self._offsets_folder(entity))
-        joined = lookup(scored, offsets, entity)
+        """Add the saved model's ``prediction``. An unknown type, route, driver or vehicle has no offset."""
+        coefficients = files.read_json(self.spark, f"{self.folder}/{_COEFFICIENTS}")
+        scored = trips.withColumn("prediction", _effect(coefficients) + coefficients["mean"])
+        for column in ("vehicle_kind", *self.entities):
+            scored = self._add_offsets(scored, column)
+        return scored
+
+    def _fit_offsets(self, explained: DataFrame, column: str, residual: Column) -> DataFrame:
+        offset = F.sum(residual) / (F.count("*") + _PRIOR_TRIPS)
+        explained.groupBy(column).agg(offset.alias("offset")).write.parquet(self._offsets_folder(column))
+        return self._add_offsets(explained, column)
+
+    def _add_offsets(self, scored: DataFrame, column: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{column} {dict(scored.dtypes)[column]}, offset double")
+        joined = lookup(scored, reader.parquet(self._offsets_folder(column)), column)
         return joined.withColumn("prediction", F.expr("prediction + coalesce(offset, 0)")).drop("offset")
 
-    @staticmethod
-    def _encode(trips: DataFrame) -> DataFrame:
-        hasher = FeatureHasher(inputCols=list(_SHARED_FEATURES), outputCol="features", numFeatures=_FEATURE_SLOTS)
-        return hasher.transform(trips)
+    def _offsets_folder(self, column: str) -> str:
+        return f"{self.folder}/offsets_by_{column}"
