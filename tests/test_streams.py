@@ -51,7 +51,11 @@ def random_calls(chance: random.Random) -> list[dict]:
             check_call(number, minutes, spot, vehicle_id=vehicle, route_id=chance.choice("11123")),
             request(number, chance.choice(["verify", "verify", "ping"]), minutes, delivery_id=chance.choice("12")),
         ]
-        calls.append(chance.choices(options, [3, 5, 1])[0] | {"duration_ms": chance.choice([None, 20, 3000, 3001])})
+        logged = {
+            "logged_at": at(minutes + chance.choice([0, 0, 7, 20_000])),
+            "duration_ms": chance.choice([None, 20, 3000, 3001]),
+        }
+        calls.append(chance.choices(options, [3, 5, 1])[0] | logged)
     return calls
 
 
@@ -70,7 +74,7 @@ def replayed(spark, tmp_path_factory) -> tuple[str, dict]:
         land(export.path("app_requests"), f"part-{part}", "app_requests", *calls[part::4])
         outputs = {build: build(spark, folder, export) for build in STATEMENTS}
         feed = runner.request_feed(spark, export.path("app_requests"), max_files=1)
-        runner.catch_up(feed, list(outputs.values()), f"{folder}/progress")
+        runner.catch_up(feed, list(outputs.values()), f"{folder}/progress", compact_every=3)
         return outputs
 
     def crash(*_):
@@ -81,9 +85,7 @@ def replayed(spark, tmp_path_factory) -> tuple[str, dict]:
         # The ledgers and logs get this batch, but the running totals do not.
         patch.setattr(Table, "replace", crash)
         run(1)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(runner, "COMPACT_EVERY", 3)
-        run(2)
+    run(2)
     return data, run(3)
 
 

@@ -20,7 +20,7 @@ DISTANCE_BANDS = ((50, 200), ("under_50", "under_200", "from_200"))
 def positions(requests: DataFrame) -> DataFrame:
     """Where and when vehicles said they were, copies included."""
     reported = requests.where("endpoint IN ('eta', 'deviation') AND vehicle_id IS NOT NULL AND lat IS NOT NULL")
-    return reported.select("request_id", "vehicle_id", "received_at", "lat", "lon")
+    return reported.select("request_id", "vehicle_id", "received_at", "logged_at", "lat", "lon")
 
 
 def _with_trip(requests: DataFrame, trips: DataFrame) -> DataFrame:
@@ -119,7 +119,8 @@ def route_corridor_deviation(requests: DataFrame, geometry: DataFrame) -> DataFr
 
 def vehicle_daily_distance(requests: DataFrame, max_gap_minutes: int = 30, max_speed_kmh: float = 150) -> DataFrame:
     """The distance that each vehicle was tracked over per day, without gaps and impossible jumps."""
-    track = latest_by_key(positions(requests), ["vehicle_id", "received_at"], ["request_id"]).drop("request_id")
+    reported = positions(requests).drop("logged_at")
+    track = latest_by_key(reported, ["vehicle_id", "received_at"], ["request_id"]).drop("request_id")
     elapsed = clock.minutes_between("previous.received_at", "received_at")
     return (
         max_before(track, ["vehicle_id"], ["received_at"], "previous", F.struct("received_at", "lat", "lon"))

@@ -14,8 +14,9 @@ from waybill.session import cached
 from waybill.sources.table import Layout, Table
 
 
-def _week(day: date) -> str:
-    return str(day - timedelta(days=day.weekday()))
+def _week_of(time: str) -> str:
+    """SQL for the name of a time's folder, which is the date of its Monday."""
+    return f"string(trunc(to_date({time}), 'week'))"
 
 
 class KeyedTable:
@@ -26,8 +27,7 @@ class KeyedTable:
     only the rows that win their key, so its cost follows the batch and not the table, and repeating
     it stores nothing. Reads drop the displaced rows, and ``compact`` does so for good.
 
-    Folders are weekly, since rows arrive days late and a batch touches several days anyway. Inside
-    them, files are sorted by time.
+    Folders are weekly, and the files in them are sorted by time.
     """
 
     def __init__(
@@ -40,7 +40,7 @@ class KeyedTable:
         time: str,
         precedence: Sequence[str] = (),
     ):
-        self.log = Table(spark, path, schema, Layout(f"trunc(to_date({time}), 'week')", sort_by=(time,)))
+        self.log = Table(spark, path, schema, Layout(_week_of(time), sort_by=(time,)))
         self.keys = list(dict.fromkeys([*keys, time]))
         self.time = time
         self.precedence = list(precedence)
@@ -50,12 +50,13 @@ class KeyedTable:
 
     def since(self, day: date) -> DataFrame:
         """The rows from a day on."""
-        recent = self.log.read(lambda week: week >= _week(day))
+        monday = str(day - timedelta(days=day.weekday()))
+        recent = self.log.read(lambda week: week >= monday)
         return self._current(recent.where(F.col(self.time) >= clock.moment(day)))
 
-    def on_days(self, days: Sequence[date]) -> DataFrame:
-        """The rows of the given days, and perhaps of others between them."""
-        return self._current(self._logged_on(days))
+    def around(self, rows: DataFrame, minutes: int) -> DataFrame:
+        """At least the stored rows that lie within ``minutes`` of the time of one of ``rows``."""
+        return self._current(self._logged_around(rows, minutes))
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Store the rows that win their key."""
@@ -71,7 +72,7 @@ class KeyedTable:
             old, new = (", ".join(f"{side}.{name}" for name in self.precedence) for side in ("old", "new"))
             beaten.append(f"struct({old}) >= struct({new})")
         with cached(offered):
-            nearby = self._logged_on(days_of(offered, self.time))
+            nearby = self._logged_around(offered)
             # The semi join lets a small batch filter the stored rows where they lie, unshuffled.
             rivals = nearby.join(offered.select(*self.keys), self.keys, "left_semi")
             winners = offered.alias("new").join(rivals.alias("old"), F.expr(" AND ".join(beaten)), "left_anti")
@@ -80,19 +81,27 @@ class KeyedTable:
     def compact(self, max_folders: int = 1) -> None:
         self.log.compact(max_folders, self._current)
 
-    def _logged_on(self, days: Sequence[date]) -> DataFrame:
-        logged = self.log.read({_week(day) for day in days}.__contains__)
-        if not days:
-            return logged
-        return logged.where(
-            f"{self.time} BETWEEN TIMESTAMP_NTZ '{min(days)}' AND TIMESTAMP_NTZ '{max(days)} 23:59:59.999999'"
-        )
+    def _logged_around(self, rows: DataFrame, minutes: int = 0) -> DataFrame:
+        """Only the weeks that ``rows`` touch are listed, and only their span of time is read."""
+        earliest, latest = (f"{self.time} + INTERVAL {shift:d} MINUTES" for shift in (-minutes, minutes))
+        weeks, *ends = rows.selectExpr(
+            f"collect_set(struct({_week_of(earliest)}, {_week_of(latest)}))",
+            f"string(min({earliest}))",
+            f"string(max({latest}))",
+        ).first()
+        logged = self.log.read(lambda week: any(first <= week <= last for first, last in weeks))
+        return logged.where(F.col(self.time).between(*(F.lit(end).cast("timestamp_ntz") for end in ends)))
 
     def _current(self, logged: DataFrame) -> DataFrame:
         logged = logged.drop("period")
         return latest_by_key(logged, self.keys, self.precedence) if self.precedence else logged
 
 
-def days_of(rows: DataFrame, time: str) -> list[date]:
-    """The distinct dates of the rows, which the calendar keeps few."""
-    return rows.agg(F.collect_set(F.to_date(time))).first()[0]
+def request_table(spark: SparkSession, path: str, columns: str) -> KeyedTable:
+    """A table with the ids and times of requests and further ``columns``, which stores each request once.
+
+    It is laid out by the time of logging. Copies share that time, and a micro-batch spans little of it
+    however late its rows are, so the search for copies reads about as much as the batch holds.
+    """
+    schema = f"request_id bigint, received_at timestamp_ntz, logged_at timestamp_ntz, {columns}"
+    return KeyedTable(spark, path, schema, keys=["request_id"], time="logged_at")

@@ -8,7 +8,6 @@ them out again together with its own, and stores only the difference.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from waybill.operators.intervals import merge_spans
 from waybill.operators.relational import lookup, union_all
 from waybill.session import cached
 from waybill.sources.fleet import Fleet
-from waybill.sources.keyed import KeyedTable, days_of
+from waybill.sources.keyed import KeyedTable, request_table
 from waybill.streaming.runner import Output
 
 
@@ -66,13 +65,7 @@ class _Spans:
 def deviation_episodes(spark: SparkSession, folder: str, fleet: Fleet, gap_minutes: int = 15) -> Output:
     """A vehicle's alerts on a route, grouped while they are at most ``gap_minutes`` apart."""
     group = ["vehicle_id", "route_id"]
-    ledger = KeyedTable(
-        spark,
-        f"{folder}/episode_alerts",
-        "request_id bigint, received_at timestamp_ntz, vehicle_id string, route_id string, deviation_km double",
-        keys=["request_id"],
-        time="received_at",
-    )
+    ledger = request_table(spark, f"{folder}/episode_alerts", "vehicle_id string, route_id string, deviation_km double")
     episodes = _Spans(
         spark,
         f"{folder}/deviation_episodes",
@@ -168,12 +161,9 @@ def alerts_with_eta(spark: SparkSession, folder: str, fleet: Fleet, within_minut
 
     def neighbourhood(fresh: DataFrame) -> DataFrame:
         """The stored events of the same vehicles in the same or the next slot either way."""
-        margin = within_minutes // (24 * 60) + 1
-        steps = [timedelta(days=step) for step in range(-margin, margin + 1)]
-        days = {day + step for day in days_of(fresh, "received_at") for step in steps}
         slot = clock.slot("received_at", 60 * within_minutes)
         near = fresh.select("vehicle_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        stored = ledger.on_days(sorted(days)).withColumn("slot", slot)
+        stored = ledger.around(fresh, within_minutes).withColumn("slot", slot)
         return lookup(stored, near, ["vehicle_id", "slot"], "left_semi").drop("slot")
 
     def update(requests: DataFrame, batch: str) -> None:

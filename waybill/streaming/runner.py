@@ -2,7 +2,7 @@
 
 Rows reach the log days late and more than once, and every one must count exactly once. A watermark
 would drop the late ones, and Spark's state store would grow without end if it had none. So the
-state is the stored tables themselves: each micro-batch reads only the days it touches, and writes
+state is the stored tables themselves: each micro-batch reads only the times it touches, and writes
 under its own batch name. After a stop Spark replays the open batch, and a table that already has
 that batch skips it.
 """
@@ -79,11 +79,18 @@ def _update(outputs: Sequence[Output], rows: DataFrame, batch: str) -> None:
         in_parallel(rows.sparkSession, lambda output: output.update(rows, batch), outputs)
 
 
-def start(feed: Feed, outputs: Sequence[Output], progress_folder: str, every: str | None = None) -> StreamingQuery:
+def start(
+    feed: Feed,
+    outputs: Sequence[Output],
+    progress_folder: str,
+    every: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
     """Start updating the outputs, resuming from the progress saved in ``progress_folder``.
 
     With ``every``, such as '1 minute', the query runs until it is stopped. Without, it ends once it
-    has caught up with the files that are there.
+    has caught up with the files that are there. Small files are merged every ``compact_every``
+    micro-batches; more often makes reads quicker and rewrites more.
     """
     spark = feed.stream.sparkSession
 
@@ -91,14 +98,14 @@ def start(feed: Feed, outputs: Sequence[Output], progress_folder: str, every: st
         # Batch numbers begin anew with new progress, so the name also holds the id saved there.
         batch = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}"
         _update(outputs, feed.prepare(arrived), batch)
-        if (number + 1) % COMPACT_EVERY == 0:
+        if (number + 1) % compact_every == 0:
             tables = [table for output in outputs for table in output.tables]
-            in_parallel(spark, lambda table: table.compact(COMPACT_EVERY // 2), tables)
+            in_parallel(spark, lambda table: table.compact(max(compact_every // 2, 1)), tables)
 
     writer = feed.stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_folder)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def catch_up(feed: Feed, outputs: Sequence[Output], progress_folder: str) -> None:
+def catch_up(feed: Feed, outputs: Sequence[Output], progress_folder: str, compact_every: int = COMPACT_EVERY) -> None:
     """Process the files that have arrived since the last run, and wait for that."""
-    start(feed, outputs, progress_folder).awaitTermination()
+    start(feed, outputs, progress_folder, compact_every=compact_every).awaitTermination()

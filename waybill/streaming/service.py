@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 from waybill.operators import endpoints
 from waybill.operators.relational import union_all
 from waybill.sources.fleet import Fleet
-from waybill.sources.keyed import KeyedTable
-from waybill.sources.schemas import APP_REQUESTS
+from waybill.sources.keyed import KeyedTable, request_table
 from waybill.streaming.runner import Output
 
-_RESPONSE = "request_id bigint, received_at timestamp_ntz, status_code int"
-VERIFY_RESPONSES = f"""{_RESPONSE}, delivery_id string, tracking_number string, is_completed boolean,
+VERIFY_RESPONSES = """status_code int, delivery_id string, tracking_number string, is_completed boolean,
     status string, delivered_datetime string"""
-ETA_RESPONSES = f"""{_RESPONSE}, vehicle_id string, distance_remaining_km double, eta timestamp_ntz,
+ETA_RESPONSES = """status_code int, vehicle_id string, distance_remaining_km double, eta timestamp_ntz,
     estimated_minutes bigint"""
-DEVIATION_RESPONSES = f"""{_RESPONSE}, vehicle_id string, is_deviated boolean, deviation_km double,
+DEVIATION_RESPONSES = """status_code int, vehicle_id string, is_deviated boolean, deviation_km double,
     alert_sent boolean, threshold_km int"""
 VEHICLE_TRACKING = """vehicle_id string, tracked_at timestamp_ntz, lat double, lon double, dest_lat double,
     dest_lon double, distance_remaining_km double, eta timestamp_ntz, current_speed_kmh double, request_id bigint"""
@@ -33,9 +31,11 @@ ALERTS_HISTORY = """vehicle_id string, alerted_at timestamp_ntz, driver_id strin
 Answer = Callable[[DataFrame], DataFrame]
 
 
-def _per_request(spark: SparkSession, path: str, schema: str, answer: Answer) -> Output:
-    table = KeyedTable(spark, path, schema, keys=["request_id"], time="received_at")
-    return Output(lambda requests, batch: table.upsert(answer(requests), batch), table.read, [table])
+def _per_request(spark: SparkSession, path: str, columns: str, answer: Answer) -> Output:
+    table = request_table(spark, path, columns)
+    return Output(
+        lambda requests, batch: table.upsert(answer(requests), batch), lambda: table.read().drop("logged_at"), [table]
+    )
 
 
 def _per_vehicle_and_time(spark: SparkSession, path: str, schema: str, time: str, answer: Answer) -> Output:
@@ -73,7 +73,8 @@ def deviation_responses(spark: SparkSession, folder: str, fleet: Fleet) -> Outpu
 
 def unrouted_requests(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
     """The quarantine of requests for endpoints that do not exist, as they were logged."""
-    return _per_request(spark, f"{folder}/unrouted_requests", APP_REQUESTS.schema, endpoints.unrouted)
+    table = request_table(spark, f"{folder}/unrouted_requests", "endpoint string, event_json string, duration_ms int")
+    return Output(lambda requests, batch: table.upsert(endpoints.unrouted(requests), batch), table.read, [table])
 
 
 def vehicle_tracking(spark: SparkSession, folder: str, fleet: Fleet) -> Output:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from waybill.functions import clock
 from waybill.operators import endpoints, etl, telemetry
 from waybill.sources.fleet import Fleet
-from waybill.sources.keyed import KeyedTable
+from waybill.sources.keyed import request_table
 from waybill.sources.table import Table
 from waybill.streaming.runner import Output
 
@@ -31,13 +31,7 @@ def _merge(table: Table, rows: DataFrame, batch: str, **aggregates: Callable[[st
 
 def endpoint_health(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
     """Requests, errors and the slowest answer per endpoint and hour, with an alarm on each of the two."""
-    ledger = KeyedTable(
-        spark,
-        f"{folder}/request_outcomes",
-        "request_id bigint, received_at timestamp_ntz, endpoint string, status_code int, duration_ms int",
-        keys=["request_id"],
-        time="received_at",
-    )
+    ledger = request_table(spark, f"{folder}/request_outcomes", "endpoint string, status_code int, duration_ms int")
     hours = Table(
         spark,
         f"{folder}/endpoint_health",
@@ -72,13 +66,7 @@ def endpoint_health(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
 
 def latest_positions(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
     """Each vehicle's last known position, which a late and older one never replaces."""
-    ledger = KeyedTable(
-        spark,
-        f"{folder}/positions",
-        "request_id bigint, vehicle_id string, received_at timestamp_ntz, lat double, lon double",
-        keys=["request_id"],
-        time="received_at",
-    )
+    ledger = request_table(spark, f"{folder}/positions", "vehicle_id string, lat double, lon double")
     latest = Table(
         spark,
         f"{folder}/latest_positions",
