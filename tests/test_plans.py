@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import decoded, eta_call, rows
+from tests.builders import at, decoded, eta_call, frame, rows
 from waybill.operators import reports as report_operators
 from waybill.operators.relational import lookup
 from waybill.plans.clustering import write_bucketed
 from waybill.queries import analytics, events, reports, warehouse
 from waybill.session import cached, in_parallel
 from waybill.sources.fleet import Catalog, Export, open_fleet
+from waybill.sources.keyed import KeyedTable
 
 
 @pytest.fixture
@@ -82,3 +83,14 @@ def test_bucketed_deliveries_meet_their_trips_without_a_shuffle(spark, small_exp
     plan = plan_of(ranking)
     assert "Join [trip_id" in plan and "hashpartitioning(trip_id" not in plan
     assert rows(ranking) == rows(reports.driver_efficiency_rank(spark, small_export))
+
+
+def test_a_keyed_table_needs_no_shuffle_to_be_read_once_it_is_compacted(spark, folder, plan_of):
+    schema = "id int, time timestamp_ntz, rank int"
+    table = KeyedTable(spark, folder, schema, keys=["id"], time="time", precedence=["rank"])
+    table.upsert(frame(schema, [(1, at(), 1), (2, at(days=-30), 1)]))
+    table.upsert(frame(schema, [(1, at(), 2)]))
+    assert rows(table.read(), "id", "rank") == [(1, 2), (2, 1)]
+    table.compact()
+    assert rows(table.read(), "id", "rank") == [(1, 2), (2, 1)]
+    assert "Exchange" not in plan_of(table.read())

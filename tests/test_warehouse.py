@@ -190,3 +190,10 @@ def test_a_trip_sees_the_last_change_up_to_its_day():
         (3, 2, None, None, None, None),
         (4, None, None, None, None, None),
     ]
+
+
+@pytest.mark.parametrize("as_of", [date(2024, 8, 1), date(2024, 8, 31), date(2025, 1, 1)])
+def test_the_nightly_window_ends_at_the_latest_schedule_whatever_the_day_of_the_run(as_of):
+    tables = source(delivery(-DAY - 1), delivery(-DAY), delivery(delivery_status="pending"))
+    window = load.scheduled_within(load.latest_schedule(tables, as_of), hours=24)
+    assert rows(load.Batch.of(tables, window).staged().deliveries, "delivery_id") == [(2,)]

@@ -34,6 +34,15 @@ def lookup(rows: DataFrame, values: DataFrame, keys: str | Sequence[str], how: s
     return rows.join(values.withColumns(recomputed), keys, how).withColumns(recomputed)
 
 
+def matching(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch, to be joined to it in the table's place.
+
+    An outer or anti join cannot broadcast the batch, however small, and so would shuffle the whole
+    table. This semi join can, and then filters the table where it lies.
+    """
+    return lookup(table, batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last in ``order`` for each key, with nulls ordered first.
 
@@ -45,15 +54,10 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.selectExpr(*(name if name in keys else f"_latest.{name}" for name in columns))
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than there are cores, ahead of costly work on each row.
-
-    A large scan, or a stream, is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than there are cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.text import blank_to_null, parse_decimal, parse_time
 from waybill.operators.ordered import greatest_key, number_rows
-from waybill.operators.relational import lookup
+from waybill.operators.relational import lookup, matching
 from waybill.sources.fleet import Fleet
 from waybill.sources.schemas import AMOUNT, DELIVERIES, Field, TableSpec
 
@@ -67,12 +67,13 @@ def judge_intake(lines: DataFrame, deliveries: DataFrame, trips: DataFrame) -> D
     fault = "coalesce(fault, if(trip_id IS NOT NULL AND known IS NULL, 'unknown_trip', NULL)) AS fault"
     checked = (
         _parse_lines(lines)
-        .join(trips.selectExpr("trip_id", "true AS known"), "trip_id", "left")
+        .transform(lookup, matching(trips, lines, "trip_id").selectExpr("trip_id", "true AS known"), "trip_id")
         .selectExpr("line_id", "tracking_number", fault)
     )
     claims = checked.where("fault IS NULL").select("tracking_number", "line_id")
+    taken = matching(deliveries.select("tracking_number"), lines, "tracking_number")
     winners = (
-        claims.unionByName(deliveries.select("tracking_number"), allowMissingColumns=True)
+        claims.unionByName(taken, allowMissingColumns=True)
         .groupBy("tracking_number")
         .agg(F.expr("min(line_id) AS line_id"), F.expr("bool_or(line_id IS NULL) AS in_use"))
         .where("NOT in_use")

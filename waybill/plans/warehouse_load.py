@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from waybill.functions import clock
 from waybill.operators import dimensions, etl
 from waybill.operators.ordered import assign_keys, greatest_key
-from waybill.operators.relational import lookup
+from waybill.operators.relational import lookup, matching
 from waybill.session import checkpoint, in_parallel, stage
 from waybill.sources import files
 from waybill.sources.fleet import Fleet
@@ -50,7 +50,7 @@ class Batch:
         The large tables are then scanned once, and every step sees the same rows of a live database.
         """
         deliveries = stage(self.deliveries.drop("delivery_address"))
-        trips = stage(self.trips.join(deliveries.select("trip_id").distinct(), "trip_id", "left_semi"))
+        trips = stage(matching(self.trips, deliveries, "trip_id"))
         return Batch(deliveries, trips, self.routes, self.terms)
 
 
@@ -147,7 +147,8 @@ def _load_batch(warehouse: Warehouse, source: Fleet, batch: Batch, as_of: date,
 
     # By id and not by date, so that a delivery whose schedule was corrected is still recognised.
     stored = warehouse["fact_deliveries"].select("delivery_id").where(f"delivery_id BETWEEN {low} AND {high}")
-    new_facts = keyed_facts(warehouse, batch).join(stored, "delivery_id", "left_anti")
+    repeated = matching(stored, batch.deliveries, "delivery_id")
+    new_facts = keyed_facts(warehouse, batch).join(repeated, "delivery_id", "left_anti")
     append_facts(warehouse, new_facts, run.batch_id, run.started_at)
     run.records_loaded = warehouse.facts.read_batch(batch_name(run.batch_id)).count()
 
@@ -194,14 +195,19 @@ def nightly_load(
     """Like ``run_etl``, for the deliveries scheduled in the last ``hours`` before the latest schedule."""
 
     def extract() -> Batch:
-        return Batch.of(source, scheduled_within(latest_schedule(source), hours), terms).staged()
+        return Batch.of(source, scheduled_within(latest_schedule(source, as_of), hours), terms).staged()
 
     return _attempt(source, warehouse, batch_id, as_of, extract)
 
 
-def latest_schedule(source: Fleet) -> Column:
-    """The latest scheduled time of any delivery, read once so that all steps of a load agree on it."""
-    latest = source["deliveries"].selectExpr("string(max(scheduled_datetime))").first()[0]
+def latest_schedule(source: Fleet, as_of: date) -> Column:
+    """The latest scheduled time of any delivery, read once so that all steps of a load agree on it.
+
+    It is first sought from the day before ``as_of`` on, which lets the source skip its older rows.
+    """
+    deliveries, greatest = source["deliveries"], "string(max(scheduled_datetime))"
+    recent = deliveries.where(F.col("scheduled_datetime") >= clock.moment(as_of - timedelta(days=1)))
+    latest = recent.selectExpr(greatest).first()[0] or deliveries.selectExpr(greatest).first()[0]
     return F.lit(latest).cast("timestamp_ntz")
 
 

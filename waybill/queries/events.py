@@ -10,13 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators import decoding, endpoints, telemetry
+from waybill.operators.relational import use_all_cores
 from waybill.session import scratch_folder
 from waybill.sources.fleet import Export, Fleet, scan_tables
 from waybill.streaming import incidents, runner, service, totals
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoding.decode_requests(*scan_tables(spark, data_dir, "app_requests"))
+    return decoding.decode_requests(use_all_cores(Export(spark, data_dir)["app_requests"]))
 
 
 def _streamed(

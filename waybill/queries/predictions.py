@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.models import demand, segments, trips, waypoints
 from waybill.operators.decoding import decode_requests
+from waybill.operators.relational import use_all_cores
 from waybill.queries.storage import new_store
 from waybill.session import scratch_folder
 from waybill.sources.fleet import Export, scan_tables
@@ -47,7 +48,7 @@ def route_waypoints_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store waypoints for routes with missing or sparse geometry, and list them in order."""
     export = Export(spark, data_dir)
     store = new_store(export, "routes_waypoints")
-    learned = waypoints.upsert_learned_waypoints(decode_requests(export["app_requests"]), store)
+    learned = waypoints.upsert_learned_waypoints(decode_requests(use_all_cores(export["app_requests"])), store)
     return (
         store["routes_waypoints"]
         .join(learned.select("route_id", "positions"), "route_id")

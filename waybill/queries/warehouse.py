@@ -87,7 +87,7 @@ def warehouse_backfill(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def warehouse_incremental_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Backfill all but the last 18 hours, then run the overlapping nightly load twice."""
     export, warehouse = _open(spark, data_dir)
-    load.run_etl(export, warehouse, 1, as_of, ~load.scheduled_within(load.latest_schedule(export), hours=18))
+    load.run_etl(export, warehouse, 1, as_of, ~load.scheduled_within(load.latest_schedule(export, as_of), hours=18))
     load.nightly_load(export, warehouse, 2, as_of)
     load.nightly_load(export, warehouse, 3, as_of)
     facts = _readable_facts(warehouse)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions import clock
-from waybill.operators.relational import latest_by_key
+from waybill.operators.relational import latest_by_key, matching
 from waybill.session import cached
 from waybill.sources.table import Layout, Table
 
@@ -46,7 +46,13 @@ class KeyedTable:
         self.precedence = list(precedence)
 
     def read(self) -> DataFrame:
-        return self._current(self.log.read())
+        """All rows. A week that a single write holds has no displaced rows, and is read without a shuffle."""
+        if not self.precedence:
+            return self._current(self.log.read())
+        version = self.log.version()
+        scattered = self.log.scattered_periods(version=version)
+        settled = self.log.read(lambda week: week not in scattered, version).drop("period")
+        return settled.unionByName(self._current(self.log.read(scattered.__contains__, version)))
 
     def since(self, day: date) -> DataFrame:
         """The rows from a day on."""
@@ -72,9 +78,7 @@ class KeyedTable:
             old, new = (", ".join(f"{side}.{name}" for name in self.precedence) for side in ("old", "new"))
             beaten.append(f"struct({old}) >= struct({new})")
         with cached(offered):
-            nearby = self._logged_around(offered)
-            # The semi join lets a small batch filter the stored rows where they lie, unshuffled.
-            rivals = nearby.join(offered.select(*self.keys), self.keys, "left_semi")
+            rivals = matching(self._logged_around(offered), offered, *self.keys)
             winners = offered.alias("new").join(rivals.alias("old"), F.expr(" AND ".join(beaten)), "left_anti")
             self.log.append(winners, batch)
 

@@ -99,6 +99,10 @@ class Table:
                 self._finished[name] = Write(int(version), kind, batch, self._data_folders(folder))
         return [self._finished[name] for name in names if name in self._finished]
 
+    def version(self) -> int:
+        """The number of the last finished write; 0 before the first."""
+        return max((write.version for write in self.writes()), default=0)
+
     def has(self, batch: str) -> bool:
         return bool(batch) and any(write.batch == batch for write in self.writes())
 
@@ -132,10 +136,13 @@ class Table:
             self.replace(build())
         return empty
 
+    def scattered_periods(self, max_folders: int = 1, version: int | None = None) -> set[str]:
+        """The periods that successive writes have spread over more than ``max_folders``."""
+        return {period for period, paths in self._live_folders(version).items() if len(paths) > max_folders}
+
     def compact(self, max_folders: int = 1, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite, through ``tidy``, each period that small writes have spread over more than ``max_folders``."""
-        scattered = {period for period, paths in self._live_folders().items() if len(paths) > max_folders}
-        if scattered:
+        """Rewrite the ``scattered_periods`` through ``tidy``."""
+        if scattered := self.scattered_periods(max_folders):
             self.replace_periods(tidy(self.read(scattered.__contains__)))
 
     def unused_folders(self, oldest_version: int) -> list[str]:

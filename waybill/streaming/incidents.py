@@ -40,18 +40,20 @@ class _Spans:
         """Replace, by ``rework`` of them, the spans that end within reach of a group's events or later."""
         if self.table.log.has(batch):
             return
-        revision = max((write.version for write in self.table.log.writes()), default=0) + 1
+        revision = F.lit(self.table.log.version() + 1)
+
+        def marked(spans: DataFrame, withdrawn: bool) -> DataFrame:
+            return spans.withColumns({"revision": revision, "withdrawn": F.lit(withdrawn)})
+
+        if not self.table.log.writes():
+            self.table.log.append(marked(rework(self.read()), withdrawn=False), batch)
+            return
         with cached(self._affected(events, reach_minutes)) as before, cached(rework(before)) as after:
-            after = after.select(*before.columns)
-            changes = [
-                after.subtract(before).withColumn("withdrawn", F.lit(False)),
-                before.join(after, self.table.keys, "left_anti").withColumn("withdrawn", F.lit(True)),
-            ]
-            self.table.log.append(union_all(changes).withColumn("revision", F.lit(revision)), batch)
+            changed = after.select(*before.columns).subtract(before)
+            gone = before.join(after, self.table.keys, "left_anti")
+            self.table.log.append(union_all([marked(changed, withdrawn=False), marked(gone, withdrawn=True)]), batch)
 
     def _affected(self, events: DataFrame, reach_minutes: int) -> DataFrame:
-        if not self.table.log.writes():
-            return self.read()
         reach = events.groupBy(*self._group).agg((F.min("received_at") - clock.minutes(reach_minutes)).alias("_reach"))
         first_day = reach.selectExpr("to_date(min(_reach))").first()[0] or clock.END_OF_TIME
         recent = self._standing(self.table.since(first_day))
@@ -161,6 +163,8 @@ def alerts_with_eta(spark: SparkSession, folder: str, fleet: Fleet, within_minut
 
     def neighbourhood(fresh: DataFrame) -> DataFrame:
         """The stored events of the same vehicles in the same or the next slot either way."""
+        if len(ledger.log.writes()) == 1:
+            return fresh
         slot = clock.slot("received_at", 60 * within_minutes)
         near = fresh.select("vehicle_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
         stored = ledger.around(fresh, within_minutes).withColumn("slot", slot)

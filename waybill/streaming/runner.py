@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.operators.decoding import accept_repeated_keys, decode_requests
+from waybill.operators.relational import use_all_cores
 from waybill.session import cached, in_parallel
 from waybill.sources import files
 from waybill.sources.keyed import KeyedTable
@@ -61,7 +62,7 @@ def file_stream(spark: SparkSession, path: str, spec: TableSpec, max_files: int
 def request_feed(spark: SparkSession, path: str, max_files: int = MAX_FILES) -> Feed:
     """The request log, decoded."""
     accept_repeated_keys(spark)
-    return Feed(file_stream(spark, path, APP_REQUESTS, max_files), decode_requests)
+    return Feed(file_stream(spark, path, APP_REQUESTS, max_files), lambda log: decode_requests(use_all_cores(log)))
 
 
 def delivery_feed(spark: SparkSession, path: str, max_files: int = MAX_FILES) -> Feed:
