@@ -71,6 +71,8 @@ def test_an_invented_data_set_is_migrated_reported_loaded_and_reconciled(spark,
     assert main(["reconcile", store, warehouse]) == 0
     delivered = Store(spark, invented)["deliveries"].where("delivery_status = 'delivered'").count()
     assert f"|loaded|{delivered}|{delivered}|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["expired", warehouse]) == 0 and not capsys.readouterr().out
+    assert main(["expired", warehouse, "--keep-days", "0"]) == 0 and "dim_driver" in capsys.readouterr().out
 
 
 def test_the_feeds_are_archived_totalled_and_learned_from(spark, small_export, folder):

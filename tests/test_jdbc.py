@@ -10,6 +10,7 @@ from waybill.plans.operational import copy_to_database
 from waybill.plans.warehouse_load import nightly_load
 from waybill.sources.fleet import open_fleet
 from waybill.sources.jdbc import Database
+from waybill.sources.schemas import ROUTES
 from waybill.sources.warehouse import Warehouse
 
 
@@ -63,6 +64,14 @@ def test_the_nightly_load_reads_a_database_that_was_filled_in_two_runs(spark, da
     assert rows(warehouse["fact_deliveries"], "delivery_id", "cost_per_delivery") == [(2, 65000)]
 
 
+def test_a_created_table_refuses_rows_that_are_written_again(database):
+    database.create_table(ROUTES)
+    database.append_rows("routes", table("routes", route()))
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append_rows("routes", table("routes", route()))
+    assert database["routes"].count() == 1
+
+
 def test_a_connection_takes_its_properties_from_the_session_and_hides_them(spark, configure):
     # The password is made up for this test.
     configure({"spark.waybill.jdbc.password": "made-up", "spark.waybill.jdbc.connections": "3"})

@@ -1,9 +1,10 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import AS_OF, delivery, fleet, route, rows, table, trip
+from waybill.functions.clock import utc_now
 from waybill.operators import analytics, etl, history, star
 from waybill.plans import warehouse_load as load
 from waybill.plans import warehouse_upkeep as upkeep
@@ -197,3 +198,16 @@ def test_the_nightly_window_ends_at_the_latest_schedule_whatever_the_day_of_the_
     tables = source(delivery(-DAY - 1), delivery(-DAY), delivery(delivery_status="pending"))
     window = load.scheduled_within(load.latest_schedule(tables, as_of), hours=24)
     assert rows(load.Batch.of(tables, window).staged().deliveries, "delivery_id") == [(2,)]
+
+
+def test_an_earlier_state_has_its_own_dimensions_and_keeps_its_folders(warehouse):
+    before_the_load = utc_now() - timedelta(seconds=1)
+    load.run_etl(source(delivery()), warehouse, 1, AS_OF)
+    before_the_change = utc_now()
+    upkeep.merge_vehicle_changes(warehouse, table("vehicle_changes", {"license_plate": "NEW"}), AS_OF)
+
+    states = (warehouse.at(time) for time in (before_the_load, before_the_change, utc_now()))
+    assert [rows(star.operations_view(state), "license_plate") for state in states] == [[], [("text-1",)], [("NEW",)]]
+    assert warehouse.unused_folders(before_the_change) == []
+    [unused] = warehouse.unused_folders(utc_now())
+    assert "dim_vehicle" in unused and not any(unused in path for path in warehouse["dim_vehicle"].inputFiles())

@@ -42,6 +42,7 @@ ARGUMENTS = {
     "batch_id": {"type": int, "required": True, "help": "higher for each load; the same to finish a stopped one"},
     "hours": {"type": int, "default": 24, "help": "how far to reach back from the latest schedule"},
     "backfill": {"action": "store_true", "help": "load whatever is missing from all history, not just the last day"},
+    "keep_days": {"type": int, "default": 30, "help": "how far back every state must stay readable"},
     "every": {"help": "keep running at an interval such as '1 minute', instead of catching up once"},
     "monitor": {"action": "append", "default": [], "choices": list(MONITORS), "help": "also keep this table"},
     "output": {"help": "a new folder for the result as Parquet, instead of showing its first rows"},

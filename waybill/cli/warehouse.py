@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from waybill.cli.arguments import present
+from waybill.functions.clock import utc_now
 from waybill.plans import warehouse_load, warehouse_upkeep
 from waybill.sources.fleet import open_fleet
 from waybill.sources.warehouse import Warehouse
@@ -41,4 +42,10 @@ def reconcile(spark: SparkSession, source: str, warehouse: str) -> None:
     present(warehouse_upkeep.reconcile(Warehouse(spark, warehouse), open_fleet(spark, source)))
 
 
-COMMANDS = (load_warehouse, merge_changes, refresh_profiles, reconcile)
+def expired(spark: SparkSession, warehouse: str, *, keep_days: int) -> None:
+    """Print the folders that only the warehouse's older states need. Nothing is deleted."""
+    for folder in Warehouse(spark, warehouse).unused_folders(utc_now() - timedelta(days=keep_days)):
+        print(folder)
+
+
+COMMANDS = (load_warehouse, merge_changes, refresh_profiles, reconcile, expired)

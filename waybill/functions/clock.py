@@ -74,6 +74,7 @@ def date_key(day: Column | str) -> Column:
 
 
 def date_of_key(key: Column | str) -> Column:
+    """The date that a ``date_key`` stands for."""
     key = as_column(key)
     return F.make_date(F.floor(key / 10000), F.floor(key / 100) % 100, key % 100)
 

@@ -10,6 +10,7 @@ _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z
 
 
 def full_name() -> Column:
+    """A driver's first and last name as they were entered, with one space between them."""
     return F.expr("concat(first_name, ' ', last_name) AS full_name")
 
 

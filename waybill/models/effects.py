@@ -30,6 +30,7 @@ _MAX_RESIDUAL = 0.4
 
 
 def clip(value: Column, limit: float) -> Column:
+    """The value, kept within ``limit`` of 0 so that a faulty reading cannot sway a mean."""
     return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
 
 

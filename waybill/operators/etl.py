@@ -64,10 +64,12 @@ def last_hours(deliveries: DataFrame, hours: int = 24) -> DataFrame:
 
 
 def completed(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that were made and have a schedule, which gives a fact its date."""
     return deliveries.where("delivery_status = 'delivered' AND scheduled_datetime IS NOT NULL")
 
 
 def plausible_weight(terms: Terms = STANDARD_TERMS) -> Column:
+    """Whether a package's weight can be believed; null if it was not weighed."""
     return F.expr(f"package_weight_kg > 0 AND package_weight_kg < {terms.max_weight_kg}")
 
 

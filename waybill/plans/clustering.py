@@ -28,7 +28,7 @@ def write_bucketed(source: Fleet, catalog: Catalog, folder: str, buckets: int) -
 
     Reports then group deliveries by trip and join them to the trips without a shuffle. One task reads
     each bucket, so choose enough of them, and prefer a store if single trips hold much of the table.
-    Tables that the catalog already has are left alone.
+    Tables that the catalog already has are left alone. Only a catalog with a metastore outlasts the session.
     """
     catalog.spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {folder}", name=catalog.database, folder=folder

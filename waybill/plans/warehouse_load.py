@@ -212,4 +212,5 @@ def latest_schedule(source: Fleet, as_of: date) -> Column:
 
 
 def scheduled_within(latest: Column, hours: int) -> Column:
+    """The window of a load: scheduled at most ``hours`` before ``latest``."""
     return F.col("scheduled_datetime") >= latest - clock.minutes(60 * hours)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written, in UTC."""
+    system, location = _locate(spark, path)
+    return datetime(1970, 1, 1) + timedelta(milliseconds=system.getFileStatus(location).getModificationTime())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     system, location = _locate(spark, folder)

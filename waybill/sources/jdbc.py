@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.sources.schemas import SPECS, TableSpec
@@ -48,17 +50,32 @@ class Database:
         spec = SPECS[name]
         return spec.with_defaults(self.read_query(f"SELECT * FROM {name}", f'"{spec.key}"'))
 
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows, such as one that makes an index."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
+
     def create_table(self, spec: TableSpec) -> None:
-        """Create a table with its declared types and text lengths, unless it exists."""
+        """Create a table with its declared types, text lengths and a unique key, unless it exists."""
         lengths = ", ".join(f"{text.name} VARCHAR({text.max_length})" for text in spec.fields if text.max_length)
         options = {**self._options(), "createTableColumnTypes": lengths} if lengths else self._options()
-        no_rows(self.spark, spec.schema).write.jdbc(self.url, spec.name, "append", options)
+        try:
+            no_rows(self.spark, spec.schema).write.jdbc(self.url, spec.name, properties=options)
+        except AnalysisException as refusal:
+            # Spark gives this error no stable condition name.
+            if "already exists" not in str(refusal):
+                raise
+        else:
+            self.execute(f'CREATE UNIQUE INDEX {spec.name}_key ON {spec.name} ("{spec.key}")')
 
     def append_rows(self, table: str, rows: DataFrame) -> None:
         """Insert in bulk, creating the table if need be.
 
-        Each task is one transaction. A task that is lost just after its commit is run again, so the
-        table needs a primary key if a repeated row must be impossible.
+        Each task is one transaction. A task that is lost just after its commit is run again; with a
+        unique key, as from ``create_table``, that fails the job instead of repeating rows.
         """
         options = {**self._options(), "batchsize": "10000", "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, "append", options)

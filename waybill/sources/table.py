@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +64,12 @@ class Layout:
 
 @dataclass(frozen=True)
 class Write:
-    """A finished write, with its data folders by period."""
+    """A finished write, with the ``marker`` file that says so and its data folders by period."""
 
     version: int
     kind: str
     batch: str
+    marker: str
     folders: dict[str, str]
 
 
@@ -94,14 +96,17 @@ class Table:
         names = self._write_names()
         for name in names:
             folder = f"{self.path}/{name}"
-            if name not in self._finished and files.exists(self.spark, f"{folder}/_SUCCESS"):
+            if name not in self._finished and files.exists(self.spark, marker := f"{folder}/_SUCCESS"):
                 version, kind, batch = _WRITE_FOLDER.fullmatch(name).groups()
-                self._finished[name] = Write(int(version), kind, batch, self._data_folders(folder))
+                self._finished[name] = Write(int(version), kind, batch, marker, self._data_folders(folder))
         return [self._finished[name] for name in names if name in self._finished]
 
-    def version(self) -> int:
-        """The number of the last finished write; 0 before the first."""
-        return max((write.version for write in self.writes()), default=0)
+    def version(self, at: datetime | None = None) -> int:
+        """The number of the last write that has finished, or had ``at`` a time in UTC; 0 before the first."""
+        for write in reversed(self.writes()):
+            if at is None or files.modified_at(self.spark, write.marker) <= at:
+                return write.version
+        return 0
 
     def has(self, batch: str) -> bool:
         return bool(batch) and any(write.batch == batch for write in self.writes())

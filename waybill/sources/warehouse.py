@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,6 +117,15 @@ class Warehouse:
         latest = max((loaded for loaded in loads if loaded <= batch_id), default=None)
         return self.facts.read(version=loads.get(latest, 0)).drop("period")
 
+    def at(self, time: datetime) -> dict[str, DataFrame]:
+        """Every table as it stood at a time in UTC, so that a past report gets its past dimensions too."""
+        tables = {name: self.table(name) for name in SCHEMAS}
+        return {name: table.read(version=table.version(time)).drop("period") for name, table in tables.items()}
+
+    def unused_folders(self, since: datetime) -> list[str]:
+        """The data folders that no state from a time in UTC on needs, for a retention rule to drop."""
+        return [folder for table in map(self.table, SCHEMAS) for folder in table.unused_folders(table.version(since))]
+
     def driver_history(self) -> DataFrame:
         """Each driver's dated versions. ``valid_to`` is the first day on which one no longer holds."""
         return self["driver_versions"].where("valid_to IS NOT NULL").drop("change_id")
