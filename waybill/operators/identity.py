@@ -13,7 +13,7 @@ from waybill.operators.relational import lookup, union_all
 from waybill.session import stage
 
 MAX_EDITS = 2
-SEGMENTS = 6
+SEGMENTS = 4
 CROWDED_BUCKET = 128
 
 # How two edits can change a text's length: the first edit's share, and the sum. Of two texts the
