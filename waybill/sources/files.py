@@ -64,18 +64,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, document: Mapping[str, Any]) -> None:
-    """Save a new one-line JSON document. It appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save a new small file. It appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(document, default=str, ensure_ascii=False).encode() + b"\n")
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def write_json(spark: SparkSession, path: str, document: Mapping[str, Any]) -> None:
+    """Save a new one-line JSON document."""
+    write_bytes(spark, path, json.dumps(document, default=str, ensure_ascii=False).encode() + b"\n")
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a small JSON document."""
     system, location = _locate(spark, path)
