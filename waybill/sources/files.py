@@ -43,6 +43,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, as a library other than Spark needs it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder unless it exists, and return its qualified path."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return qualified(spark, folder)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new random name, which is dropped when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
