@@ -47,6 +47,20 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def equal_runs(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of rows that are equal in all columns."""
+    is_bound = np.ones(len(columns[0]) + 1, bool)
+    is_bound[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(is_bound)
+
+
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and how often each occurs."""
+    values = np.sort(values)
+    bounds = equal_runs(values)
+    return values[bounds[:-1]], np.diff(bounds)
+
+
 def even_runs(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut items into the longest runs that cost at most ``budget``. A dearer item is a run by itself."""
     bounds = bounds_of(costs)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.session import stage
 
 BROADCAST_ROWS = 1_000_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
@@ -34,3 +36,14 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """
     keys = stage(keys)
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, for steps that store what they compute."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

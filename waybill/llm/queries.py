@@ -5,12 +5,25 @@ Each applies one operator to a whole table and returns a compact result that is
 
 from __future__ import annotations
 
+import os
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm import decontamination, mixing, sharding, top_k
+from waybill.llm import (
+    decontamination,
+    jaccard_join,
+    katz,
+    katz_scoring,
+    language_id,
+    mixing,
+    quality,
+    sharding,
+    token_files,
+    top_k,
+)
+from waybill.session import scratch_folder
 
 SHARDS = 16
 MIX = mixing.Recipe(
@@ -27,6 +40,13 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that never sees a fifth of them."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, 5))
+    model = language_id.fit(documents.where("NOT held_out"))
+    return language_id.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a benchmark item, and a digest of those items' ids."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -56,6 +76,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels without the fifth that is held out for measuring."""
+    return read_table(spark, data_dir, "labels").where(~_in_fold(0, 5))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by a classifier that never sees a fifth of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = quality.score(documents, quality.fit(documents, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
+    return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth embedding, on components in 64ths."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -63,6 +96,36 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 85% Jaccard similarity of four-word shingles."""
+    groups = jaccard_join.near_copy_groups(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a Katz model that never sees a seventh of them."""
+    documents = read_table(spark, data_dir, "documents")
+    model = katz.fit(documents.where(~_in_fold(2, 7)), scratch_folder(spark, "katz"))
+    return katz_scoring.score(documents, model).select(
+        "doc_id",
+        _in_fold(2, 7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place, length and checksum."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = scratch_folder(spark, "tokens")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer_file, end_id=0)
+    stored = token_files.read_tokens(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     decided = mixing.apportion(read_table(spark, data_dir, "documents"), MIX)
