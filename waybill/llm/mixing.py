@@ -154,7 +154,7 @@ def apportion(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row, with its columns unchanged, as many times as ``apportion`` takes it."""
-    rest = F.struct(*(documents[f"`{name}`"] for name in documents.columns if name != "text"))
-    taken = apportion(documents.select("doc_id", "source", "text", rest.alias("rest")), recipe)
+    rest = F.struct("*").dropFields("text").alias("rest")
+    taken = apportion(documents.select("doc_id", "source", "text", rest), recipe)
     copies = taken.select("text", "rest", F.explode("mix_shards"))
     return copies.select(*("text" if name == "text" else F.col("rest")[name].alias(name) for name in documents.columns))
