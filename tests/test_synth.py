@@ -122,13 +122,12 @@ def test_stops_are_evenly_spaced_also_on_open_and_reversed_trips():
     assert {row[-3:] for row in made if row.trip_id == 2} == {(None, "pending", False)}
 
 
-def test_services_are_spread_over_the_time_in_use_and_can_be_limited():
+def test_services_are_spread_over_the_time_in_use():
     busy = [trip(0, 10.5 * 24 * 60), *[trip(0, None)] * 40]
     trips = table("trips", *busy, trip(0, -1, vehicle_id=2), trip(0, None, vehicle_id=3))
     vehicles = table("vehicles", {}, {}, {})
     expected = [(1, 1, date(2024, 9, 2)), (2, 1, date(2024, 9, 5)), (3, 2, date(2024, 8, 29))]
     assert [row[:3] for row in rows(synth.synth_maintenance(vehicles, trips))] == expected
-    assert [row[:3] for row in rows(synth.synth_maintenance(vehicles, trips, limit=2))] == expected[:2]
 
 
 def test_the_services_of_a_very_busy_vehicle_are_made_by_several_tasks():

@@ -239,16 +239,13 @@ def allocate_weight(deliveries: DataFrame, trips: DataFrame, seed: int = DEFAULT
     )
 
 
-def _children(parents: DataFrame, index: str, key: str, first: str, stop: str, limit: int | None) -> DataFrame:
+def _children(parents: DataFrame, index: str, key: str, first: str, stop: str) -> DataFrame:
     """A row for each ``index`` from ``first`` to before ``stop``, whose ``key`` follows the ``earlier_children``."""
     indexed = parents.selectExpr("*", f"explode(sequence({first}, {stop} - 1)) AS {index}")
-    children = indexed.selectExpr("*", f"earlier_children + {index} + 1 AS {key}")
-    return children if limit is None else children.where(F.col(key) <= limit)
+    return indexed.selectExpr("*", f"earlier_children + {index} + 1 AS {key}")
 
 
-def synth_deliveries(
-    trips: DataFrame, routes: DataFrame, as_of: date, seed: int = DEFAULT_SEED, limit: int | None = None
-) -> DataFrame:
+def synth_deliveries(trips: DataFrame, routes: DataFrame, as_of: date, seed: int = DEFAULT_SEED) -> DataFrame:
     """Two to six evenly spaced deliveries for each trip with a route, numbered in trip order.
 
     Nine in ten land within half an hour of their schedule and the rest one to three hours late.
@@ -274,11 +271,11 @@ def synth_deliveries(
     return (
         sum_before(planned, [], ["trip_id"], "earlier_children", "children")
         .withColumns({"step": step, "trip_draws": trip_draws})
-        .transform(_children, "stop_index", "delivery_id", "0", "children", limit)
+        .transform(_children, "stop_index", "delivery_id", "0", "children")
         .withColumn("scheduled_datetime", clock.add_seconds("departure_datetime", F.expr("(stop_index + 0.5D) * step")))
         .withColumns(
             {
-                "tracking_number": _code(f"FL{as_of.year}", "delivery_id", digits=8),
+                "tracking_number": _code(f"PK{as_of.year}", "delivery_id", digits=8),
                 "customer_name": _person(draws),
                 "delivery_address": F.concat_ws(", ", _street(draws), "destination_city"),
                 "package_weight_kg": F.when(F.col("total_weight_kg") > 0, _allocated_kg(share)),
@@ -292,7 +289,7 @@ def synth_deliveries(
 
 
 def synth_maintenance(
-    vehicles: DataFrame, trips: DataFrame, seed: int = DEFAULT_SEED, limit: int | None = None, run_length: int = 4096
+    vehicles: DataFrame, trips: DataFrame, seed: int = DEFAULT_SEED, run_length: int = 4096
 ) -> DataFrame:
     """One service per twenty trips, at least one, spread evenly over each vehicle's time in use.
 
@@ -315,7 +312,7 @@ def synth_maintenance(
         sum_before(usage, [], ["vehicle_id"], "earlier_children", "children")
         .selectExpr("*", f"explode(sequence(0, children - 1, {run_length:d})) AS run")
         .repartition(trips.sparkSession.sparkContext.defaultParallelism, "vehicle_id", "run")
-        .transform(_children, "service_index", "maintenance_id", "run", f"least(run + {run_length:d}, children)", limit)
+        .transform(_children, "service_index", "maintenance_id", "run", f"least(run + {run_length:d}, children)")
         .withColumns(
             {
                 "maintenance_date": F.date_add(F.to_date("first_departure"), offset.cast("int")),

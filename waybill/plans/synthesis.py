@@ -15,14 +15,12 @@ from waybill.sources.fleet import Store
 
 @dataclass(frozen=True)
 class Sizes:
-    """Rows to make. Deliveries and services follow from the trips, and can be limited."""
+    """Rows to make. Deliveries and services follow from the trips."""
 
     vehicles: int = 200
     drivers: int = 400
     routes: int | None = None
     trips: int = 100_000
-    max_deliveries: int | None = None
-    max_maintenance: int | None = None
 
 
 def synth_fleet_dataset(store: Store, sizes: Sizes, as_of: date, seed: int = synth.DEFAULT_SEED) -> DataFrame:
@@ -35,10 +33,8 @@ def synth_fleet_dataset(store: Store, sizes: Sizes, as_of: date, seed: int = syn
         "trips": lambda: synth.synth_trips(
             store["vehicles"], store["drivers"], store["routes"], sizes.trips, as_of, seed
         ),
-        "deliveries": lambda: synth.synth_deliveries(
-            store["trips"], store["routes"], as_of, seed, sizes.max_deliveries
-        ),
-        "maintenance": lambda: synth.synth_maintenance(store["vehicles"], store["trips"], seed, sizes.max_maintenance),
+        "deliveries": lambda: synth.synth_deliveries(store["trips"], store["routes"], as_of, seed),
+        "maintenance": lambda: synth.synth_maintenance(store["vehicles"], store["trips"], seed),
     }
     for names in (("vehicles", "drivers", "routes"), ("trips",), ("deliveries", "maintenance")):
         in_parallel(spark, lambda name: store.table(name).load_if_empty(builders[name]), names)
