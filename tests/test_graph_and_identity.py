@@ -73,7 +73,7 @@ def test_a_link_takes_the_lower_median_of_its_whole_seconds():
 
 
 @pytest.mark.parametrize("crowded_bucket", [2, identity.CROWDED_BUCKET])
-def test_similar_texts_are_exactly_those_within_two_edits(crowded_bucket):
+def test_similar_texts_connect_exactly_those_within_two_edits(crowded_bucket):
     chance = random.Random(2)
     texts = {"".join(chance.choices("ab", k=chance.randrange(9))) for _ in range(70)}
     texts |= {f"tienda número {chance.randrange(300)} ltda." for _ in range(60)}
@@ -85,7 +85,16 @@ def test_similar_texts_are_exactly_those_within_two_edits(crowded_bucket):
         texts.add("".join(letters))
     expected = [pair for pair in combinations(sorted(texts), 2) if within_edits(*pair)]
     placed = frame("place int, text string", [(1, text) for text in texts] + [(2, "abc")])
-    assert rows(identity.similar_texts(placed, crowded_bucket)) == expected
+    found = rows(identity.similar_texts(placed, crowded_bucket))
+    assert set(found) <= set(expected) and components_of(texts, found) == components_of(texts, expected)
+
+
+def test_texts_that_all_match_get_a_few_links_each_and_keep_their_outside_partners():
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    texts = [*map("".join, product(letters, repeat=2)), "#z#9", "##q", "%%%%"]
+    found = rows(identity.similar_texts(frame("place int, text string", [(1, text) for text in texts])))
+    assert len(found) < 4 * len(texts)
+    assert components_of(texts, found) == {frozenset(texts[:-1]), frozenset(["%%%%"])}
 
 
 def test_names_group_by_form_anywhere_and_by_typos_only_at_one_address():

@@ -58,29 +58,56 @@ def _split_buckets(entries: DataFrame) -> DataFrame:
     )
 
 
+def _confirmed(entries: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:
+    # Spark's size estimates overlook the splitting, so left to itself it might broadcast the entries.
+    return (
+        lookup(entries, partners.hint("merge"), ["bucket", "place", *keys], "inner")
+        .where(f"text != other AND levenshtein(text, other, {MAX_EDITS}) >= 0")
+        .selectExpr("least(text, other) AS a", "greatest(text, other) AS b")
+    )
+
+
+def _links_to_stand_ins(entries: DataFrame) -> DataFrame:
+    """A few links for each entry of buckets whose anchors have at most two characters left, and so all match.
+
+    An entry that matches such an anchor keeps its ``first`` character, its ``second``, both or
+    neither. The least text among the anchors that agree in those stands in for them all.
+    """
+    stand_ins = (
+        entries.where(f"anchor AND length(rest) <= {MAX_EDITS}")
+        .withColumn("first", F.expr("explode(array('', substr(rest, 1, 1)))"))
+        .withColumn("second", F.expr("explode(array('', substr(rest, 2, 1)))"))
+        .groupBy("bucket", "place", "first", "second", F.length("rest"))
+        .agg(F.min("text").alias("other"))
+    )
+    kept = F.expr(f"explode(array_union(array(''), split(if(length(rest) > {MAX_EDITS}, rest, ''), '')))")
+    probes = entries.where(f"length(rest) <= {2 * MAX_EDITS}").withColumn("first", kept).withColumn("second", kept)
+    return _confirmed(probes, stand_ins, "first", "second")
+
+
 def similar_texts(texts: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
-    """All pairs (``a``, ``b``) of distinct rows of ``place`` and ``text`` that are at most two edits apart.
+    """Pairs (``a``, ``b``) at most two edits apart, enough to connect every such two ``text`` of a ``place``.
 
-    The result is exact, yet only texts that share a small bucket are compared. A place is the first
+    The groups are exact, yet only texts that share a small bucket are compared. A place is the first
     bucket. One with over ``crowded_bucket`` anchors is split, and split again, until it is small or
-    its anchors differ in just two positions and so are all real matches.
+    its anchors differ in just two positions. Those all match, and a few links each connect them.
     """
     entries = texts.selectExpr("place", "text", "xxhash64(place) AS bucket", "text AS rest", "true AS anchor")
     pairs = []
     while True:
-        anchors = entries.where("anchor")
-        sizes = anchors.where(f"length(rest) > {MAX_EDITS}").groupBy("bucket").count()
-        crowded = stage(sizes.where(F.col("count") > crowded_bucket).select("bucket"))
-        partners = anchors.join(crowded, "bucket", "left_anti").selectExpr("bucket", "place", "text AS other")
-        # Spark's size estimates overlook the splitting, so left to itself it might broadcast the entries.
-        pairs.append(
-            lookup(entries, partners.hint("merge"), ["bucket", "place"], "inner")
-            .where(f"text != other AND levenshtein(text, other, {MAX_EDITS}) >= 0")
-            .selectExpr("least(text, other) AS a", "greatest(text, other) AS b")
-        )
-        if crowded.isEmpty():
+        anchors = entries.where("anchor").withColumn("splits", F.length("rest") > MAX_EDITS)
+        crowded = stage(anchors.groupBy("bucket", "splits").count().where(F.col("count") > crowded_bucket))
+        partners = anchors.join(crowded, ["bucket", "splits"], "left_anti")
+        pairs.append(_confirmed(entries, partners.selectExpr("bucket", "place", "text AS other")))
+        inside = {
+            splits: stage(lookup(entries, crowded.where(F.col("splits") == splits), "bucket", "left_semi").distinct())
+            for splits in crowded.agg(F.collect_set("splits")).first()[0]
+        }
+        if False in inside:
+            pairs.append(_links_to_stand_ins(inside[False]))
+        if True not in inside:
             return union_all(pairs).distinct()
-        entries = _split_buckets(stage(lookup(entries, crowded, "bucket", "left_semi").distinct()))
+        entries = _split_buckets(inside[True])
 
 
 def customer_identity_groups(deliveries: DataFrame) -> DataFrame:
