@@ -84,6 +84,7 @@ def replayed(spark, tmp_path_factory) -> tuple[str, dict]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         # The ledgers and logs get this batch, but the running totals do not.
         patch.setattr(Table, "replace", crash)
+        patch.setattr(totals.RunningTotals, "add", crash)
         run(1)
     run(2)
     return data, run(3)

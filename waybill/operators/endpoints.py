@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import clock, geo
 from waybill.functions.numeric import round_even
-from waybill.operators.relational import compute_once, lookup, union_all
+from waybill.operators.relational import compute_once, lookup, matching, union_all
 
 DEFAULT_SPEED_KMH = 60
 DEVIATION_THRESHOLD_KM = 5
@@ -34,6 +34,8 @@ ERROR_MESSAGES = {
     "eta": {400: "Faltan parámetros requeridos"},
     "deviation": {400: "Faltan parámetros requeridos", 404: "Ruta no encontrada"},
 }
+# The fields of the request that a rejection repeats.
+ECHOED_FIELDS = {("verify", 404): ("delivery_id",)}
 
 
 def _status_code(endpoint: str, found: str = "true") -> str:
@@ -41,6 +43,15 @@ def _status_code(endpoint: str, found: str = "true") -> str:
     return f"CASE WHEN {missing} THEN 400 WHEN {found} THEN 200 ELSE 404 END"
 
 
+def _with_state(requests: DataFrame, state: DataFrame) -> DataFrame:
+    """Add the state of each request's delivery. A batch joins only its ids, to only their rows of the state."""
+    if requests.isStreaming:
+        return lookup(requests, state, "delivery_id")
+    asking = requests.where("delivery_id IS NOT NULL")
+    answered = lookup(asking, matching(state, asking, "delivery_id"), "delivery_id")
+    return union_all([answered, requests.where("delivery_id IS NULL")])
+
+
 def _look_up_delivery(requests: DataFrame, delivery_state: DataFrame) -> DataFrame:
     state = delivery_state.selectExpr(
         "delivery_id",
@@ -49,7 +60,7 @@ def _look_up_delivery(requests: DataFrame, delivery_state: DataFrame) -> DataFra
         "status",
         "coalesce(delivered_datetime, '') AS delivered_datetime",
     )
-    answered = lookup(requests.drop("tracking_number"), state, "delivery_id")
+    answered = _with_state(requests.drop("tracking_number"), state)
     return answered.withColumn("status_code", F.expr(_status_code("verify", "is_completed IS NOT NULL")))
 
 
@@ -124,6 +135,12 @@ def vehicle_tracking(requests: DataFrame) -> DataFrame:
     return estimate_eta(requests).where("status_code = 200").withColumnRenamed("received_at", "tracked_at")
 
 
+def _with_route(requests: DataFrame, geometry: DataFrame) -> DataFrame:
+    routes = geometry.select("route_id", geo.usable_points("waypoints").alias("waypoints"), F.expr("true AS _known"))
+    checks = lookup(requests.where("endpoint = 'deviation'"), routes, "route_id")
+    return checks.withColumn("status_code", F.expr(_status_code("deviation", "_known"))).drop("_known")
+
+
 def route_deviation(
     requests: DataFrame, geometry: DataFrame, threshold_km: int = DEVIATION_THRESHOLD_KM
 ) -> DataFrame:
@@ -132,11 +149,9 @@ def route_deviation(
     A route without usable waypoints has none nearby, so it counts as deviated by an unknown
     distance. The rows also carry the usable ``waypoints``.
     """
-    routes = geometry.select("route_id", geo.usable_points("waypoints").alias("waypoints"), F.expr("true AS _known"))
     nearest = geo.nearest_point_km(geo.point(), "waypoints")
     return (
-        lookup(requests.where("endpoint = 'deviation'"), routes, "route_id")
-        .withColumn("status_code", F.expr(_status_code("deviation", "_known")))
+        _with_route(requests, geometry)
         .transform(compute_once, "_km", F.when(F.expr("status_code = 200"), nearest))
         .withColumns(
             {
@@ -146,7 +161,7 @@ def route_deviation(
             }
         )
         .withColumn("alert_sent", F.col("is_deviated"))
-        .drop("_known", "_km")
+        .drop("_km")
     )
 
 
@@ -159,7 +174,8 @@ def deviation_alerts(requests: DataFrame, geometry: DataFrame) -> DataFrame:
 def response_bodies(requests: DataFrame, delivery_state: DataFrame, geometry: DataFrame) -> DataFrame:
     """Each routed request's answer as the app receives it: a status code and a JSON ``body``.
 
-    The body holds the endpoint's ``ANSWER_FIELDS``, nulls included, or else an ``error``.
+    The body holds the endpoint's ``ANSWER_FIELDS``, nulls included, or else an ``error`` and the
+    ``ECHOED_FIELDS``.
     """
     answers = {
         "verify": verify_delivery(requests, delivery_state),
@@ -171,7 +187,8 @@ def response_bodies(requests: DataFrame, delivery_state: DataFrame, geometry: Da
         answer = F.to_json(F.struct(*ANSWER_FIELDS[endpoint]), {"ignoreNullFields": "false"})
         body = F.when(F.col("status_code") == 200, answer)
         for code, message in ERROR_MESSAGES[endpoint].items():
-            body = body.when(F.col("status_code") == code, F.to_json(F.struct(F.lit(message).alias("error"))))
+            rejection = F.struct(F.lit(message).alias("error"), *ECHOED_FIELDS.get((endpoint, code), ()))
+            body = body.when(F.col("status_code") == code, F.to_json(rejection))
         return answers[endpoint].select("request_id", "endpoint", "status_code", body.alias("body"))
 
     return union_all(map(encode, answers))
@@ -183,12 +200,7 @@ def unrouted(requests: DataFrame) -> DataFrame:
 
 
 def status_codes(requests: DataFrame, delivery_state: DataFrame, geometry: DataFrame) -> DataFrame:
-    """Only the ``status_code`` of all three endpoints, which takes one pass over the requests."""
-    found = {"verify": "_has_delivery", "eta": "true", "deviation": "_has_route"}
-    cases = " ".join(f"WHEN '{endpoint}' THEN {_status_code(endpoint, flag)}" for endpoint, flag in found.items())
-    return (
-        requests.where(F.col("endpoint").isin(*REQUIRED_FIELDS))
-        .transform(lookup, geometry.selectExpr("route_id", "true AS _has_route"), "route_id")
-        .transform(lookup, delivery_state.selectExpr("delivery_id", "true AS _has_delivery"), "delivery_id")
-        .selectExpr(*requests.columns, f"CASE endpoint {cases} END AS status_code")
-    )
+    """Only the ``status_code`` of all three endpoints. Each lookup sees just the requests of its own."""
+    answers = (verify_delivery(requests, delivery_state), estimate_eta(requests), _with_route(requests, geometry))
+    kept = [name for name in requests.columns if name not in ("tracking_number", "current_speed_kmh")]
+    return union_all(answer.select(*kept, "status_code") for answer in answers)

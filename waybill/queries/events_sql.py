@@ -106,7 +106,10 @@ RESPONSE_BODIES = f"""{WITH_ANSWERS}, bodies(request_id, answer, message) AS (
         if(status_code = 400, 'Faltan parámetros requeridos', 'Ruta no encontrada')
     FROM checks
 )
-SELECT request_id, endpoint, status_code, if(status_code = 200, answer, json_object('error', message))::VARCHAR AS body
+SELECT request_id, endpoint, status_code,
+    CASE WHEN status_code = 200 THEN answer
+        WHEN status_code = 404 AND endpoint = 'verify' THEN json_object('error', message, 'delivery_id', delivery_id)
+        ELSE json_object('error', message) END::VARCHAR AS body
 FROM requests JOIN responses USING (request_id) JOIN bodies USING (request_id)
 """
 

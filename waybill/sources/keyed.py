@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,9 @@ class KeyedTable:
             winners = offered.alias("new").join(rivals.alias("old"), F.expr(" AND ".join(beaten)), "left_anti")
             self.log.append(winners, batch)
 
+    def listed_once(self) -> AbstractContextManager[None]:
+        return self.log.listed_once()
+
     def compact(self, max_folders: int = 1) -> None:
         self.log.compact(max_folders, self._current)
 

@@ -12,7 +12,8 @@ already stored is skipped, which makes reruns harmless. A table has one writer a
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
@@ -86,11 +87,21 @@ class Table:
         self.layout = layout
         self._types = _column_types(schema)
         self._finished: dict[str, Write] = {}
+        self._listing: list[str] | None = None
 
     @property
     def columns(self) -> list[str]:
         return list(self._types)
 
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """List the folder a single time for a block in which this object is the table's one writer."""
+        self._listing = self._write_names()
+        try:
+            yield
+        finally:
+            self._listing = None
+
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
         names = self._write_names()
@@ -166,13 +177,18 @@ class Table:
         if self.has(batch):
             return
         last = max((int(_WRITE_FOLDER.fullmatch(name)[1]) for name in self._write_names()), default=0)
-        self._save(self.conform(rows), f"{self.path}/write={last + 1:08d}-{kind}-{batch}")
+        name = f"write={last + 1:08d}-{kind}-{batch}"
+        if self._listing is not None:
+            self._listing.append(name)
+        self._save(self.conform(rows), f"{self.path}/{name}")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         writer = self.layout.arrange(rows).write.partitionBy("period") if self.layout else rows.write
         writer.options(**self.file_options, **_MARK_SUCCESS).save(folder, self.file_format)
 
     def _write_names(self) -> list[str]:
+        if self._listing is not None:
+            return self._listing
         return [name for name in files.list_names(self.spark, self.path) if _WRITE_FOLDER.fullmatch(name)]
 
     def _data_folders(self, folder: str) -> dict[str, str]:

@@ -10,6 +10,7 @@ that batch skips it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,14 +95,17 @@ def start(
     micro-batches; more often makes reads quicker and rewrites more.
     """
     spark = feed.stream.sparkSession
+    tables = [table for output in outputs for table in output.tables]
 
     def process(arrived: DataFrame, number: int) -> None:
         # Batch numbers begin anew with new progress, so the name also holds the id saved there.
         batch = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}"
-        _update(outputs, feed.prepare(arrived), batch)
-        if (number + 1) % compact_every == 0:
-            tables = [table for output in outputs for table in output.tables]
-            in_parallel(spark, lambda table: table.compact(max(compact_every // 2, 1)), tables)
+        with ExitStack() as listings:
+            for table in tables:
+                listings.enter_context(table.listed_once())
+            _update(outputs, feed.prepare(arrived), batch)
+            if (number + 1) % compact_every == 0:
+                in_parallel(spark, lambda table: table.compact(max(compact_every // 2, 1)), tables)
 
     writer = feed.stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_folder)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

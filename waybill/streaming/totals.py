@@ -1,4 +1,4 @@
-"""Running aggregates: each micro-batch is aggregated alone and then merged into a small stored table.
+"""Running aggregates: each micro-batch is aggregated alone and appended to a stored table.
 
 Counts must not see a request twice, so those of requests go through a ledger first, and only what
 the ledger newly stored is counted.
@@ -22,20 +22,40 @@ MAX_ERROR_PERCENT = 5
 MAX_DURATION_MS = 3000
 
 
-def _merge(table: Table, rows: DataFrame, batch: str, **aggregates: Callable[[str], Column]) -> None:
-    """Aggregate stored and new rows together, grouped by the columns that no aggregate is given for."""
-    keys = [name for name in table.columns if name not in aggregates]
-    merged = table.read().unionByName(table.conform(rows)).groupBy(*keys)
-    table.replace(merged.agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items())), batch)
+class RunningTotals(Table):
+    """Partial aggregates, grouped by the columns that no aggregate is given for.
+
+    A micro-batch appends only the groups that it touched. Reading folds them, and so does compaction for good.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, **aggregates: Callable[[str], Column]):
+        super().__init__(spark, path, schema)
+        self._aggregates = aggregates
+
+    def add(self, rows: DataFrame, batch: str) -> None:
+        self.append(self._fold(self.conform(rows)), batch)
+
+    def totals(self) -> DataFrame:
+        return self.conform(self._fold(self.read()))
+
+    def compact(self, max_folders: int = 1, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        super().compact(max_folders, lambda rows: tidy(self._fold(rows)))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*(name for name in self.columns if name not in self._aggregates))
+        return groups.agg(*(aggregate(name).alias(name) for name, aggregate in self._aggregates.items()))
 
 
 def endpoint_health(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
     """Requests, errors and the slowest answer per endpoint and hour, with an alarm on each of the two."""
     ledger = request_table(spark, f"{folder}/request_outcomes", "endpoint string, status_code int, duration_ms int")
-    hours = Table(
+    hours = RunningTotals(
         spark,
         f"{folder}/endpoint_health",
         "endpoint string, window_start timestamp_ntz, requests bigint, errors bigint, max_duration_ms int",
+        requests=F.sum,
+        errors=F.sum,
+        max_duration_ms=F.max,
     )
 
     def update(requests: DataFrame, batch: str) -> None:
@@ -47,10 +67,10 @@ def endpoint_health(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
             F.expr("int(status_code != 200) AS errors"),
             F.expr("duration_ms AS max_duration_ms"),
         )
-        _merge(hours, fresh, batch, requests=F.sum, errors=F.sum, max_duration_ms=F.max)
+        hours.add(fresh, batch)
 
     def read() -> DataFrame:
-        return hours.read().selectExpr(
+        return hours.totals().selectExpr(
             "endpoint",
             "window_start",
             "requests",
@@ -67,11 +87,13 @@ def endpoint_health(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
 def latest_positions(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
     """Each vehicle's last known position, which a late and older one never replaces."""
     ledger = request_table(spark, f"{folder}/positions", "vehicle_id string, lat double, lon double")
-    latest = Table(
+    latest = RunningTotals(
         spark,
         f"{folder}/latest_positions",
         """vehicle_id string, latest struct<last_seen_at:timestamp_ntz,request_id:bigint,lat:double,lon:double>,
         positions bigint""",
+        latest=F.max,
+        positions=F.sum,
     )
 
     def update(requests: DataFrame, batch: str) -> None:
@@ -79,30 +101,31 @@ def latest_positions(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
         fresh = ledger.log.read_batch(batch).selectExpr(
             "vehicle_id", "struct(received_at, request_id, lat, lon) AS latest", "1 AS positions"
         )
-        _merge(latest, fresh, batch, latest=F.max, positions=F.sum)
+        latest.add(fresh, batch)
 
-    return Output(update, lambda: latest.read().select("vehicle_id", "latest.*", "positions"), [ledger, latest])
+    return Output(update, lambda: latest.totals().select("vehicle_id", "latest.*", "positions"), [ledger, latest])
 
 
 def city_daily_totals(spark: SparkSession, folder: str, fleet: Fleet) -> Output:
     """Totals per destination and day from a stream of deliveries, each of which arrives once."""
-    totals = Table(
+    days = RunningTotals(
         spark,
         f"{folder}/city_daily_totals",
         """destination_city string, full_date date, deliveries bigint, on_time_deliveries bigint,
         total_weight_kg decimal(20,2), total_revenue decimal(20,2)""",
+        **dict.fromkeys(["deliveries", "on_time_deliveries", "total_weight_kg", "total_revenue"], F.sum),
     )
-    keys = ["destination_city", "full_date"]
 
     def update(deliveries: DataFrame, batch: str) -> None:
         facts = etl.delivery_facts({"deliveries": deliveries, "trips": fleet["trips"], "routes": fleet["routes"]})
         fresh = facts.selectExpr(
-            *keys,
+            "destination_city",
+            "full_date",
             "1 AS deliveries",
             "int(is_on_time) AS on_time_deliveries",
             "package_weight_kg AS total_weight_kg",
             "revenue_per_delivery AS total_revenue",
         )
-        _merge(totals, fresh, batch, **{name: F.sum for name in totals.columns if name not in keys})
+        days.add(fresh, batch)
 
-    return Output(update, totals.read, [totals])
+    return Output(update, days.totals, [days])
