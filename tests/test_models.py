@@ -3,17 +3,19 @@
 import json
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import check_call, decoded, delivery, fleet, geometry, route, rows, trip
+from tests.builders import check_call, decoded, delivery, fleet, frame, geometry, route, rows, trip
 from tests.compare import assert_same_rows
+from waybill.functions import geo
 from waybill.models import demand, segments, trips, waypoints
 from waybill.operators import endpoints
+from waybill.operators.decoding import decode_requests
 from waybill.queries import predictions
 from waybill.sources.fleet import Export, Store
 
@@ -95,6 +97,43 @@ def test_the_forecast_keeps_up_with_or_beats_the_recent_mean(spark, request, siz
     assert math.sqrt(error / baseline_error) <= limit
 
 
+def test_the_trend_follows_a_straight_line_and_feels_even_the_oldest_week():
+    last_day = date(2024, 7, 31)
+
+    def forecast(early_surge: int) -> float:
+        days = [("Cali", last_day - timedelta(age), 9000 - age + early_surge * (age >= 385)) for age in range(392)]
+        history = frame("destination_city string, full_date date, deliveries bigint", days)
+        return demand.forecast_demand(history, last_day).agg(F.avg("forecast_deliveries")).first()[0]
+
+    assert forecast(0) == pytest.approx(9014.5, abs=0.5)
+    assert forecast(9000) < 9010
+
+
+def test_the_outlook_covers_all_open_work_and_foresees_slow_trips(spark, export):
+    source = Export(spark, export)
+    outlook = predictions.open_work_outlook(spark, export)
+    open_trips = source["trips"].where("status = 'in_progress'").selectExpr("'trip'", "trip_id", "trip_id")
+    pending = source["deliveries"].where("delivery_status = 'pending'").selectExpr("'delivery'", "delivery_id", "trip_id")
+    assert rows(outlook, "item", "item_id", "trip_id") == rows(open_trips.union(pending))
+
+    known = outlook.join(source["trips"].join(source["routes"], "route_id"), "trip_id", "left").selectExpr(
+        "*", "estimated_duration_hours AS planned", "bigint(arrival_datetime - departure_datetime) / 3600 AS hours"
+    )
+    rules = [
+        "every((predicted_hours > 0) <=> nullif(planned > 0, false))",
+        "every((predicted_liters > 0) <=> nullif(distance_km > 0, false))",
+        "every((late_probability BETWEEN 0 AND 1) <=> nullif(item = 'delivery' AND route_code IS NOT NULL, false))",
+        "count(DISTINCT trip_id, nvl(predicted_hours, 0), nvl(predicted_liters, 0)) = count(DISTINCT trip_id)",
+    ]
+    assert rows(known, *rules) == [(True,) * 4]
+    [(error, risk)] = rows(
+        known.where("hours > 0"),
+        "avg(abs(predicted_hours - hours)) / avg(abs(planned - hours))",
+        "avg(if(hours > 1.3 * planned, late_probability, NULL)) / avg(if(hours > 1.3 * planned, NULL, late_probability))",
+    )
+    assert error <= 0.7 and risk >= 1.2
+
+
 def test_the_forecast_covers_only_cities_with_a_history(folder):
     tables = fleet(
         routes=[route(), route("Pasto")],
@@ -148,12 +187,13 @@ def test_learned_waypoints_follow_a_winding_road_and_ignore_a_detour(spark, fold
 
     dense = [road(step / 30) for step in range(31)]
     store = Store(spark, folder)
-    store.append_rows("routes_waypoints", geometry({"sparse": [road(0), road(1)], "dense": dense, "unseen": None}))
+    known = {"sparse": [road(0), road(1)], "dense": dense, "unseen": None, "one spot": [road(0), road(0)]}
+    store.append_rows("routes_waypoints", geometry(known))
     seen = [*run(1, "sparse"), *run(2, "sparse"), *run(3, "sparse"), *run(4, "sparse", 0.3)]
-    seen += run(5, "new") + run(6, "dense")
+    seen += run(5, "new") + run(6, "dense") + run(10, "one spot", 0.3)
     learned = waypoints.upsert_learned_waypoints(decoded(*seen), store)
 
-    assert rows(learned, "route_id") == [("new",), ("sparse",)]
+    assert rows(learned, "route_id") == [("new",), ("one spot",), ("sparse",)]
     stored = dict(store["routes_waypoints"].collect())
     assert stored["dense"] == dense and stored["unseen"] is None
     assert (stored["sparse"][0], stored["sparse"][-1]) == (road(0), road(1))
@@ -164,3 +204,21 @@ def test_learned_waypoints_follow_a_winding_road_and_ignore_a_detour(spark, fold
 
     assert alarms(run(7, "sparse") + run(8, "new")) == 0
     assert alarms(run(9, "sparse", 0.3)) == 9
+
+    assert waypoints.upsert_learned_waypoints(decoded(*seen), store).isEmpty()
+    assert dict(store["routes_waypoints"].collect()) == stored
+
+
+def test_hidden_roads_are_learned_back_without_their_detours(spark, large_export):
+    source = Export(spark, large_export)
+    roads = source["routes_waypoints"].select("route_id", geo.usable_points("waypoints").alias("road"))
+    roads = roads.where((F.size("road") > 1) & (geo.widest_gap_km("road") <= waypoints.MAX_GAP_KM))
+    requests = decode_requests(source["app_requests"])
+    learned = waypoints.learn_waypoints(requests, geometry({}))
+
+    points = learned.join(roads, "route_id").select("road", F.inline("waypoints"))
+    [off_road] = points.agg(F.avg((geo.nearest_point_km(geo.point(), "road") > 5).cast("int"))).first()
+    on_road = requests.join(roads, "route_id").where(geo.nearest_point_km(geo.point(), "road") <= 5)
+    is_covered = F.ifnull(geo.nearest_point_km(geo.point(), "waypoints") <= 5, F.lit(False))
+    [covered] = on_road.join(learned, "route_id", "left").agg(F.avg(is_covered.cast("int"))).first()
+    assert off_road < 0.01 and covered > 0.85

@@ -84,9 +84,9 @@ def predict(spark: SparkSession, source: str, models: str, target: str) -> None:
 
 
 def forecast(spark: SparkSession, source: str, *, as_of: date, output: str | None) -> None:
-    """Forecast each city's deliveries for four weeks from today, by the year before."""
+    """Forecast each city's deliveries for four weeks from today, by all history."""
     yesterday = as_of - timedelta(days=1)
-    history = demand.daily_demand(open_fleet(spark, source), as_of - timedelta(weeks=52), yesterday)
+    history = demand.daily_demand(open_fleet(spark, source), date.min, yesterday)
     present(demand.forecast_demand(checkpoint(history), yesterday), output)
 
 

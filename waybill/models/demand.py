@@ -1,14 +1,15 @@
 """A forecast of each city's daily deliveries.
 
 A single city's days are too noisy to show a trend, so the network's total is forecast and then
-shared out. The total is a weekday pattern times a straight line through the recent weeks.
+shared out. The total is a weekday pattern times a straight line through the whole history, in which
+a day weighs less the older it is.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import clock
@@ -32,30 +33,41 @@ def daily_demand(fleet: Fleet, first_day: date, last_day: date) -> DataFrame:
     )
 
 
-def forecast_demand(history: DataFrame, last_day: date, days_ahead: int = 28, trend_weeks: int = 26) -> DataFrame:
+def _trend(days: DataFrame, weekday_factor: Column, half_life_days: float) -> tuple[float, float]:
+    """Level and slope, at the last day, of the weighted least-squares line through ``deliveries`` by ``age``."""
+    decay = F.pow(0.5, F.col("age") / half_life_days)
+    weight, weighed, day = decay * weekday_factor, decay * F.col("deliveries"), -F.col("age")
+    sums = days.agg(*map(F.sum, (weight, weight * day, weight * day * day, weighed, weighed * day))).first()
+    if not sums[0]:
+        return 0.0, 0.0
+    _, mean_day, mean_square, mean, mean_product = (value / sums[0] for value in sums)
+    variance = mean_square - mean_day**2
+    slope = (mean_product - mean * mean_day) / variance if variance > 1e-9 else 0.0
+    return mean - slope * mean_day, slope
+
+
+def forecast_demand(history: DataFrame, last_day: date, days_ahead: int = 28, half_life_days: float = 42) -> DataFrame:
     """For each city of a ``daily_demand`` and each day after ``last_day``, a forecast and a baseline.
 
-    The baseline is the mean of the last four weeks. The trend runs through whole weeks, in which the
-    weekday pattern cancels out.
+    The baseline is the mean of the last four weeks. In the trend, a day's weight halves with every
+    ``half_life_days`` of age.
     """
     aged = history.selectExpr("*", f"datediff(DATE '{last_day}', full_date) AS age")
     network = aged.selectExpr(
         "coalesce(sum(deliveries), 1) AS total",
-        f"coalesce(least(greatest((max(age) + 1) div 7, 1), {trend_weeks:d}), 1) AS weeks",
+        "coalesce(max(age), 0) AS oldest",
         *(f"coalesce(sum(deliveries) FILTER (WHERE weekday(full_date) = {day}), 0)" for day in range(7)),
     )
-    total, weeks, *by_weekday = network.first()
-    silent_weeks = history.sparkSession.range(weeks).selectExpr("id AS week", "0L AS deliveries")
-    weekly = aged.selectExpr("age div 7 AS week", "deliveries").where(f"week < {weeks}").union(silent_weeks)
-    level, slope = (
-        weekly.groupBy("week")
-        .agg(F.expr("sum(deliveries) / 7 AS daily"), F.expr("-3 - 7 * week AS middle_day"))
-        .selectExpr(
-            "coalesce(regr_intercept(daily, middle_day), avg(daily))", "coalesce(regr_slope(daily, middle_day), 0)"
-        )
-        .first()
-    )
+    total, oldest, *by_weekday = network.first()
     weekday_factor = F.get(F.lit([7 * count / total for count in by_weekday]), F.weekday("full_date"))
+    silent_days = history.sparkSession.range(oldest + 1).selectExpr("int(id) AS age", "0L AS deliveries")
+    days = (
+        aged.select("age", "deliveries")
+        .union(silent_days)
+        .groupBy("age")
+        .agg(F.expr("sum(deliveries) AS deliveries"), F.expr(f"date_sub(DATE '{last_day}', age) AS full_date"))
+    )
+    level, slope = _trend(days, weekday_factor, half_life_days)
     network_forecast = F.greatest(F.col("ahead") * slope + level, F.lit(0.0)) * weekday_factor
     return (
         aged.groupBy("destination_city")

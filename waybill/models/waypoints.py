@@ -6,7 +6,7 @@ gaps between them, raises alarms for vehicles that are on the road.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import clock, geo
@@ -18,11 +18,19 @@ from waybill.sources.fleet import Store
 # Halfway between waypoints that are farther apart than this, a vehicle on the road counts as deviated.
 MAX_GAP_KM = 2 * DEVIATION_THRESHOLD_KM
 _AXES = ("lat", "lon")
+# A cell that this many vehicles passed through is road, whatever lies around it.
+_CERTAIN_VEHICLES = 5
+# Any other needs neighbours within so many stretches that lie this close to a straight line with it, and
+# this many passes of vehicles within twice that distance, which is more than a lone detour yields.
+_NEIGHBOUR_STRETCHES = 4
+_MAX_OFFSET_KM, _MAX_SCATTER_KM = 2, 1.75
+_LEAST_PASSES = 9
 
 
 def _reported_positions(requests: DataFrame, geometry: DataFrame) -> DataFrame:
-    """Believable positions on the routes whose stored geometry is missing or too sparse."""
-    dense = geometry.where(geo.widest_gap_km(geo.usable_points("waypoints")) <= MAX_GAP_KM).select("route_id")
+    """Believable positions on the routes whose stored geometry is missing, a single spot or too sparse."""
+    gaps = geometry.select("route_id", geo.widest_gap_km(geo.usable_points("waypoints")).alias("gap"))
+    dense = gaps.where(f"gap > 0 AND gap <= {MAX_GAP_KM}").select("route_id")
     reported = (
         requests.where("endpoint = 'deviation' AND vehicle_id IS NOT NULL AND route_id IS NOT NULL")
         .where("abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0)")
@@ -49,19 +57,39 @@ def _headings(positions: DataFrame) -> DataFrame:
     )
 
 
+def _on_the_road(candidates: DataFrame) -> DataFrame:
+    """Add ``is_road``. A road bends slowly, while a detour leaves it and returns within a few stretches."""
+    nearby, around = (
+        Window.partitionBy("route_id").orderBy("stretch").rangeBetween(-reach, reach)
+        for reach in (_NEIGHBOUR_STRETCHES, 2 * _NEIGHBOUR_STRETCHES)
+    )
+    along, aside = F.expr("lat * north + lon * east"), F.expr("lat * east - lon * north")
+    slope = F.zeroifnull(F.regr_slope(aside, along).over(nearby))
+    off_line = aside - F.avg(aside).over(nearby) - slope * (along - F.avg(along).over(nearby))
+    scatter = F.var_pop(aside).over(nearby) - slope**2 * F.var_pop(along).over(nearby)
+    agrees = (
+        (F.abs(off_line) <= _MAX_OFFSET_KM / geo.KM_PER_DEGREE)
+        & (scatter <= (_MAX_SCATTER_KM / geo.KM_PER_DEGREE) ** 2)
+        & (F.count("*").over(nearby) > _NEIGHBOUR_STRETCHES)
+        & (F.sum("vehicles").over(around) >= _LEAST_PASSES)
+    )
+    return candidates.withColumn("is_road", agrees | (F.col("vehicles") >= _CERTAIN_VEHICLES))
+
+
 def learn_waypoints(requests: DataFrame, geometry: DataFrame, spacing_km: float = 4) -> DataFrame:
-    """New ``waypoints``, in driving order, for each route that needs them and has moving vehicles.
+    """New ``waypoints``, in driving order, for each route that needs more and whose vehicles show some.
 
     A route is cut into stretches of ``spacing_km`` along its direction of travel, which assumes
-    that it does not double back. A stretch's waypoint is the mean position in the grid cell that the
-    most vehicles passed through, so one vehicle's detour loses against the road. Stored waypoints
-    are kept. The size of the earth bounds a route's list, however many positions there are.
+    that it does not double back. A stretch's candidate is the mean position in the grid cell that the
+    most vehicles passed through, and becomes a waypoint if it agrees with the stretches around it.
+    Stored waypoints are kept, and none is added within half a spacing of one. So a rerun adds
+    nothing, and a route's list stays bounded however many positions there are.
     """
     positions = checkpoint(_reported_positions(requests, geometry))
     headings = checkpoint(_headings(positions))
     progress = "lat * north + lon * east"
     scale = geo.KM_PER_DEGREE / spacing_km
-    learned = (
+    candidates = (
         lookup(positions, headings, "route_id", "inner")
         .groupBy(
             "route_id",
@@ -75,7 +103,15 @@ def learn_waypoints(requests: DataFrame, geometry: DataFrame, spacing_km: float
         )
         .groupBy("route_id", "stretch")
         .agg(F.expr("max(struct(vehicles, positions, lat, lon)) AS best"), F.expr("sum(positions) AS positions"))
-        .select("route_id", "best.lat", "best.lon", "positions")
+        .select("route_id", "stretch", "best.vehicles", "best.lat", "best.lon", "positions")
+    )
+    gap = geo.nearest_point_km(geo.point(), geo.usable_points("waypoints"))
+    learned = (
+        _on_the_road(candidates.join(headings, "route_id"))
+        .withColumn("positions", F.sum("positions").over(Window.partitionBy("route_id")))
+        .join(geometry, "route_id", "left")
+        .where(F.col("is_road") & F.ifnull(gap > spacing_km / 2, F.lit(True)))
+        .select("route_id", "lat", "lon", "positions")
     )
     stored = geometry.select("route_id", F.inline(geo.usable_points("waypoints")))
     return (
@@ -84,8 +120,9 @@ def learn_waypoints(requests: DataFrame, geometry: DataFrame, spacing_km: float
         .groupBy("route_id")
         .agg(
             F.expr(f"sort_array(collect_list(struct({progress}, struct(lat, lon) AS point))).point AS waypoints"),
-            F.expr("sum(positions) AS positions"),
+            F.expr("max(positions) AS positions"),
         )
+        .where("positions IS NOT NULL")
     )
 
 

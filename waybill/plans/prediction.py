@@ -12,13 +12,15 @@ from waybill.functions import clock
 from waybill.models import trips
 from waybill.models.effects import trips_with_features
 from waybill.models.records import recorded_error
-from waybill.session import in_parallel
+from waybill.operators.relational import lookup, matching
+from waybill.session import in_parallel, stage
 from waybill.sources.fleet import Fleet
 from waybill.sources.table import Table
 
 BACKTESTS = {"duration": trips.backtest_duration, "fuel": trips.backtest_fuel, "lateness": trips.backtest_lateness}
 TRIP_OUTLOOK = "trip_id bigint, predicted_hours double, expected_arrival timestamp_ntz, predicted_liters double"
-DELIVERY_OUTLOOK = "delivery_id bigint, trip_id bigint, scheduled_datetime timestamp_ntz, late_probability double"
+DELIVERY_OUTLOOK = """delivery_id bigint, trip_id bigint, scheduled_datetime timestamp_ntz, predicted_hours double,
+    predicted_liters double, late_probability double"""
 
 
 def train_models(spark: SparkSession, source: Fleet, folder: str, cutoff: date) -> dict[str, dict[str, Any]]:
@@ -27,29 +29,32 @@ def train_models(spark: SparkSession, source: Fleet, folder: str, cutoff: date)
     return {name: recorded_error(spark, f"{folder}/{name}") for name in BACKTESTS}
 
 
-def trip_outlook(source: Fleet, models: str) -> DataFrame:
-    """The hours, arrival and fuel to expect of each trip in progress; null where its route lacks the figure."""
-    under_way = "status = 'in_progress'"
-    hours = trips.predict_duration(trips.timed_trips(source).where(under_way), f"{models}/duration")
-    fuel = trips.predict_fuel(trips.measured_trips(source).where(under_way), f"{models}/fuel")
+def _forecast_trips(source: Fleet, models: str) -> DataFrame:
+    """The hours, arrival and fuel to expect of each trip with a route; null where that lacks the figure."""
+    hours = trips.predict_duration(trips.timed_trips(source), f"{models}/duration")
+    fuel = trips.predict_fuel(trips.measured_trips(source), f"{models}/fuel")
     arrival = clock.add_seconds("departure_datetime", F.rint(F.col("predicted_hours") * 3600))
     timed = hours.select("trip_id", "predicted_hours", arrival.alias("expected_arrival"))
     return timed.join(fuel.select("trip_id", "predicted_liters"), "trip_id", "full")
 
 
-def delivery_outlook(source: Fleet, models: str) -> DataFrame:
-    """How likely each pending delivery with a schedule, a trip and a route is to be late."""
-    pending = source["deliveries"].where("delivery_status = 'pending' AND scheduled_datetime IS NOT NULL")
-    scored = trips.predict_lateness(pending, trips_with_features(source), f"{models}/lateness")
-    return scored.select("delivery_id", "trip_id", "scheduled_datetime", "late_probability")
-
-
 def save_outlook(spark: SparkSession, source: Fleet, models: str, target: str) -> dict[str, Table]:
-    """Replace both outlooks in ``target`` with those of the models that ``train_models`` saved."""
+    """Score every trip in progress and every pending delivery with the models that ``train_models`` saved.
+
+    The results replace both outlooks in ``target``. Work without a trip and route gets null predictions.
+    """
+    under_way = source["trips"].where("status = 'in_progress'").select("trip_id")
+    pending = source["deliveries"].where("delivery_status = 'pending'")
+    pending = stage(pending.select("delivery_id", "trip_id", "scheduled_datetime"))
+    open_trips = stage(matching(source["trips"], stage(under_way.union(pending.select("trip_id"))), "trip_id"))
+    open_work = {"trips": open_trips, "routes": source["routes"], "vehicles": source["vehicles"]}
+    forecasts = stage(_forecast_trips(open_work, models))
+    risks = trips.predict_lateness(pending, trips_with_features(open_work), f"{models}/lateness")
+    risks = pending.join(risks.select("delivery_id", "late_probability"), "delivery_id", "left")
     tables = {
         "trips": Table(spark, f"{target}/trip_outlook", TRIP_OUTLOOK),
         "deliveries": Table(spark, f"{target}/delivery_outlook", DELIVERY_OUTLOOK),
     }
-    tables["trips"].replace(trip_outlook(source, models))
-    tables["deliveries"].replace(delivery_outlook(source, models))
+    tables["trips"].replace(under_way.join(forecasts, "trip_id", "left"))
+    tables["deliveries"].replace(lookup(risks, forecasts, "trip_id"))
     return tables

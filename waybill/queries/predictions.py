@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.models import demand, segments, trips, waypoints
 from waybill.operators.decoding import decode_requests
-from waybill.operators.relational import use_all_cores
+from waybill.operators.relational import union_all, use_all_cores
+from waybill.plans import prediction
 from waybill.queries.storage import new_store
 from waybill.session import scratch_folder
 from waybill.sources.fleet import Export, scan_tables
@@ -31,6 +32,19 @@ def fuel_use_model(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_F
     return trips.backtest_fuel(Export(spark, data_dir), cutoff, scratch_folder(spark, "model"))
 
 
+def open_work_outlook(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM) -> DataFrame:
+    """The hours, fuel and risk of lateness that the saved models expect of open trips and pending deliveries."""
+    export, folder = Export(spark, data_dir), scratch_folder(spark, "outlook")
+    prediction.train_models(spark, export, f"{folder}/models", cutoff)
+    stored = prediction.save_outlook(spark, export, f"{folder}/models", folder)
+    items = [
+        stored["trips"].read().selectExpr("*", "'trip' AS item", "trip_id AS item_id"),
+        stored["deliveries"].read().selectExpr("*", "'delivery' AS item", "delivery_id AS item_id"),
+    ]
+    predictions = ["predicted_hours", "predicted_liters", "late_probability"]
+    return union_all(items).select("item", "item_id", "trip_id", *predictions)
+
+
 def city_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2023, 7, 1), last_day: date = date(2024, 7, 31)
 ) -> DataFrame:
