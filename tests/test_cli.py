@@ -43,6 +43,8 @@ def test_a_clustered_store_is_swept_changed_and_restored(spark, small_export, fo
     for command in ("sync-status", "sweep", "retire"):
         assert main([command, store.folder]) == 0
     assert "|        200|" in capsys.readouterr().out
+    assert main(["close-out", store.folder, f"{folder}/warehouse", "--batch-id", "1"]) == 0
+    assert "closed 0 deliveries" in capsys.readouterr().out
     assert main(["restore", f"{folder}/snapshots", snapshot_id, f"{folder}/restored"]) == 0
     assert rows(Store(spark, f"{folder}/restored")["deliveries"]) == rows(Export(spark, small_export)["deliveries"])
 

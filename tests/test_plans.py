@@ -5,14 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, decoded, eta_call, frame, rows
+from tests.builders import AS_OF, at, decoded, eta_call, frame, request, rows
+from waybill.operators import dimensions, endpoints, star
 from waybill.operators import reports as report_operators
 from waybill.operators.relational import lookup
+from waybill.plans import warehouse_load
 from waybill.plans.clustering import write_bucketed
 from waybill.queries import analytics, events, reports, warehouse
-from waybill.session import cached, in_parallel
-from waybill.sources.fleet import Catalog, Export, open_fleet
+from waybill.session import cached, in_parallel, stage
+from waybill.sources.fleet import Catalog, Export, open_fleet, scan_tables
 from waybill.sources.keyed import KeyedTable
+from waybill.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -27,6 +30,45 @@ def plan_of(capsys, configure):
     return final_plan
 
 
+def largest_shuffle(result) -> int:
+    """The most rows that one exchange moved while the result was computed."""
+    result.collect()
+    nodes, rows_moved = [result._jdf.queryExecution().executedPlan().executedPlan()], [0]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            rows_moved.append(node.longMetric("shuffleRecordsWritten").value())
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return max(rows_moved)
+
+
+def test_a_few_requests_do_not_shuffle_the_delivery_state(spark, large_export, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    state, roads = scan_tables(spark, large_export, "deliveries_status", "routes_waypoints")
+    requests = stage(decoded(request(1, "verify", delivery_id="7"), request(2, "verify"), eta_call(3)).coalesce(1))
+    assert largest_shuffle(lookup(requests, state, "delivery_id")) > 10_000
+    assert largest_shuffle(endpoints.verify_delivery(requests, state)) <= 1
+    assert largest_shuffle(endpoints.status_codes(requests, state, roads)) < 500
+
+
+def test_a_small_load_does_not_shuffle_the_customer_dimension(spark, small_export, folder, configure):
+    stored = Warehouse(spark, folder)
+    others = spark.range(100_000).selectExpr("sha1(string(id)) AS customer_name", "'Cali' AS destination_city")
+    warehouse_load.load_customers(stored, others, AS_OF)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    batch = warehouse_load.Batch.of(Export(spark, small_export)).staged()
+    assert largest_shuffle(warehouse_load.keyed_facts(stored, batch)) < 5000
+    assert largest_shuffle(dimensions.dim_customer(stage(others.limit(5)), stored["dim_customer"], AS_OF)) <= 5
+
+
+@pytest.mark.parametrize("view", star.VIEWS.values())
+def test_a_live_view_scans_once_and_never_shuffles_by_customer(spark, small_export, configure, plan_of, view):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(view(star.LiveStar(Export(spark, small_export), AS_OF))).partition("== Initial Plan ==")[0]
+    assert plan.count("deliveries.parquet") == 1 and "hashpartitioning(customer" not in plan
+
+
 def test_a_lookup_splits_a_hot_key_even_between_two_groupings_by_it(spark, configure, plan_of):
     configure(
         {

@@ -67,3 +67,16 @@ def test_dimension_matches_its_sql_and_has_unique_positive_keys(spark, export, q
     assert_matches_sql(dimension.drop(*keys), getattr(warehouse_sql, f"{query.__name__.upper()}_WITHOUT_KEYS"), export)
     for values in zip(*dimension.select(*keys).collect()):
         assert len(set(values)) == len(values) and min(values) > 0
+
+
+def test_facts_point_to_one_key_for_each_version_of_a_driver(spark, export):
+    facts = warehouse.warehouse_driver_versions(spark, export)
+    assert_matches_sql(facts.drop("driver_key"), warehouse_sql.WAREHOUSE_DRIVER_VERSIONS_WITHOUT_KEYS, export)
+    versions = facts.select("driver_key", "driver_id", "valid_from").dropna("all").distinct().collect()
+    assert len({row[0] for row in versions}) == len({row[1:] for row in versions}) == len(versions)
+
+
+def test_refreshed_categories_match_their_sql_and_keep_their_keys(spark, export):
+    refreshed = warehouse.dimension_category_refresh(spark, export)
+    sql = warehouse_sql.DIMENSION_CATEGORY_REFRESH_WITHOUT_KEYS
+    assert_matches_sql(refreshed.where("old_key = new_key AND new_key > 0").drop("old_key", "new_key"), sql, export)

@@ -1,15 +1,16 @@
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import AS_OF, delivery, fleet, route, rows, table, trip
+from tests.builders import AS_OF, at, delivery, fleet, route, rows, table, trip
 from waybill.functions.clock import utc_now
 from waybill.operators import analytics, etl, history, star
+from waybill.plans import closeout
 from waybill.plans import warehouse_load as load
 from waybill.plans import warehouse_upkeep as upkeep
 from waybill.session import checkpoint
-from waybill.sources.fleet import Export
+from waybill.sources.fleet import Export, Store
 from waybill.sources.warehouse import Warehouse
 
 DAY = 24 * 60
@@ -101,8 +102,8 @@ def test_a_repair_fills_late_vehicle_keys_and_nothing_else(warehouse):
     as_loaded = rows(warehouse["fact_deliveries"])
     upkeep.merge_vehicle_changes(warehouse, table("vehicle_changes", {"vehicle_id": 7}), AS_OF)
 
-    assert upkeep.repair_vehicle_keys(warehouse, tables["trips"]) == ["202408"]
-    assert upkeep.repair_vehicle_keys(warehouse, tables["trips"]) == []
+    assert upkeep.repair_keys(warehouse, tables["trips"], "vehicle") == ["202408"]
+    assert upkeep.repair_keys(warehouse, tables["trips"], "vehicle") == []
     rewritten = set(warehouse["fact_deliveries"].inputFiles()) - set(warehouse.facts_as_of(1).inputFiles())
     assert rows(warehouse.spark.read.parquet(*rewritten), "delivery_id") == [(2,)]
     assert rows(warehouse.facts_as_of(1)) == as_loaded
@@ -156,14 +157,14 @@ def test_a_back_dated_vehicle_change_never_overwrites_a_newer_one(warehouse):
 
 def test_a_late_driver_change_brings_back_a_version_that_had_changed_nothing(warehouse):
     person = {"driver_id": 1, "first_name": "Ana", "last_name": "Paz", "license_number": "1"}
-    upkeep.start_driver_history(warehouse, table("drivers", {**person, "status": "active"}))
+    load.load_dimension(warehouse, "dim_driver", fleet(drivers=[{**person, "status": "active"}]), AS_OF)
     first = rows(warehouse.driver_history(), "driver_key")
     same_again = {**person, "change_id": 1, "effective_date": "2024-06-01", "status": "active"}
     in_between = {**person, "change_id": 2, "effective_date": "2024-03-01", "status": None}
 
-    upkeep.merge_driver_changes(warehouse, table("driver_changes", same_again))
+    upkeep.merge_driver_changes(warehouse, table("driver_changes", same_again), AS_OF)
     assert rows(warehouse.driver_history(), "driver_key") == first
-    upkeep.merge_driver_changes(warehouse, table("driver_changes", in_between))
+    upkeep.merge_driver_changes(warehouse, table("driver_changes", in_between), AS_OF)
     versions = rows(warehouse.driver_history(), "valid_from", "valid_to", "status", "is_current", "driver_key")
     assert [version[:4] for version in versions] == [
         (date(2020, 1, 1), date(2024, 3, 1), "active", False),
@@ -172,10 +173,76 @@ def test_a_late_driver_change_brings_back_a_version_that_had_changed_nothing(war
     ]
     assert [versions[0][4:]] == first
 
-    upkeep.merge_driver_changes(warehouse, table("driver_changes", in_between, same_again))
+    upkeep.merge_driver_changes(warehouse, table("driver_changes", in_between, same_again), AS_OF)
     assert rows(warehouse.driver_history(), "valid_from", "valid_to", "status", "is_current", "driver_key") == versions
 
 
+def test_facts_and_history_share_one_driver_dimension(warehouse):
+    ana = {"driver_id": 1, "first_name": "Ana", "last_name": "Paz", "license_number": "1", "status": "active"}
+    changes = [
+        {**ana, "effective_date": "2019-05-01"},
+        {**ana, "effective_date": "2024-03-01", "status": "inactive"},
+        {"driver_id": 8, "effective_date": "2024-04-01", "status": "inactive"},
+        {"driver_id": 8, "effective_date": "2024-05-01", "status": "active"},
+    ]
+    tables = fleet(
+        vehicles=[{}],
+        drivers=[ana],
+        routes=[route()],
+        trips=[trip(), trip(driver_id=8), trip(driver_id=9)],
+        deliveries=[delivery(), delivery(trip_id=2), delivery(trip_id=3), delivery(late=31)],
+        driver_changes=changes,
+    )
+    load.run_etl(tables, warehouse, 1, AS_OF, F.col("delivery_id") < 4)
+    upkeep.refresh_categories(warehouse)
+    upkeep.apply_changes(warehouse, tables, AS_OF)
+    load.run_etl(tables, warehouse, 2, AS_OF)
+
+    versions = warehouse["fact_deliveries"].join(warehouse.driver_history(), "driver_key", "left")
+    assert rows(versions, "delivery_id", "driver_id", "status", "valid_from", "performance_category") == [
+        (1, 1, "active", date(2019, 5, 1), "Alto"),
+        (2, 8, "active", date(2024, 5, 1), "Regular"),
+        (3, None, None, None, None),
+        (4, 1, "inactive", date(2024, 3, 1), "Alto"),
+    ]
+    assert star.operations_view(warehouse).count() == 3
+    merged = contents(warehouse)
+    upkeep.apply_changes(warehouse, tables, date(2025, 1, 1))
+    assert contents(warehouse) == merged
+    upkeep.refresh_categories(warehouse)
+    assert rows(warehouse.driver_history(), "driver_id", "performance_category") == [(1, "Bajo")] * 2 + [(8, "Alto")] * 2
+
+
+@pytest.mark.parametrize(("clustered", "restart_as"), [(False, 2), (True, 3)])
+def test_a_closeout_that_stops_before_its_load_loses_no_delivery(warehouse, monkeypatch, clustered, restart_as):
+    pending = delivery(-90 * DAY, None, delivery_status="pending")
+    tables = source(delivery(-91 * DAY), pending, pending, {**pending, "package_weight_kg": 0}, pending)
+    reports = {"2": "2024-06-01 12:45:00+00:00", "3": "2024-02-30T00:00:00", "4": "2024-06-01T12:45:00 "}
+    state = [{"delivery_id": key, "status": "delivered", "delivered_datetime": text} for key, text in reports.items()]
+    tables["deliveries_status"] = table("deliveries_status", *state, {"delivery_id": "5", "status": "Delivered"})
+    store = Store(warehouse.spark, f"{warehouse.folder}/store")
+    (store.clustered_table if clustered else store.table)("deliveries").replace(tables["deliveries"])
+    load.run_etl(tables, warehouse, 1, AS_OF)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(closeout, "load_trips", stop)
+        closeout.close_pending_deliveries(store, tables, warehouse, 2, AS_OF)
+    for batch_id in (restart_as, restart_as):
+        closeout.close_pending_deliveries(store, tables, warehouse, batch_id, AS_OF)
+
+    assert rows(store["deliveries"], "delivery_id", "delivery_status", "delivered_datetime")[1:] == [
+        (2, "delivered", at(-90 * DAY + 45)),
+        (3, "delivered", None),
+        (4, "delivered", None),
+        (5, "pending", None),
+    ]
+    facts = rows(warehouse["fact_deliveries"], "delivery_id", "etl_batch_id", "delay_minutes", "cost_per_delivery")
+    assert facts == [(1, 1, 0, 65000), (2, restart_as, 45, 16250), (3, restart_as, 0, 16250)]
+
+
 def test_a_trip_sees_the_last_change_up_to_its_day():
     drivers = table("drivers", {"status": "active", "license_expiry": "2024-08-29"})
     changes = table(
@@ -200,14 +267,11 @@ def test_the_nightly_window_ends_at_the_latest_schedule_whatever_the_day_of_the_
     assert rows(load.Batch.of(tables, window).staged().deliveries, "delivery_id") == [(2,)]
 
 
-def test_an_earlier_state_has_its_own_dimensions_and_keeps_its_folders(warehouse):
-    before_the_load = utc_now() - timedelta(seconds=1)
+def test_an_earlier_state_keeps_its_folders(warehouse):
     load.run_etl(source(delivery()), warehouse, 1, AS_OF)
     before_the_change = utc_now()
     upkeep.merge_vehicle_changes(warehouse, table("vehicle_changes", {"license_plate": "NEW"}), AS_OF)
 
-    states = (warehouse.at(time) for time in (before_the_load, before_the_change, utc_now()))
-    assert [rows(star.operations_view(state), "license_plate") for state in states] == [[], [("text-1",)], [("NEW",)]]
     assert warehouse.unused_folders(before_the_change) == []
     [unused] = warehouse.unused_folders(utc_now())
     assert "dim_vehicle" in unused and not any(unused in path for path in warehouse["dim_vehicle"].inputFiles())

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from waybill.cli.arguments import present
 from waybill.functions.clock import utc_now
 from waybill.plans import warehouse_load, warehouse_upkeep
-from waybill.sources.fleet import open_fleet
+from waybill.plans.closeout import close_pending_deliveries
+from waybill.sources.fleet import Store, open_fleet
 from waybill.sources.warehouse import Warehouse
 
 
@@ -25,8 +26,16 @@ def load_warehouse(
     warehouse_upkeep.refresh_daily_totals(star, batch_id)
 
 
+def close_out(spark: SparkSession, store: str, warehouse: str, *, batch_id: int, as_of: date) -> None:
+    """Close the store's pending deliveries that its delivery state shows as delivered, and load them as facts."""
+    tables = Store(spark, store)
+    closed = close_pending_deliveries(tables, tables, Warehouse(spark, warehouse), batch_id, as_of)
+    warehouse_upkeep.refresh_daily_totals(Warehouse(spark, warehouse), batch_id)
+    print(f"closed {closed.count()} deliveries")
+
+
 def merge_changes(spark: SparkSession, source: str, warehouse: str, *, as_of: date) -> None:
-    """Merge the vehicle and driver changes into the warehouse, and repair facts that lack a vehicle."""
+    """Merge the vehicle and driver changes into the warehouse, and repair facts that lack either."""
     warehouse_upkeep.apply_changes(Warehouse(spark, warehouse), open_fleet(spark, source), as_of)
 
 
@@ -48,4 +57,4 @@ def expired(spark: SparkSession, warehouse: str, *, keep_days: int) -> None:
         print(folder)
 
 
-COMMANDS = (load_warehouse, merge_changes, refresh_profiles, reconcile, expired)
+COMMANDS = (load_warehouse, close_out, merge_changes, refresh_profiles, reconcile, expired)

@@ -87,3 +87,9 @@ def time_key(time: Column | str) -> Column:
 def iso_seconds(time: Column | str) -> Column:
     """Text like 2024-08-30T14:05:09, cut to whole seconds."""
     return F.replace(F.substring_index(as_column(time).cast("string"), ".", 1), F.lit(" "), F.lit("T"))
+
+
+def from_iso_seconds(text: Column | str) -> Column:
+    """The time in such a text, which may have a space for the T and end in +00:00. Null for any other text."""
+    is_iso = as_column(text).rlike(r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[0-5]\d(\+00:00)?\z")
+    return F.when(is_iso, F.substring(text, 1, 19).try_cast("timestamp_ntz"))

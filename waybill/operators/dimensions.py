@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waybill.functions import clock
 from waybill.functions.numeric import band
 from waybill.functions.text import full_name
+from waybill.operators.relational import matching
 
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
@@ -93,9 +94,10 @@ def vehicle_profiles(vehicles: DataFrame, maintenance: DataFrame, as_of: date) -
 
 
 def dim_driver(drivers: DataFrame, as_of: date) -> DataFrame:
-    """Drivers as current, ungraded rows with their completed months of service."""
+    """Drivers as current, ungraded rows with their completed months of service, which no change has touched."""
     return _current_from(drivers, as_of).select(
         "*",
+        F.expr("bigint(NULL) AS last_change_id"),
         full_name(),
         clock.completed_months("hire_date", as_of).alias("experience_months"),
         F.expr("'Regular' AS performance_category"),
@@ -123,7 +125,7 @@ def as_new_customers(customers: DataFrame, as_of: date) -> DataFrame:
 def dim_customer(batch: DataFrame, existing: DataFrame, as_of: date) -> DataFrame:
     """One row for each name and city of the batch whose name ``existing`` does not hold yet."""
     seen = batch.selectExpr("customer_name", "destination_city AS city").distinct()
-    known = existing.selectExpr("customer_name", "true AS known")
+    known = matching(existing, batch, "customer_name").selectExpr("customer_name", "true AS known")
     # An anti join would be pushed below the distinct, to where a large customer still has all its rows.
     new = seen.join(known, "customer_name", "left").where("known IS NULL").drop("known")
     return as_new_customers(new, as_of)

@@ -48,39 +48,52 @@ def merge_vehicle_changes(stored: DataFrame, changes: DataFrame, as_of: date) ->
     return _keep_or_assign_keys(merged, stored, ["vehicle_id"], "vehicle_key")
 
 
-def driver_versions(changes: DataFrame) -> DataFrame:
-    """Driver changes as dated versions of the tracked columns."""
-    named = changes.select("*", full_name(), F.col("effective_date").alias("valid_from"))
-    return named.select(*_VERSION, "change_id", *TRACKED_COLUMNS)
-
-
-def first_driver_versions(drivers: DataFrame, since: date = dimensions.CALENDAR_START) -> DataFrame:
-    """The drivers table as versions dated ``since``, which any change of that date replaces."""
-    return driver_versions(drivers.selectExpr("*", f"DATE '{since}' AS effective_date", "bigint(NULL) AS change_id"))
-
-
-def merge_driver_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """The driver history after taking in more versions (type 2).
-
-    A version that repeats the one before it is kept but hidden, with a null ``valid_to``: a late
-    change between the two would make it count. So a version never loses its key either.
-    """
-    known = union_all([stored.select(*versions.columns), versions])
+def _driver_timelines(versions: DataFrame) -> DataFrame:
+    """Set the validity of each version. One that repeats the version before it is hidden."""
     in_order = Window.partitionBy("driver_id").orderBy("valid_from")
+    later = Window.partitionBy("driver_id").orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
     values = F.struct(*TRACKED_COLUMNS)
     shown_from = F.when(F.col("_shown"), F.col("valid_from"))
-    later = Window.partitionBy("driver_id").orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
-    history = (
-        latest_by_key(known, _VERSION, ["change_id"])
-        .withColumn("_shown", ~values.eqNullSafe(F.lag(values).over(in_order)))
-        .withColumn("_next", F.min(shown_from).over(later))
-        .selectExpr(
-            *versions.columns,
-            f"if(_shown, coalesce(_next, DATE '{clock.END_OF_TIME}'), NULL) AS valid_to",
-            "_shown AND _next IS NULL AS is_current",
+    return (
+        versions.withColumn("_shown", ~values.eqNullSafe(F.lag(values).over(in_order)))
+        .withColumns({"_since": F.max(shown_from).over(in_order), "_next": F.min(shown_from).over(later)})
+        .withColumns(
+            {
+                "valid_to": F.expr(f"if(_shown, coalesce(_next, DATE '{clock.END_OF_TIME}'), NULL)"),
+                "is_current": F.expr("_shown AND _next IS NULL"),
+            }
         )
     )
-    return _keep_or_assign_keys(history, stored, _VERSION, "driver_key")
+
+
+def merge_driver_changes(stored: DataFrame, changes: DataFrame, as_of: date) -> DataFrame:
+    """The driver dimension after taking in changes as dated versions (type 2).
+
+    A loaded row becomes the driver's version from the start of the calendar. A version that repeats
+    the one before it is kept but hidden, with a null ``valid_to``: a late change between the two
+    would make it count, and facts may point to it. A change that only shows a stored version to
+    have begun earlier takes over its key, and with it its facts. All versions share the grade.
+    """
+    stored = stored.withColumn("valid_from", F.nvl2("last_change_id", "valid_from", F.lit(dimensions.CALENDAR_START)))
+    offered = dimensions.dim_driver(changes, as_of).withColumns(
+        {"valid_from": F.col("effective_date"), "last_change_id": F.col("change_id")}
+    )
+    known = union_all([stored, offered]).select(*stored.columns)
+    keys = stored.selectExpr(*_VERSION, "driver_key", "if(valid_to IS NULL, NULL, driver_key) AS _shown_key")
+    grades = stored.groupBy("driver_id").agg(F.max("performance_category").alias("_grade"))
+    winners = latest_by_key(known, _VERSION, ["last_change_id", "driver_key"]).drop("driver_key")
+    alike = Window.partitionBy("driver_id", "_since").orderBy("valid_from")
+    alike = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    passed = F.when(F.first("driver_key").over(alike).isNull(), F.first("_shown_key", ignorenulls=True).over(alike))
+    versions = _driver_timelines(winners.join(keys, _VERSION, "left")).withColumn("_passed", passed)
+    kept_key = F.expr("if(_shown, coalesce(driver_key, _passed), nullif(driver_key, _passed))")
+    return (
+        assign_keys(versions, _VERSION, "_new_key", greatest_key(stored, "driver_key"))
+        .join(grades, "driver_id", "left")
+        .withColumn("driver_key", F.coalesce(kept_key, "_new_key"))
+        .withColumn("performance_category", F.coalesce("_grade", "performance_category"))
+        .select(*stored.columns)
+    )
 
 
 def trip_driver_as_of(trips: DataFrame, drivers: DataFrame, changes: DataFrame) -> DataFrame:

@@ -34,12 +34,19 @@ class Star(Protocol):
 class LiveStar:
     """The star schema as views of the operational tables, for reports that cannot wait for a load.
 
-    Nothing is stored, so the natural ids serve as keys, and a customer is just a name.
+    Nothing is stored, so the natural ids serve as keys, and a customer is just a name. ``customer_type``
+    may give a rule over ``customer_name`` in place of the type that new customers start with.
     """
 
-    def __init__(self, fleet: Fleet, as_of: date):
+    def __init__(self, fleet: Fleet, as_of: date, customer_type: Column | None = None):
         self._fleet = fleet
         self._as_of = as_of
+        self._customer_type = F.col("customer_type") if customer_type is None else customer_type
+
+    def with_customer(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of the customer dimension, which all follow from a row's ``customer_key``."""
+        named = dimensions.as_new_customers(rows.selectExpr("*", "customer_key AS customer_name"), self._as_of)
+        return named.withColumn("customer_type", self._customer_type)
 
     def __getitem__(self, name: str) -> DataFrame:
         fleet, as_of = self._fleet, self._as_of
@@ -57,8 +64,8 @@ class LiveStar:
             case "dim_route":
                 return dimensions.dim_route(fleet["routes"]).selectExpr("*", "route_id AS route_key")
             case "dim_customer":
-                names = etl.completed(fleet["deliveries"]).select("customer_name").distinct()
-                return dimensions.as_new_customers(names, as_of).selectExpr("*", "customer_name AS customer_key")
+                names = etl.completed(fleet["deliveries"]).selectExpr("customer_name AS customer_key")
+                return self.with_customer(names.distinct())
         raise KeyError(name)
 
 
@@ -68,13 +75,20 @@ def _with_dimension(facts: DataFrame, dimension: DataFrame, *columns: str, how:
     return lookup(facts, chosen, chosen.columns[0], how)
 
 
+def _with_customer(facts: DataFrame, star: Star) -> DataFrame:
+    """Add the customer's name and type. A live star needs no join for that, and so no shuffle by customer."""
+    if isinstance(star, LiveStar):
+        return star.with_customer(facts)
+    return _with_dimension(facts, star["dim_customer"], "customer_key", "customer_name", "customer_type")
+
+
 def sales_view(star: Star) -> DataFrame:
     """Facts by date and customer, without government customers or those of unknown type."""
-    visible = star["dim_customer"].where("customer_type != 'Gobierno'")
     return (
         star["fact_deliveries"]
         .transform(_with_dimension, star["dim_date"], "date_key", "full_date")
-        .transform(_with_dimension, visible, "customer_key", "customer_name", "customer_type")
+        .transform(_with_customer, star)
+        .where("customer_type != 'Gobierno'")
         .selectExpr(
             "full_date",
             "customer_name",
@@ -95,7 +109,7 @@ def operations_view(star: Star) -> DataFrame:
         .transform(_with_dimension, star["dim_route"], "route_key", "route_code")
         .transform(_with_dimension, star["dim_vehicle"], "vehicle_key", "license_plate")
         .transform(_with_dimension, star["dim_driver"], "driver_key", "full_name AS driver_name")
-        .transform(_with_dimension, star["dim_customer"], "customer_key", "customer_name")
+        .transform(_with_customer, star)
         .selectExpr(
             "full_date",
             "hour_24",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from waybill.functions import clock
 from waybill.operators import dimensions, etl
 from waybill.operators.ordered import assign_keys, greatest_key
 from waybill.operators.relational import lookup, matching
-from waybill.session import checkpoint, in_parallel, stage
+from waybill.session import in_parallel, stage
 from waybill.sources import files
 from waybill.sources.fleet import Fleet
 from waybill.sources.warehouse import Warehouse, batch_name
@@ -107,8 +107,13 @@ def keyed_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
         .join(warehouse["dim_driver"].where("is_current").select("driver_id", "driver_key"), "driver_id", "left")
     )
     facts = etl.as_facts(etl.transform(batch.deliveries, trips, batch.routes, batch.terms))
-    facts = lookup(facts, dimensions.customer_keys(warehouse["dim_customer"]), "customer_name")
-    return facts.selectExpr("*", "delivery_id AS delivery_key", "vehicle_key IS NULL AS loaded_without_vehicle")
+    customers = matching(warehouse["dim_customer"], batch.deliveries, "customer_name")
+    return lookup(facts, dimensions.customer_keys(customers), "customer_name").selectExpr(
+        "*",
+        "delivery_id AS delivery_key",
+        "vehicle_key IS NULL AS loaded_without_vehicle",
+        "driver_key IS NULL AS loaded_without_driver",
+    )
 
 
 def append_facts(warehouse: Warehouse, facts: DataFrame, batch_id: int, loaded_at: datetime | None = None) -> None:
@@ -123,7 +128,7 @@ def _load_batch(warehouse: Warehouse, source: Fleet, batch: Batch, as_of: date,
     One narrow pass yields the counts and the customers, so the wide rows are computed only once,
     on their way to storage, and never cached.
     """
-    customers = checkpoint(
+    customers = stage(
         etl.with_trip_and_route(batch.deliveries, batch.trips, batch.routes)
         .groupBy("customer_name", "destination_city")
         .agg(
@@ -200,6 +205,16 @@ def nightly_load(
     return _attempt(source, warehouse, batch_id, as_of, extract)
 
 
+def load_trips(source: Fleet, warehouse: Warehouse, batch_id: int, as_of: date, trip_ids: DataFrame) -> LoadRun:
+    """Like ``run_etl``, for the deliveries of these trips, however old."""
+
+    def extract() -> Batch:
+        everything = Batch.of(source)
+        return replace(everything, deliveries=matching(everything.deliveries, trip_ids, "trip_id")).staged()
+
+    return _attempt(source, warehouse, batch_id, as_of, extract)
+
+
 def latest_schedule(source: Fleet, as_of: date) -> Column:
     """The latest scheduled time of any delivery, read once so that all steps of a load agree on it.
 

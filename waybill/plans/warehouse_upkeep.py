@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,45 +36,39 @@ def merge_vehicle_changes(warehouse: Warehouse, changes: DataFrame, as_of: date)
     vehicles.replace(history.merge_vehicle_changes(vehicles.read(), changes, as_of))
 
 
-def start_driver_history(warehouse: Warehouse, drivers: DataFrame) -> None:
-    """Give each driver a first version, unless the history has begun."""
-    versions, first = warehouse.table("driver_versions"), history.first_driver_versions(drivers)
-    versions.load_if_empty(lambda: history.merge_driver_versions(versions.read(), first))
+def merge_driver_changes(warehouse: Warehouse, changes: DataFrame, as_of: date) -> None:
+    """Add a batch of changes to the driver dimension as versions; those that stay keep their keys."""
+    drivers = warehouse.table("dim_driver")
+    drivers.replace(history.merge_driver_changes(drivers.read(), changes, as_of))
 
 
-def merge_driver_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Add a batch of changes to the driver history; stored versions keep their keys."""
-    versions = warehouse.table("driver_versions")
-    versions.replace(history.merge_driver_versions(versions.read(), history.driver_versions(changes)))
-
-
-def repair_vehicle_keys(warehouse: Warehouse, trips: DataFrame) -> list[str]:
-    """Fill the vehicle keys of facts that were loaded before their vehicle reached the dimension.
+def repair_keys(warehouse: Warehouse, trips: DataFrame, entity: Literal["vehicle", "driver"]) -> list[str]:
+    """Point the facts that were loaded before their vehicle, or driver, to its current row in the dimension.
 
     Such facts are stored apart, so no others are read or rewritten. Returns the months that changed.
     """
-    unmatched = warehouse.facts_loaded_without_vehicle()
+    natural, key = f"{entity}_id", f"{entity}_key"
+    unmatched = warehouse.unmatched_facts()
     found = checkpoint(
-        unmatched.where("vehicle_key IS NULL")
+        unmatched.where(f"{key} IS NULL")
         .groupBy("trip_id")
         .agg(F.collect_set("period").alias("periods"))
-        .join(trips.select("trip_id", "vehicle_id"), "trip_id")
-        .join(warehouse["dim_vehicle"].selectExpr("vehicle_id", "vehicle_key AS found_key"), "vehicle_id")
+        .join(trips.select("trip_id", natural), "trip_id")
+        .join(warehouse[f"dim_{entity}"].where("is_current").selectExpr(natural, f"{key} AS found_key"), natural)
     )
     periods = found.selectExpr("explode(periods) AS period").agg(F.collect_set("period")).first()[0]
     if periods:
         facts = lookup(unmatched.where(F.col("period").isin(periods)), found.select("trip_id", "found_key"), "trip_id")
-        warehouse.facts.replace_periods(facts.withColumn("vehicle_key", F.coalesce("vehicle_key", "found_key")))
+        warehouse.facts.replace_periods(facts.withColumn(key, F.coalesce(key, "found_key")))
     return sorted(period.partition("-")[0] for period in periods)
 
 
 def apply_changes(warehouse: Warehouse, source: Fleet, as_of: date) -> None:
     """Merge both change feeds of a source, starting their dimensions if need be, and repair the facts."""
-    load_dimension(warehouse, "dim_vehicle", source, as_of)
-    merge_vehicle_changes(warehouse, source["vehicle_changes"], as_of)
-    repair_vehicle_keys(warehouse, source["trips"])
-    start_driver_history(warehouse, source["drivers"])
-    merge_driver_changes(warehouse, source["driver_changes"])
+    for entity, merge in (("vehicle", merge_vehicle_changes), ("driver", merge_driver_changes)):
+        load_dimension(warehouse, f"dim_{entity}", source, as_of)
+        merge(warehouse, source[f"{entity}_changes"], as_of)
+        repair_keys(warehouse, source["trips"], entity)
 
 
 def _overwrite_columns(warehouse: Warehouse, name: str, values: DataFrame) -> None:
@@ -93,7 +88,8 @@ def refresh_vehicle_profiles(warehouse: Warehouse, maintenance: DataFrame, as_of
 def refresh_categories(warehouse: Warehouse) -> None:
     """Replace the placeholders that drivers and customers are loaded with by what the stored facts show."""
     facts = star.resolve_facts(warehouse["fact_deliveries"], warehouse)
-    grades = analytics.driver_grades(facts, warehouse["dim_driver"]).select("driver_id", "performance_category")
+    drivers = warehouse["dim_driver"].where("is_current")
+    grades = analytics.driver_grades(facts, drivers).select("driver_id", "performance_category")
     customers = analytics.customer_categories(facts).select(
         "customer_name", "first_delivery_date", "total_deliveries", "customer_category"
     )

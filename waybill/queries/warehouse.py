@@ -11,12 +11,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions import clock
 from waybill.functions.numeric import band
 from waybill.operators import etl, history, star
+from waybill.operators.relational import lookup, matching, union_all
 from waybill.plans import warehouse_load as load
 from waybill.plans import warehouse_upkeep as upkeep
+from waybill.plans.closeout import close_pending_deliveries
 from waybill.queries import AS_OF
-from waybill.session import checkpoint, scratch_folder
+from waybill.queries.storage import new_store
+from waybill.session import scratch_folder, stage
 from waybill.sources.fleet import Export, scan_tables
 from waybill.sources.schemas import VEHICLES
 from waybill.sources.warehouse import Warehouse
@@ -97,7 +101,8 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, as_of: date =
 def daily_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals after two batches: the facts delivered by their scheduled day, then the rest."""
     export, warehouse = _open(spark, data_dir)
-    facts, arrival = _all_facts(export, warehouse), F.expr("if(to_date(delivered_datetime) <= full_date, 1, 2)")
+    facts = stage(_all_facts(export, warehouse))
+    arrival = F.expr("if(to_date(delivered_datetime) <= full_date, 1, 2)")
     for batch_id in (1, 2):
         load.append_facts(warehouse, facts.where(arrival == batch_id), batch_id)
         upkeep.refresh_daily_totals(warehouse, batch_id)
@@ -113,7 +118,7 @@ def facts_as_of(
     """Store the facts in batches by scheduled date, then read them as they stood after ``batch_id``."""
     export, warehouse = _open(spark, data_dir)
     batch_ids = range(1, len(batch_starts) + 2)
-    facts, arrival = _all_facts(export, warehouse), band("full_date", batch_starts, batch_ids)
+    facts, arrival = stage(_all_facts(export, warehouse)), band("full_date", batch_starts, batch_ids)
     for number in batch_ids:
         load.append_facts(warehouse, facts.where(arrival == number), number)
     return warehouse.facts_as_of(batch_id).select("delivery_id", "date_key", "revenue_per_delivery", "etl_batch_id")
@@ -149,7 +154,7 @@ def dim_vehicle_profile(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def dim_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver dimension, with full names and months of experience."""
-    return _loaded_dimension(spark, data_dir, "dim_driver", AS_OF)
+    return _loaded_dimension(spark, data_dir, "dim_driver", AS_OF).drop("last_change_id")
 
 
 def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +166,7 @@ def dim_customer(spark: SparkSession, data_dir: str, first_load: date = date(202
     """The customer dimension after a load on ``first_load`` and another for the facts since."""
     export, warehouse = _open(spark, data_dir)
     is_early = (F.col("full_date") < first_load).alias("is_early")
-    seen = checkpoint(etl.delivery_facts(export).select("customer_name", "destination_city", is_early).distinct())
+    seen = stage(etl.delivery_facts(export).select("customer_name", "destination_city", is_early).distinct())
     load.load_customers(warehouse, seen.where("is_early"), first_load)
     load.load_customers(warehouse, seen.where("NOT is_early"), AS_OF)
     return warehouse["dim_customer"]
@@ -179,10 +184,33 @@ def dim_vehicle_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_driver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's dated versions after the changes have been merged, batch by batch."""
     export, warehouse = _open(spark, data_dir)
-    upkeep.start_driver_history(warehouse, export["drivers"])
+    load.load_dimension(warehouse, "dim_driver", export, AS_OF)
     for changes in _in_two_batches(export["driver_changes"]):
-        upkeep.merge_driver_changes(warehouse, changes)
-    return warehouse.driver_history()
+        upkeep.merge_driver_changes(warehouse, changes, AS_OF)
+    versions = warehouse.driver_history()
+    return versions.select("driver_id", "valid_from", "driver_key", *history.TRACKED_COLUMNS, "valid_to", "is_current")
+
+
+def warehouse_driver_versions(spark: SparkSession, data_dir: str, merged_on: date = date(2024, 8, 1)) -> DataFrame:
+    """Each fact's version of its driver, when the driver changes are merged between two loads."""
+    export, warehouse = _open(spark, data_dir)
+    is_earlier = F.col("scheduled_datetime") < clock.moment(merged_on)
+    load.load_dimension(warehouse, "dim_driver", export, AS_OF)
+    load.run_etl(export, warehouse, 1, AS_OF, is_earlier)
+    upkeep.merge_driver_changes(warehouse, export["driver_changes"], AS_OF)
+    upkeep.repair_keys(warehouse, export["trips"], "driver")
+    load.run_etl(export, warehouse, 2, AS_OF, ~is_earlier)
+    return lookup(warehouse["fact_deliveries"], warehouse["dim_driver"], "driver_key").selectExpr(
+        "delivery_id",
+        "etl_batch_id",
+        "driver_key",
+        "driver_id",
+        "full_name",
+        "status",
+        "valid_from",
+        "is_current",
+        "loaded_without_driver AND driver_key IS NOT NULL AS repaired",
+    )
 
 
 def trip_driver_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,13 +221,62 @@ def trip_driver_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_vehicle_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, merge the vehicle changes, repair; then show each fact that was loaded without a vehicle."""
     export, warehouse = _open(spark, data_dir)
-    load.load_dimension(warehouse, "dim_vehicle", export, AS_OF)
+    for name in ("dim_vehicle", "dim_driver"):
+        load.load_dimension(warehouse, name, export, AS_OF)
     load.append_facts(warehouse, _all_facts(export, warehouse), 1)
     upkeep.merge_vehicle_changes(warehouse, export["vehicle_changes"], AS_OF)
-    upkeep.repair_vehicle_keys(warehouse, export["trips"])
+    upkeep.repair_keys(warehouse, export["trips"], "vehicle")
     return (
-        warehouse.facts_loaded_without_vehicle()
+        warehouse.unmatched_facts()
+        .where("loaded_without_vehicle")
         .join(export["trips"].select("trip_id", "vehicle_id"), "trip_id")
         .join(warehouse["dim_vehicle"].drop("vehicle_id"), "vehicle_key", "left")
         .selectExpr("delivery_id", "vehicle_id", "vehicle_key IS NOT NULL AS repaired", "license_plate", "vehicle_type")
     )
+
+
+def dimension_category_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers and customers after their categories have been written back, with their keys and facts."""
+    export, warehouse = _open(spark, data_dir)
+    load.run_etl(export, warehouse, 1, AS_OF)
+    before = {entity: warehouse[f"dim_{entity}"] for entity in ("driver", "customer")}
+    upkeep.refresh_categories(warehouse)
+
+    def read_back(entity: str, identity: list[str], *values: str) -> DataFrame:
+        key = f"{entity}_key"
+        return (
+            warehouse[f"dim_{entity}"]
+            .join(before[entity].selectExpr(*identity, f"{key} AS old_key"), identity)
+            .join(warehouse["fact_deliveries"].groupBy(key).count(), key, "left")
+            .selectExpr(f"'{entity}' AS dimension", *identity, "old_key", f"{key} AS new_key", *values, "count")
+        )
+
+    profile = ["first_delivery_date", "total_deliveries"]
+    drivers = read_back("driver", ["driver_id"], "performance_category AS category")
+    customers = read_back("customer", ["customer_name", "city"], "customer_category AS category", *profile)
+    return union_all([drivers, customers]).selectExpr(
+        "dimension",
+        "driver_id",
+        "customer_name",
+        "city",
+        "old_key",
+        "new_key",
+        "category",
+        "first_delivery_date",
+        "bigint(total_deliveries) AS total_deliveries",
+        "zeroifnull(count) AS linked_facts",
+    )
+
+
+def pending_delivery_closeout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the pending deliveries that the app shows as delivered, and show each with the fact it became."""
+    export, warehouse = _open(spark, data_dir)
+    load.run_etl(export, warehouse, 1, AS_OF)
+    store = new_store(export, "deliveries")
+    closed = close_pending_deliveries(store, export, warehouse, 2, AS_OF)
+    facts = warehouse["fact_deliveries"].select(
+        "delivery_id", "etl_batch_id", "date_key", "delay_minutes", "is_on_time", "cost_per_delivery"
+    )
+    deliveries = store["deliveries"].select("delivery_id", "delivery_status", "delivered_datetime")
+    deliveries, facts = (matching(rows, closed, "delivery_id") for rows in (deliveries, facts))
+    return deliveries.join(facts, "delivery_id", "left")

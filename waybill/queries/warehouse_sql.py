@@ -12,7 +12,7 @@ def seconds(start: str, end: str) -> str:
     return f"((epoch_us({end}) - epoch_us({start})) / 1e6)"
 
 
-def _transformed(window: str = "true") -> str:
+def _transformed(window: str = "true", deliveries: str = "deliveries") -> str:
     return f"""
     SELECT *, {_two_places(seconds("scheduled_datetime", "delivered_datetime") + " / 60")} AS minutes_after,
         greatest(minutes_after, 0) AS minutes_late, minutes_late <= 30 AS is_on_time,
@@ -23,18 +23,18 @@ def _transformed(window: str = "true") -> str:
         {_two_places("20000 + package_weight_kg::DOUBLE * 500")} AS fare
     FROM (
         SELECT *, count(*) OVER (PARTITION BY trip_id) AS in_trip
-        FROM deliveries JOIN trips USING (trip_id) JOIN routes USING (route_id)
+        FROM {deliveries} JOIN trips USING (trip_id) JOIN routes USING (route_id)
         WHERE delivery_status = 'delivered' AND scheduled_datetime IS NOT NULL AND {window}
     ) WHERE package_weight_kg > 0 AND package_weight_kg < 10000"""
 
 
-def _facts(window: str = "true") -> str:
+def _facts(window: str = "true", deliveries: str = "deliveries") -> str:
     return f"""
     SELECT *, scheduled_datetime::DATE AS full_date, strftime(scheduled_datetime, '%Y%m%d')::INT AS date_key,
         try_cast(round(minutes_after) AS INT) AS delivery_time_minutes,
         try_cast(round(minutes_late) AS INT) AS delay_minutes,
         try_cast(cost_share AS DECIMAL(10,2)) AS cost_per_delivery, fare::DECIMAL(10,2) AS revenue_per_delivery
-    FROM ({_transformed(window)})"""
+    FROM ({_transformed(window, deliveries)})"""
 
 
 def _within(hours: int) -> str:
@@ -184,3 +184,43 @@ LATE_VEHICLE_KEY_REPAIR = f"""{WITH_FACTS}
 SELECT delivery_id, vehicle_id, last_change_id IS NOT NULL AS repaired, license_plate, vehicle_type
 FROM facts ANTI JOIN vehicles USING (vehicle_id) LEFT JOIN ({DIM_VEHICLE_MERGE_WITHOUT_KEYS}) USING (vehicle_id)
 """
+
+WAREHOUSE_DRIVER_VERSIONS_WITHOUT_KEYS = f"""{WITH_FACTS}, loaded AS (
+    SELECT delivery_id, driver_id AS trip_driver, if(date_key < 20240801, 1, 2)::BIGINT AS etl_batch_id,
+        etl_batch_id = 1 AND coalesce(driver_id IN (SELECT driver_id FROM drivers), false) AS keyed_at_first
+    FROM facts
+)
+SELECT delivery_id, etl_batch_id, driver_id, full_name, status, valid_from, is_current,
+    etl_batch_id = 1 AND NOT keyed_at_first AND driver_id IS NOT NULL AS repaired
+FROM loaded LEFT JOIN ({DIM_DRIVER_HISTORY_WITHOUT_KEYS}) ON driver_id = trip_driver
+    AND if(keyed_at_first, valid_from <= DATE '2020-01-01' AND DATE '2020-01-01' < valid_to, is_current)
+"""
+
+DIMENSION_CATEGORY_REFRESH_WITHOUT_KEYS = f"""{WITH_FACTS}, names AS (
+    SELECT customer_name, min(full_date) AS first_day, count(*) AS packages, max(destination_city) AS last_city
+    FROM facts GROUP BY customer_name
+)
+SELECT 'driver' AS dimension, driver_id, NULL::VARCHAR AS customer_name, NULL::VARCHAR AS city,
+    CASE WHEN count(delivery_id) = 0 THEN 'Regular' WHEN count(*) FILTER (is_on_time) >= 0.95 * count(*) THEN 'Alto'
+        WHEN count(*) FILTER (is_on_time) >= 0.8 * count(*) THEN 'Medio' ELSE 'Bajo' END AS category,
+    NULL::DATE AS first_delivery_date, NULL::BIGINT AS total_deliveries, count(delivery_id) AS linked_facts
+FROM drivers LEFT JOIN facts USING (driver_id) WHERE EXISTS (FROM facts) GROUP BY driver_id
+UNION ALL SELECT DISTINCT 'customer', NULL, customer_name, destination_city,
+    CASE WHEN packages >= 20 THEN 'Premium' WHEN packages >= 3 THEN 'Regular' ELSE 'Ocasional' END,
+    first_day, packages, if(destination_city = last_city, packages, 0)
+FROM facts JOIN names USING (customer_name)
+"""
+
+PENDING_DELIVERY_CLOSEOUT = rf"""
+WITH closed AS (
+    SELECT d.* REPLACE ('delivered' AS delivery_status, coalesce(
+        try_strptime(replace(regexp_extract(
+            s.delivered_datetime, '^(\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d)(\+00:00)?$', 1), 'T', ' '), '%Y-%m-%d %X'),
+        d.delivered_datetime) AS delivered_datetime)
+    FROM deliveries d JOIN deliveries_status s ON s.delivery_id = d.delivery_id::VARCHAR
+    WHERE delivery_status = 'pending' AND status = 'delivered'
+), updated AS (FROM deliveries UNION ALL FROM closed)
+SELECT delivery_id, closed.delivery_status, closed.delivered_datetime,
+    if(date_key IS NULL, NULL, 2)::BIGINT AS etl_batch_id, date_key, delay_minutes, is_on_time, cost_per_delivery
+FROM closed LEFT JOIN ({_facts(deliveries="updated")}) USING (delivery_id)
+"""

@@ -22,7 +22,8 @@ SCHEMAS = {
         last_change_id bigint, last_change_date date""",
     "dim_driver": """driver_key bigint, driver_id bigint, employee_code string, full_name string,
         license_number string, license_expiry date, phone string, hire_date date, experience_months int,
-        status string, performance_category string, valid_from date, valid_to date, is_current boolean""",
+        status string, performance_category string, valid_from date, valid_to date, is_current boolean,
+        last_change_id bigint""",
     "dim_route": """route_key bigint, route_id bigint, route_code string, origin_city string,
         destination_city string, distance_km decimal(10,2), estimated_duration_hours decimal(5,2),
         toll_cost decimal(10,2), difficulty_level string, route_type string""",
@@ -35,22 +36,19 @@ SCHEMAS = {
         deliveries_per_hour decimal(5,2), fuel_efficiency_km_per_liter decimal(5,2),
         cost_per_delivery decimal(10,2), revenue_per_delivery decimal(10,2), is_on_time boolean,
         is_damaged boolean, has_signature boolean, delivery_status string, etl_batch_id bigint,
-        etl_timestamp timestamp_ntz, loaded_without_vehicle boolean""",
+        etl_timestamp timestamp_ntz, loaded_without_vehicle boolean, loaded_without_driver boolean""",
     "daily_delivery_totals": """date_key int, total_deliveries bigint, total_distance_km decimal(20,2),
         total_fuel_liters decimal(20,2), on_time_deliveries bigint, total_delayed bigint,
         avg_delay_minutes decimal(20,2), total_revenue decimal(20,2), total_cost decimal(20,2),
         created_at timestamp_ntz""",
-    "driver_versions": """driver_id bigint, valid_from date, driver_key bigint, full_name string,
-        license_number string, license_expiry date, phone string, status string, valid_to date,
-        is_current boolean, change_id bigint""",
     "deliveries_left_out": "delivery_id bigint, reason string, package_weight_kg decimal(10,2)",
 }
 
 # A folder per month and files in date order, so a date range skips folders and then most of each file.
-# A month's facts that came without a vehicle have a folder of their own, which is all that a repair rewrites.
+# A month's facts that came without a vehicle or driver have a folder of their own, all that a repair rewrites.
 _UNMATCHED = "-unmatched"
 FACT_LAYOUT = Layout(
-    period=f"concat(string(date_key div 100), if(loaded_without_vehicle, '{_UNMATCHED}', ''))",
+    period=f"concat(string(date_key div 100), if(loaded_without_vehicle OR loaded_without_driver, '{_UNMATCHED}', ''))",
     sort_by=("date_key", "delivery_id"),
 )
 
@@ -100,8 +98,8 @@ class Warehouse:
         months = self.facts_of_months(lambda month: first // 100 <= month <= last // 100)
         return months.where(f"date_key BETWEEN {first} AND {last}")
 
-    def facts_loaded_without_vehicle(self) -> DataFrame:
-        """The facts whose vehicle was unknown when they were loaded, repaired or not, with their ``period``."""
+    def unmatched_facts(self) -> DataFrame:
+        """The facts that were loaded without a vehicle or driver, repaired or not, with their ``period``."""
         return self.facts.read(lambda period: period.endswith(_UNMATCHED))
 
     def facts_as_of(self, batch_id: int) -> DataFrame:
@@ -117,18 +115,13 @@ class Warehouse:
         latest = max((loaded for loaded in loads if loaded <= batch_id), default=None)
         return self.facts.read(version=loads.get(latest, 0)).drop("period")
 
-    def at(self, time: datetime) -> dict[str, DataFrame]:
-        """Every table as it stood at a time in UTC, so that a past report gets its past dimensions too."""
-        tables = {name: self.table(name) for name in SCHEMAS}
-        return {name: table.read(version=table.version(time)).drop("period") for name, table in tables.items()}
-
     def unused_folders(self, since: datetime) -> list[str]:
         """The data folders that no state from a time in UTC on needs, for a retention rule to drop."""
         return [folder for table in map(self.table, SCHEMAS) for folder in table.unused_folders(table.version(since))]
 
     def driver_history(self) -> DataFrame:
         """Each driver's dated versions. ``valid_to`` is the first day on which one no longer holds."""
-        return self["driver_versions"].where("valid_to IS NOT NULL").drop("change_id")
+        return self["dim_driver"].where("valid_to IS NOT NULL").drop("last_change_id")
 
     def load_runs(self) -> DataFrame:
         """One row for every attempt at a load, failed ones too."""
