@@ -4,8 +4,19 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tests.builders import AS_OF, decoded, delivery, eta_call, fleet, route, rows, table, trip
-from waybill.operators import analytics, dimensions, endpoints, etl, reports, star, telemetry, vehicles
+from tests.builders import AS_OF, at, decoded, delivery, eta_call, fleet, route, rows, table, trip
+from waybill.operators import (
+    analytics,
+    dimensions,
+    dispatch,
+    endpoints,
+    etl,
+    quality,
+    reports,
+    star,
+    telemetry,
+    vehicles,
+)
 
 DAY = 24 * 60
 AUGUST = date(2024, 8, 1)
@@ -123,3 +134,38 @@ def test_the_sweep_looks_up_only_pending_ids_and_without_padding():
         (2, 200, None, False, None, ""),
         (3, 404, None, None, None, None),
     ]
+
+
+def test_a_vehicle_moves_empty_only_between_two_known_places(many_partitions):
+    roads = [route("B", origin_city="A"), route("A", 90, origin_city="B"), route("A", 80, origin_city="B")]
+    driven = [trip(hour, route_id=road) for hour, road in enumerate([1, 1, 2, 1, None, 1, 4])]
+    driven.append(trip(0.5, route_id=2, status="cancelled"))
+    moves = dispatch.empty_repositioning(table("trips", *driven), table("routes", *roads, route("A", origin_city="C")))
+    assert rows(moves) == [("B", "A", 1, 1, 80), ("B", "C", 1, 1, None)]
+
+
+def test_exactly_eight_hours_are_rest_enough_and_an_overlap_is_no_rest(many_partitions):
+    driven = table("trips", trip(0, 600), trip(60, 120), trip(1050, 1100), trip(1580, 1600), trip(1600, None))
+    assert rows(dispatch.driver_short_rests(driven)) == [(3, 1, at(600), at(1050), 7.5), (5, 1, at(1600), at(1600), 0)]
+
+
+def test_an_entry_repeats_another_even_with_null_fields_but_not_without_a_vehicle():
+    tables = fleet(
+        trips=[trip(driver_id=None), trip(1), trip(0, None, driver_id=None), *[trip(vehicle_id=None)] * 2],
+        maintenance=[{"vehicle_id": 1, "maintenance_type": "oil", "cost": cost} for cost in (5, 6, 5, 5)],
+    )
+    assert rows(quality.duplicate_entries(tables)) == [
+        ("maintenance", 3, 1, 3),
+        ("maintenance", 4, 1, 3),
+        ("trips", 3, 1, 2),
+    ]
+
+
+def test_a_cohort_counts_each_customer_once_a_month():
+    served = [("a", -70), ("b", -70), ("a", 0), ("a", 1), ("c", 0)]
+    tables = fleet(trips=[trip()], routes=[route()], deliveries=[delivery(d * DAY, customer_name=n) for n, d in served])
+    assert rows(analytics.customer_retention(etl.delivery_facts(tables))) == [
+        (date(2024, 6, 1), 0, 2, 44000, 1),
+        (date(2024, 6, 1), 2, 1, 44000, 0.5),
+        (AUGUST, 0, 1, 22000, 1),
+    ]

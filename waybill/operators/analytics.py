@@ -126,3 +126,18 @@ def customer_categories(facts: DataFrame) -> DataFrame:
         )
         .withColumn("customer_category", band("total_deliveries", *CUSTOMER_CATEGORIES))
     )
+
+
+def customer_retention(facts: DataFrame) -> DataFrame:
+    """For the customers first served in each month, how many were served again so many months later.
+
+    Facts are first reduced to one row per customer and month, so the calendar bounds every window.
+    """
+    return (
+        facts.groupBy("customer_name", clock.month_of("full_date").alias("month"))
+        .agg(F.expr("sum(revenue_per_delivery) AS revenue"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_name")))
+        .groupBy("cohort", F.expr("int(months_between(month, cohort)) AS months_later"))
+        .agg(F.expr("count(*) AS customers"), total("revenue").alias("revenue"))
+        .withColumn("retention", F.col("customers") / F.max("customers").over(Window.partitionBy("cohort")))
+    )

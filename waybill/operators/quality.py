@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions.numeric import TOTAL
 from waybill.operators.intervals import count_overlaps
-from waybill.operators.relational import side_by_side, union_all
+from waybill.operators.relational import lookup, side_by_side, union_all
 from waybill.sources.fleet import Fleet
-from waybill.sources.schemas import OPERATIONAL, TableSpec
+from waybill.sources.schemas import OPERATIONAL, SPECS, TableSpec
 
 CHECKS = (
     "trips_without_vehicle",
@@ -18,6 +18,11 @@ CHECKS = (
     "over_capacity",
     "missing_tracking",
 )
+# The columns that tell one real trip, or service, from another.
+SAME_ENTRY = {
+    "trips": ("vehicle_id", "driver_id", "route_id", "departure_datetime"),
+    "maintenance": ("vehicle_id", "maintenance_date", "maintenance_type", "cost"),
+}
 
 ROW_COUNTS = {
     "vehicles": "vehicle_rows",
@@ -207,3 +212,22 @@ def double_booked_trips(trips: DataFrame) -> DataFrame:
     return overlaps.selectExpr(
         "resource", "trip_id", "resource_id", "overlaps AS overlapping_trips", "first_other AS first_other_trip_id"
     )
+
+
+def duplicate_entries(fleet: Fleet) -> DataFrame:
+    """The trips and services that were entered again under a higher id, each with the id of the first entry.
+
+    Rows are the same entry if they agree in their table's ``SAME_ENTRY`` columns and name a vehicle.
+    """
+
+    def repeats(name: str) -> DataFrame:
+        entry = F.struct(*SAME_ENTRY[name]).alias("entry")
+        rows = fleet[name].where("vehicle_id IS NOT NULL").select(F.col(SPECS[name].key).alias("row_id"), entry)
+        firsts = rows.groupBy("entry").agg(F.expr("min(row_id) AS first_id"), F.expr("count(*) AS entries"))
+        return (
+            lookup(rows, firsts.where("entries > 1"), "entry", "inner")
+            .where("row_id > first_id")
+            .selectExpr(f"'{name}' AS table_name", "row_id", "first_id", "entries")
+        )
+
+    return union_all(map(repeats, SAME_ENTRY))

@@ -67,6 +67,11 @@ def customer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.customer_categories(_facts(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers come back in the months that follow."""
+    return analytics.customer_retention(_facts(spark, data_dir))
+
+
 def lateness_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of lateness per destination and month."""
     return sketches.lateness_percentiles(*scan_tables(spark, data_dir, "deliveries", "trips", "routes"))

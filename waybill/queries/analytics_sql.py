@@ -74,3 +74,12 @@ SELECT customer_name, min(full_date) AS first_delivery_date, max(full_date) AS l
 FROM (SELECT *, count(*) OVER (PARTITION BY customer_name, destination_city) AS in_city FROM facts)
 GROUP BY customer_name
 """
+
+CUSTOMER_RETENTION = f"""{WITH_FACTS}, cohorts AS (
+    SELECT customer_name, date_trunc('month', min(full_date))::DATE AS cohort FROM facts GROUP BY customer_name
+)
+SELECT cohort, date_diff('month', cohort, full_date)::INT AS months_later, count(DISTINCT customer_name) AS customers,
+    sum(revenue_per_delivery)::DECIMAL(20,2) AS revenue, customers / any_value(size) AS retention
+FROM facts JOIN (SELECT *, count(*) OVER (PARTITION BY cohort) AS size FROM cohorts) USING (customer_name)
+GROUP BY cohort, months_later
+"""

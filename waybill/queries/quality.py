@@ -45,6 +45,11 @@ def double_booked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.double_booked_trips(*scan_tables(spark, data_dir, "trips"))
 
 
+def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and services that were entered twice, and so inflate kilometres and costs."""
+    return quality.duplicate_entries(Export(spark, data_dir))
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that belong to one customer."""
     return identity.customer_identity_groups(*scan_tables(spark, data_dir, "deliveries"))

@@ -102,3 +102,14 @@ DOUBLE_BOOKED_TRIPS = " UNION ALL ".join(
     GROUP BY ALL"""
     for resource in ("vehicle", "driver")
 )
+
+DUPLICATE_ENTRIES = """
+FROM (
+    SELECT 'trips' AS table_name, trip_id AS row_id, min(trip_id) OVER w AS first_id, count(*) OVER w AS entries
+    FROM trips WHERE vehicle_id IS NOT NULL
+    WINDOW w AS (PARTITION BY vehicle_id, driver_id, route_id, departure_datetime)
+    UNION ALL SELECT 'maintenance', maintenance_id, min(maintenance_id) OVER v, count(*) OVER v
+    FROM maintenance WHERE vehicle_id IS NOT NULL
+    WINDOW v AS (PARTITION BY vehicle_id, maintenance_date, maintenance_type, cost)
+) WHERE row_id > first_id
+"""

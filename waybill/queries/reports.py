@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import graph, reports, vehicles
+from waybill.operators import dispatch, graph, reports, vehicles
 from waybill.plans import reporting
 from waybill.queries import AS_OF
 from waybill.session import scratch_folder
@@ -93,6 +93,16 @@ def fuel_outlier_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.fuel_outlier_trips(*scan_tables(spark, data_dir, "trips", "routes"))
 
 
+def empty_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between which cities vehicles move empty from the end of one trip to the start of the next."""
+    return dispatch.empty_repositioning(*scan_tables(spark, data_dir, "trips", "routes"))
+
+
+def driver_short_rests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that a driver began with less than eight hours of rest."""
+    return dispatch.driver_short_rests(*scan_tables(spark, data_dir, "trips"))
+
+
 def city_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest connection between all cities, from the times that trips really took."""
     return graph.city_fastest_paths(*scan_tables(spark, data_dir, "trips", "routes"))

@@ -174,3 +174,25 @@ SELECT * FROM walks LEFT JOIN links USING (origin_city, destination_city)
 WHERE origin_city != destination_city
 QUALIFY row_number() OVER (PARTITION BY origin_city, destination_city ORDER BY travel_seconds, legs) = 1
 """
+
+EMPTY_REPOSITIONING = """
+WITH steps AS (
+    SELECT vehicle_id, origin_city AS to_city,
+        lag(destination_city) OVER (PARTITION BY vehicle_id ORDER BY departure_datetime, trip_id) AS from_city
+    FROM trips LEFT JOIN routes USING (route_id) WHERE vehicle_id IS NOT NULL AND status IS DISTINCT FROM 'cancelled'
+)
+SELECT from_city, to_city, count(*) AS moves, count(DISTINCT vehicle_id) AS vehicles,
+    sum((SELECT min(distance_km) FROM routes WHERE origin_city = from_city AND destination_city = to_city)
+    )::DECIMAL(20,2) AS empty_km
+FROM steps WHERE from_city != to_city GROUP BY from_city, to_city
+"""
+
+DRIVER_SHORT_RESTS = """
+SELECT trip_id, driver_id,
+    max(arrival_datetime) FILTER (arrival_datetime > departure_datetime) OVER (
+        PARTITION BY driver_id ORDER BY departure_datetime, trip_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS free_since,
+    departure_datetime, (epoch_us(departure_datetime) - epoch_us(free_since)) / 3.6e9 AS rest_hours
+FROM trips WHERE driver_id IS NOT NULL AND status IS DISTINCT FROM 'cancelled'
+QUALIFY rest_hours >= 0 AND rest_hours < 8
+"""
