@@ -20,7 +20,8 @@ class RawHistory:
     """Requests as logged, in ``tier=<tier>/ingest_date=<date>/batch=<name>``.
 
     Rows are written once and after that only moved, a folder at a time, so a stop at any point
-    loses and doubles nothing. A storage policy on the archive's folder can make it cheaper to keep.
+    loses and doubles nothing. That needs a file system that renames a folder in one step, as HDFS does
+    and plain object stores do not. A storage policy on the archive's folder can make it cheaper to keep.
     """
 
     spark: SparkSession
