@@ -113,7 +113,8 @@ def test_the_outlook_covers_all_open_work_and_foresees_slow_trips(spark, export)
     source = Export(spark, export)
     outlook = predictions.open_work_outlook(spark, export)
     open_trips = source["trips"].where("status = 'in_progress'").selectExpr("'trip'", "trip_id", "trip_id")
-    pending = source["deliveries"].where("delivery_status = 'pending'").selectExpr("'delivery'", "delivery_id", "trip_id")
+    pending = source["deliveries"].where("delivery_status = 'pending'")
+    pending = pending.selectExpr("'delivery'", "delivery_id", "trip_id")
     assert rows(outlook, "item", "item_id", "trip_id") == rows(open_trips.union(pending))
 
     known = outlook.join(source["trips"].join(source["routes"], "route_id"), "trip_id", "left").selectExpr(
@@ -127,9 +128,9 @@ def test_the_outlook_covers_all_open_work_and_foresees_slow_trips(spark, export)
     ]
     assert rows(known, *rules) == [(True,) * 4]
     [(error, risk)] = rows(
-        known.where("hours > 0"),
+        known.where("hours > 0").selectExpr("*", "hours > 1.3 * planned AS slow"),
         "avg(abs(predicted_hours - hours)) / avg(abs(planned - hours))",
-        "avg(if(hours > 1.3 * planned, late_probability, NULL)) / avg(if(hours > 1.3 * planned, NULL, late_probability))",
+        "avg(if(slow, late_probability, NULL)) / avg(if(NOT slow, late_probability, NULL))",
     )
     assert error <= 0.7 and risk >= 1.2
 

@@ -39,7 +39,8 @@ def fed(spark, folder, lookups):
 
 
 def test_the_body_of_every_endpoint_and_status(lookups):
-    bodies = endpoints.response_bodies(decoded(*EVERY_ANSWER), lookups["deliveries_status"], lookups["routes_waypoints"])
+    state, roads = lookups["deliveries_status"], lookups["routes_waypoints"]
+    bodies = endpoints.response_bodies(decoded(*EVERY_ANSWER), state, roads)
     assert [row[2:] for row in rows(bodies)] == [
         (200, '{"delivery_id":"7","tracking_number":"T","is_completed":true,"status":"delivered",'
               '"delivered_datetime":""}'),
@@ -102,7 +103,8 @@ def test_exactly_twenty_minutes_are_no_silence(fed):
 
 def test_an_eta_exactly_five_minutes_old_still_goes_with_an_alert(fed):
     etas = [eta_call(4, 0), eta_call(5, 0, **ONE_HOUR_AWAY), eta_call(6, 9, **ONE_HOUR_AWAY)]
-    assert rows(fed(incidents.alerts_with_eta, [check_call(1, 5), check_call(2, 5.5), check_call(3, 9)], etas).read()) == [
+    alerts = [check_call(1, 5), check_call(2, 5.5), check_call(3, 9)]
+    assert rows(fed(incidents.alerts_with_eta, alerts, etas).read()) == [
         (1, "1", at(5), 111, 5, 111, at(60), 111),
         (2, "1", at(5.5), 111, None, None, None, None),
         (3, "1", at(9), 111, 6, 111, at(69), 111),

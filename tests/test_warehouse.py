@@ -210,7 +210,8 @@ def test_facts_and_history_share_one_driver_dimension(warehouse):
     upkeep.apply_changes(warehouse, tables, date(2025, 1, 1))
     assert contents(warehouse) == merged
     upkeep.refresh_categories(warehouse)
-    assert rows(warehouse.driver_history(), "driver_id", "performance_category") == [(1, "Bajo")] * 2 + [(8, "Alto")] * 2
+    grades = rows(warehouse.driver_history(), "driver_id", "performance_category")
+    assert grades == [(1, "Bajo")] * 2 + [(8, "Alto")] * 2
 
 
 @pytest.mark.parametrize(("clustered", "restart_as"), [(False, 2), (True, 3)])
