@@ -71,7 +71,8 @@ def test_the_stored_model_gives_a_context_a_total_probability_of_one(spark, fold
     assert min(model.bigram_ratios) < 1 and min(model.totals.ratios) < 1
     # After an unknown word the model is back at its unigrams, so these texts isolate the step from w1 to each word.
     textbook = TextbookModel(training)
-    found = by_id(katz_scoring.score(corpus(["? w1", *(f"? w1 {w}" for w in words), *(f"? {w}" for w in words)]), model))
+    texts = ["? w1", *(f"? w1 {word}" for word in words), *(f"? {word}" for word in words)]
+    found = by_id(katz_scoring.score(corpus(texts), model))
     lead = textbook.probability(UNKNOWN, END) * textbook.probability("w1")
     steps = [
         10 ** (found[1 + i].score - found[1 + len(words) + i].score) * textbook.probability(word)

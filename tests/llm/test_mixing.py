@@ -62,7 +62,7 @@ def test_the_seed_alone_decides_the_selection(documents, configure):
 
 
 def test_odd_rows_keep_their_columns():
-    rows = [(1, "long " * 500_000, "a"), (2, "x y", "b"), (2, "x y", "b"), (None, "z", None), (3, None, "c"), (4, "", "c")]
+    rows = [(1, "long " * 500_000, "a"), *[(2, "x y", "b")] * 2, (None, "z", None), (3, None, "c"), (4, "", "c")]
     documents = with_clashing_columns(frame(rows, DOCUMENTS), "size", "target", "mix_shards")
     recipe = replace(queries.MIX, budget=2)
     mixed = mixing.mix_sources(documents, recipe)
