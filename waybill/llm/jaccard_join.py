@@ -58,10 +58,11 @@ def _screen(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction)
     a fixed part of the hash space holds enough of those to prove it, so only that part is counted.
     """
     sampled = _with_sets(texts, width, _SCREEN_MARGIN * (1 - threshold))
+    # For a plain explode Spark would add a filter on empty arrays, and shingle every text again for it.
     lonely = (
-        sampled.select("doc_id", F.explode("tokens").alias("token"))
+        sampled.select("doc_id", F.explode_outer("tokens").alias("token"))
         .groupBy("token")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .agg(F.min("doc_id").alias("doc_id"), F.count("token").alias("holders"))
         .where("holders = 1")
         .groupBy("doc_id")
         .agg(F.count("*").alias("lonely"))

@@ -27,7 +27,7 @@ class Words:
 
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every batch."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist()), np.uint64, len(self.vocabulary))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, to_objects(self.vocabulary)), np.uint64, len(self.vocabulary))
 
 
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +43,11 @@ def from_bytes(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
+def to_objects(values: pa.Array) -> list[bytes]:
+    """The same as ``to_pylist``, without the cost of an Arrow scalar for each value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 @cache
 def _byte_tables(separator: bytes, lower: bool) -> tuple[bytes, bytes]:
     every = [bytes([value]) for value in range(256)]
