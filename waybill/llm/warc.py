@@ -38,18 +38,18 @@ PROTECTED_HEADERS = [
 ]
 
 
-def _head_end(message: Column) -> Column:
-    blank_line = F.instr(F.decode(message, "ISO-8859-1"), "\r\n\r\n")
-    return F.when(blank_line > 0, blank_line - 1).otherwise(F.length(message))
+def _head(message: Column) -> Column:
+    """The bytes before the first blank line. Going through a string needs no decoding, whatever the bytes."""
+    return F.substring_index(message.cast("string"), "\r\n\r\n", 1).cast("binary")
 
 
-def _head(message: Column) -> Column:
-    return F.substring_index(F.decode(message, "ISO-8859-1"), "\r\n\r\n", 1)
+def _unfolded(head: Column) -> Column:
+    return F.regexp_replace(head, r"\r\n[ \t]+", " ")
 
 
 def _fields(head: Column) -> Column:
     """The ``name`` and ``value`` of each header line after the first, with folded lines joined."""
-    lines = F.split(F.regexp_replace(head, r"\r\n[ \t]+", " "), "\r\n")
+    lines = F.split(_unfolded(head), "\r\n")
     return F.transform(
         F.filter(lines, lambda line, number: (number > 0) & line.contains(":")),
         lambda line: F.struct(
@@ -72,21 +72,25 @@ def parse_records(raw: DataFrame) -> DataFrame:
     ``truncated``, and the HTTP ``status``, ``headers`` and ``payload``. What a record lacks or has in
     an unreadable form is null. A record shorter than it claims to be counts as truncated.
     """
-    record, warc, block = F.col("record"), F.col("warc"), F.col("block")
-    rows = raw.select("record", _head_end(record).alias("end"))
-    rows = compute_once(rows, "warc", _fields(F.make_valid_utf8(F.substring(record, 1, "end").cast("string"))))
-    length = header(warc, "Content-Length").try_cast("int")
-    rows = compute_once(rows, "block", F.substring(record, F.col("end") + 5, F.ifnull(length, F.length(record))))
-    rows = compute_once(rows, "http", _head(block))
+    record, block = F.col("record"), F.col("block")
+
+    def field(name: str) -> Column:
+        return F.get(F.regexp_extract_all("warc", F.lit(rf"\r\n(?i:{name}):[ \t]*([^\r]*\S)")), 0)
+
+    length = field("Content-Length").try_cast("int")
+    rows = compute_once(raw.select("record"), "head", _head(record))
+    rows = compute_once(rows, "warc", _unfolded(F.make_valid_utf8(F.col("head").cast("string"))))
+    rows = compute_once(rows, "block", F.substring(record, F.length("head") + 5, F.ifnull(length, F.length(record))))
+    rows = compute_once(rows, "http", F.decode(_head(block), "ISO-8859-1"))
     is_cut = F.ifnull(F.length(block) < length, F.lit(False))
     return rows.select(
-        header(warc, "WARC-Record-ID").alias("record_id"),
-        F.lower(header(warc, "WARC-Type")).alias("record_type"),
-        F.btrim(header(warc, "WARC-Target-URI"), F.lit("<>")).alias("target_uri"),
-        header(warc, "WARC-Date").try_cast("timestamp").alias("captured_at"),
-        header(warc, "WARC-Profile").alias("profile"),
-        header(warc, "WARC-Payload-Digest").alias("payload_digest"),
-        (header(warc, "WARC-Truncated").isNotNull() | is_cut).alias("truncated"),
+        field("WARC-Record-ID").alias("record_id"),
+        F.lower(field("WARC-Type")).alias("record_type"),
+        F.btrim(field("WARC-Target-URI"), F.lit("<>")).alias("target_uri"),
+        field("WARC-Date").try_cast("timestamp").alias("captured_at"),
+        field("WARC-Profile").alias("profile"),
+        field("WARC-Payload-Digest").alias("payload_digest"),
+        (field("WARC-Truncated").isNotNull() | is_cut).alias("truncated"),
         F.regexp_extract("http", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
         _fields(F.col("http")).alias("headers"),
         F.substr(block, F.length("http") + 5).alias("payload"),
