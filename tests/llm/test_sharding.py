@@ -39,6 +39,13 @@ def test_slots_are_gapless_native_and_independent_of_the_partitioning(keys, conf
     assert by_id(sharding.assign_shards(keys.repartition(5), 4)) == first
 
 
+def test_the_rows_of_one_key_share_a_shard_but_not_a_task(keys, many_partitions):
+    placed = sharding.assign_shards(keys.withColumn("host", F.lit("example.org")), 16, key="host")
+    rows = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(rows)
+    assert len({row.shard for row in rows}) == 1 and max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
 def test_odd_rows_all_get_a_place():
     rows = [*enumerate(ODD_TEXTS), (None, "a"), (None, None), (50, "long " * 500_000), (60, "b"), (60, "b")]
     documents = with_clashing_columns(frame(rows, "doc_id bigint, text string"), "Shard", "slot")

@@ -114,11 +114,11 @@ def apportion(documents: DataFrame, recipe: Recipe) -> DataFrame:
     misses its quota by at most half a document.
 
     A null ``source`` is a source like any other, and a null or empty text has size 0. Repeated rows
-    count separately. Rows with the same ``doc_id``, null included, follow each other in the order
-    of their texts' checksums. An empty table stays empty. More than ``MAX_SOURCES`` are an error.
+    count separately, and so do rows without a ``doc_id``. An empty table stays empty. More than
+    ``MAX_SOURCES`` are an error.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("bigint")
-    draw = F.xxhash64(F.lit(recipe.seed), F.lit("mix"), "doc_id")
+    draw = F.xxhash64(F.lit(recipe.seed), F.lit("mix"), "doc_id", "text")
     order = HashOrder(documents.withColumn("size", size), F.col("source"), draw, F.col("size"))
     totals = order.totals().limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
@@ -145,7 +145,7 @@ def apportion(documents: DataFrame, recipe: Recipe) -> DataFrame:
         "mix_shards": F.filter(shards, lambda shard: shard < recipe.shards),
     }
     return (
-        order.with_offsets(offset, F.crc32(F.col("text").cast("binary")))
+        order.with_offsets(offset)
         .join(F.broadcast(shares), F.col("source").eqNullSafe(source["source"]))
         .withColumns(decisions)
         .drop(offset, share)

@@ -20,12 +20,12 @@ class HashOrder:
 
     def __init__(self, rows: DataFrame, group: Column, draw: Column, size: Column) -> None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        part = F.shiftright(draw, 64 - (partitions * _RANGES_PER_PARTITION).bit_length())
-        self._draw, self._size = draw, size
-        self._cell = spare_name(rows, "cell")
-        self._base = spare_name(rows, "base")
+        self._size = size
+        self._draw, self._cell, self._base = (spare_name(rows, stem) for stem in ("draw", "cell", "base"))
+        part = F.shiftright(self._draw, 64 - (partitions * _RANGES_PER_PARTITION).bit_length())
         # As a field of a struct, a null group joins like any other.
-        self._rows = rows.withColumn(self._cell, F.struct(group.alias("group"), part.alias("part")))
+        cell = F.struct(group.alias("group"), part.alias("part"))
+        self._rows = rows.withColumn(self._draw, draw).withColumn(self._cell, cell)
         earlier = Window.partitionBy("cell.group").orderBy("cell.part").rowsBetween(Window.unboundedPreceding, -1)
         self._ranges = broadcast_if_small(
             self._rows.groupBy(F.col(self._cell).alias("cell"))
@@ -37,10 +37,10 @@ class HashOrder:
         """The ``size`` of each ``group``."""
         return self._ranges.groupBy("cell.group").agg(F.sum("size").alias("size"))
 
-    def with_offsets(self, name: str, *tie_breakers: Column) -> DataFrame:
+    def with_offsets(self, name: str) -> DataFrame:
         """Add the total size of the group's earlier rows."""
-        order = Window.partitionBy(self._cell).orderBy(self._draw, *tie_breakers)
+        order = Window.partitionBy(self._cell).orderBy(self._draw)
         inside = F.zeroifnull(F.sum(self._size).over(order.rowsBetween(Window.unboundedPreceding, -1)))
         bases = self._ranges.select(F.col("cell").alias(self._cell), F.col("base").alias(self._base))
         placed = self._rows.join(bases, self._cell).withColumn(name, F.col(self._base) + inside)
-        return placed.drop(self._cell, self._base)
+        return placed.drop(self._draw, self._cell, self._base)

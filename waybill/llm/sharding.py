@@ -39,12 +39,12 @@ def assign_shards(documents: DataFrame, shards: Shards, key: str = "doc_id", see
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 in a seeded random order.
 
     Every row is kept, whatever its text, and columns with those two names are replaced. Rows with
-    the same key, null included, share a shard and get neighbouring slots in the order of their
-    texts' checksums. An empty table stays empty. No shard is ever gathered into one task.
+    the same key, null included, share a shard, and have neighbouring slots if their texts are the
+    same too. An empty table stays empty. No shard, and no key's texts, are gathered into one task.
     """
     sharded = documents.withColumn("shard", shard_of(F.col(key), shards, seed))
-    order = HashOrder(sharded, F.col("shard"), F.xxhash64(F.lit(seed), F.lit("slot"), key), F.lit(1))
-    return order.with_offsets("slot", F.crc32(F.col("text").cast("binary")))
+    draw = F.xxhash64(F.lit(seed), F.lit("slot"), key, "text")
+    return HashOrder(sharded, F.col("shard"), draw, F.lit(1)).with_offsets("slot")
 
 
 def moves(documents: DataFrame, old: Shards, new: Shards, key: str = "doc_id", seed: int = 0) -> DataFrame:
