@@ -90,8 +90,15 @@ def _gather_once(sets: DataFrame, threshold: Fraction, block_sets: int, seed: in
 
     min_hash = F.array_min(F.transform("shared", lambda token: F.xxhash64(F.lit(seed), token)))
     keyed = sets.select("doc_id", "size", "shared", "members", min_hash.alias("key"))
-    order = ["key", "size", "doc_id"]
-    return stage(keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(link, _GATHERED))
+    # A min-hash that many sets have is dealt into pieces, each small enough to lie whole in most blocks.
+    crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / max(block_sets // 4, _LARGE_GROUP)).alias("pieces"))
+    return stage(
+        keyed.join(broadcast_if_small(crowded.where("pieces > 1")), "key", "left")
+        .withColumn("piece", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "pieces"))
+        .repartition("key", "piece")
+        .sortWithinPartitions("key", "piece", "size", "doc_id")
+        .mapInArrow(link, _GATHERED)
+    )
 
 
 def _gather(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
@@ -115,6 +122,7 @@ def _routes(placed: DataFrame, threshold: Fraction) -> DataFrame:
 
     Two linked sets have a rarest common token, and their overlap is at most what is left of either
     from there on. So each token of a set has a ``reach``: the size of the largest possible partner.
+    Tokens that lie in the same blocks, as those of a large group do, have one ``spread`` and are routed as one.
     """
     top, bottom = threshold.as_integer_ratio()
     prefix = f"slice(shared, 1, int(greatest(size(shared) + 1 - (size * {top} + {bottom - 1}) DIV {bottom}, 0)))"
@@ -131,11 +139,17 @@ def _routes(placed: DataFrame, threshold: Fraction) -> DataFrame:
     )
     outline = [F.max("rank").alias("top_rank"), F.min("size").alias("least_size"), F.max("reach").alias("top_reach")]
     may_link = "rank < top_rank AND reach >= least_size AND size <= top_reach"
-    by_token = postings.groupBy("token").agg(*outline, F.min("rank").alias("low_rank")).where("low_rank < top_rank")
-    contested = stage(postings.join(broadcast_if_small(by_token), "token"))
-    askers = contested.where(may_link).select("doc_id", "size", "token", "reach", "rank")
-    by_block = contested.groupBy("token", "block").agg(*outline)
-    return lookup(askers, by_block, "token", "inner").where(may_link).select("doc_id", "block").distinct()
+    by_token = (
+        postings.groupBy("token", "block")
+        .agg(*outline, F.min("rank").alias("low_rank"))
+        .withColumnsRenamed({"top_rank": "rank", "least_size": "size", "top_reach": "reach"})
+        .groupBy("token")
+        .agg(*outline, F.min("low_rank").alias("low_rank"), F.bit_xor(F.xxhash64("block")).alias("spread"))
+    )
+    contested = stage(postings.join(broadcast_if_small(by_token.where("low_rank < top_rank")), "token"))
+    askers = contested.where(may_link).groupBy("doc_id", "size", "rank", "spread").agg(F.max("reach").alias("reach"))
+    by_block = contested.groupBy("spread", "block").agg(*outline)
+    return lookup(askers, by_block, "spread", "inner").where(may_link).select("doc_id", "block").distinct()
 
 
 def _complete(placed: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
