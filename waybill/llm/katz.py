@@ -29,7 +29,7 @@ from waybill.llm.arrays import equal_runs, mix, owners_of, run_sums, tally
 from waybill.llm.frames import short_lived_shuffles
 from waybill.llm.packing import deal, pack, unpack, unpack_all
 from waybill.llm.words import WHITE_SPACE, split_words
-from waybill.llm.workers import ship_code, small_batches
+from waybill.llm.workers import prepare_workers, small_batches
 from waybill.operators.relational import lookup
 from waybill.session import stage
 from waybill.sources import files
@@ -255,7 +255,7 @@ def fit(
     probability 1. The two sizes bound the broadcast and a task's memory, and do not change the model.
     """
     spark = documents.sparkSession
-    ship_code(spark)
+    prepare_workers(spark)
     texts = documents.selectExpr("string(text) AS text")
     with short_lived_shuffles(spark):
         unigrams = _store(_count_unigrams(texts), folder, "unigrams")

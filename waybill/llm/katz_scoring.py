@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waybill.llm.arrays import equal_runs, mix, run_sums
 from waybill.llm.katz import CHUNK_BYTES, KatzModel, Lexicon, discounted, find
 from waybill.llm.packing import deal, pack, unpack, unpack_all
-from waybill.llm.workers import ship_code, small_batches
+from waybill.llm.workers import prepare_workers, small_batches
 from waybill.operators.relational import union_all
 
 # Log probabilities are summed as whole multiples of this, so that the order of the sums cannot matter.
@@ -111,7 +111,7 @@ def score(documents: DataFrame, model: KatzModel) -> DataFrame:
     columns are ignored, and an empty table stays empty.
     """
     spark = documents.sparkSession
-    ship_code(spark)
+    prepare_workers(spark)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").where("doc_id IS NOT NULL")
     known = _share(model, texts.count())
     shared, shards = spark.sparkContext.broadcast(known), model.totals.shards
@@ -135,7 +135,8 @@ def score(documents: DataFrame, model: KatzModel) -> DataFrame:
         for request in requests["packed"]:
             ids, numbers, contexts, words, times = unpack(request.as_py())
             all_ids.append(ids)
-            all_sums.append(_sum_by_id(numbers.astype(np.uint16), shard.score(contexts, words) * times[:, None])[1])
+            numbers = numbers.astype(np.min_scalar_type(len(ids)))
+            all_sums.append(_sum_by_id(numbers, shard.score(contexts, words) * times[:, None])[1])
         ids, sums = np.concatenate(all_ids), np.concatenate(all_sums)
         homes = deal((mix(ids) % np.uint64(buckets)).astype(np.int64))
         answers = [{"bucket": bucket, "packed": pack(ids[own], *sums[own].T)} for bucket, own in homes]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.arrays import owners_of, run_sums
 from waybill.llm.words import PUNCTUATION, split_words, to_bytes
-from waybill.llm.workers import annotate, ship_code, small_batches
+from waybill.llm.workers import annotate, prepare_workers, small_batches
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -141,7 +141,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     Repeated rows count as often as they occur, but every language weighs the same. Without such
     rows the model knows no language. More than ``MAX_LANGUAGES`` are an error, which bounds the model.
     """
-    ship_code(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     labelled = labelled.selectExpr("string(text) AS text", "string(lang) AS lang").dropna()
     languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:

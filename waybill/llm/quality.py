@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from waybill.llm.arrays import from_lists, mix, owners_of
 from waybill.llm.frames import spare_name
 from waybill.llm.words import WHITE_SPACE, split_words, to_bytes
-from waybill.llm.workers import annotate, ship_code, small_batches
+from waybill.llm.workers import annotate, prepare_workers, small_batches
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 8192
@@ -86,7 +86,7 @@ def _term_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def latent_basis(documents: DataFrame, dimensions: int) -> np.ndarray:
     """The matrix that takes term vectors to the leading singular directions of the whole corpus's TF-IDF."""
-    ship_code(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     partial = documents.selectExpr("string(text) AS text").mapInArrow(_term_products, "cell bigint, total bigint")
     summed = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
     totals = np.zeros((TERMS + 1, TERMS + 1))

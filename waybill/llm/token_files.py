@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from waybill.llm.arrays import even_runs, to_lists
 from waybill.llm.encoding import Encoder, shared_encoder
 from waybill.llm.words import from_bytes
-from waybill.llm.workers import ship_code, small_batches
+from waybill.llm.workers import prepare_workers, small_batches
 from waybill.operators.ordered import sum_before
 from waybill.session import stage
 from waybill.sources import files
@@ -92,7 +92,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
     and PyArrow reach from every executor.
     """
     spark = documents.sparkSession
-    ship_code(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     largest_id = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
     dtype = "<u2" if largest_id < 2**16 else "<u4"
@@ -127,7 +127,7 @@ def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataF
 
     With ``packed``, the ids come as the bytes of little-endian 32-bit integers instead of an array.
     """
-    ship_code(spark)
+    prepare_workers(spark)
     uri = files.qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import from_lists
-from waybill.llm.workers import ship_code
+from waybill.llm.workers import prepare_workers
 
 _QUERIES_AT_ONCE = 256
 _LONG = np.iinfo(np.int64)
@@ -109,7 +109,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_code(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     def usable(rows: DataFrame) -> DataFrame:
         typed = rows.selectExpr("bigint(vec_id) AS id", "cast(vector AS array<bigint>) AS vector")

@@ -22,11 +22,18 @@ from waybill.sources import files
 
 SLICE_BYTES = 2 << 20
 _ARCHIVE = "waybill-code.zip"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 512
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on the executors, and keep Arrow batches small unless the session sizes them."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(3 * SLICE_BYTES))
+    _ship_code(spark)
+
+
+def _ship_code(spark: SparkSession) -> None:
     context = spark.sparkContext
     if any(path.endswith(_ARCHIVE) for path in context.listFiles):
         return
@@ -59,7 +66,7 @@ def annotate(documents: DataFrame, describe: Callable[[pa.Array], Sequence], sch
 
     Only the text travels to Python, and nothing is shuffled. Columns of the same names are replaced.
     """
-    ship_code(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     fields = StructType.fromDDL(schema)
     record_type = to_arrow_type(fields)
 
