@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
+from array import array
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from waybill.llm.arrays import bounds_of
-from waybill.llm.words import from_bytes, to_bytes
+from waybill.llm.words import from_bytes, to_bytes, to_objects
 
 _CACHED_PIECES = 600_000
 _LONGEST_CACHED = 64
-_PIECES_AT_ONCE = 4096
+# A word of ASCII and Latin-1 letters, which a byte-level tokenizer hands to its model in one piece.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# It spells the bytes that Latin-1 cannot print, in this order, with the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def _splits_into_words(definition: dict) -> bool:
@@ -28,17 +34,19 @@ def _splits_into_words(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
         and not definition["model"].get("dropout")
+        and not any(_PLAIN_WORD.fullmatch(f"{added['content']}a".encode()) for added in definition["added_tokens"])
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each place between two bytes, whether a byte-level tokenizer is certain to split there.
 
-    It does where printable ASCII meets a space or line break, and where an ASCII letter or digit
-    meets any other ASCII character.
+    It does where printable ASCII, or a character from U+00C0 to U+07FF, meets a space or line break,
+    and where an ASCII letter or digit meets any other ASCII character.
     """
     letter_or_digit = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
     printable, blank = data - ord("!") < 94, (data == ord(" ")) | (data == ord("\n"))
+    printable[1:] |= data[:-1] - 0xC3 < 29
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = printable[:-1] & blank[1:] | letter_or_digit[:-1] & ~letter_or_digit[1:] & (data[1:] < 0x80)
     return ends
@@ -52,6 +60,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype(dtype)
+        self._model = self.tokenizer.model
         self._by_word = _splits_into_words(json.loads(definition))
         self._added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._cache: dict[bytes, bytes] = {}
@@ -64,32 +73,28 @@ class Encoder:
         cuts[bounds] = True
         return np.flatnonzero(cuts)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), self.dtype)
-        return from_bytes(flat, bounds_of(list(map(len, ids))) * self.dtype.itemsize).to_pylist()
+    def _encode_piece(self, piece: bytes) -> bytes:
+        if self._by_word and _PLAIN_WORD.fullmatch(piece):
+            ids = [token.id for token in self._model.tokenize(codecs.charmap_decode(piece, None, _BYTE_ALPHABET)[0])]
+        else:
+            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        packed = array(self.dtype.char, ids).tobytes()
+        if len(piece) <= _LONGEST_CACHED:
+            self._cache[piece] = packed
+        return packed
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         if len(self._cache) > _CACHED_PIECES:
             # Frequent words turn up early, so the older half is the one worth keeping.
             self._cache = dict(islice(self._cache.items(), _CACHED_PIECES // 2))
-        packed = list(map(self._cache.get, pieces))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), _PIECES_AT_ONCE):
-            numbers = missing[start : start + _PIECES_AT_ONCE]
-            for number, ids in zip(numbers, self._encode_pieces([pieces[number] for number in numbers])):
-                packed[number] = ids
-                if len(pieces[number]) <= _LONGEST_CACHED:
-                    self._cache[pieces[number]] = ids
-        return packed
+        return [self._cache.get(piece) or self._encode_piece(piece) for piece in pieces]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's bounds. A null text is empty."""
         data, bounds = to_bytes(texts)
         cuts = self._cuts(texts, data, bounds)
         pieces = from_bytes(data, cuts).dictionary_encode()
-        packed = pa.array(self._look_up(pieces.dictionary.to_pylist()), pa.large_binary())
+        packed = pa.array(self._look_up(to_objects(pieces.dictionary)), pa.large_binary())
         ids, piece_bounds = to_bytes(packed.take(pieces.indices))
         return ids.view(self.dtype), piece_bounds[np.searchsorted(cuts, bounds)] // self.dtype.itemsize
 
