@@ -46,6 +46,8 @@ def test_sources_meet_their_targets_in_the_mix_and_in_each_shard(documents):
     rows = mixing.apportion(documents, RECIPE).collect()
     for source in ("hot", "small", None, "unwanted"):
         own = [row for row in rows if row.source == source]
+        assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.001)
+        assert sum(row.taken != row.size * len(row.mix_shards) for row in own) <= 1
         assert sum(row.size * len(row.mix_shards) for row in own) == pytest.approx(own[0].target, abs=30)
         for shard in range(4):
             in_shard = sum(row.size * row.mix_shards.count(shard) for row in own)
@@ -70,3 +72,15 @@ def test_odd_rows_keep_their_columns():
     assert Counter(mixed.collect()) == Counter(documents.where("source IS DISTINCT FROM 'c'").collect() * 2)
     assert sorted(row.size for row in mixing.apportion(documents, recipe).collect()) == [0, 0, 1, 2, 2, 500_000]
     assert mixing.mix_sources(frame([], DOCUMENTS), recipe).collect() == []
+
+
+def test_the_query_shares_one_and_a_half_corpora_by_weights_of_five_two_and_one(spark, export):
+    sources = queries.read_table(spark, export, "documents").select("doc_id", "source")
+    mix = queries.source_mix(spark, export).join(sources, "doc_id").toPandas()
+    assert len(mix) == sources.count() and (mix["taken"] <= 2 * mix["size"]).all()
+    totals = mix.groupby("source").agg({"size": "sum", "source_size": "max", "target": "max", "taken": "sum"})
+    assert totals["size"].equals(totals["source_size"]) and (totals["target"] <= 2 * totals["size"]).all()
+    assert totals["target"].sum() == pytest.approx(1.5 * totals["size"].sum())
+    assert list(totals["taken"]) == pytest.approx(list(totals["target"]), rel=0.001)
+    per_weight = totals["target"] / [(5, 2, 1)[place % 3] for place in range(len(totals))]
+    assert per_weight[totals["target"] < 2 * totals["size"]].min() == pytest.approx(per_weight.max())

@@ -106,12 +106,15 @@ def plan_mix(source_sizes: Mapping[Source, int], recipe: Recipe) -> Plan:
 
 
 def apportion(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """Decide how often the mix takes each document, and into which of its shards.
+    """Decide how much of each document the mix takes, and into which of its shards.
 
-    Every row is kept and gains ``size`` (its tokens), ``source_size``, its source's ``target`` and
-    ``mix_shards``, which has one shard number for each time it is taken. Columns with these names
-    are replaced. Documents stay whole: one goes with the block that holds its middle, so a source
-    misses its quota by at most half a document.
+    Every row is kept and gains these columns, which replace any of the same name:
+
+    - ``size`` (its tokens), ``source_size`` and its source's ``target``;
+    - ``taken``: its tokens that lie in the source's blocks, repeats counted. The last block may end
+      inside a document, which is then taken from its start up to there;
+    - ``mix_shards``: the same rounded to whole documents, as one shard number for each copy. A copy
+      goes with the block that holds its middle, so a source misses its quota by at most half a document.
 
     A null ``source`` is a source like any other, and a null or empty text has size 0. Repeated rows
     count separately, and so do rows without a ``doc_id``. An empty table stays empty. More than
@@ -134,14 +137,15 @@ def apportion(documents: DataFrame, recipe: Recipe) -> DataFrame:
         f"{share} struct<source: string, size: bigint, target: double, shard_ends: array<bigint>>",
     )
     source = F.col(share)
-    middles = F.transform(
-        F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)),
-        lambda epoch: epoch * source["size"] + F.col(offset) + F.shiftright("size", 1),
-    )
+    starts = F.transform(F.lit(list(range(recipe.max_epochs))), lambda epoch: epoch * source["size"] + F.col(offset))
+    quota = source["shard_ends"][recipe.shards - 1]
+    inside = F.transform(starts, lambda start: F.greatest(F.least(quota - start, F.col("size")), F.lit(0)))
+    middles = F.transform(starts, lambda start: start + F.shiftright("size", 1))
     shards = F.transform(middles, lambda middle: F.size(F.filter(source["shard_ends"], lambda end: end <= middle)))
     decisions = {
         "source_size": source["size"],
         "target": source["target"],
+        "taken": F.aggregate(inside, F.lit(0).cast("bigint"), lambda so_far, tokens: so_far + tokens),
         "mix_shards": F.filter(shards, lambda shard: shard < recipe.shards),
     }
     return (

@@ -129,4 +129,4 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     decided = mixing.apportion(read_table(spark, data_dir, "documents"), MIX)
-    return decided.selectExpr("doc_id", "size", "source_size", "target", "size * size(mix_shards) AS taken")
+    return decided.select("doc_id", "size", "source_size", "target", "taken")
