@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import clock
-from waybill.functions.text import full_name
 from waybill.operators import dimensions
 from waybill.operators.ordered import assign_keys, greatest_key
 from waybill.operators.relational import latest_by_key, lookup, union_all
