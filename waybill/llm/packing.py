@@ -13,7 +13,7 @@ from waybill.llm.arrays import equal_runs
 def pack(*columns: np.ndarray) -> bytes:
     """Compress columns of any lengths. Bytes of equal significance go together, as they compress alike."""
     numbers = np.concatenate([[len(columns), *map(len, columns)], *columns], dtype="<i8")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.copy().ravel(), 1)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
