@@ -156,7 +156,9 @@ def fit(labelled: DataFrame) -> LanguageModel:
     unweighted = LanguageModel(languages, code, _bit_classifiers(counts, code), np.ones(code.shape))
 
     outputs = annotate(labelled, lambda texts: [unweighted.margins(texts).tolist()], "margins array<double>")
-    leanings = outputs.select("lang", F.posexplode("margins")).groupBy("lang", "pos").agg(F.avg(F.sign("col")))
+    # For a plain posexplode Spark would add a filter on empty arrays, and classify every text again for it.
+    by_bit = outputs.select("lang", F.posexplode_outer("margins")).groupBy("lang", "pos")
+    leanings = by_bit.agg(F.avg(F.sign("col")).alias("leaning")).where("leaning IS NOT NULL")
     accuracy = np.full(code.shape, _SMOOTHING)
     for language, bit, leaning in leanings.collect():
         row = languages.index(language)
