@@ -97,5 +97,13 @@ def test_one_row_of_each_group_stays():
     assert {key: row.text for key, row in by_id(kept).items()} == expected
 
 
+def test_a_much_repeated_row_enters_the_search_once():
+    text = numbered("a", 0, 100)
+    documents = frame([*[(2, text)] * 500, (2, "shorter"), (1, f"{text} more")], "doc_id bigint, text string")
+    sets = jaccard_join._candidate_sets(documents, jaccard_join._identify(documents, 5), 5)
+    assert {key: len(row.tokens) for key, row in by_id(sets).items()} == {1: 97, 2: 96}
+    assert sorted(map(tuple, jaccard_join.near_copy_groups(documents).collect())) == [(1, 97, 1, 1), (2, 96, 1, 501)]
+
+
 def test_an_empty_table_stays_empty():
     assert jaccard_join.drop_near_copies(corpus([])).collect() == []

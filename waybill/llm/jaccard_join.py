@@ -71,17 +71,22 @@ def _screen(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction)
     return sets.where("doc_id = first_id").join(lonely, "doc_id", "left").where(may_link)
 
 
-def _shared_tokens(texts: DataFrame, candidates: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The candidates that share enough of their shingles with others, with those shingles rarest first."""
-    wanted = broadcast_if_small(candidates.selectExpr("doc_id", "digest AS wanted"))
-    sets = _with_sets(texts.join(wanted, "doc_id"), width, 1)
-    sets = stage(sets.select("doc_id", "size", F.when(F.expr("digest = wanted"), F.col("tokens")).alias("tokens")))
+def _candidate_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """Each candidate's whole set of ``tokens``, once, however many rows have its id."""
+    wanted = broadcast_if_small(candidates.selectExpr("doc_id", "rows", "digest AS wanted"))
+    tokens = F.when(F.expr("digest = wanted"), F.col("tokens")).alias("tokens")
+    sets = stage(_with_sets(texts.join(wanted, "doc_id"), width, 1).select("doc_id", "rows", "size", tokens))
+    return sets.where("rows = 1").union(sets.where("rows > 1 AND tokens IS NOT NULL").distinct())
+
+
+def _shared_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that share enough of their shingles with others, with those shingles rarest first."""
     postings = sets.select("doc_id", "size", F.explode("tokens").alias("token"))
     holders = postings.groupBy("token").count().where("count > 1")
     return stage(
         lookup(postings, holders, "token", "inner")
         .groupBy("doc_id", "size")
-        .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct("count", "token")))["token"]).alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("shared"))
         .where(f"bigint(size(shared)) * {threshold.denominator} >= size * {threshold.numerator}")
     )
 
@@ -103,8 +108,8 @@ def near_copy_groups(
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     with short_lived_shuffles(documents.sparkSession):
         sets = _identify(texts, shingle_words)
-        candidates = _screen(texts, sets, shingle_words, exact)
-        linked = link_sets(_shared_tokens(texts, candidates, shingle_words, exact), exact, block_sets)
+        candidates = _candidate_sets(texts, _screen(texts, sets, shingle_words, exact), shingle_words)
+        linked = link_sets(_shared_tokens(candidates, exact), exact, block_sets)
     # A document without shingles stands for itself, so that such documents do not pile up on one key.
     keyed = sets.withColumn("first_id", F.coalesce("first_id", "doc_id"))
     return lookup(keyed, linked.withColumnRenamed("doc_id", "first_id"), "first_id").selectExpr(
