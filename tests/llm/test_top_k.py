@@ -46,6 +46,14 @@ def test_the_threshold_spares_most_vectors_in_few_dimensions():
     assert index.scores_computed < 2000
 
 
+def test_a_much_repeated_id_or_row_crowds_no_block():
+    vectors = [*((i, [i % 7, 1]) for i in range(600)), *((-1, [i % 9, -i]) for i in range(600)), *[(-2, [9, 9])] * 600]
+    dealt = top_k.deal_blocks(frame(vectors, "id bigint, vector array<bigint>"), "block", 12, copies=5)
+    assert dealt.groupBy("block").count().agg(F.max("count")).first()[0] < 150
+    queries = [(3, [1, 1]), (-2, [1, 1]), (4, [1, -1]), (5, [0, 0])]
+    assert search(queries, vectors, 5, vector_block=150) == brute_force(queries, vectors, 5)
+
+
 def test_odd_rows():
     usable = [(1, [2**31 + 1, 1]), (2, [2**31 + 1]), (3, [2**31 + 1, 1, 9]), (4, []), (5, [-1, 0]), (5, [-1, 0])]
     unusable = [(6, None), (7, [1, None]), (None, [1, 1])]

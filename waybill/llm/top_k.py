@@ -95,6 +95,18 @@ def _search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     return pa.table(list(np.hstack(results)), names=["query_id", "vec_id", "score"])
 
 
+def _usable(rows: DataFrame) -> DataFrame:
+    typed = rows.selectExpr("bigint(vec_id) AS id", "cast(vector AS array<bigint>) AS vector")
+    return typed.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+
+
+def deal_blocks(rows: DataFrame, name: str, blocks: int, copies: int) -> DataFrame:
+    """Give rows of ``id`` and ``vector`` evenly spread block numbers, with equal rows at most ``copies`` times."""
+    block = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")
+    each_copy = F.explode(F.array_repeat(block, F.least("count", F.lit(copies)).cast("int")))
+    return rows.groupBy("id", "vector").count().select("id", "vector", each_copy.alias(name))
+
+
 def top_k(
     queries: DataFrame, vectors: DataFrame, k: int, query_block: int = 8192, vector_block: int = 16384
 ) -> DataFrame:
@@ -111,23 +123,17 @@ def top_k(
         raise ValueError("k must be at least 1")
     prepare_workers(vectors.sparkSession)
 
-    def usable(rows: DataFrame) -> DataFrame:
-        typed = rows.selectExpr("bigint(vec_id) AS id", "cast(vector AS array<bigint>) AS vector")
-        return typed.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-
-    def own_block(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-
     def every_block(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     def search(block_queries: pa.Table, block_vectors: pa.Table) -> pa.Table:
         return _search_block(block_queries, block_vectors, k)
 
-    queries, vectors = usable(queries).distinct(), usable(vectors)
+    queries, vectors = _usable(queries), _usable(vectors)
     across, down = queries.count() // query_block + 1, vectors.count() // vector_block + 1
-    asked = queries.withColumn("across", own_block(across)).withColumn("down", every_block(down))
-    stored = vectors.withColumn("across", every_block(across)).withColumn("down", own_block(down))
+    asked = deal_blocks(queries, "across", across, copies=1).withColumn("down", every_block(down))
+    # A result has k places, so further copies of one row could only crowd its block.
+    stored = deal_blocks(vectors, "down", down, copies=k).withColumn("across", every_block(across))
     cells = asked.groupBy("across", "down").cogroup(stored.groupBy("across", "down"))
     found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
