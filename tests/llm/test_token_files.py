@@ -57,6 +57,15 @@ def test_odd_rows_make_an_exact_round_trip(spark, folder, many_partitions, encod
         assert np.fromfile(f"{folder}/{entry.part}.offsets", "<u8")[[0, -1]].tolist() == [0, entry.tokens]
 
 
+def test_the_texts_of_one_id_spread_over_parts_and_stay_in_order(spark, folder, many_partitions, encode):
+    texts = [f"{start}{number} {'é' * 40} {end}" for start in "aÉ😀" for number in range(100) for end in "yx"]
+    documents = frame([(7, text) for text in texts], "doc_id bigint, text string")
+    manifest = token_files.write_tokens(documents, folder, str(BYTE_LEVEL), 0).collect()
+    assert max(entry.documents for entry in manifest) < len(texts) / 4
+    stored = token_files.read_tokens(spark, folder).orderBy("start").collect()
+    assert [row.token_ids for row in stored] == [[*encode(text), 0] for text in sorted(texts)]
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_not_overwritten(spark, folder):
     assert token_files.write_tokens(corpus([]), folder, str(BYTE_LEVEL), 0).collect() == []
     assert token_files.read_tokens(spark, folder).collect() == []

@@ -37,6 +37,7 @@ from waybill.sources import files
 
 _PARTS = "number int, part string, dtype string, documents bigint, tokens bigint"
 _TOKENS_AT_ONCE = 1 << 20
+_BOUNDARY_BYTES = 64
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -110,7 +111,9 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
         yield pa.record_batch(columns, names=["number", "part", "dtype", "documents", "tokens"])
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").where("doc_id IS NOT NULL")
-    parts = stage(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, _PARTS))
+    # Parts may end among the texts of one id. Spark collects a sample of the boundaries, so they are kept short.
+    ranges = texts.repartitionByRange("doc_id", F.substring(F.col("text").cast("binary"), 1, _BOUNDARY_BYTES))
+    parts = stage(ranges.sortWithinPartitions("doc_id", "text").mapInArrow(write, _PARTS))
     for base, size in (("token_base", "tokens"), ("document_base", "documents")):
         parts = sum_before(parts, [], ["number"], base, size)
     parts.hint("rebalance").write.parquet(f"{folder}/manifest")
