@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import AS_OF, at, decoded, eta_call, frame, request, rows
 from waybill.operators import dimensions, endpoints, star
 from waybill.operators import reports as report_operators
+from waybill.operators.analytics import delivery_cube
 from waybill.operators.relational import lookup
 from waybill.plans import warehouse_load
 from waybill.plans.clustering import write_bucketed
@@ -30,17 +31,22 @@ def plan_of(capsys, configure):
     return final_plan
 
 
-def largest_shuffle(result) -> int:
-    """The most rows that one exchange moved while the result was computed."""
+def steps(result, name: str) -> list:
+    """The steps of one kind in the plan by which the result was computed."""
     result.collect()
-    nodes, rows_moved = [result._jdf.queryExecution().executedPlan().executedPlan()], [0]
+    nodes, found = [result._jdf.queryExecution().executedPlan().executedPlan()], []
     while nodes:
         node = nodes.pop()
-        if node.nodeName() == "Exchange":
-            rows_moved.append(node.longMetric("shuffleRecordsWritten").value())
+        if node.nodeName() == name:
+            found.append(node)
         children = [node.children().apply(number) for number in range(node.children().size())]
         nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
-    return max(rows_moved)
+    return found
+
+
+def largest_shuffle(result) -> int:
+    """The most rows that one exchange moved while the result was computed."""
+    return max((step.longMetric("shuffleRecordsWritten").value() for step in steps(result, "Exchange")), default=0)
 
 
 def test_a_few_requests_do_not_shuffle_the_delivery_state(spark, large_export, configure):
@@ -136,3 +142,21 @@ def test_a_keyed_table_needs_no_shuffle_to_be_read_once_it_is_compacted(spark, f
     table.compact()
     assert rows(table.read(), "id", "rank") == [(1, 2), (2, 1)]
     assert "Exchange" not in plan_of(table.read())
+
+
+def test_the_cube_counts_customers_exactly_and_copies_only_its_cells(spark):
+    vehicles = frame("vehicle_id bigint, vehicle_type string", [(0, "van"), (1, "truck")])
+    facts = spark.range(3000).selectExpr(
+        "pmod(hash(id, 1), 3) AS vehicle_id",
+        "make_date(2024, 1 + pmod(hash(id, 2), 3), 1) AS full_date",
+        "string(nullif(pmod(hash(id, 3), 3), 0)) AS destination_city",
+        "string(pmod(hash(id, 4), 700)) AS customer_name",
+        "id % 2 = 0 AS is_on_time",
+        "cast(id AS decimal(10,2)) AS revenue_per_delivery",
+    )
+    axes = ("full_date", "destination_city", "vehicle_type")
+    figures = ("count(*)", "count_if(is_on_time)", "count(DISTINCT customer_name)", "sum(revenue_per_delivery)")
+    plain = facts.join(vehicles, "vehicle_id", "left").cube(*axes).agg(F.grouping_id(), *map(F.expr, figures))
+    cube = delivery_cube(facts, vehicles)
+    assert rows(cube) == rows(plain.select(plain[3], *axes, *(plain[number] for number in range(4, 8))))
+    assert [step.longMetric("numOutputRows").value() for step in steps(cube, "Generate")] == [8 * 27]

@@ -18,30 +18,52 @@ MIDDLE_GRADE_PERCENT = 80
 # Customer categories, with the numbers of deliveries at which the next one begins.
 CUSTOMER_CATEGORIES = ((3, 20), ("Ocasional", "Regular", "Premium"))
 
+# What each axis of the cube adds to ``rollup_level`` when it is totalled over.
+_CUBE_AXES = {"month": 4, "destination_city": 2, "vehicle_type": 1}
+
+
+def _mark_first_cells(cells: DataFrame) -> DataFrame:
+    """Add ``first_at_<level>``, which holds for just one of a customer's cells in each group of that level.
+
+    Any two axes, and any one, lead one of the three rotations of the axes, so three sorts serve all levels.
+    """
+    axes = list(_CUBE_AXES)
+    for turn in range(len(axes)):
+        order = axes[turn:] + axes[:turn]
+        of_customer = Window.partitionBy("customer_name").orderBy(*order)
+        level, is_first = sum(_CUBE_AXES.values()), F.row_number().over(of_customer) == 1
+        marks = {f"first_at_{level}": is_first}
+        for axis in order[:-1]:
+            level -= _CUBE_AXES[axis]
+            is_first |= ~F.col(axis).eqNullSafe(F.lag(axis).over(of_customer))
+            marks[f"first_at_{level}"] = is_first
+        cells = cells.withColumns(marks)
+    return cells.withColumn("first_at_0", F.lit(True))
+
 
 def delivery_cube(facts: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Totals at all eight levels of month, destination and vehicle type, with exact customer counts.
 
     ``rollup_level`` adds 4, 2 and 1 for the month, city and type being totalled over. A plain cube
-    would shuffle eight copies of the rows to count distinct names. Here the facts are reduced to one
-    row per cell and customer, so no customer has more rows than there are cells, and are then placed
-    by customer. The eight copies are made and counted where they lie.
+    would make eight copies of the rows to count distinct names. Here the facts are reduced to one
+    row per cell and customer, so no customer has more rows than there are cells. At each level a
+    customer is counted in just one cell of a group. The counts then add up, and only cells are copied.
     """
-    axes = {"month": 4, "destination_city": 2, "vehicle_type": 1}
     sums = [F.sum(name).alias(name) for name in ("deliveries", "on_time_deliveries", "revenue")]
+    counts = [F.count_if(f"first_at_{level}") for level in range(8)]
     return (
         facts.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "left")
         .withColumn("month", clock.month_of("full_date"))
         .selectExpr("*", "1 AS deliveries", "int(is_on_time) AS on_time_deliveries", "revenue_per_delivery AS revenue")
-        .groupBy(*axes, "customer_name")
-        .agg(*sums)
-        .repartition("customer_name")
-        .withColumn("rollup_level", F.explode(F.lit(list(range(8)))))
-        .withColumns({axis: F.expr(f"if(rollup_level & {bit} = 0, {axis}, NULL)") for axis, bit in axes.items()})
-        .groupBy("rollup_level", *axes, "customer_name")
+        .groupBy(*_CUBE_AXES, "customer_name")
         .agg(*sums)
-        .groupBy("rollup_level", *axes)
-        .agg(*sums[:2], F.expr("count(*) AS customers"), total("revenue").alias("total_revenue"))
+        .transform(_mark_first_cells)
+        .groupBy(*_CUBE_AXES)
+        .agg(*sums, F.array(*counts).alias("by_level"))
+        .select("*", F.posexplode("by_level").alias("rollup_level", "customers"))
+        .withColumns({axis: F.expr(f"if(rollup_level & {bit} = 0, {axis}, NULL)") for axis, bit in _CUBE_AXES.items()})
+        .groupBy("rollup_level", *_CUBE_AXES)
+        .agg(*sums[:2], F.expr("sum(customers) AS customers"), total("revenue").alias("total_revenue"))
     )
 
 
