@@ -1,4 +1,5 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -276,3 +277,21 @@ def test_an_earlier_state_keeps_its_folders(warehouse):
     assert warehouse.unused_folders(before_the_change) == []
     [unused] = warehouse.unused_folders(utc_now())
     assert "dim_vehicle" in unused and not any(unused in path for path in warehouse["dim_vehicle"].inputFiles())
+
+
+def test_a_restart_looks_up_only_the_customers_that_came_since_the_stop(warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    known = [delivery(customer_name="a"), delivery(customer_name="b", trip_id=2)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(load, "append_facts", stop)
+        load.run_etl(source(*known), warehouse, 1, AS_OF)
+
+    monkeypatch.setattr(load, "load_customers", offered := Mock(wraps=load.load_customers))
+    without_facts = [delivery(customer_name="d", trip_id=9), delivery(customer_name="e", package_weight_kg=0)]
+    run = load.run_etl(source(*known, delivery(customer_name="c"), *without_facts), warehouse, 1, AS_OF)
+    assert rows(offered.call_args.args[1], "customer_name", "destination_city") == [("c", "Cali")]
+    assert (run.records_extracted, run.records_transformed, run.records_loaded) == (4, 3, 3)
+    facts = star.resolve_facts(warehouse["fact_deliveries"], warehouse)
+    assert rows(facts, "customer_name", "customer_city") == [("a", "Cali"), ("b", "Pasto"), ("c", "Cali")]

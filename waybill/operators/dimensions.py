@@ -122,6 +122,14 @@ def as_new_customers(customers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def unknown_names(batch: DataFrame, existing: DataFrame) -> DataFrame:
+    """The batch's distinct customer names that ``existing`` does not hold, with one shuffle of names alone."""
+    seen = batch.selectExpr("customer_name", "false AS known")
+    held = existing.selectExpr("customer_name", "true AS known").where("customer_name IS NOT NULL")
+    names = seen.union(held).groupBy("customer_name").agg(F.expr("bool_or(known) AS known"))
+    return names.where("NOT known").drop("known")
+
+
 def dim_customer(batch: DataFrame, existing: DataFrame, as_of: date) -> DataFrame:
     """One row for each name and city of the batch whose name ``existing`` does not hold yet."""
     seen = batch.selectExpr("customer_name", "destination_city AS city").distinct()

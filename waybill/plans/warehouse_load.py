@@ -38,6 +38,7 @@ class Batch:
     trips: DataFrame
     routes: DataFrame
     terms: etl.Terms
+    is_sliver: bool = False
 
     @classmethod
     def of(cls, source: Fleet, window: Column | None = None, terms: etl.Terms = etl.STANDARD_TERMS) -> Batch:
@@ -51,7 +52,7 @@ class Batch:
         """
         deliveries = stage(self.deliveries.drop("delivery_address"))
         trips = stage(matching(self.trips, deliveries, "trip_id"))
-        return Batch(deliveries, trips, self.routes, self.terms)
+        return replace(self, deliveries=deliveries, trips=trips, is_sliver=True)
 
 
 @dataclass
@@ -122,28 +123,43 @@ def append_facts(warehouse: Warehouse, facts: DataFrame, batch_id: int, loaded_a
     warehouse.facts.append(facts.withColumns(stamp), batch_name(batch_id))
 
 
+def _customers_to_offer(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """The names and cities of the batch's facts, at least for all names that are not stored yet.
+
+    A large batch sheds its stored names before it looks up cities, which leaves a restart next to nothing.
+    """
+    deliveries = batch.deliveries.where(etl.plausible_weight(batch.terms))
+
+    def with_city(rows: DataFrame) -> DataFrame:
+        return etl.with_trip_and_route(rows, batch.trips, batch.routes).select("customer_name", "destination_city")
+
+    if not warehouse.table("dim_customer").writes():
+        return with_city(deliveries)
+    if not batch.is_sliver:
+        unknown = stage(dimensions.unknown_names(deliveries, warehouse["dim_customer"])).toDF("unknown_name")
+        deliveries = deliveries.join(unknown, F.expr("customer_name <=> unknown_name"), "left_semi")
+    return stage(with_city(deliveries).distinct())
+
+
 def _load_batch(warehouse: Warehouse, source: Fleet, batch: Batch, as_of: date, run: LoadRun) -> None:
     """Load the dimensions that the batch needs and then its new facts, counting into ``run``.
 
-    One narrow pass yields the counts and the customers, so the wide rows are computed only once,
+    Narrow passes yield the counts and the customers, so the wide rows are computed only once,
     on their way to storage, and never cached.
     """
-    customers = stage(
-        etl.with_trip_and_route(batch.deliveries, batch.trips, batch.routes)
-        .groupBy("customer_name", "destination_city")
-        .agg(
-            F.expr("count(*) AS extracted"),
-            F.count_if(etl.plausible_weight(batch.terms)).alias("transformed"),
-            F.expr("min(delivery_id) AS low"),
-            F.expr("max(delivery_id) AS high"),
-        )
+    per_trip = batch.deliveries.groupBy("trip_id").agg(
+        F.expr("count(*) AS extracted"),
+        F.count_if(etl.plausible_weight(batch.terms)).alias("transformed"),
+        F.expr("min(delivery_id) AS low"),
+        F.expr("max(delivery_id) AS high"),
     )
-    figures = customers.selectExpr("sum(extracted)", "sum(transformed)", "min(low)", "max(high)").first()
+    routed = etl.with_trip_and_route(per_trip, batch.trips, batch.routes)
+    figures = routed.selectExpr("sum(extracted)", "sum(transformed)", "min(low)", "max(high)").first()
     run.records_extracted, run.records_transformed, low, high = (figure or 0 for figure in figures)
 
     def load(name: str) -> None:
         if name == "dim_customer":
-            load_customers(warehouse, customers.where("transformed > 0"), as_of)
+            load_customers(warehouse, _customers_to_offer(warehouse, batch), as_of)
         else:
             load_dimension(warehouse, name, source, as_of)
 
