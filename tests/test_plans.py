@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import AS_OF, at, decoded, eta_call, frame, request, rows
+from tests.builders import AS_OF, at, decoded, delivery, eta_call, fleet, frame, request, route, rows, trip
 from waybill.operators import dimensions, endpoints, star
 from waybill.operators import reports as report_operators
 from waybill.operators.analytics import delivery_cube
@@ -160,3 +160,19 @@ def test_the_cube_counts_customers_exactly_and_copies_only_its_cells(spark):
     cube = delivery_cube(facts, vehicles)
     assert rows(cube) == rows(plain.select(plain[3], *axes, *(plain[number] for number in range(4, 8))))
     assert [step.longMetric("numOutputRows").value() for step in steps(cube, "Generate")] == [8 * 27]
+
+
+def one_busy_trip(spark, packages: int) -> dict:
+    tables = fleet(vehicles=[{}], drivers=[{}], routes=[route()], trips=[trip()], deliveries=[delivery()])
+    ids = spark.range(packages, numPartitions=2).toDF("delivery_id")
+    return tables | {"deliveries": stage(ids.crossJoin(tables["deliveries"].drop("delivery_id")))}
+
+
+def test_facts_get_their_keys_before_their_measures_and_are_never_sorted_by_customer(spark, folder, configure):
+    tables, stored = one_busy_trip(spark, 50), Warehouse(spark, folder)
+    warehouse_load.run_etl(tables, stored, 1, AS_OF)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffles = steps(warehouse_load.keyed_facts(stored, warehouse_load.Batch.of(tables)), "Exchange")
+    assert shuffles and not any("cost_per_delivery" in step.output().toString() for step in shuffles)
+    sorts = steps(star.resolve_facts(stored["fact_deliveries"], stored), "Sort")
+    assert not any("customer_key" in step.sortOrder().toString() for step in sorts)

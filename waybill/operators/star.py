@@ -23,6 +23,12 @@ _NATURAL_KEYS = {
     "route_id": "route_key",
     "customer_name": "customer_key",
 }
+_RESOLVED_COLUMNS = {
+    "route": ("route_id", "destination_city"),
+    "vehicle": ("vehicle_id",),
+    "driver": ("driver_id",),
+    "customer": ("customer_name", "city AS customer_city"),
+}
 
 
 class Star(Protocol):
@@ -136,16 +142,16 @@ def register_view(star: Star, name: str) -> DataFrame:
 
 
 def resolve_facts(facts: DataFrame, star: Star) -> DataFrame:
-    """Add the natural ids and names behind stored facts' keys, as ``operators.analytics`` expects."""
-    return (
-        facts.transform(_with_dimension, star["dim_route"], "route_key", "route_id", "destination_city", how="left")
-        .transform(_with_dimension, star["dim_vehicle"], "vehicle_key", "vehicle_id", how="left")
-        .transform(_with_dimension, star["dim_driver"], "driver_key", "driver_id", how="left")
-        .transform(
-            _with_dimension, star["dim_customer"], "customer_key", "customer_name", "city AS customer_city", how="left"
-        )
-        .withColumn("full_date", clock.date_of_key("date_key"))
-    )
+    """Add the natural ids and names behind stored facts' keys, as ``operators.analytics`` expects.
+
+    Customers grow with the facts. They are joined by hashing, so that the wide facts are not sorted.
+    """
+    for entity, columns in _RESOLVED_COLUMNS.items():
+        dimension = star[f"dim_{entity}"]
+        if entity == "customer":
+            dimension = dimension.hint("shuffle_hash")
+        facts = _with_dimension(facts, dimension, f"{entity}_key", *columns, how="left")
+    return facts.withColumn("full_date", clock.date_of_key("date_key"))
 
 
 def inventory(star: Star) -> DataFrame:

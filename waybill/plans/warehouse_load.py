@@ -99,6 +99,9 @@ def keyed_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
 
     A delivery is stored once, so its id is already a unique and stable fact key. Numbering the
     largest table would only add a shuffle.
+
+    The customer is looked up first, while the rows are narrow, and by hashing, so that a large one's
+    rows are not sorted. The facts then leave in the order of their trips, in which they compress well.
     """
     trips = (
         etl.with_trip_sizes(batch.trips, batch.deliveries)
@@ -107,9 +110,11 @@ def keyed_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
         .join(warehouse["dim_vehicle"].select("vehicle_id", "vehicle_key"), "vehicle_id", "left")
         .join(warehouse["dim_driver"].where("is_current").select("driver_id", "driver_key"), "driver_id", "left")
     )
-    facts = etl.as_facts(etl.transform(batch.deliveries, trips, batch.routes, batch.terms))
-    customers = matching(warehouse["dim_customer"], batch.deliveries, "customer_name")
-    return lookup(facts, dimensions.customer_keys(customers), "customer_name").selectExpr(
+    customers = warehouse["dim_customer"]
+    if batch.is_sliver:
+        customers = matching(customers, batch.deliveries, "customer_name")
+    deliveries = lookup(batch.deliveries, dimensions.customer_keys(customers).hint("shuffle_hash"), "customer_name")
+    return etl.as_facts(etl.transform(deliveries, trips, batch.routes, batch.terms)).selectExpr(
         "*",
         "delivery_id AS delivery_key",
         "vehicle_key IS NULL AS loaded_without_vehicle",
