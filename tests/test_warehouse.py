@@ -295,3 +295,16 @@ def test_a_restart_looks_up_only_the_customers_that_came_since_the_stop(warehous
     assert (run.records_extracted, run.records_transformed, run.records_loaded) == (4, 3, 3)
     facts = star.resolve_facts(warehouse["fact_deliveries"], warehouse)
     assert rows(facts, "customer_name", "customer_city") == [("a", "Cali"), ("b", "Pasto"), ("c", "Cali")]
+
+
+def dimensions_read(result) -> set[str]:
+    return {part for path in result.inputFiles() for part in path.split("/") if part.startswith("dim_")}
+
+
+def test_a_refresh_joins_the_facts_only_to_the_dimensions_that_it_needs(warehouse, monkeypatch):
+    load.run_etl(source(delivery()), warehouse, 1, AS_OF)
+    monkeypatch.setattr(analytics, "driver_grades", grades := Mock(wraps=analytics.driver_grades))
+    monkeypatch.setattr(analytics, "customer_categories", categories := Mock(wraps=analytics.customer_categories))
+    upkeep.refresh_categories(warehouse)
+    assert dimensions_read(grades.call_args.args[0]) == {"dim_driver"}
+    assert dimensions_read(categories.call_args.args[0]) == {"dim_route", "dim_customer"}

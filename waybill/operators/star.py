@@ -141,16 +141,17 @@ def register_view(star: Star, name: str) -> DataFrame:
     return view.sparkSession.table(name)
 
 
-def resolve_facts(facts: DataFrame, star: Star) -> DataFrame:
+def resolve_facts(facts: DataFrame, star: Star, *entities: str) -> DataFrame:
     """Add the natural ids and names behind stored facts' keys, as ``operators.analytics`` expects.
 
+    ``entities``, such as 'driver', limits the dimensions: Spark keeps a join even if nothing reads it.
     Customers grow with the facts. They are joined by hashing, so that the wide facts are not sorted.
     """
-    for entity, columns in _RESOLVED_COLUMNS.items():
+    for entity in entities or _RESOLVED_COLUMNS:
         dimension = star[f"dim_{entity}"]
         if entity == "customer":
             dimension = dimension.hint("shuffle_hash")
-        facts = _with_dimension(facts, dimension, f"{entity}_key", *columns, how="left")
+        facts = _with_dimension(facts, dimension, f"{entity}_key", *_RESOLVED_COLUMNS[entity], how="left")
     return facts.withColumn("full_date", clock.date_of_key("date_key"))
 
 

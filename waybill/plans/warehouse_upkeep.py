@@ -87,10 +87,12 @@ def refresh_vehicle_profiles(warehouse: Warehouse, maintenance: DataFrame, as_of
 
 def refresh_categories(warehouse: Warehouse) -> None:
     """Replace the placeholders that drivers and customers are loaded with by what the stored facts show."""
-    facts = star.resolve_facts(warehouse["fact_deliveries"], warehouse)
+    facts = warehouse["fact_deliveries"]
+    by_driver = star.resolve_facts(facts, warehouse, "driver")
+    by_customer = star.resolve_facts(facts, warehouse, "route", "customer")
     drivers = warehouse["dim_driver"].where("is_current")
-    grades = analytics.driver_grades(facts, drivers).select("driver_id", "performance_category")
-    customers = analytics.customer_categories(facts).select(
+    grades = analytics.driver_grades(by_driver, drivers).select("driver_id", "performance_category")
+    customers = analytics.customer_categories(by_customer).select(
         "customer_name", "first_delivery_date", "total_deliveries", "customer_category"
     )
     _overwrite_columns(warehouse, "dim_driver", grades)
