@@ -1,6 +1,7 @@
 """The plans keep the properties that they need at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,13 @@ def test_facts_get_their_keys_before_their_measures_and_are_never_sorted_by_cust
     assert shuffles and not any("cost_per_delivery" in step.output().toString() for step in shuffles)
     sorts = steps(star.resolve_facts(stored["fact_deliveries"], stored), "Sort")
     assert not any("customer_key" in step.sortOrder().toString() for step in sorts)
+
+
+def test_a_later_load_is_not_shuffled_to_drop_a_few_stored_facts(spark, folder, configure, monkeypatch):
+    tables, stored = one_busy_trip(spark, 20_000), Warehouse(spark, folder)
+    warehouse_load.run_etl(tables, stored, 1, AS_OF, F.expr("delivery_id % 10 != 0 OR delivery_id = 0"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(warehouse_load, "append_facts", append := Mock(wraps=warehouse_load.append_facts))
+    assert warehouse_load.run_etl(tables, stored, 2, AS_OF, F.expr("delivery_id % 10 = 0")).records_loaded == 1999
+    shuffles = steps(append.call_args.args[1], "Exchange")
+    assert not any("delivery_id" in step.outputPartitioning().toString() for step in shuffles)

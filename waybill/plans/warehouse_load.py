@@ -171,10 +171,13 @@ def _load_batch(warehouse: Warehouse, source: Fleet, batch: Batch, as_of: date,
     needed = (*FLEET_DIMENSIONS, "dim_customer") if run.records_transformed else ()
     in_parallel(warehouse.spark, load, CALENDAR_DIMENSIONS + needed)
 
-    # By id and not by date, so that a delivery whose schedule was corrected is still recognised.
-    stored = warehouse["fact_deliveries"].select("delivery_id").where(f"delivery_id BETWEEN {low} AND {high}")
-    repeated = matching(stored, batch.deliveries, "delivery_id")
-    new_facts = keyed_facts(warehouse, batch).join(repeated, "delivery_id", "left_anti")
+    new_facts = keyed_facts(warehouse, batch)
+    if warehouse.facts.writes():
+        # By id and not by date, so that a delivery whose schedule was corrected is still recognised.
+        stored = warehouse["fact_deliveries"].select("delivery_id").where(f"delivery_id BETWEEN {low} AND {high}")
+        # Staged, so that Spark sees how few there are before it would shuffle the batch to meet them.
+        repeated = stage(matching(stored, batch.deliveries, "delivery_id"))
+        new_facts = new_facts.join(repeated, "delivery_id", "left_anti")
     append_facts(warehouse, new_facts, run.batch_id, run.started_at)
     run.records_loaded = warehouse.facts.read_batch(batch_name(run.batch_id)).count()
 
