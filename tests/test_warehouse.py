@@ -1,6 +1,7 @@
 from datetime import date
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -308,3 +309,14 @@ def test_a_refresh_joins_the_facts_only_to_the_dimensions_that_it_needs(warehous
     upkeep.refresh_categories(warehouse)
     assert dimensions_read(grades.call_args.args[0]) == {"dim_driver"}
     assert dimensions_read(categories.call_args.args[0]) == {"dim_route", "dim_customer"}
+
+
+def test_a_closeout_keeps_all_that_it_writes_tightly_compressed(warehouse, tmp_path):
+    tables = source(delivery(delivery_status="pending"))
+    tables["deliveries_status"] = table("deliveries_status", {"delivery_id": "1", "status": "delivered"})
+    store = Store(warehouse.spark, f"{warehouse.folder}/store")
+    store.table("deliveries").replace(tables["deliveries"])
+    closeout.close_pending_deliveries(store, tables, warehouse, 1, AS_OF)
+    assert rows(warehouse["fact_deliveries"], "delivery_id") == [(1,)]
+    written = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in written if file.num_rows} == {"ZSTD"}

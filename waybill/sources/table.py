@@ -78,7 +78,7 @@ class Table:
     """A stored table with a declared schema. It reads as empty until the first write finishes."""
 
     file_format = "parquet"
-    file_options: Mapping[str, str] = {}
+    file_options: Mapping[str, str] = {"compression": "zstd"}
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout | None = None):
         self.spark = spark
