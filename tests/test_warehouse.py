@@ -11,6 +11,7 @@ from waybill.operators import analytics, etl, history, star
 from waybill.plans import closeout
 from waybill.plans import warehouse_load as load
 from waybill.plans import warehouse_upkeep as upkeep
+from waybill.queries.warehouse import warehouse_incremental_load
 from waybill.session import checkpoint
 from waybill.sources.fleet import Export, Store
 from waybill.sources.warehouse import Warehouse
@@ -320,3 +321,11 @@ def test_a_closeout_keeps_all_that_it_writes_tightly_compressed(warehouse, tmp_p
     assert rows(warehouse["fact_deliveries"], "delivery_id") == [(1,)]
     written = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in written if file.num_rows} == {"ZSTD"}
+
+
+def test_incremental_loads_are_read_back_through_the_customer_dimension_alone(spark, monkeypatch):
+    tables = source(delivery(-2 * DAY), delivery(trip_id=2))
+    monkeypatch.setattr("waybill.queries.warehouse.Export", lambda *_: tables)
+    facts = warehouse_incremental_load(spark, "")
+    assert rows(facts, "delivery_id", "etl_batch_id", "customer_city") == [(1, 1, "Cali"), (2, 2, "Pasto")]
+    assert dimensions_read(facts) == {"dim_customer"}

@@ -94,7 +94,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, as_of: date =
     load.run_etl(export, warehouse, 1, as_of, ~load.scheduled_within(load.latest_schedule(export, as_of), hours=18))
     load.nightly_load(export, warehouse, 2, as_of)
     load.nightly_load(export, warehouse, 3, as_of)
-    facts = _readable_facts(warehouse)
+    facts = star.resolve_facts(warehouse["fact_deliveries"], warehouse, "customer")
     return facts.select("delivery_id", "etl_batch_id", "date_key", "cost_per_delivery", "customer_city")
 
 
