@@ -130,3 +130,17 @@ def test_city_totals_take_in_deliveries_that_arrive_late(spark, folder):
         ("Cali", at().date(), 2, 1, 8, 44000),
         ("Cali", at(next_year).date(), 1, 1, 4, 22000),
     ]
+
+
+def test_a_large_micro_batch_is_cached_in_parts_of_bounded_size(spark, folder, monkeypatch):
+    calls, sizes = 30 * spark.sparkContext.defaultParallelism, []
+    monkeypatch.setattr(runner, "CACHED_ROWS_PER_TASK", 10, raising=False)
+    land(f"{folder}/landing", "part", "app_requests", *map(eta_call, range(calls)))
+
+    def measure(requests, _):
+        parts = requests.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+        sizes.extend(size for _, size in parts.collect())
+
+    outputs = [runner.Output(measure, lambda: None, [])] * 2
+    runner.catch_up(runner.request_feed(spark, f"{folder}/landing"), outputs, f"{folder}/progress")
+    assert sum(sizes) == 2 * calls and max(sizes) <= 10

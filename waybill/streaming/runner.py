@@ -9,11 +9,13 @@ that batch skips it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.operators.decoding import accept_repeated_keys, decode_requests
@@ -26,6 +28,7 @@ from waybill.sources.table import Table
 
 MAX_FILES = 1000
 COMPACT_EVERY = 256
+CACHED_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,12 @@ class Feed:
     """A stream, and the step that prepares each of its micro-batches for the outputs.
 
     As that step is part of the micro-batch's plan, an output's filters still apply ahead of it.
+    ``spread`` deals out the rows for that step, unless they have been dealt out to be cached.
     """
 
     stream: DataFrame
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    spread: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 def file_stream(spark: SparkSession, path: str, spec: TableSpec, max_files: int = MAX_FILES) -> DataFrame:
@@ -63,7 +68,7 @@ def file_stream(spark: SparkSession, path: str, spec: TableSpec, max_files: int
 def request_feed(spark: SparkSession, path: str, max_files: int = MAX_FILES) -> Feed:
     """The request log, decoded."""
     accept_repeated_keys(spark)
-    return Feed(file_stream(spark, path, APP_REQUESTS, max_files), lambda log: decode_requests(use_all_cores(log)))
+    return Feed(file_stream(spark, path, APP_REQUESTS, max_files), decode_requests, use_all_cores)
 
 
 def delivery_feed(spark: SparkSession, path: str, max_files: int = MAX_FILES) -> Feed:
@@ -71,11 +76,21 @@ def delivery_feed(spark: SparkSession, path: str, max_files: int = MAX_FILES) ->
     return Feed(file_stream(spark, path, DELIVERIES, max_files))
 
 
-def _update(outputs: Sequence[Output], rows: DataFrame, batch: str) -> None:
+def _spread_for_cache(feed: Feed, arrived: DataFrame) -> DataFrame:
+    """Deal a micro-batch out by rows if a task has too many: a split of a file grows manyfold in the cache."""
+    sizes = arrived.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.selectExpr("sum(count)", "max(count)").first()
+    if (largest or 0) <= CACHED_ROWS_PER_TASK:
+        return feed.spread(arrived)
+    cores = arrived.sparkSession.sparkContext.defaultParallelism
+    return arrived.repartition(max(math.ceil(total / CACHED_ROWS_PER_TASK), cores))
+
+
+def _update(feed: Feed, outputs: Sequence[Output], arrived: DataFrame, batch: str) -> None:
     if len(outputs) == 1:
-        outputs[0].update(rows, batch)
+        outputs[0].update(feed.prepare(feed.spread(arrived)), batch)
         return
-    with cached(rows):
+    with cached(feed.prepare(_spread_for_cache(feed, arrived))) as rows:
         # Outputs that started on an empty cache would each compute the rows on executors of their own.
         rows.count()
         in_parallel(rows.sparkSession, lambda output: output.update(rows, batch), outputs)
@@ -103,7 +118,7 @@ def start(
         with ExitStack() as listings:
             for table in tables:
                 listings.enter_context(table.listed_once())
-            _update(outputs, feed.prepare(arrived), batch)
+            _update(feed, outputs, arrived, batch)
             if (number + 1) % compact_every == 0:
                 in_parallel(spark, lambda table: table.compact(max(compact_every // 2, 1)), tables)
 
