@@ -1,6 +1,7 @@
 """The plans keep the properties that they need at scale."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -11,10 +12,10 @@ from waybill.operators import dimensions, endpoints, star
 from waybill.operators import reports as report_operators
 from waybill.operators.analytics import delivery_cube
 from waybill.operators.relational import lookup
-from waybill.plans import warehouse_load
+from waybill.plans import warehouse_load, warehouse_upkeep
 from waybill.plans.clustering import write_bucketed
 from waybill.queries import analytics, events, reports, warehouse
-from waybill.session import cached, in_parallel, stage
+from waybill.session import cached, in_parallel, shared_folder, stage
 from waybill.sources.fleet import Catalog, Export, open_fleet, scan_tables
 from waybill.sources.keyed import KeyedTable
 from waybill.sources.warehouse import Warehouse
@@ -187,3 +188,11 @@ def test_a_later_load_is_not_shuffled_to_drop_a_few_stored_facts(spark, folder,
     assert warehouse_load.run_etl(tables, stored, 2, AS_OF, F.expr("delivery_id % 10 = 0")).records_loaded == 1999
     shuffles = steps(append.call_args.args[1], "Exchange")
     assert not any("delivery_id" in step.outputPartitioning().toString() for step in shuffles)
+
+
+def test_a_reconciliation_keeps_only_a_few_bytes_for_each_delivery(spark, folder):
+    tables, shared = one_busy_trip(spark, 20_000), Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("part-*"))
+    report = warehouse_upkeep.reconcile(Warehouse(spark, folder), tables)
+    assert 0 < sum(path.stat().st_size for path in set(shared.rglob("part-*")) - before) < 10 * 20_000
+    assert rows(report) == [("loaded", 20_000, 0, 80_000, 0)]

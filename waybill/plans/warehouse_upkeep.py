@@ -13,7 +13,7 @@ from waybill.functions.numeric import or_zero
 from waybill.operators import analytics, dimensions, etl, history, star
 from waybill.operators.relational import lookup
 from waybill.plans.warehouse_load import load_dimension
-from waybill.session import checkpoint
+from waybill.session import checkpoint, stage
 from waybill.sources.fleet import Fleet
 from waybill.sources.warehouse import Warehouse, batch_name
 
@@ -105,7 +105,7 @@ def reconcile(warehouse: Warehouse, source: Fleet, terms: etl.Terms = etl.STANDA
     After a full load the two sides agree for 'loaded', and no other reason has facts. Facts whose
     delivery is gone from the source show as 'not_in_source'.
     """
-    reasons = checkpoint(etl.with_load_reason(source, terms).select("delivery_id", "reason", "package_weight_kg"))
+    reasons = stage(etl.with_load_reason(source, terms).select("delivery_id", "reason", "package_weight_kg"))
     warehouse.table("deliveries_left_out").replace(reasons.where("reason != 'loaded'"))
     stored = (
         warehouse["fact_deliveries"]
